@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headworks.functions.encoding import first_match, ordinal_label
+from headworks.functions.encoding import first_match, ordinal_code, ordinal_label
 from headworks.functions.numeric import clip, safe_ratio, whole_number
 
 # Categories that have codes, in the order of those codes from 0.
@@ -51,6 +51,14 @@ def capped(name: str) -> Column:
     return clip(name, upper=READING_CAPS[name])
 
 
+def ward_type_code() -> Column:
+    return ordinal_code("ward_type", WARD_TYPES)
+
+
+def pipe_condition_code() -> Column:
+    return ordinal_code("pipeline_condition", PIPE_CONDITIONS)
+
+
 def has_deficit() -> Column:
     return F.col("supply_deficit_mld") > 0
 

@@ -6,12 +6,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headworks.functions.encoding import map_values
 from headworks.functions.numeric import round_half_even
-from headworks.operators.sampling import with_class_weights
+from headworks.operators.sampling import class_balance
 
 PROBABILITY_DECIMALS = 4
 
@@ -61,8 +63,6 @@ class Model:
 
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column, weight: Column) -> Model:
-    if rows.isEmpty():
-        raise NoTrainingDataError(f"No rows with {', '.join(features)} to learn from")
     examples = rows.select(feature_vector(features), label, weight.alias("weight"))
     return Model(estimator.fit(examples, {estimator.getParam("weightCol"): "weight"}), features)
 
@@ -71,6 +71,8 @@ def fit_regressor(
     estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str, weight: Column | None = None
 ) -> Model:
     """Learn a number. ``rows`` may be read several times, so it should come from stored data."""
+    if rows.isEmpty():
+        raise NoTrainingDataError(f"No rows to learn {label} from")
     target = F.col(label).cast("double").alias("label")
     return _fit(estimator, rows, features, target, F.lit(1.0) if weight is None else weight)
 
@@ -96,8 +98,12 @@ def fit_classifier(
 
     The classes are declared, so that one which is absent from ``rows`` still gets its probability of 0.
     """
+    weights = dict(class_balance(rows, label).select(label, "class_weight").collect())
+    if not weights:
+        raise NoTrainingDataError(f"No rows to learn {label} from")
+    if len(weights) == 1:
+        # A single class needs no learning, and MLlib's logistic regression would call it class 1 even if it is 0.
+        estimator = DecisionTreeClassifier(maxDepth=0)
     declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     target = F.col(label).cast("double").alias("label", metadata=declared)
-    if balanced:
-        return _fit(estimator, with_class_weights(rows, label), features, target, F.col("class_weight"))
-    return _fit(estimator, rows, features, target, F.lit(1.0))
+    return _fit(estimator, rows, features, target, map_values(label, weights) if balanced else F.lit(1.0))

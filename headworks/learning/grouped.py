@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from headworks.functions.numeric import clip, round_half_even
 from headworks.learning.estimators import PROBABILITY_DECIMALS
+from headworks.operators.joins import broadcast_if_small
 from headworks.session import materialize
 
 NEWTON_STEPS = 6
@@ -46,7 +47,7 @@ class GroupModels:
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the linear prediction of each row's own model. Rows of groups without one are left out."""
         terms = " + ".join(f"coefficients[{i}] * {term}" for i, term in enumerate(_design(self.features)))
-        return df.join(self.table, list(self.by)).select(*df.columns, F.expr(terms).alias(name))
+        return df.join(broadcast_if_small(self.table), list(self.by)).select(*df.columns, F.expr(terms).alias(name))
 
     def probability(self, df: DataFrame, name: str) -> DataFrame:
         """Add a logistic model's probability of class 1, rounded as it is published."""

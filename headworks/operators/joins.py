@@ -1,7 +1,7 @@
 """Joins from facts to dimensions, and between two facts.
 
-Nothing here forces a broadcast. Spark broadcasts a side only when its measured size is under the session's
-limit; beyond that it shuffles, and adaptive execution splits a hot key on the fact's side.
+No side is broadcast without a check of its size. A side that is too large is shuffled, and then a hot key on the
+fact's side is salted if it is known, and otherwise split by adaptive execution.
 """
 
 from __future__ import annotations
@@ -13,6 +13,18 @@ from pyspark.sql import functions as F
 
 from headworks.operators.skew import SALT, HotKeys, distinct_colocated, find_hot_keys
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if the size of its stored files allows it.
+
+    This is for keys with few values, such as cities. A shuffle on those would leave most tasks idle, so they get a
+    higher limit than Spark applies by itself.
+    """
+    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(dimension) if size <= MAX_BROADCAST_BYTES else dimension
+
 
 def lookup(
     df: DataFrame,

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.operators.windows import OrderedGroups
 from headworks.session import materialize
 
@@ -103,6 +103,6 @@ def median_per_key(df: DataFrame, key: str, column: str) -> DataFrame:
     """The exact ``median`` of a column for each non-null key that has values."""
     counts = materialize(df.dropna(subset=[key, column]).groupBy(key, column).count())
     ranked = OrderedGroups.measure(counts, key, [column]).running_sum(counts, "reached", F.col("count"))
-    sizes = counts.groupBy(key).agg(F.sum("count").alias("size"))
+    sizes = broadcast_if_small(counts.groupBy(key).agg(F.sum("count").alias("size")))
     middle = lookup(ranked, sizes, key, "size").where("2 * reached >= size AND 2 * (reached - count) <= size")
     return middle.groupBy(key).agg(F.avg(column).alias("median"))

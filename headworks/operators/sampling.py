@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.operators.windows import OrderedGroups
 from headworks.session import materialize
 
@@ -61,4 +61,4 @@ def class_balance(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFram
 
 def with_class_weights(df: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Add the ``class_weight`` with which all classes weigh the same."""
-    return lookup(df, materialize(class_balance(df, label, by)), [*by, label], "class_weight")
+    return lookup(df, broadcast_if_small(materialize(class_balance(df, label, by))), [*by, label], "class_weight")

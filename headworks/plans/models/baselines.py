@@ -10,7 +10,6 @@ from headworks.functions.forecasting import one_row_per_week, recursive_forecast
 from headworks.functions.numeric import array_mean, flag
 from headworks.learning.metrics import class_measures, regression_measures, roc_auc, threshold_sweep
 from headworks.operators.aggregates import recent_rows, with_scopes
-from headworks.operators.joins import lookup
 from headworks.plans.models.demand import MAX_MAPE_PCT, TARGET
 from headworks.plans.models.tankers import MIN_PRECISION
 from headworks.plans.warehouse.cleaning import demand_estimates, supply_readings
@@ -64,10 +63,9 @@ def tanker_rule_metrics(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = RawTables(spark, input_dir)
     measures = ("supply_deficit_mld", "hours_of_supply", "supply_efficiency_pct", "demand_mld")
     labelled = raw["supply_records"].where("is_tanker_supplement IS NOT NULL")
-    readings = supply_readings(labelled, "ward_id", "is_tanker_supplement", *measures, by_ward=True)
-    judged = lookup(readings, raw["wards"], "ward_id", "has_slum_pocket").withColumn(
-        "rule_fired", flag(water.tanker_rule("demand_mld", F.col("has_slum_pocket")))
-    )
+    slums = raw["wards"].select("ward_id", "has_slum_pocket")
+    readings = supply_readings(labelled, "ward_id", "is_tanker_supplement", *measures, ward_details=slums)
+    judged = readings.withColumn("rule_fired", flag(water.tanker_rule("demand_mld", F.col("has_slum_pocket"))))
     classes = class_measures(judged, "is_tanker_supplement", "rule_fired", classes=2)
     return classes.withColumn("criterion_met", F.col("precision_score") > MIN_PRECISION)
 

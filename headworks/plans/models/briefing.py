@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headworks.functions.numeric import as_column
 from headworks.operators.joins import lookup
 from headworks.plans.models.anomalies import ANOMALY_SCORES, supply_anomaly_detection
 from headworks.plans.models.bursts import BURST_RISK, pipe_burst_risk
@@ -74,9 +75,14 @@ def briefing_figures(store: Store, cities: DataFrame) -> DataFrame:
     return figures
 
 
-def _say(template: str, *figures: str) -> Column:
+def _say(template: str, *figures: Column | str) -> Column:
     """A sentence that quotes figures, or null if the first of them is unknown."""
-    return F.when(F.col(figures[0]).isNotNull(), F.format_string(template, *figures))
+    return F.when(as_column(figures[0]).isNotNull(), F.format_string(template, *figures))
+
+
+def _counted(figure: str, noun: str) -> Column:
+    """A count in words, such as "1 ward" or "1,200 wards"."""
+    return _say(f"%,d {noun}%s", figure, F.when(F.col(figure) == 1, "").otherwise("s"))
 
 
 def fact_sheet() -> Column:
@@ -88,44 +94,64 @@ def fact_sheet() -> Column:
         _say("- anomalous readings: %d", "n_anomalies"),
         _say("- worst efficiency among them: %.1f%%", "min_efficiency"),
         _say("- wards by burst risk: %d critical, %d high, %d medium, %d low", *risks),
-        _say("- tanker loads next week: %d, for %d ward(s)", "n_tankers", "n_tanker_wards"),
+        _say("- tankers next week: %s for %s", _counted("n_tankers", "load"), _counted("n_tanker_wards", "ward")),
         _say("- expected demand: %.2f mld next week, %.2f mld in twelve weeks", "week_1", "week_12"),
     )
 
 
-def briefing_text() -> Column:
-    """Five sentences: one for each model, actions first, and a caveat.
+@dataclass(frozen=True)
+class _Topic:
+    """What a briefing says about one model: an action if there is ``work``, else that all is well."""
+
+    name: str
+    work: Column
+    action: Column
+    all_clear: str
+
+    def call_to_action(self) -> Column:
+        return F.when(self.work > 0, self.action)
+
+    def remark(self) -> Column:
+        return F.when(self.work.isNull(), f"There is no {self.name} yet.").when(self.work == 0, self.all_clear)
 
-    People without water come before pipes that may burst, and those before past collapses in supply.
-    """
-    topics = (
-        (
+
+def _topics() -> list[_Topic]:
+    """People without water come before pipes that may burst, and those before past collapses in supply."""
+    loads, dry_wards = _counted("n_tankers", "tanker load"), _counted("n_tanker_wards", "ward")
+    critical_wards, anomalies = _counted("n_critical", "ward"), _counted("n_anomalies", "anomalous reading")
+    return [
+        _Topic(
             "tanker schedule",
-            F.col("n_tanker_wards") > 0,
-            _say("Send %,d tanker loads to %,d ward(s) next week.", "n_tankers", "n_tanker_wards"),
-            "No ward needs tankers next week.",
+            work=F.col("n_tanker_wards"),
+            action=_say("Send %s to %s next week.", loads, dry_wards),
+            all_clear="No ward needs tankers next week.",
         ),
-        (
+        _Topic(
             "burst risk assessment",
-            F.col("n_critical") + F.col("n_high") > 0,
-            _say("Inspect the pipes of %,d ward(s) at critical and %,d at high risk of a burst.", "n_critical", "n_high"),
-            "No ward is at critical or high risk of a pipe burst.",
+            work=F.col("n_critical") + F.col("n_high"),
+            action=_say("Inspect the pipes of %s at critical and %,d at high burst risk.", critical_wards, "n_high"),
+            all_clear="No ward is at critical or high risk of a pipe burst.",
         ),
-        (
+        _Topic(
             "anomaly check",
-            F.col("n_anomalies") > 0,
-            _say("Look into %,d anomalous reading(s), with efficiency as low as %.1f%%.", "n_anomalies", "min_efficiency"),
-            "No supply reading was anomalous.",
+            work=F.col("n_anomalies"),
+            action=_say("Look into %s, with efficiency as low as %.1f%%.", anomalies, "min_efficiency"),
+            all_clear="No supply reading was anomalous.",
         ),
-    )
-    actions = [F.when(is_urgent, action) for _, is_urgent, action, _ in topics]
-    notes = [
-        F.when(is_urgent.isNull(), f"There is no {name} yet.").when(~is_urgent, all_clear)
-        for name, is_urgent, _, all_clear in topics
     ]
+
+
+def briefing_text() -> Column:
+    """Five sentences: one for each model, with the actions first, and a caveat."""
+    topics = _topics()
     outlook = _say("Plan for %,.2f million litres a day next week and %,.2f in twelve weeks.", "week_1", "week_12")
-    caveat = _say("These figures for %s are model estimates, so confirm them on the ground.", "city_name")
-    return F.concat_ws(" ", *actions, F.coalesce(outlook, F.lit("There is no demand forecast.")), *notes, caveat)
+    return F.concat_ws(
+        " ",
+        *(topic.call_to_action() for topic in topics),
+        F.coalesce(outlook, F.lit("There is no demand forecast.")),
+        *(topic.remark() for topic in topics),
+        _say("These figures for %s are model estimates, so confirm them on the ground.", "city_name"),
+    )
 
 
 def publish_fact_sheets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

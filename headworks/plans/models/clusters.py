@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headworks.functions.encoding import first_match
 from headworks.learning.clustering import Clustering, best_k_means
 from headworks.operators.aggregates import means
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.operators.windows import average_rank
 from headworks.plans.warehouse.cleaning import supply_readings
 from headworks.plans.warehouse.dimensions import ward_dimension
@@ -77,7 +77,7 @@ def ward_access_clusters(spark: SparkSession, input_dir: str, output_dir: str |
     """Group wards by their access to water, into the three to six clusters that separate them best."""
     store = Store(spark, output_dir)
     clustering = _cluster_wards(RawTables(spark, input_dir))
-    names = materialize(cluster_profiles(clustering.assigned))
+    names = broadcast_if_small(materialize(cluster_profiles(clustering.assigned)))
     named = lookup(clustering.assigned.select("ward_id", "cluster_id"), names, "cluster_id", "cluster_name")
     assignments, _ = concurrently(
         spark,

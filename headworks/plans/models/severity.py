@@ -17,10 +17,11 @@ from headworks.functions.encoding import ordinal_label
 from headworks.functions.numeric import round_half_even
 from headworks.learning.estimators import PROBABILITY_DECIMALS, Model, fit_classifier
 from headworks.learning.metrics import class_measures
+from headworks.operators.joins import lookup
 from headworks.operators.sampling import SEED, in_test_set
 from headworks.plans.warehouse.archives import SEVERITY_PREDICTIONS
 from headworks.plans.warehouse.dimensions import ward_dimension
-from headworks.plans.warehouse.facts import supply_fact
+from headworks.plans.warehouse.facts import supply_fact, ward_timelines
 from headworks.session import concurrently, materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -56,7 +57,9 @@ def deficit_severity_classifier(
 ) -> DataFrame:
     """Classify the deficit of every reading that has all features as none, low, medium or high."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    readings = supply_fact(raw).join(ward_dimension(raw["wards"]).select("ward_id", *WARD_FEATURES), "ward_id")
+    timelines = ward_timelines(raw["supply_records"], "supply_id")
+    fact, wards = supply_fact(raw, timelines), ward_dimension(raw["wards"])
+    readings = lookup(fact, wards, "ward_id", *WARD_FEATURES, hot=timelines.hot, row_id="supply_id")
     complete = readings.select("supply_id", "ward_id", "city_id", "date", *FEATURES, LABEL).dropna()
     examples = materialize(complete.withColumn("is_test", in_test_set(TEST_SHARE, "supply_id")))
     learner = estimator or DecisionTreeClassifier(maxDepth=4, maxBins=128, seed=SEED)

@@ -15,10 +15,10 @@ from headworks.learning.estimators import LAST_TRAINING_YEAR
 from headworks.learning.grouped import fit_linear_by_group
 from headworks.learning.metrics import mape_pct
 from headworks.operators.aggregates import latest_per_key
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup, salted_join
 from headworks.operators.medians import median_per_key
 from headworks.plans.warehouse.dimensions import typed_wards
-from headworks.plans.warehouse.facts import with_demand_history, with_rainfall
+from headworks.plans.warehouse.facts import ward_timelines, with_demand_history, with_rainfall
 from headworks.session import concurrently, materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -60,8 +60,10 @@ def _predicted_use(last_week: Column, week_before: Column) -> Column:
 
 def use_examples(raw: RawTables, wards: DataFrame) -> DataFrame:
     """The distinct estimates of ``wards``, with their ward type and the models' features."""
-    history = with_rainfall(with_demand_history(raw["daily_demand"]), raw["rainfall_data"])
-    return history.join(wards, "ward_id").select(
+    estimates = raw["daily_demand"]
+    timelines = ward_timelines(estimates, "demand_id")
+    typed = salted_join(with_demand_history(estimates, timelines), wards, timelines.hot, "demand_id", "inner")
+    return with_rainfall(typed, raw["rainfall_data"]).select(
         "ward_type",
         "demand_id",
         "date",
@@ -89,7 +91,8 @@ def fit_by_ward_type(training: DataFrame) -> DataFrame:
     medians = median_per_key(training, "ward_type", TARGET)
     types = materialize(sizes.where(F.col("n_train") >= MIN_TRAINING_ROWS).join(medians, "ward_type"))
     terms = {f"term_{i}": term for i, term in enumerate(_terms(F.col("demand_lag_1w"), F.col("demand_lag_2w")))}
-    rows = training.join(types, "ward_type").withColumns({**terms, TARGET: F.coalesce(TARGET, "median")})
+    rows = training.join(broadcast_if_small(types), "ward_type")
+    rows = rows.withColumns({**terms, TARGET: F.coalesce(TARGET, "median")})
     return materialize(types.join(fit_linear_by_group(rows, ["ward_type"], list(terms), TARGET).table, "ward_type"))
 
 
@@ -106,7 +109,7 @@ def forecast_use(models: DataFrame, examples: DataFrame) -> DataFrame:
 
 def accuracy_by_type(models: DataFrame, examples: DataFrame, test_year: int) -> DataFrame:
     """Every ward type, with whether it was skipped and otherwise its error in the test year."""
-    rows = lookup(examples, models, "ward_type", "coefficients", "lowest", "highest")
+    rows = lookup(examples, broadcast_if_small(models), "ward_type", "coefficients", "lowest", "highest")
     predicted = F.when(F.col("year") == test_year, _predicted_use(F.col("demand_lag_1w"), F.col("demand_lag_2w")))
     return rows.groupBy("ward_type").agg(
         F.bool_and(F.col("coefficients").isNull()).alias("is_skipped"), mape_pct(TARGET, predicted).alias("mape_pct")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headworks.functions.numeric import flag
 from headworks.operators.aggregates import means, weighted_count, weighted_mean
-from headworks.operators.joins import flag_listed, lookup
+from headworks.operators.joins import broadcast_if_small, flag_listed, lookup
 from headworks.operators.statistics import correlation_tests, pooled_t_test
 from headworks.plans.warehouse.cleaning import WARD_ROWS, outage_events, repeat_per_ward, supply_readings
 from headworks.plans.warehouse.dimensions import CITY_MONTH, rainfall_dimension
@@ -54,7 +54,7 @@ def with_declared_flood_year(outages: DataFrame, rainfall_data: DataFrame) -> Da
     """Add ``is_flood_year``: whether the outage's own city declared that year a flood year."""
     declared = rainfall_data.where(F.col("is_flood_year").cast("boolean"))
     dated = outages.withColumn("year", F.year("start_date"))
-    return flag_listed(dated, declared, ["city_id", "year"], "is_flood_year")
+    return flag_listed(dated, broadcast_if_small(declared), ["city_id", "year"], "is_flood_year")
 
 
 def flood_impact(outages: DataFrame, is_flood_year: Column) -> DataFrame:

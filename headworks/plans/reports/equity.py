@@ -32,9 +32,11 @@ def _slum_against_residential(measure: str, name: str) -> list[Column]:
     ]
 
 
-def _water_use(raw: RawTables, *columns: str) -> DataFrame:
-    recorded = raw["daily_demand"].where("lpcd_used IS NOT NULL")
-    return demand_estimates(recorded, "ward_id", "lpcd_used", *columns, by_ward=True)
+def _water_use(daily_demand: DataFrame, wards: DataFrame, *columns: str) -> DataFrame:
+    """The distinct recorded uses of ``wards``, with their ward type."""
+    recorded = daily_demand.where("lpcd_used IS NOT NULL")
+    uses = demand_estimates(recorded, "ward_id", "lpcd_used", *columns, ward_details=wards)
+    return uses.where("ward_type IS NOT NULL")
 
 
 def ward_equity(supply: DataFrame, demand: DataFrame, dim_wards: DataFrame, cities: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def slum_equity_gap(spark: SparkSession, input_dir: str) -> DataFrame:
 def lpcd_equity_gap_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Track the weekly gap in litres a person between residential and slum wards, with the 80-litre alert."""
     raw = RawTables(spark, input_dir)
-    typed = _water_use(raw, "date").join(typed_wards(raw["wards"], SLUM, RESIDENTIAL), "ward_id")
+    typed = _water_use(raw["daily_demand"], typed_wards(raw["wards"], SLUM, RESIDENTIAL), "date")
     weekly = typed.groupBy(week_start("date").alias("week_start")).agg(
         *_slum_against_residential("lpcd_used", "lpcd")
     )
@@ -89,7 +91,7 @@ def approx_lpcd_box_plot(spark: SparkSession, input_dir: str) -> DataFrame:
     Counts and extremes are exact. Quartiles come from mergeable summaries, so no group is ever sorted whole.
     """
     raw = RawTables(spark, input_dir)
-    typed = _water_use(raw, "city_id").join(typed_wards(raw["wards"]), "ward_id")
+    typed = _water_use(raw["daily_demand"], typed_wards(raw["wards"]), "city_id")
     quartiles = F.percentile_approx("lpcd_used", list(QUARTILES.values()), _QUARTILE_ACCURACY)
     groups = with_scopes(typed, "city", "city_id").groupBy("scope", "ward_type")
     return groups.agg(

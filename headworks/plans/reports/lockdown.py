@@ -30,8 +30,8 @@ def period_demand(daily_demand: DataFrame, wards: DataFrame, *years: int) -> Dat
     is_lockdown = (year == DURING) & F.col("covid_adjustment").cast("boolean")
     is_comparable = (year != DURING) & F.col("month").between(FIRST_MONTH, LAST_MONTH)
     in_periods = daily_demand.where(year.isin(*years) & (is_lockdown | is_comparable))
-    estimates = demand_estimates(in_periods, "ward_id", "city_id", "year", "estimated_demand_mld", by_ward=True)
-    typed = estimates.join(typed_wards(wards), "ward_id")
+    columns = ("ward_id", "city_id", "year", "estimated_demand_mld")
+    typed = demand_estimates(in_periods, *columns, ward_details=typed_wards(wards)).where("ward_type IS NOT NULL")
     return typed.groupBy("city_id", "ward_type", "year").agg(F.avg("estimated_demand_mld").alias("avg_demand"))
 
 

@@ -98,7 +98,7 @@ def nrw_correlation_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Correlate recorded water loss with estimated leakage and pipe age, to see how much of it is physical."""
     raw = RawTables(spark, input_dir)
     pipe_measures = ("estimated_leakage_pct", "pipe_age_years")
-    losses = supply_readings(raw["supply_records"], "ward_id", "city_id", "nrw_pct", by_ward=True)
-    losses = with_loss_benchmark(losses, raw["cities"])
-    paired = lookup(losses, pipes_by_ward(raw["infrastructure"]), "ward_id", *pipe_measures)
+    pipes = pipes_by_ward(raw["infrastructure"]).select("ward_id", *pipe_measures)
+    losses = supply_readings(raw["supply_records"], "ward_id", "city_id", "nrw_pct", ward_details=pipes)
+    paired = with_loss_benchmark(losses, raw["cities"])
     return correlation_matrix(paired, ["nrw_pct", "nrw_vs_benchmark", *pipe_measures])

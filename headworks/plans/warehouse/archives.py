@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headworks.functions.calendar import date_text
 from headworks.operators.aggregates import latest_per_key
 from headworks.operators.joins import lookup
-from headworks.plans.warehouse.facts import demand_fact, disruption_fact, supply_fact
+from headworks.plans.warehouse.facts import demand_fact, disruption_fact, supply_fact, ward_timelines
 from headworks.session import concurrently
 from headworks.sources.raw import RawTables, empty_table
 from headworks.sources.store import Store
@@ -41,10 +41,12 @@ def with_audit_stamp(records: DataFrame) -> DataFrame:
     return records.withColumns(stamp)
 
 
-def with_latest_severity(fact_supply: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Give every reading its ward's newest severity prediction; nulls for a ward without one."""
-    newest = latest_per_key(predictions, ["ward_id"], ["date", "supply_id"])
-    return lookup(fact_supply, newest, "ward_id", "severity_label", "severity_probability")
+def labelled_supply_fact(raw: RawTables, predictions: DataFrame) -> DataFrame:
+    """The supply fact, with every reading given its ward's newest severity prediction, or else nulls."""
+    timelines = ward_timelines(raw["supply_records"], "supply_id")
+    newest = latest_per_key(predictions, ["ward_id"], timelines.order)
+    labels = ("severity_label", "severity_probability")
+    return lookup(supply_fact(raw, timelines), newest, "ward_id", *labels, hot=timelines.hot, row_id="supply_id")
 
 
 def _archive(store: Store, name: str, rows: DataFrame, date_column: str, *sort_by: str) -> DataFrame:
@@ -81,7 +83,7 @@ def supply_archive(spark: SparkSession, input_dir: str, output_dir: str | None =
     predictions = store.read_table(SEVERITY_PREDICTIONS, _PREDICTION_SCHEMA)
     if predictions is None:
         predictions = empty_table(spark, _PREDICTION_SCHEMA)
-    labelled = with_latest_severity(supply_fact(RawTables(spark, input_dir)), predictions)
+    labelled = labelled_supply_fact(RawTables(spark, input_dir), predictions)
     return _archive(store, "supply_archive", labelled, "date", "ward_id").select(
         "supply_id",
         "ward_id",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from headworks.functions.encoding import flags_to_int
 from headworks.functions.water import READING_CAPS, affected_ward_items, capped
+from headworks.operators.joins import salted_join
 from headworks.operators.skew import distinct_colocated, find_hot_keys
 
 WARD_ROWS = "ward_rows"
@@ -21,23 +22,30 @@ def clean_values(df: DataFrame) -> DataFrame:
     return flags_to_int(df).withColumns({name: capped(name) for name in READING_CAPS if name in df.columns})
 
 
-def _distinct_rows(raw: DataFrame, row_id: str, columns: tuple[str, ...], by_ward: bool) -> DataFrame:
-    rows = raw.select(row_id, *columns)
-    return clean_values(distinct_colocated(rows, find_hot_keys(rows, "ward_id")) if by_ward else rows.distinct())
+def _distinct_rows(rows: DataFrame, by_ward: bool, ward_details: DataFrame | None) -> DataFrame:
+    if not by_ward and ward_details is None:
+        return clean_values(rows.distinct())
+    hot = find_hot_keys(rows, "ward_id")
+    clean = clean_values(distinct_colocated(rows, hot))
+    return clean if ward_details is None else salted_join(clean, ward_details, hot, rows.columns[0], "left")
 
 
-def supply_readings(supply_records: DataFrame, *columns: str, by_ward: bool = False) -> DataFrame:
+def supply_readings(
+    supply_records: DataFrame, *columns: str, by_ward: bool = False, ward_details: DataFrame | None = None
+) -> DataFrame:
     """``supply_id`` and ``columns`` of each distinct reading.
 
-    ``by_ward`` leaves the rows partitioned by ward, which saves the shuffle of a following join or grouping on
-    it.
+    ``by_ward`` leaves the rows partitioned by ward, which saves the shuffle of a following grouping on it.
+    ``ward_details`` is a table with one row for each ward, whose columns are looked up in that same shuffle.
     """
-    return _distinct_rows(supply_records, "supply_id", columns, by_ward)
+    return _distinct_rows(supply_records.select("supply_id", *columns), by_ward, ward_details)
 
 
-def demand_estimates(daily_demand: DataFrame, *columns: str, by_ward: bool = False) -> DataFrame:
+def demand_estimates(
+    daily_demand: DataFrame, *columns: str, by_ward: bool = False, ward_details: DataFrame | None = None
+) -> DataFrame:
     """``demand_id`` and ``columns`` of each distinct estimate; see :func:`supply_readings`."""
-    return _distinct_rows(daily_demand, "demand_id", columns, by_ward)
+    return _distinct_rows(daily_demand.select("demand_id", *columns), by_ward, ward_details)
 
 
 def outage_events(supply_disruptions: DataFrame, *columns: str, per_ward: bool = True) -> DataFrame:

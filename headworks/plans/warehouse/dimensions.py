@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headworks.functions import water
 from headworks.functions.calendar import is_monsoon_month
-from headworks.functions.encoding import flags_to_int, one_hot, ordinal_code
+from headworks.functions.encoding import flags_to_int, one_hot
 from headworks.functions.numeric import zero_if_null
 from headworks.operators.aggregates import latest_per_key
 from headworks.operators.windows import last_rows
@@ -23,12 +23,12 @@ def city_dimension(cities: DataFrame) -> DataFrame:
 
 
 def ward_dimension(wards: DataFrame) -> DataFrame:
-    code = {"ward_type_encoded": ordinal_code("ward_type", water.WARD_TYPES)}
+    code = {"ward_type_encoded": water.ward_type_code()}
     return flags_to_int(wards).withColumns(code | one_hot("ward_type", "wt", water.WARD_TYPES))
 
 
 def infrastructure_dimension(infrastructure: DataFrame) -> DataFrame:
-    code = {"pipeline_condition_encoded": ordinal_code("pipeline_condition", water.PIPE_CONDITIONS)}
+    code = {"pipeline_condition_encoded": water.pipe_condition_code()}
     materials = one_hot("pipeline_material", "mat", water.PIPE_MATERIALS)
     return flags_to_int(infrastructure).withColumns(code | materials)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from headworks.functions import calendar, water
 from headworks.functions.encoding import flags_to_int
 from headworks.functions.numeric import flag, zero_if_null
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.operators.skew import HotKeys
 from headworks.operators.windows import OrderedGroups, lag_or_own, last_rows
 from headworks.plans.warehouse import dimensions
@@ -59,7 +59,7 @@ def with_city_profile(df: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the city's name and published benchmarks. An unknown city has empty names."""
     return lookup(
         df,
-        cities,
+        broadcast_if_small(cities),
         "city_id",
         "city_name",
         "state",
@@ -77,27 +77,27 @@ def with_ward_profile(
     """Add the ward's register entry and pipe record. An unregistered ward has an empty type, with code -1."""
     registered = lookup(
         df,
-        dimensions.ward_dimension(wards),
+        wards,
         "ward_id",
         "ward_type",
-        "ward_type_encoded",
+        water.ward_type_code().alias("ward_type_encoded"),
         _measure("population_2019", "ward_population"),
         _measure("piped_connection_coverage_pct", "ward_coverage_pct"),
         _measure("metered_connections_pct", "ward_metering_pct"),
-        F.col("has_slum_pocket").alias("ward_has_slum"),
+        F.col("has_slum_pocket").cast("int").alias("ward_has_slum"),
         defaults={"ward_type": "", "ward_type_encoded": -1, "ward_has_slum": 0},
         hot=hot,
         row_id=row_id,
     )
     return lookup(
         registered,
-        dimensions.infrastructure_dimension(dimensions.pipes_by_ward(infrastructure)),
+        dimensions.pipes_by_ward(infrastructure),
         "ward_id",
         _measure("pipe_age_years"),
-        _measure("pipeline_condition_encoded", "pipe_condition_encoded"),
+        water.pipe_condition_code().cast("double").alias("pipe_condition_encoded"),
         _measure("estimated_leakage_pct", "leakage_pct"),
         _measure("storage_tank_capacity_kl", "storage_capacity_kl"),
-        F.col("has_scada_monitoring").alias("has_scada"),
+        F.col("has_scada_monitoring").cast("int").alias("has_scada"),
         defaults={"has_scada": 0},
         hot=hot,
         row_id=row_id,
@@ -109,7 +109,7 @@ def with_rainfall(df: DataFrame, rainfall_data: DataFrame) -> DataFrame:
     weather = dimensions.rainfall_by_month(rainfall_data).withColumn("rainy_days", _measure("rainy_days"))
     measures = ("rainfall_mm", "rainy_days", "rain_3m_sum", "rain_lag_1m")
     columns = (*measures, "is_drought_year", "is_flood_year", "is_monsoon_month")
-    return lookup(df, weather, dimensions.CITY_MONTH, *columns, defaults=dict.fromkeys(columns, 0))
+    return lookup(df, broadcast_if_small(weather), dimensions.CITY_MONTH, *columns, defaults=dict.fromkeys(columns, 0))
 
 
 def demand_fact(raw: RawTables) -> DataFrame:
@@ -146,7 +146,7 @@ def with_supply_targets(readings: DataFrame) -> DataFrame:
     )
 
 
-def with_supply_history(supply_records: DataFrame) -> DataFrame:
+def with_supply_history(supply_records: DataFrame, timelines: OrderedGroups | None = None) -> DataFrame:
     """Each distinct reading with its ward's previous supply, and the four-week means of supply and deficit."""
 
     def history(weeks: WindowSpec) -> dict[str, Column]:
@@ -157,19 +157,21 @@ def with_supply_history(supply_records: DataFrame) -> DataFrame:
             "deficit_roll_4w_avg": F.avg("supply_deficit_mld").over(month),
         }
 
-    return ward_timelines(supply_records, "supply_id").look_back(supply_records, SHORT_ROLL_WEEKS - 1, history)
+    timelines = timelines or ward_timelines(supply_records, "supply_id")
+    return timelines.look_back(supply_records, SHORT_ROLL_WEEKS - 1, history)
 
 
 def with_loss_benchmark(df: DataFrame, cities: DataFrame, *city_columns: str) -> DataFrame:
     """Add the city's published water loss, and by how many points the row's ``nrw_pct`` exceeds it."""
-    benchmarked = lookup(df, cities, "city_id", *city_columns, _measure("nrw_pct", "city_nrw_benchmark"))
+    benchmark = _measure("nrw_pct", "city_nrw_benchmark")
+    benchmarked = lookup(df, broadcast_if_small(cities), "city_id", *city_columns, benchmark)
     return benchmarked.withColumn("nrw_vs_benchmark", F.col("nrw_pct") - F.col("city_nrw_benchmark"))
 
 
-def supply_fact(raw: RawTables) -> DataFrame:
+def supply_fact(raw: RawTables, timelines: OrderedGroups | None = None) -> DataFrame:
     """Each distinct reading with its targets, its history, and its water loss against the city's benchmark."""
     records = raw["supply_records"]
-    history = clean_values(with_supply_history(records))
+    history = clean_values(with_supply_history(records, timelines))
     fact = with_supply_targets(history)
     targets, lags = fact.columns[len(history.columns) :], history.columns[len(records.columns) :]
     return with_loss_benchmark(fact.select(*records.columns, *targets, *lags), raw["cities"])

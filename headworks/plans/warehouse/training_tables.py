@@ -11,7 +11,7 @@ from headworks.operators.joins import join_children
 from headworks.operators.medians import column_ranges
 from headworks.operators.sampling import in_sample
 from headworks.operators.scaling import fill_with_medians, min_max_scaled
-from headworks.operators.skew import find_hot_keys
+from headworks.operators.skew import distinct_colocated, find_hot_keys
 from headworks.plans.warehouse.cleaning import clean_values
 from headworks.plans.warehouse.facts import demand_fact, with_supply_targets, with_ward_profile
 from headworks.session import materialize
@@ -92,10 +92,10 @@ def training_table_full(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = RawTables(spark, input_dir)
     demand = raw["daily_demand"].select("demand_id", "ward_id", *DEMAND_MEASURES)
     readings = raw["supply_records"].select("demand_id", "supply_id", *SUPPLY_MEASURES)
-    estimates = demand.dropDuplicates(["demand_id"])
-    pairs = clean_values(join_children(estimates, readings, "demand_id", "supply_id", keep_childless=True))
     hot_wards = find_hot_keys(demand, "ward_id")
-    pairs = with_ward_profile(pairs, raw["wards"], raw["infrastructure"], hot_wards, "demand_id")
+    estimates = distinct_colocated(demand, hot_wards)
+    estimates = with_ward_profile(estimates, raw["wards"], raw["infrastructure"], hot_wards, "demand_id")
+    pairs = clean_values(join_children(estimates, readings, "demand_id", "supply_id", keep_childless=True))
     n_filled = F.expr(" + ".join(f"int({name} IS NULL)" for name in FULL_MEASURES)).alias("n_filled")
     measured = materialize(pairs.select("demand_id", "supply_id", n_filled, *FULL_MEASURES))
     return fill_and_scale(measured, FULL_MEASURES, FULL_MEASURES).drop(*FULL_MEASURES)

@@ -28,7 +28,7 @@ VALUE_PATTERNS = {
 def _typed(text: Column, kind: str) -> Column:
     """A field as its declared type, or null if it is not a valid one."""
     if kind == "string":
-        return text
+        return F.when(text != "", text)
     value = F.when(text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z"), text).try_cast(kind)
     return F.when(F.abs(text.try_cast(kind)) < float("inf"), value) if kind == "double" else value
 
@@ -39,8 +39,10 @@ def parse_supply_lines(lines: DataFrame) -> DataFrame:
     Lines split at every comma, without quoting or trimming, and an empty field is null.
     """
     fields = F.col("_fields")
-    texts = {name: F.nullif(F.get(fields, i), F.lit("")) for i, name in enumerate(FIELD_TYPES)}
-    typed = lines.withColumn("_fields", F.split("line_text", ",")).withColumns(
+    texts = {name: F.get(fields, i) for i, name in enumerate(FIELD_TYPES)}
+    # As a plain column, the split would be repeated for every field when a filter on the status is pushed down.
+    split_once = F.explode(F.array(F.split("line_text", ",")))
+    typed = lines.withColumn("_fields", split_once).withColumns(
         {name: _typed(texts[name], kind) for name, kind in FIELD_TYPES.items()}
     )
     status = first_match(
@@ -48,9 +50,9 @@ def parse_supply_lines(lines: DataFrame) -> DataFrame:
             (F.col("line_text").isNull() | (F.col("line_text") == ""), "blank"),
             (texts["supply_id"] == "supply_id", "header"),
             (F.size(fields) != len(FIELD_TYPES), "bad_field_count"),
-            *((texts[name].isNull(), "missing_key") for name in KEY_FIELDS),
+            *((texts[name] == "", "missing_key") for name in KEY_FIELDS),
             *(
-                (texts[name].isNotNull() & F.col(name).isNull(), "bad_value")
+                ((texts[name] != "") & F.col(name).isNull(), "bad_value")
                 for name, kind in FIELD_TYPES.items()
                 if kind in VALUE_PATTERNS
             ),

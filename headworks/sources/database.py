@@ -32,7 +32,7 @@ def _configured_options(spark: SparkSession) -> dict[str, str]:
 
 def _is_reachable(spark: SparkSession, options: dict[str, str]) -> bool:
     try:
-        spark.read.format("jdbc").options(**options, query=options.get("probe", "SELECT 1 AS alive")).load()
+        spark.read.format("jdbc").options(**options, query="SELECT 1 AS alive").load()
     except (Py4JJavaError, PySparkException) as error:
         log.warning("The database cannot be reached: %s", " ".join(str(error).splitlines()[:2]))
         return False

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
@@ -29,6 +30,9 @@ _DISK_STATE = {
 # Spark would otherwise pass over a file that was last changed a week before the newest one it has seen.
 _MAX_FILE_AGE = "36500d"
 
+# Session settings are shared between threads, so feeds start one at a time.
+_STARTING = threading.Lock()
+
 
 class Feed:
     """One named streaming job. Its progress and state live in ``streams/<name>`` in the output folder."""
@@ -93,7 +97,7 @@ class Feed:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _state_on_disk(self.spark):
+        with _STARTING, _state_on_disk(self.spark):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()

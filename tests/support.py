@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from headworks.sources.schemas import SCHEMAS
 
@@ -29,6 +32,32 @@ _ARROW_TYPES = {
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame from tuples, handed over as Arrow so that scanning it starts no Python workers."""
+    fields = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
+
+
+def evaluate(spark: SparkSession, expression: Column, schema: str, values: Iterable) -> list:
+    """An expression's result for each value of a single column."""
+    return [row[0] for row in frame(spark, schema, zip(values)).select(expression).collect()]
+
+
+def side_by_side(calls: Mapping[str, Callable]) -> dict[str, Future]:
+    """Run jobs a few at a time. On small data they mostly wait, so this saves minutes."""
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(call) for name, call in calls.items()}
+
+
+def reading(supply_id: str, day: str = "2024-01-01", ward_id: str = "W1", city_id: str = "C1", **values) -> dict:
+    return {"supply_id": supply_id, "date": date.fromisoformat(day), "ward_id": ward_id, "city_id": city_id, **values}
+
+
+def outage(disruption_id: str, wards: str | None, day: str = "2021-01-01", **values) -> dict:
+    placed = {"city_id": "C1", "affected_wards": wards, "start_date": date.fromisoformat(day)}
+    return {"disruption_id": disruption_id, **placed, **values}
+
+
 def duck(input_dir: str | Path, **frames: DataFrame) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each raw table in a folder, and of each given Spark result."""
     connection = duckdb.connect()
@@ -117,5 +146,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert found.equals(wanted), f"{name}: values differ"
 
 
-def assert_matches_sql(df: DataFrame, sql: str, input_dir: str | Path) -> None:
-    assert_same_rows(df, duck(input_dir).sql(sql).to_arrow_table())
+def sql_of(package: ModuleType, job: str) -> str:
+    return (Path(package.__file__).parent / "sql" / f"{job}.sql").read_text(encoding="utf-8")
+
+
+def assert_matches_sql(
+    rows: DataFrame | pa.Table, sql: str, input_dir: str | Path, allow_more_columns: bool = False
+) -> None:
+    expected = duck(input_dir).sql(sql).to_arrow_table()
+    assert_same_rows(rows.select(expected.column_names) if allow_more_columns else rows, expected)
