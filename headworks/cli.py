@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run some, or find the current revision of an output."""
+"""The command line: list the jobs, run some, or find the current and the superseded outputs."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from headworks.jobs import JOBS, JOBS_BY_AREA
 from headworks.session import build_session
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import SCHEMAS
-from headworks.sources.store import Store
+from headworks.sources.store import REPLACED_KINDS, Store
 
 
 def summary(job: Callable) -> str:
@@ -52,6 +52,11 @@ def _locate(arguments: argparse.Namespace) -> None:
     print(revision.path)
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in Store(build_session(), arguments.output).superseded():
+        print(folder.path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="headworks", description="Spark jobs for urban water utilities.")
     commands = parser.add_subparsers(required=True)
@@ -65,10 +70,14 @@ def _parser() -> argparse.ArgumentParser:
     run.set_defaults(command=_run)
 
     locate = commands.add_parser("locate", help="print the folder that holds an output's current revision")
-    locate.add_argument("kind", choices=["tables", "csv", "documents", "scripts"])
+    locate.add_argument("kind", choices=REPLACED_KINDS)
     locate.add_argument("name")
     locate.add_argument("--output", required=True, help="folder of the results")
     locate.set_defaults(command=_locate)
+
+    superseded = commands.add_parser("superseded", help="print the folders that newer revisions have replaced")
+    superseded.add_argument("--output", required=True, help="folder of the results")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 

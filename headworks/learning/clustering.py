@@ -6,12 +6,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headworks.learning.estimators import feature_vector
+from headworks.functions.numeric import share
+from headworks.learning.estimators import Model, feature_vector
 from headworks.operators.sampling import SEED
 from headworks.operators.scaling import standard_scores
 from headworks.session import concurrently
@@ -30,29 +30,54 @@ class Clustering:
     silhouettes: DataFrame
 
 
+@dataclass(frozen=True)
+class _Trial:
+    assigned: DataFrame
+    occupied_clusters: list[int]
+    silhouette: float
+
+
 def best_k_means(stored: DataFrame, features: Sequence[str], candidates: Sequence[int]) -> Clustering:
     """Cluster the standardised features for each candidate K, side by side, and keep the best silhouette.
 
-    The silhouette uses squared Euclidean distance, which Spark computes over all rows in linear time. Too few
-    distinct points to tell the largest K from a cluster for each give no rows.
+    There are no rows unless there are more distinct points than the largest K.
     """
     enough = max(candidates) + 1
-    if stored.select(*features).distinct().limit(enough).count() < enough:
+    if len(stored.select(*features).distinct().take(enough)) < enough:
         return Clustering(stored.limit(0).withColumn("cluster_id", F.lit(0)), _silhouette_table(stored, {}))
 
-    scores = dict(zip((f"_standard_{name}" for name in features), standard_scores(stored, features)))
-    points = stored.withColumns(scores).select(*stored.columns, feature_vector(list(scores)))
+    axes = {f"_axis_{i}": score for i, score in enumerate(standard_scores(stored, features))}
+    fits = (partial(_try_k_means, stored.withColumns(axes), list(axes), k) for k in candidates)
+    trials = dict(zip(candidates, concurrently(stored.sparkSession, *fits)))
+    best = max(trials.values(), key=lambda trial: trial.silhouette)
+    cluster_id = (F.array_position(F.lit(best.occupied_clusters), F.col("cluster_id")) - 1).cast("int")
+    return Clustering(
+        best.assigned.select(*stored.columns, cluster_id.alias("cluster_id")),
+        _silhouette_table(stored, {k: trial.silhouette for k, trial in trials.items()}),
+    )
+
 
-    def fit(k: int) -> tuple[KMeansModel, float]:
-        model = KMeans(k=k, seed=SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(points)
-        return model, ClusteringEvaluator().evaluate(model.transform(points))
+def _try_k_means(points: DataFrame, axes: Sequence[str], k: int) -> _Trial:
+    """Fit K clusters, and estimate their mean silhouette over all points in linear time.
 
-    fits = dict(zip(candidates, concurrently(stored.sparkSession, *(partial(fit, k) for k in candidates))))
-    best, _ = max(fits.values(), key=lambda fitted: fitted[1])
-    occupied = [cluster for cluster, size in enumerate(best.summary.clusterSizes) if size]
-    cluster_id = (F.array_position(F.lit(occupied), F.col("prediction")) - 1).cast("int")
-    assigned = best.transform(points).select(*stored.columns, cluster_id.alias("cluster_id"))
-    return Clustering(assigned, _silhouette_table(stored, {k: score for k, (_, score) in fits.items()}))
+    A silhouette compares a point's mean distance to the members of its own cluster and of the next best, which
+    takes all pairs. The root mean square distance stands in for the mean, since it follows from a cluster's centre
+    and variance alone.
+    """
+    learner = KMeans(k=k, seed=SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    assigned = Model(learner.fit(points.select(feature_vector(axes))), axes).predict(points, "cluster_id")
+    shapes = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes)))
+
+    distances = {}
+    for cluster, centre, variance in sorted(shapes.collect()):
+        squares = " + ".join(f"pow({axis} - {mean!r}D, 2)" for axis, mean in zip(axes, centre))
+        distances[cluster] = F.expr(f"sqrt({squares} + {variance!r}D)")
+    cluster_id = F.col("cluster_id")
+    own = F.array_min(F.array(*(F.when(cluster_id == cluster, far) for cluster, far in distances.items())))
+    other = F.array_min(F.array(*(F.when(cluster_id != cluster, far) for cluster, far in distances.items())))
+    compared = assigned.select(own.alias("own"), other.alias("other"))
+    silhouette = compared.agg(F.avg(share(F.col("other") - F.col("own"), F.greatest("own", "other")))).first()[0]
+    return _Trial(assigned, list(distances), silhouette)
 
 
 def _silhouette_table(stored: DataFrame, scores: dict[int, float]) -> DataFrame:

@@ -25,8 +25,8 @@ def synthetic_minority_rows(
     """The new rows that bring every class up to the size of the largest.
 
     Each lies at a random ``weight`` on the line from a parent to one of the parent's ``k`` nearest neighbours
-    in its class. Parents take equal turns. A class of at most ``k`` rows is left as it is. The label is a class
-    code with few values.
+    in its class. Parents take equal turns, and each one's weights spread evenly from 0 to 1. A class of at most
+    ``k`` rows is left as it is. The label is a class code with few values.
     """
     rows = df.select(row_id, *features, label)
     sizes = dict(rows.groupBy(label).count().collect())
@@ -58,7 +58,8 @@ def _interpolate(parents: DataFrame, row_id: str, features: Sequence[str], label
         "_turn", F.explode(F.sequence(block, F.least(block + _ROWS_PER_BLOCK - 1, last_turn)))
     )
     choice = (uniform("neighbour", row_id, "_turn") * F.size("neighbours")).cast("int")
-    drawn = turns.withColumns({"_towards": F.get("neighbours", choice), "weight": uniform("gap", row_id, "_turn")})
+    weight = (F.col("_turn") + uniform("gap", row_id, "_turn")) / F.col("_turns")
+    drawn = turns.withColumns({"_towards": F.get("neighbours", choice), "weight": weight})
     towards = F.col("_towards")
     return drawn.select(
         F.concat_ws("-", row_id, "_turn").alias("synthetic_id"),

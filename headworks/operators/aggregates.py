@@ -34,11 +34,6 @@ def weighted_mean(value: Column | str, weight: str) -> Column:
     return F.try_divide(weighted_total(value, weight), weighted_count(as_column(value).isNotNull(), weight))
 
 
-def latest(value: Column | str, order: Sequence[str]) -> Column:
-    """The value, null or not, of the row that comes last in ``order``."""
-    return F.max_by(value, F.struct(*order))
-
-
 def latest_known(value: str, order: str) -> Column:
     """The value of the last row that has one."""
     return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order)))

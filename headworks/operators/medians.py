@@ -82,18 +82,19 @@ def _middle_buckets(stored: DataFrame, searches: Mapping[str, _Search]) -> dict[
     """For each column, the histogram buckets of its first and its second middle value."""
     names = list(searches)
     stacked = ", ".join(
-        f"{i}, double(`{name}`), {s.low!r}D, {s.high!r}D, {s.first_rank}L, {s.second_rank}L"
-        for i, (name, s) in enumerate(searches.items())
+        f"{slot}, double(`{name}`), {search.low!r}D, {search.high!r}D"
+        for slot, (name, search) in enumerate(searches.items())
     )
-    values = stored.selectExpr(f"stack({len(names)}, {stacked}) AS (slot, x, low, high, first, second)")
-    bucket = F.expr(f"int(try_divide(x - low, high - low) * {_HISTOGRAM_BUCKETS})")
     histogram = (
-        values.where("x BETWEEN low AND high")
-        .groupBy("slot", "first", "second", bucket.alias("bucket"))
+        stored.selectExpr(f"stack({len(names)}, {stacked}) AS (slot, x, low, high)")
+        .where("x BETWEEN low AND high")
+        .groupBy("slot", F.expr(f"int(try_divide(x - low, high - low) * {_HISTOGRAM_BUCKETS}) AS bucket"))
         .agg(F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high"))
     )
-    before = F.sum("size").over(Window.partitionBy("slot").orderBy("bucket")) - F.col("size")
-    middle = histogram.withColumn("before", before).where("before < second AND before + size >= first")
+    reached = F.sum("size").over(Window.partitionBy("slot").orderBy("bucket"))
+    ranks = ", ".join(f"array({search.first_rank}L, {search.second_rank}L)" for search in searches.values())
+    placed = histogram.withColumns({"before": reached - F.col("size"), "ranks": F.expr(f"array({ranks})[slot]")})
+    middle = placed.where("before + size >= ranks[0] AND before < ranks[1]")
     found = sorted(middle.collect(), key=lambda row: row.before)
     buckets = {name: [row for row in found if row.slot == slot] for slot, name in enumerate(names)}
     return {name: (rows[0], rows[-1]) for name, rows in buckets.items()}

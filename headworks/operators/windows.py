@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from headworks.functions.numeric import zero_if_null
+from headworks.functions.numeric import as_column, zero_if_null
+from headworks.operators.aggregates import latest_per_key, union_all
 from headworks.operators.skew import HotKeys, find_hot_keys
 
 _SLICE = "_slice"
@@ -67,19 +68,14 @@ class OrderedGroups:
         Rows that are equal in key and order are copies, and count once. They lie next to each other after the
         window's sort, so dropping them takes no shuffle of its own.
         """
-        rows = df.withColumn(_BORROWED, F.lit(False))
-        if self.hot:
-            is_hot = self.hot.is_hot()
-            hot_rows = self._with_slice(rows.where(is_hot).dropDuplicates([self.key, *self.order]))
-            rows = rows.where(~is_hot).withColumn(_SLICE, F.lit(0))
-            rows = rows.unionByName(hot_rows).unionByName(self._lead_in(hot_rows, depth))
         window = self._window()
         is_copy = F.lag(F.lit(True), 1, False).over(window)
         for name in self.order:
             is_copy &= F.lag(name).over(window).eqNullSafe(F.col(name))
-        unique = rows.withColumn("_is_copy", is_copy).where(~F.col("_is_copy"))
-        extended = unique.withColumns(dict(columns(window)))
-        return extended.where(~F.col(_BORROWED)).drop("_is_copy", _BORROWED, _SLICE)
+        rows = self._sliced_with_lead_in(df, depth) if self.hot else df
+        unique = rows.withColumn("_is_copy", is_copy).where("NOT _is_copy")
+        extended = unique.withColumns(dict(columns(window))).drop("_is_copy")
+        return extended.where(F.col(_BORROWED).isNull()).drop(_BORROWED, _SLICE) if self.hot else extended
 
     def running_sum(self, df: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the sum of ``value`` over the group's rows up to and including each row; nulls count 0."""
@@ -117,14 +113,19 @@ class OrderedGroups:
             rows = rows.withColumn(_SLICE, F.when(F.try_element_at(cuts, further) <= place, further).otherwise(passed))
         return rows.withColumn(_SLICE, F.when(self.hot.is_hot(), passed).otherwise(0))
 
-    def _lead_in(self, hot_rows: DataFrame, depth: int) -> DataFrame:
-        """Lend each slice the ``depth`` rows before it, which may lie in several short slices."""
-        backwards = Window.partitionBy(_SLICE).orderBy(*map(F.desc, self.order))
-        tails = hot_rows.withColumn("_age", F.row_number().over(backwards)).where(F.col("_age") <= depth)
+    def _sliced_with_lead_in(self, df: DataFrame, depth: int) -> DataFrame:
+        """Slice the hot groups, and lend each slice the ``depth`` rows before it.
+
+        Those rows are all among the last ``depth`` of their own slices, so only these tails are sorted together.
+        Copies in a hot group are merged first, because no cut can part them.
+        """
+        is_hot = self.hot.is_hot()
+        hot_rows = self._with_slice(df.where(is_hot).dropDuplicates([self.key, *self.order]))
+        tails = latest_per_key(hot_rows, [_SLICE], self.order, depth)
         following = Window.partitionBy(self.key).orderBy(*self.order).rowsBetween(1, depth)
         borrowers = F.array_remove(F.collect_set(_SLICE).over(following), F.col(_SLICE))
-        lent = tails.withColumn("_borrowers", borrowers).withColumn(_SLICE, F.explode("_borrowers"))
-        return lent.withColumn(_BORROWED, F.lit(True)).drop("_age", "_borrowers")
+        lent = tails.withColumn("_borrowers", borrowers).withColumn(_SLICE, F.explode("_borrowers")).drop("_borrowers")
+        return union_all([df.where(~is_hot), hot_rows, lent.withColumn(_BORROWED, F.lit(True))])
 
     def _running(
         self,
@@ -151,7 +152,7 @@ def number_rows(stored: DataFrame, name: str, order: Sequence[Column | str]) ->
 
     ``order`` is ascending with nulls first, and must leave no ties; negate a number to rank it downwards.
     """
-    sort_columns = {f"_order_{i}": F.col(by) if isinstance(by, str) else by for i, by in enumerate(order)}
+    sort_columns = {f"_order_{i}": as_column(by) for i, by in enumerate(order)}
     rows = stored.withColumns({_EVERYTHING: F.lit(0), **sort_columns})
     hot = find_hot_keys(rows, _EVERYTHING, list(sort_columns), min_rows=0)
     return OrderedGroups(_EVERYTHING, list(sort_columns), hot).position(rows, name).drop(_EVERYTHING, *sort_columns)

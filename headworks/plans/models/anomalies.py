@@ -29,6 +29,9 @@ TEST_SHARE = 0.2
 ALERT_PROBABILITY = 0.5
 CRITERIA = {"precision_score": "> 0.85", "false_positive_rate": "< 0.05"}
 
+# Anomalies are so rare that the normal readings in one coarse bin beside them would spoil the precision.
+_SPLIT_CANDIDATES = 1024
+
 _KEYS = ("supply_id", "ward_id", "city_id", "date")
 
 
@@ -39,7 +42,7 @@ def supply_anomaly_detection(
     store = Store(spark, output_dir)
     complete = supply_fact(RawTables(spark, input_dir)).select(*_KEYS, *FEATURES, "is_anomaly").dropna()
     examples = materialize(complete.withColumn("is_test", in_test_set(TEST_SHARE, "supply_id")))
-    learner = estimator or DecisionTreeClassifier(maxDepth=4, maxBins=128, seed=SEED)
+    learner = estimator or DecisionTreeClassifier(maxDepth=4, maxBins=_SPLIT_CANDIDATES, seed=SEED)
     model = fit_classifier(learner, examples.where("NOT is_test"), FEATURES, "is_anomaly", balanced=True)
 
     is_flagged = F.col("predicted_prob") >= ALERT_PROBABILITY

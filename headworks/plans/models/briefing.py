@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,12 +13,14 @@ from headworks.functions.numeric import as_column
 from headworks.operators.joins import lookup
 from headworks.plans.models.anomalies import ANOMALY_SCORES, supply_anomaly_detection
 from headworks.plans.models.bursts import BURST_RISK, pipe_burst_risk
-from headworks.plans.models.demand import CITY_FORECAST, city_demand_forecast
+from headworks.plans.models.demand import CITY_FORECAST, ForecastRejectedError, city_demand_forecast
 from headworks.plans.models.tankers import TANKER_SCHEDULE, tanker_schedule
 from headworks.session import concurrently
 from headworks.sources.raw import RawTables, empty_table
 from headworks.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 RISK_LABELS = ("Critical", "High", "Medium", "Low")
 
 
@@ -171,9 +174,19 @@ def publish_briefings(spark: SparkSession, input_dir: str, output_dir: str | Non
     return store.publish("city_briefing_text", briefings)
 
 
+def _forecast_if_accurate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    try:
+        city_demand_forecast(spark, input_dir, output_dir)
+    except ForecastRejectedError as rejection:
+        log.warning("The briefing goes out without a new demand forecast: %s", rejection)
+
+
 def operations_briefing_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Run the anomaly, burst, tanker and demand models side by side, and brief every city on their results."""
+    """Run the anomaly, burst, tanker and demand models side by side, and brief every city on their results.
+
+    A demand forecast that fails its accuracy test does not hold up the more urgent news.
+    """
     shared_dir = Store(spark, output_dir).root.path
-    models = (supply_anomaly_detection, pipe_burst_risk, tanker_schedule, city_demand_forecast)
+    models = (supply_anomaly_detection, pipe_burst_risk, tanker_schedule, _forecast_if_accurate)
     concurrently(spark, *(partial(model, spark, input_dir, shared_dir) for model in models))
     return publish_briefings(spark, input_dir, shared_dir)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headworks.functions.forecasting import FORECAST_WEEKS, recursive_forecast
-from headworks.functions.numeric import round_half_even, weighted_sum, zero_if_null
+from headworks.functions.numeric import array_mean, round_half_even, weighted_sum, zero_if_null
 from headworks.learning.estimators import LAST_TRAINING_YEAR, fit_regressor
 from headworks.learning.importance import feature_contributions
 from headworks.learning.metrics import judge, mape_pct, regression_measures
 from headworks.operators.aggregates import latest_per_key
-from headworks.plans.warehouse.facts import with_demand_history, with_rainfall
+from headworks.plans.warehouse.facts import LONG_ROLL_WEEKS, with_demand_history, with_rainfall
 from headworks.session import materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -36,25 +37,36 @@ class ForecastRejectedError(RuntimeError):
     """The model did too badly on the test year for its forecast to be published."""
 
 
-def _level(last_week: Column, week_before: Column) -> Column:
-    """A ward's usual demand: the median of its last two weeks and its 12-week mean, or that mean if it is 0."""
-    mean = F.col("demand_roll_12w_avg")
-    median = F.greatest(F.least(last_week, week_before), F.least(F.greatest(last_week, week_before), mean))
-    return F.when(median != 0, median).otherwise(mean)
+@dataclass(frozen=True)
+class _History:
+    """What is known of a ward's demand before the week to be predicted."""
+
+    last_week: Column
+    week_before: Column
+    mean: Column
 
+    @classmethod
+    def recorded(cls) -> _History:
+        return cls(*map(F.col, HISTORY_FEATURES))
 
-def _relative(value: Column, level: Column) -> Column:
-    ratio = F.coalesce(F.try_divide(value, level), F.lit(1.0))
-    return F.least(F.greatest(ratio, F.lit(1 - _MAX_SWING)), F.lit(1 + _MAX_SWING))
+    @cached_property
+    def level(self) -> Column:
+        """The ward's usual demand: the median of the three, or the mean if that is 0."""
+        lags = self.last_week, self.week_before
+        median = F.greatest(F.least(*lags), F.least(F.greatest(*lags), self.mean))
+        return F.when(median != 0, median).otherwise(self.mean)
 
+    def relative(self, demand: Column) -> Column:
+        ratio = F.coalesce(F.try_divide(demand, self.level), F.lit(1.0))
+        return F.least(F.greatest(ratio, F.lit(1 - _MAX_SWING)), F.lit(1 + _MAX_SWING))
 
-def _terms(last_week: Column, week_before: Column, level: Column) -> list[Column]:
-    history = (last_week, week_before, F.col("demand_roll_12w_avg"))
-    return [
-        *(_relative(value, level) for value in history),
-        F.coalesce("seasonal_factor", F.lit(1.0)),
-        *map(zero_if_null, WEATHER_FEATURES),
-    ]
+    def terms(self) -> list[Column]:
+        """The seven features in the form that the linear model takes them."""
+        return [
+            *map(self.relative, (self.last_week, self.week_before, self.mean)),
+            F.coalesce("seasonal_factor", F.lit(1.0)),
+            *map(zero_if_null, WEATHER_FEATURES),
+        ]
 
 
 @dataclass(frozen=True)
@@ -71,29 +83,36 @@ class DemandModel:
     @classmethod
     def fit(cls, examples: DataFrame) -> DemandModel:
         """Solve the normal equations, in one pass over the examples."""
-        lags = F.col("demand_lag_1w"), F.col("demand_lag_2w")
-        level = _level(*lags)
-        terms = {f"term_{i}": term for i, term in enumerate(_terms(*lags, level))}
-        rows = examples.withColumns({**terms, "relative_demand": _relative(F.col(TARGET), level)})
+        history = _History.recorded()
+        terms = {f"term_{i}": term for i, term in enumerate(history.terms())}
+        rows = examples.withColumns({**terms, "relative_demand": history.relative(F.col(TARGET))})
         learner = LinearRegression(solver="normal", regParam=1e-6)
         fitted = fit_regressor(learner, rows, list(terms), "relative_demand").fitted
         return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
 
-    def demand(self, last_week: Column, week_before: Column) -> Column:
-        """The demand, never negative, that follows these two weeks in the row's season and weather."""
-        level = _level(last_week, week_before)
-        relative = self.intercept + weighted_sum(zip(_terms(last_week, week_before, level), self.coefficients))
-        return F.greatest(level * relative, F.lit(0.0))
+    def _demand_after(self, history: _History) -> Column:
+        relative = self.intercept + weighted_sum(zip(history.terms(), self.coefficients))
+        return F.greatest(history.level * relative, F.lit(0.0))
 
     def predict(self, examples: DataFrame, name: str) -> DataFrame:
-        return examples.withColumn(name, self.demand(F.col("demand_lag_1w"), F.col("demand_lag_2w")))
+        """Add the predicted demand, which is never null or negative."""
+        return examples.withColumn(name, self._demand_after(_History.recorded()))
+
+    def forecast(self, roll_mean: bool = False) -> Column:
+        """The array of the coming weeks. Predictions become the lags, and the other features stay as they are.
 
-    def forecast(self) -> Column:
-        """The array of the coming weeks. Predictions become the lags; the other features stay as they are."""
-        return recursive_forecast(
-            F.array("demand_lag_2w", "demand_lag_1w"),
-            lambda series: self.demand(F.element_at(series, -1), F.element_at(series, -2)),
-        )
+        The frozen 12-week mean flattens the forecast after a few weeks. With ``roll_mean``, each prediction takes
+        the place of one week in that mean.
+        """
+
+        def next_week(series: Column) -> Column:
+            mean = F.col("demand_roll_12w_avg")
+            if roll_mean:
+                predicted = F.slice(series, 3, FORECAST_WEEKS)
+                mean = array_mean(F.concat(F.array_repeat(mean, LONG_ROLL_WEEKS - F.size(predicted)), predicted))
+            return self._demand_after(_History(F.element_at(series, -1), F.element_at(series, -2), mean))
+
+        return recursive_forecast(F.array("demand_lag_2w", "demand_lag_1w"), next_week)
 
 
 def demand_examples(daily_demand: DataFrame, rainfall_data: DataFrame) -> DataFrame:
@@ -116,12 +135,10 @@ def back_test(model: DemandModel, examples: DataFrame) -> DataFrame:
     )
 
 
-def forecast_by_city(model: DemandModel, examples: DataFrame) -> DataFrame:
+def forecast_by_city(model: DemandModel, examples: DataFrame, roll_mean: bool = False) -> DataFrame:
     """Forecast each ward from its latest example, however old, and add up the wards of each city."""
-    wards = latest_per_key(examples, ["ward_id"], ["date", "demand_id"]).withColumn("weeks", model.forecast())
-    weeks = (
-        round_half_even(F.sum(F.col("weeks")[i]), 2).alias(f"week_{i + 1}") for i in range(FORECAST_WEEKS)
-    )
+    wards = latest_per_key(examples, ["ward_id"], ["date", "demand_id"]).withColumn("weeks", model.forecast(roll_mean))
+    weeks = (round_half_even(F.expr(f"sum(weeks[{i}])"), 2).alias(f"week_{i + 1}") for i in range(FORECAST_WEEKS))
     return wards.groupBy("city_id").agg(F.count("*").alias("n_wards"), *weeks)
 
 

@@ -9,7 +9,7 @@ from headworks.functions.calendar import week_start
 from headworks.functions.numeric import exceeds
 from headworks.functions.water import EQUITY_GAP_LPCD, RESIDENTIAL, SLUM
 from headworks.operators.aggregates import means, with_scopes
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.plans.warehouse.cleaning import demand_estimates, supply_readings
 from headworks.plans.warehouse.dimensions import typed_wards, ward_dimension
 from headworks.sources.raw import RawTables
@@ -70,8 +70,9 @@ def slum_equity_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     measured = raw["supply_records"].where("supply_efficiency_pct IS NOT NULL")
     readings = supply_readings(measured, "ward_id", "city_id", "supply_efficiency_pct", by_ward=True)
     units = readings.groupBy("ward_id", "city_id").agg(*means("supply_efficiency_pct"))
-    units = lookup(units.join(typed_wards(raw["wards"], SLUM, RESIDENTIAL), "ward_id"), raw["cities"], "city_id", "zone")
-    scopes = with_scopes(units, "zone", "zone", even_if_empty=True).groupBy("scope")
+    compared = units.join(typed_wards(raw["wards"], SLUM, RESIDENTIAL), "ward_id")
+    zoned = lookup(compared, broadcast_if_small(raw["cities"]), "city_id", "zone")
+    scopes = with_scopes(zoned, "zone", "zone", even_if_empty=True).groupBy("scope")
     return scopes.agg(*_slum_against_residential("supply_efficiency_pct", "efficiency_pct"))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headworks.functions import water
 from headworks.functions.encoding import bin_right_closed, map_values
 from headworks.functions.numeric import round_half_even, weighted_sum
-from headworks.operators.joins import lookup
+from headworks.operators.joins import broadcast_if_small, lookup
 from headworks.operators.windows import number_rows
 from headworks.plans.warehouse.dimensions import infrastructure_dimension
 from headworks.session import concurrently, materialize
@@ -42,7 +42,7 @@ def pipe_risk_score(poor_is_riskier: bool = False) -> Column:
 def health_map(pipes: DataFrame, wards: DataFrame, cities: DataFrame, poor_is_riskier: bool = False) -> DataFrame:
     """The infrastructure dimension with its place, risk score, colour and age class."""
     placed = lookup(pipes, wards, "ward_id", "ward_name", "ward_type")
-    placed = lookup(placed, cities, "city_id", "city_name", "state", "zone", "climate_zone")
+    placed = lookup(placed, broadcast_if_small(cities), "city_id", "city_name", "state", "zone", "climate_zone")
     return placed.withColumns(
         {
             "risk_score": pipe_risk_score(poor_is_riskier),

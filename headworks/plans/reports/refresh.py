@@ -19,9 +19,8 @@ from headworks.plans.reports.supply import supply_demand_gap
 from headworks.plans.reports.tariffs import tariff_table
 from headworks.plans.reports.water_loss import monthly_loss_runs
 from headworks.plans.warehouse import dimensions
-from headworks.plans.warehouse.cleaning import WARD_ROWS
+from headworks.plans.warehouse.cleaning import WARD_ROWS, demand_estimates
 from headworks.plans.warehouse.preprocess import prepare_tables
-from headworks.plans.warehouse.star_schema import FACTS
 from headworks.session import concurrently
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -50,13 +49,15 @@ _PRESENTATION = {
 def _reports(raw: RawTables, facts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     supply, cities = facts["fact_supply"], raw["cities"]
     outages = facts["fact_disruptions"].withColumn(WARD_ROWS, F.lit(1).cast("bigint"))
+    # One report needs one measure of demand, which does not justify building that wide fact.
+    water_use = demand_estimates(raw["daily_demand"], "ward_id", "lpcd_used", by_ward=True)
     wards = dimensions.ward_dimension(raw["wards"])
     pipes = dimensions.infrastructure_dimension(raw["infrastructure"])
     rainfall = dimensions.rainfall_dimension(raw["rainfall_data"])
     return {
         "city_supply_demand_gap": supply_demand_gap(supply, cities),
         "nrw_ward_monthly_runs": monthly_loss_runs(supply, cities),
-        "slum_equity_wards": ward_equity(supply, facts["fact_demand"], wards, cities),
+        "slum_equity_wards": ward_equity(supply, water_use, wards, cities),
         "city_health_scorecard": health_scorecard(supply, outages, cities),
         "monsoon_supply_months": rain_and_supply(rainfall, supply, cities),
         "infra_health_map": health_map(pipes, wards, cities),
@@ -67,14 +68,14 @@ def _reports(raw: RawTables, facts: Mapping[str, DataFrame]) -> dict[str, DataFr
 
 
 def reports_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Prepare the three facts once, publish the nine main reports from them, and count each report's rows.
+    """Prepare the facts once, publish the nine main reports from them, and count each report's rows.
 
     All inputs are checked before anything is written. A run that was stopped carries on where it left off.
     """
     raw = RawTables(spark, input_dir)
     raw.require(*INPUT_TABLES)
     with Store(spark, output_dir).resumable_run("reports", raw.fingerprint(*INPUT_TABLES)) as run:
-        reports = _reports(raw, prepare_tables(raw, run, *FACTS))
+        reports = _reports(raw, prepare_tables(raw, run, "fact_supply", "fact_disruptions"))
         stored = concurrently(
             spark, *(partial(run.publish, name, df, **_PRESENTATION.get(name, {})) for name, df in reports.items())
         )

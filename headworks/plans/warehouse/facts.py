@@ -23,7 +23,7 @@ from headworks.sources.store import Store
 
 SHORT_ROLL_WEEKS = 4
 LONG_ROLL_WEEKS = 12
-DEMAND_LAG_WEEKS = (1, 2, 4)
+DEMAND_LAGS = {"demand_lag_1w": 1, "demand_lag_2w": 2, "demand_lag_4w": 4}
 
 
 def ward_timelines(stored: DataFrame, row_id: str) -> OrderedGroups:
@@ -43,16 +43,16 @@ def with_demand_history(daily_demand: DataFrame, timelines: OrderedGroups | None
 
     def history(weeks: WindowSpec) -> dict[str, Column]:
         demand, month = F.col("estimated_demand_mld"), last_rows(weeks, SHORT_ROLL_WEEKS)
-        recent_mean = F.avg(demand).over(month)
-        lags = {f"demand_lag_{n}w": F.coalesce(F.lag(demand, n).over(weeks), recent_mean) for n in DEMAND_LAG_WEEKS}
-        return lags | {
-            "demand_roll_4w_avg": recent_mean,
+        return {
+            **{name: F.lag(demand, age).over(weeks) for name, age in DEMAND_LAGS.items()},
+            "demand_roll_4w_avg": F.avg(demand).over(month),
             "demand_roll_12w_avg": F.avg(demand).over(last_rows(weeks, LONG_ROLL_WEEKS)),
             "demand_roll_4w_std": zero_if_null(F.stddev_samp(demand).over(month)),
         }
 
     timelines = timelines or ward_timelines(daily_demand, "demand_id")
-    return clean_values(timelines.look_back(daily_demand, LONG_ROLL_WEEKS - 1, history))
+    estimates = clean_values(timelines.look_back(daily_demand, LONG_ROLL_WEEKS - 1, history))
+    return estimates.withColumns({name: F.coalesce(name, "demand_roll_4w_avg") for name in DEMAND_LAGS})
 
 
 def with_city_profile(df: DataFrame, cities: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def star_schema_key_check(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _load_table(raw: RawTables, store: Store, database: str, name: str) -> ExternalTable:
-    definition, stored_name = STAR_TABLES[name], f"star_schema/{name}"
+    definition, stored_name = STAR_TABLES[name], f"{database}.{name}"
     rows = definition.build(raw)
     if name in FACTS:
         store.write_table_by_city(stored_name, rows, [F.expr(order) for order in definition.sort_by])
@@ -98,7 +98,7 @@ def star_schema_load(
     SQL script, with which another session or catalog can attach the same files.
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    create_database = database_definition(database, (store.root / "tables" / "star_schema").path)
+    create_database = database_definition(database, (store.root / "databases" / database).path)
     spark.sql(create_database)
     tables = []
     for group in (DIMENSIONS, FACTS):

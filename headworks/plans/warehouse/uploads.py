@@ -19,18 +19,17 @@ KEY_FIELDS = ("supply_id", "ward_id", "city_id", "date")
 
 # How a value must be written. A cast alone would also take padding, "NaN", "2025-1" or "yes".
 VALUE_PATTERNS = {
+    "string": r"[^,]+",
     "date": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
-    "double": r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?",
-    "boolean": r"(?i)(true|false)",
+    "double": r"-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?",
+    "boolean": r"(?i:true|false)",
 }
+LINE_PATTERN = r"\A" + ",".join(f"(?:{VALUE_PATTERNS[kind]})?" for kind in FIELD_TYPES.values()) + r"\z"
 
 
-def _typed(text: Column, kind: str) -> Column:
-    """A field as its declared type, or null if it is not a valid one."""
-    if kind == "string":
-        return F.when(text != "", text)
-    value = F.when(text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z"), text).try_cast(kind)
-    return F.when(F.abs(text.try_cast(kind)) < float("inf"), value) if kind == "double" else value
+def _once(*columns: Column) -> Column:
+    """Columns behind a one-row generator. A later filter cannot pass it, and so cannot repeat their work."""
+    return F.inline(F.array(F.struct(*columns)))
 
 
 def parse_supply_lines(lines: DataFrame) -> DataFrame:
@@ -38,24 +37,20 @@ def parse_supply_lines(lines: DataFrame) -> DataFrame:
 
     Lines split at every comma, without quoting or trimming, and an empty field is null.
     """
-    fields = F.col("_fields")
+    line, fields = F.col("line_text"), F.col("_fields")
     texts = {name: F.get(fields, i) for i, name in enumerate(FIELD_TYPES)}
-    # As a plain column, the split would be repeated for every field when a filter on the status is pushed down.
-    split_once = F.explode(F.array(F.split("line_text", ",")))
-    typed = lines.withColumn("_fields", split_once).withColumns(
-        {name: _typed(texts[name], kind) for name, kind in FIELD_TYPES.items()}
-    )
+    values = (F.when(text != "", text).try_cast(FIELD_TYPES[name]).alias(name) for name, text in texts.items())
+    typed = lines.select("*", _once(F.split(line, ",").alias("_fields"))).select("*", _once(*values))
+
+    is_no_real_day = F.col("date").isNull()
+    overflows = F.greatest(*(F.abs(name) for name, kind in FIELD_TYPES.items() if kind == "double")) == float("inf")
     status = first_match(
         [
-            (F.col("line_text").isNull() | (F.col("line_text") == ""), "blank"),
+            (line.isNull() | (line == ""), "blank"),
             (texts["supply_id"] == "supply_id", "header"),
             (F.size(fields) != len(FIELD_TYPES), "bad_field_count"),
-            *((texts[name] == "", "missing_key") for name in KEY_FIELDS),
-            *(
-                ((texts[name] != "") & F.col(name).isNull(), "bad_value")
-                for name, kind in FIELD_TYPES.items()
-                if kind in VALUE_PATTERNS
-            ),
+            (F.lit("").isin(*(texts[name] for name in KEY_FIELDS)), "missing_key"),
+            (~line.rlike(LINE_PATTERN) | is_no_real_day | overflows, "bad_value"),
         ],
         default="ok",
     )

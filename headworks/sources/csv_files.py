@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from headworks.sources.schemas import TableSchema, require_columns
 
-# Spark's own defaults trim white space on writing and escape quotes with a backslash.
+# Spark's own defaults trim white space on writing, escape quotes with a backslash, and swallow NUL characters.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from headworks.operators.aggregates import latest_per_key
 from headworks.sources.files import Location
-from headworks.sources.revisions import Revisions
 from headworks.sources.store import Store
 
 
@@ -33,9 +32,6 @@ class KeyedTable:
     def _snapshot(self) -> Location | None:
         return self.store.revisions("tables", self.name).current()
 
-    def _batches(self, snapshot: Location) -> Revisions:
-        return self.store.revisions("upserts", f"{self.name}/after-{snapshot.name.replace('=', '-')}")
-
     def _scan(self, *folders: Location) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
@@ -47,7 +43,7 @@ class KeyedTable:
         snapshot = self._snapshot()
         if snapshot is None:
             return self.store.spark.createDataFrame([], self.schema).limit(0)
-        batches = self._batches(snapshot).complete()
+        batches = self.store.upserts(self.name, snapshot).complete()
         if not batches:
             return self._scan(snapshot)
         changed = self._scan(*batches)
@@ -64,7 +60,7 @@ class KeyedTable:
         if snapshot is None:
             self.store.write_table(self.name, rows)
             return
-        batches = self._batches(snapshot)
+        batches = self.store.upserts(self.name, snapshot)
         batches.save(rows.write.format("parquet"))
         if len(batches.started()) >= self.compact_after:
             self.store.write_table(self.name, self.read())

@@ -47,6 +47,11 @@ class Revisions:
         """The newest complete revision: the one that readers see."""
         return next(filter(is_complete, reversed(self.started())), None)
 
+    def superseded(self) -> list[Location]:
+        """The revisions, complete or not, that came before the current one."""
+        started, current = self.started(), self.current()
+        return started[: started.index(current)] if current in started else []
+
     def written_by(self, tag: str | None) -> Location | None:
         """The current revision, if the run labelled ``tag`` wrote it."""
         current = self.current() if tag else None

@@ -30,9 +30,15 @@ log = logging.getLogger(__name__)
 
 OUTPUT_SETTING = "spark.headworks.output.dir"
 
+# The kinds of output in which only the current revision counts.
+REPLACED_KINDS = ("tables", "csv", "documents", "scripts")
+
 # Spark leaves partition columns out of the files, so documents are filed under a copy of their city id.
 _CITY_FOLDER = "city_folder"
 
+# A report whose table is no larger than this is exported as a single file, which spreadsheets can open.
+_SINGLE_FILE_BYTES = 1024 * 1024
+
 
 class Store:
     """Named outputs under one root folder.
@@ -103,7 +109,8 @@ class Store:
         """
         stored = self.write_table(name, df)
         shown = stored if decimals is None else rounded(stored, decimals)
-        self.write_csv(name, shown, order_by)
+        is_small = self.revisions("tables", name).current().size_bytes() <= _SINGLE_FILE_BYTES
+        self.write_csv(name, shown.coalesce(1) if is_small else shown, order_by)
         if database:
             replace_database_table(name, shown)
         return stored
@@ -126,6 +133,20 @@ class Store:
             documents = documents.where(F.col(_CITY_FOLDER) == city_id)
         return documents.drop(_CITY_FOLDER)
 
+    def upserts(self, name: str, snapshot: Location) -> Revisions:
+        """The batches of rows that were upserted into a table after one of its snapshots."""
+        return self.revisions("upserts", f"{name}/after-{snapshot.name.replace('=', '-')}")
+
+    def superseded(self) -> Iterator[Location]:
+        """The folders that new readers no longer use, for a retention process to expire."""
+        for kind in REPLACED_KINDS:
+            for output in (self.root / kind).children():
+                for revision in Revisions(output).superseded():
+                    yield revision
+                    folded_in = self.upserts(output.name, revision).folder
+                    if kind == "tables" and folded_in.exists():
+                        yield folded_in
+
     @contextmanager
     def resumable_run(self, name: str, input_fingerprint: str) -> Iterator[Store]:
         """Yield a view of the store that skips whatever this run has written before it was stopped.

@@ -18,7 +18,8 @@ def test_tanker_counts_are_whole_and_never_negative(spark):
 
 
 def test_each_arm_of_the_tanker_rule(spark):
-    schema = "supply_deficit_mld double, hours_of_supply double, supply_efficiency_pct double, need double, slum boolean"
+    measures = ("supply_deficit_mld", "hours_of_supply", "supply_efficiency_pct", "need")
+    schema = ", ".join([*(f"{name} double" for name in measures), "slum boolean"])
     firing = [(1.6, 3.9, 90, 100, False), (0.1, 20, 49, 100, True), (1, 20, 59, 2, None)]
     quiet = [(1.5, 3.9, 90, 100, False), (0.1, 20, 50, 100, True), (1, 20, 60, 2, False), (None,) * 5]
     fired = frame(spark, schema, firing + quiet).select(flag(water.tanker_rule("need", F.col("slum"))))

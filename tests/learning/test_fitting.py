@@ -86,7 +86,11 @@ def test_the_silhouette_finds_planted_clusters(spark):
     points = corners + np.random.default_rng(0).normal(0, [0.02, 20], corners.shape)
     df = frame(spark, "blob int, x double, y double", [(i // 30, *point) for i, point in enumerate(points)])
     clustering = best_k_means(df, ["x", "y"], [3, 4, 5])
-    assert clustering.silhouettes.orderBy(F.desc("silhouette")).first().k == 4
+
+    standard = (points - points.mean(axis=0)) / points.std(axis=0)
+    to_blobs = np.sort(np.linalg.norm(standard[:, None] - standard, axis=2).reshape(120, 4, 30).sum(axis=2))
+    exact = (1 - (to_blobs[:, 0] / 29) / (to_blobs[:, 1] / 30)).mean()
+    assert clustering.silhouettes.orderBy(F.desc("silhouette")).first() == (4, pytest.approx(exact, abs=0.01))
     assert sorted(column(clustering.assigned.select("blob", "cluster_id").distinct(), "cluster_id")) == [0, 1, 2, 3]
 
 

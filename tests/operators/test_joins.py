@@ -24,7 +24,8 @@ def test_defaults_apply_only_without_a_matching_row(spark, hot):
 
 
 def test_listing_a_key_twice_adds_no_rows(spark):
-    flagged = joins.flag_listed(frame(spark, "key int", zip([1, 2])), frame(spark, "key int", zip([2, 2])), "key", "hit")
+    rows, listed = frame(spark, "key int", zip([1, 2])), frame(spark, "key int", zip([2, 2]))
+    flagged = joins.flag_listed(rows, listed, "key", "hit")
     assert column(flagged, "hit", order_by="key") == [0, 1]
 
 

@@ -32,7 +32,8 @@ def sliced_at(points) -> OrderedGroups:
 
 def whole_groups(table):
     """Each key's (key, at, value) rows in order, nulls first."""
-    rows = sorted(((*place, value) for place, value in table.items()), key=lambda r: (str(r[0]), r[1] is not None, r[1]))
+    rows = [(key, at, value) for (key, at), value in table.items()]
+    rows.sort(key=lambda row: (str(row[0]), row[1] is not None, row[1]))
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
 

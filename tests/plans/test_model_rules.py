@@ -4,9 +4,10 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.regression import GBTRegressor
 
-from headworks.plans.models import briefing, bursts, clusters, demand, tankers, water_use
+from headworks.plans.models import briefing, bursts, clusters, complaints, demand, severity, tankers, water_use
 from headworks.sources.store import Store
 from tests.support import SMALL, TINY, build_input, column, frame, pairwise_auc, read_export, read_metrics
 
@@ -42,6 +43,14 @@ def test_steady_demand_is_forecast_unchanged_without_any_weather(spark, tmp_path
     assert tuple(forecast.first()) == ("C1", 2, *[5.0] * 12)
 
 
+@pytest.mark.parametrize(("roll_mean", "second_week"), [(False, 13.2), (True, 1.1 * (11 * 12 + 13.2) / 12)])
+def test_predictions_enter_the_mean_only_if_asked(spark, roll_mean, second_week):
+    a_tenth_above_the_mean = demand.DemandModel(0.0, (0, 0, 1.1, 0, 0, 0, 0))
+    ward = frame(spark, ", ".join(f"{name} double" for name in demand.FEATURES), [(12, 12, 12)])
+    weeks = ward.select(a_tenth_above_the_mean.forecast(roll_mean)).first()[0]
+    assert weeks[:2] == pytest.approx([13.2, second_week])
+
+
 def test_a_wide_gap_raises_alerts_and_a_short_history_none(spark, tmp_path, output):
     wards = [{"ward_id": "W1", "ward_type": "Residential"}, {"ward_id": "W2", "ward_type": "Slum/Informal"}]
     residential = weekly_estimates("W1", [2.0] * 90, lpcd_used=400.0)
@@ -71,17 +80,27 @@ def test_cluster_names(spark, slum_shares, names):
     assert column(clusters.name_clusters(profiles), "cluster_name", order_by="cluster_id") == names
 
 
-def test_boosted_trees_can_replace_the_default_learner(spark):
+def test_boosted_trees_can_score_burst_risk(spark):
     risks = bursts.pipe_burst_risk(spark, SMALL, estimator=GBTClassifier(maxIter=5, maxDepth=2, seed=1)).toPandas()
     assert pairwise_auc(risks.burst_label, risks.risk_score) >= 0.75
 
 
+def test_boosted_trees_can_predict_complaints(spark, output):
+    complaints.complaint_volume_intervals(spark, SMALL, output, estimator=GBTRegressor(maxIter=10, seed=1))
+    assert read_metrics(output, "complaint_volume_intervals").met.r2_log
+
+
+def test_a_forest_can_classify_severity(spark, output):
+    severity.deficit_severity_classifier(spark, TINY, output, estimator=RandomForestClassifier(seed=1))
+    assert read_export(output, "deficit_severity_classifier_metrics").macro_f1[0] >= 0.85
+
+
 def test_a_briefing_leads_with_action_and_leaves_out_models_that_have_not_run(spark, tmp_path, output):
-    folder = build_input(tmp_path, cities=[{"city_id": "C1", "city_name": "One"}, {"city_id": "C2", "city_name": "Two"}])
-    store = Store(spark, output)
+    cities = [{"city_id": "C1", "city_name": "One"}, {"city_id": "C2", "city_name": "Two"}]
+    folder, store = build_input(tmp_path, cities=cities), Store(spark, output)
     store.write_table(bursts.BURST_RISK, frame(spark, "city_id string, risk_label string", [("C1", "Critical")]))
-    schedule = frame(spark, "city_id string, tanker_needed int, recommended_tankers bigint", [("C2", 1, 1200), ("C2", 0, 5)])
-    store.write_table(tankers.TANKER_SCHEDULE, schedule)
+    schema = "city_id string, tanker_needed int, recommended_tankers bigint"
+    store.write_table(tankers.TANKER_SCHEDULE, frame(spark, schema, [("C2", 1, 1200), ("C2", 0, 5)]))
 
     one, two = column(briefing.publish_briefings(spark, folder, output), "briefing", order_by="city_id")
     assert one.startswith("Inspect the pipes of 1 ward at critical") and "No ward needs tankers" in one

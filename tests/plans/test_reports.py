@@ -78,13 +78,15 @@ def test_a_projection_starts_from_the_outlook_or_the_base_year(spark, tmp_path,
 
 
 def test_the_risk_score_can_count_poor_pipes_as_riskier(spark):
-    poor = frame(spark, "pipe_age_years int, estimated_leakage_pct double, pipeline_condition_encoded int", [(30, 50, 0)])
-    assert tuple(poor.select(infrastructure.pipe_risk_score(), infrastructure.pipe_risk_score(True)).first()) == (0.4, 0.6)
+    schema = "pipe_age_years int, estimated_leakage_pct double, pipeline_condition_encoded int"
+    scores = (infrastructure.pipe_risk_score(poor_is_riskier) for poor_is_riskier in (False, True))
+    assert tuple(frame(spark, schema, [(30, 50, 0)]).select(*scores).first()) == (0.4, 0.6)
 
 
 def test_flood_impact_can_follow_each_citys_own_declaration(spark, tmp_path):
     months = [{"rain_id": f"R{m}", "city_id": "C1", "year": 2021, "month": m, "is_flood_year": True} for m in (1, 2)]
-    raw = RawTables(spark, build_input(tmp_path, rainfall_data=months, supply_disruptions=[outage("X1", "W1", cause="a")]))
+    outages = [outage("X1", "W1", cause="Trip")]
+    raw = RawTables(spark, build_input(tmp_path, rainfall_data=months, supply_disruptions=outages))
     events = outage_events(raw["supply_disruptions"], *raw["supply_disruptions"].columns[1:])
     declared = climate.with_declared_flood_year(events, raw["rainfall_data"])
     (by_city,) = climate.flood_impact(declared, F.col("is_flood_year") == 1).collect()

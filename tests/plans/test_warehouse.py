@@ -116,7 +116,8 @@ def test_the_star_schema_can_be_loaded_again_and_attached_by_script(spark, outpu
     for statement in script.split(";\n")[:-1]:
         spark.sql(statement)
     assert spark.table("reloaded.fact_supply").count() == readings
-    assert "PartitionFilters: [isnotnull(city_id" in plan_of(spark.table("reloaded.fact_supply").where("city_id = 'C1'"))
+    one_city = spark.table("reloaded.fact_supply").where("city_id = 'C1'")
+    assert "PartitionFilters: [isnotnull(city_id" in plan_of(one_city)
 
 
 def test_a_table_that_owns_its_data_is_not_replaced(spark, output):

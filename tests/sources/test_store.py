@@ -29,6 +29,7 @@ def test_a_failed_write_is_never_seen(spark, output):
     with pytest.raises(Exception, match="stop"):
         store.write_table("numbers", failing_rows(spark))
     assert store.read_table("numbers").count() == 3
+    assert not list(store.superseded())
     assert store.write_table("numbers", spark.range(4)).count() == 4
 
 
@@ -93,7 +94,10 @@ def test_upserts_overlay_each_other_and_survive_compaction(spark, output):
         table.upsert(rows(*batch))
         expected |= batch
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert current_revision(output, "tables", "notes").name == "revision=00000002"
+    assert [folder.path.removeprefix(output) for folder in table.store.superseded()] == [
+        "/tables/notes/revision=00000001",
+        "/upserts/notes/after-revision-00000001",
+    ]
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, output):

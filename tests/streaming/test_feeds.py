@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from headworks import streaming
-from headworks.jobs import JOBS
+from headworks.jobs import JOBS, JOBS_BY_AREA
 from headworks.sources.keyed_table import KeyedTable
 from headworks.streaming.feed import BATCH_BYTES_SETTING
 from tests.support import (
@@ -41,7 +41,7 @@ def restarted(spark, skewed_input, tmp_path_factory):
     folder, output = tmp_path_factory.mktemp("arrivals"), tmp_path_factory.mktemp("feeds")
     tables = {name: read_raw(skewed_input, name) for name in ARRIVING}
     thirds = [{name: rows.take(list(range(i, len(rows), 3))) for name, rows in tables.items()} for i in range(3)]
-    feeds = {job: partial(JOBS[job], spark, str(folder), str(output)) for job in (*EXACT_FEEDS, "stream_tanker_scoring")}
+    feeds = {job.__name__: partial(job, spark, str(folder), str(output)) for job in JOBS_BY_AREA["streaming"]}
 
     build_input(folder, skewed_input, **thirds[0])
     for first_run in side_by_side(feeds).values():
@@ -72,7 +72,7 @@ def test_stored_files_are_never_rewritten_and_the_model_is_trained_once(restarte
 def test_each_reading_is_scored_once_and_alike_in_every_batch(restarted, skewed_input):
     results, _, _ = restarted
     scored = duck(skewed_input, scores=results["stream_tanker_scoring"].result()).sql(
-        """SELECT tanker_probability, model_flag, supply_id, is_tanker_supplement AS sent, date_part('year', r.date) AS year,
+        """SELECT tanker_probability, model_flag, supply_id, is_tanker_supplement AS sent, year(r.date) AS year,
             [supply_deficit_mld, hours_of_supply, supply_efficiency_pct, if(has_slum_pocket, 1, 0)]::VARCHAR AS features
         FROM (
             SELECT DISTINCT * FROM supply_records
