@@ -17,6 +17,7 @@ FESTIVAL_MONTHS = (1, 3, 6, 7, 10, 11)
 
 
 def season(month: Column | str) -> Column:
+    """The code of a month's season."""
     value = as_column(month)
     return first_match((value.isin(*months), code) for code, months in SEASON_MONTHS.items())
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from headworks.functions.encoding import map_values
 from headworks.functions.numeric import round_half_even
-from headworks.operators.sampling import class_balance
 
 PROBABILITY_DECIMALS = 4
 
@@ -98,12 +97,13 @@ def fit_classifier(
 
     The classes are declared, so that one which is absent from ``rows`` still gets its probability of 0.
     """
-    weights = dict(class_balance(rows, label).select(label, "class_weight").collect())
-    if not weights:
+    sizes = dict(rows.groupBy(label).count().collect())
+    if not sizes:
         raise NoTrainingDataError(f"No rows to learn {label} from")
-    if len(weights) == 1:
+    if len(sizes) == 1:
         # A single class needs no learning, and MLlib's logistic regression would call it class 1 even if it is 0.
         estimator = DecisionTreeClassifier(maxDepth=0)
     declared = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     target = F.col(label).cast("double").alias("label", metadata=declared)
+    weights = {code: sum(sizes.values()) / (len(sizes) * size) for code, size in sizes.items()}
     return _fit(estimator, rows, features, target, map_values(label, weights) if balanced else F.lit(1.0))

@@ -76,7 +76,8 @@ def join_children(
     """
     children = children.where(F.col(on).isNotNull())
     hot = find_hot_keys(children, on)
-    children = distinct_colocated(children, hot)
+    # Both sides are facts. Compressed files can look small enough to broadcast, so that is ruled out.
+    children = distinct_colocated(children, hot).hint("merge")
     if not keep_childless:
         return salted_join(children, parents, hot, child_id, "inner")
     pairs = salted_join(children, parents, hot, child_id, "right")

@@ -11,22 +11,28 @@ with the number of points times the number of grids, and never with the square o
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headworks.functions.encoding import map_values
 from headworks.functions.numeric import clip, weighted_sum
 from headworks.operators.aggregates import latest_per_key
 from headworks.operators.joins import lookup
 from headworks.operators.medians import column_ranges
+from headworks.operators.skew import SALT, task_count
 from headworks.operators.windows import OrderedGroups, last_rows
 from headworks.session import materialize
 
 _GRID_BITS = 40
 _CURVE_POINTS_PER_NEIGHBOUR = 8
 
+# Salting one level may repeat its spots until they make up this share of all spots.
+_SALTING_BUDGET = 0.02
+
 
 @dataclass(frozen=True)
 class _Grid:
@@ -101,6 +107,16 @@ def _search_radii(points: DataFrame, grid: _Grid, row_id: str, k: int) -> DataFr
     return trailed.groupBy(*grid.axes).agg(F.coalesce(F.min(reach), F.lit(float("inf"))).alias("_reach"))
 
 
+def _salts_by_level(spots: DataFrame) -> dict[int, int]:
+    """The levels in use, and into how many pieces to split the cells of each.
+
+    A coarse cell can hold most of the points. But few spots search that widely, so those are cheap to repeat.
+    """
+    counts = dict(spots.groupBy("_level").count().collect()) or {0: 1}
+    budget, tasks = _SALTING_BUDGET * sum(counts.values()), task_count(spots.sparkSession)
+    return {level: min(math.ceil(budget / count), tasks) for level, count in counts.items()}
+
+
 def _pairs_within_reach(spots: DataFrame, points: DataFrame, grid: _Grid, row_id: str) -> DataFrame:
     """Pair each spot with every ``_other`` point whose squared distance ``_gap`` is within its reach."""
     radius = F.sqrt("_reach") * (1 + 1e-9) + grid.unit
@@ -108,15 +124,18 @@ def _pairs_within_reach(spots: DataFrame, points: DataFrame, grid: _Grid, row_id
     cell_names = [f"_cell_{i}" for i in range(len(grid.axes))]
 
     visits = spots.withColumn("_level", grid.level_for(radius))
-    levels_in_use = visits.agg(F.collect_set(level)).first()[0]
+    salts = _salts_by_level(visits)
+    pieces = map_values(level, salts)
     for name, first, last in zip(cell_names, grid.cell(level, -radius), grid.cell(level, radius)):
         visits = visits.withColumn(name, F.explode(F.sequence(first, last)))
+    visits = visits.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
 
-    residents = points.withColumn("_level", F.explode(F.lit(levels_in_use).cast("array<int>"))).select(
+    residents = points.withColumn("_level", F.explode(F.lit(list(salts)))).select(
         level,
         *(cell.alias(name) for cell, name in zip(grid.cell(level), cell_names)),
+        F.pmod(F.hash(row_id), pieces).alias(SALT),
         F.struct(row_id, *grid.axes).alias("_other"),
     )
     # Size estimates ignore how much both sides were exploded, so neither is left to be broadcast.
-    met = residents.join(visits.hint("merge"), ["_level", *cell_names])
+    met = residents.join(visits.hint("merge"), ["_level", *cell_names, SALT])
     return met.withColumn("_gap", grid.squared_distance(F.col("_other"))).where("_gap <= _reach")

@@ -58,7 +58,8 @@ class HotKeys:
         return df.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which work should spread on this cluster, within fixed bounds."""
     wanted = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     return min(max(wanted, _MIN_TASKS), _MAX_TASKS)
 
@@ -73,7 +74,7 @@ def find_hot_keys(df: DataFrame, key: str, order: Sequence[str] = (), min_rows:
     if min_rows is None:
         min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
     rows = df.count()
-    task_rows = max(rows // _task_count(spark), min_rows, _SAMPLED_ROWS_PER_TASK)
+    task_rows = max(rows // task_count(spark), min_rows, _SAMPLED_ROWS_PER_TASK)
     if rows <= task_rows:
         return HotKeys(key)
 

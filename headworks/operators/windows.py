@@ -106,12 +106,14 @@ class OrderedGroups:
         fields = ", ".join(f"`{name}` {types[name]}" for name in (self.key, *self.order))
         cuts = F.sort_array(F.from_json(F.lit(json.dumps(self.hot.cuts)), f"array<struct<{fields}>>"))
         place = F.struct(self.key, *self.order)
-        passed = F.col(_SLICE)
-        rows = df.withColumn(_SLICE, F.lit(0))
-        for bit in reversed(range(len(self.hot.cuts).bit_length())):
-            further = passed + (1 << bit)
-            rows = rows.withColumn(_SLICE, F.when(F.try_element_at(cuts, further) <= place, further).otherwise(passed))
-        return rows.withColumn(_SLICE, F.when(self.hot.is_hot(), passed).otherwise(0))
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(cuts, passed + step) <= place, passed + step).otherwise(passed)
+
+        # One loop expression: written out step by step, the optimizer would inline it to exponential size.
+        steps = [1 << bit for bit in reversed(range(len(self.hot.cuts).bit_length()))]
+        cuts_passed = F.aggregate(F.lit(steps), F.lit(0), advance)
+        return df.withColumn(_SLICE, F.when(self.hot.is_hot(), cuts_passed).otherwise(0))
 
     def _sliced_with_lead_in(self, df: DataFrame, depth: int) -> DataFrame:
         """Slice the hot groups, and lend each slice the ``depth`` rows before it.

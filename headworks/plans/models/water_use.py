@@ -31,12 +31,12 @@ _PLAUSIBLE_LAG = (0.5, 1.5)
 
 
 def _terms(last_week: Column, week_before: Column) -> list[Column]:
-    """The eight features in the form that the linear models take them; a null is 0.
+    """The eight features as the linear models take them, each scaled so that a null can count as a neutral 0.
 
     Lags enter relative to the ward's mean, and an implausible one counts as neutral. That disarms faulty
     readings, and also the forecast's later steps, where litres a person stand in for a lag in mld.
     """
-    mean, factor = F.col("demand_roll_4w_avg"), zero_if_null("seasonal_factor")
+    mean = F.col("demand_roll_4w_avg")
     ratios = (F.try_divide(lag, mean) for lag in (last_week, week_before))
     terms = [
         *(F.when(ratio.between(*_PLAUSIBLE_LAG), ratio - 1) for ratio in ratios),
@@ -45,8 +45,7 @@ def _terms(last_week: Column, week_before: Column) -> list[Column]:
         F.col("covid_adjustment"),
         *(flag(F.col("season") == code) for code in list(calendar.SEASON_NAMES)[1:]),
         F.col("rainfall_mm"),
-        factor,
-        flag(factor == 0),
+        F.col("seasonal_factor") - 1,
     ]
     return [zero_if_null(term) for term in terms]
 

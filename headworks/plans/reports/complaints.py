@@ -27,6 +27,7 @@ def ward_hotspots(fact_disruptions: DataFrame) -> DataFrame:
 
 
 def month_heatmap(outages: DataFrame) -> DataFrame:
+    """Complaints for each calendar month, ranked. Months are few enough for a single task to rank them."""
     months = outages.withColumns(year_and_month("start_date")).groupBy("year", "month")
     totals = months.agg(weighted_total("complaint_count", WARD_ROWS).alias("complaint_count"))
     busiest_first = Window.orderBy(F.desc("complaint_count"), "year", "month")

@@ -31,6 +31,7 @@ def _impact() -> list[Column]:
 
 
 def cause_summary(outages: DataFrame) -> DataFrame:
+    """Impact and resolution rate for each known cause. An outage of unknown status counts as not resolved."""
     events, resolved = F.sum(WARD_ROWS), weighted_count(F.col("resolved") == 1, WARD_ROWS)
     by_cause = outages.where("cause IS NOT NULL").groupBy("cause")
     return by_cause.agg(
@@ -43,12 +44,14 @@ def cause_summary(outages: DataFrame) -> DataFrame:
 
 
 def severity_counts(outages: DataFrame, cities: DataFrame) -> DataFrame:
+    """Outages by city, cause and severity, where the last two are both known."""
     rated = outages.where("cause IS NOT NULL AND severity IS NOT NULL")
     counts = rated.groupBy("city_id", "cause", "severity").agg(F.sum(WARD_ROWS).alias("event_count"))
     return lookup(counts, cities, "city_id", "city_name")
 
 
 def best_practice(outages: DataFrame) -> DataFrame:
+    """The commonest action for each cause. Notes are compared whole, and of tied ones the first in order wins."""
     acted = outages.where("cause IS NOT NULL AND resolution_action IS NOT NULL")
     uses = acted.groupBy("cause", "resolution_action").agg(F.sum(WARD_ROWS).alias("uses"))
     return uses.groupBy("cause").agg(

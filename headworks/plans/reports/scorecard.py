@@ -65,6 +65,7 @@ def health_scorecard(supply: DataFrame, outages: DataFrame, cities: DataFrame) -
         "nrw_score": 100 * (1 - _fraction_of("nrw_pct", WORST_NRW_PCT)),
         "hours_score": 100 * _fraction_of("avg_hours_supply_per_day", TARGET_HOURS),
     }
+    # There is one row for each city by now, so a single task can rank them.
     best_first = Window.orderBy(F.desc_nulls_last("water_health_score"), "city_id")
     return (
         described.join(_outages_by_city(outages), "city_id", "left")

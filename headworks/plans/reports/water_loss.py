@@ -31,6 +31,7 @@ def _ward_losses(raw: RawTables) -> DataFrame:
 
 
 def loss_trend(supply: DataFrame, cities: DataFrame) -> DataFrame:
+    """Mean loss for each city and year, and its distance from the city's benchmark."""
     yearly = supply.groupBy("city_id", F.year("date").alias("year")).agg(*means("nrw_pct"))
     benchmarked = with_loss_benchmark(yearly, cities, "city_name")
     return benchmarked.select(*yearly.columns, "nrw_vs_benchmark", "city_name", "city_nrw_benchmark")
@@ -60,6 +61,7 @@ def monthly_loss_runs(supply: DataFrame, cities: DataFrame, gaps_break_runs: boo
 
 
 def chronic_wards(runs: DataFrame) -> DataFrame:
+    """The wards that have ever been chronic, with their longest run of excessive months."""
     chronic = runs.where(F.col("consec") >= CHRONIC_MONTHS)
     return chronic.groupBy("ward_id").agg(F.max("consec").alias("longest_run"))
 

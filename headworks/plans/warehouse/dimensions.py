@@ -18,16 +18,19 @@ CITY_MONTH = ("city_id", "year", "month")
 
 
 def city_dimension(cities: DataFrame) -> DataFrame:
+    """Cities with zone indicators, which are all 0 for a zone that is unknown or misspelt."""
     climates = one_hot("climate_zone", "climate", water.CLIMATE_ZONES)
     return cities.withColumns(climates | one_hot("zone", "zone", water.GEOGRAPHIC_ZONES))
 
 
 def ward_dimension(wards: DataFrame) -> DataFrame:
+    """Wards with their type encoded. An unknown or misspelt type has a null code, and 0 in every indicator."""
     code = {"ward_type_encoded": water.ward_type_code()}
     return flags_to_int(wards).withColumns(code | one_hot("ward_type", "wt", water.WARD_TYPES))
 
 
 def infrastructure_dimension(infrastructure: DataFrame) -> DataFrame:
+    """Pipe records with a condition code that rises from Poor to Good, and material indicators."""
     code = {"pipeline_condition_encoded": water.pipe_condition_code()}
     materials = one_hot("pipeline_material", "mat", water.PIPE_MATERIALS)
     return flags_to_int(infrastructure).withColumns(code | materials)

@@ -17,6 +17,7 @@ from headworks.sources.schemas import SCHEMAS
 from headworks.sources.store import Store
 
 BATCH_BYTES_SETTING = "spark.headworks.stream.maxBytesPerBatch"
+DEFAULT_BATCH_BYTES = "1t"
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
@@ -46,9 +47,9 @@ class Feed:
 
     def arrivals(self, table: str) -> DataFrame:
         """A raw table's files as a stream, with the declared schema."""
-        reader = self.spark.readStream.schema(SCHEMAS[table].ddl).option("maxFileAge", _MAX_FILE_AGE)
-        if batch_bytes := self.spark.conf.get(BATCH_BYTES_SETTING, None):
-            reader = reader.option("maxBytesPerTrigger", batch_bytes)
+        reader = self.spark.readStream.schema(SCHEMAS[table].ddl).options(
+            maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=self.spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
+        )
         source = self.raw.location(table)
         # A file stream takes a folder or a pattern, so a single file is given as a pattern for itself.
         return reader.parquet(f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path)
@@ -97,7 +98,7 @@ class Feed:
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)
-        with _STARTING, _state_on_disk(self.spark):
+        with _STARTING, _state_settings(self.spark):
             query = writer.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
@@ -106,9 +107,13 @@ class Feed:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, while a query starts and takes its copy."""
-    added = {name: value for name, value in _DISK_STATE.items() if spark.conf.get(name, None) is None}
+    wanted, context = dict(_DISK_STATE), spark.sparkContext
+    if context.master.startswith("local"):
+        # State partitions are never merged, and on one machine Spark's 200 would cost more than the work in them.
+        wanted["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    added = {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
     for name, value in added.items():
         spark.conf.set(name, value)
     try:

@@ -35,7 +35,9 @@ def stream_supply_alerts(spark: SparkSession, input_dir: str, output_dir: str |
     hot_wards = feed.hot_keys(READINGS, "ward_id")
     alerts = lookup(alerts, feed.raw["wards"], "ward_id", "ward_type", hot=hot_wards, row_id="supply_id")
     severity = water.deficit_severity_label().alias("deficit_severity_label")
-    return feed.append(alerts.select(*shown, "city_name", "ward_type", severity, "nrw_vs_benchmark"), "city_id")
+    alerts = alerts.select(*shown, "city_name", "ward_type", severity, "nrw_vs_benchmark")
+    # A batch then writes at most one file for each city and day, and not one for each city and task.
+    return feed.append(alerts.repartition("city_id", "date"), "city_id")
 
 
 def stream_city_monthly_supply(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -95,6 +95,12 @@ def test_a_hot_group_is_spread_over_tasks(spark, configure):
     assert max(rows_by_task) < 30_000 / 5
 
 
+def test_the_slices_of_a_large_cluster_can_be_planned_and_run(spark):
+    df = spark.range(100_000).selectExpr("'hot' AS key", "int(id) AS at")
+    numbered = sliced_at(range(0, 100_000, 5)).position(df, "n")
+    assert numbered.where("n != at + 1").count() == 0
+
+
 def test_rows_are_numbered_without_gaps_despite_ties_and_nulls(spark):
     scores = random.Random(1).choices([None, -0.5, 0.0, 7.25], k=2000)
     score = F.col("score")

@@ -11,7 +11,8 @@ NOTES = TableSchema("first string, id int, x double, last string", primary_key=(
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
     # Made-up text from the characters that CSV dialects treat specially.
-    rng, pieces = random.Random(0), [*',"\\\n\r\t #|\'a', "\r\n", '""', "जल", "𝒲", "\u2028", "\0", "\ufeff", "null", "NaN"]
+    rng = random.Random(0)
+    pieces = [*',"\\\n\r\t #|\'a', "\r\n", '""', "जल", "𝒲", "\u2028", "\0", "\ufeff", "null", "NaN"]
     texts = ["".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(4000)]
     rows = [(text, i, rng.uniform(-1, 1) * 10 ** rng.randint(-9, 9), texts[-i]) for i, text in enumerate(texts)]
     csv_writer(frame(spark, NOTES.ddl, rows)).save(str(tmp_path / "notes"))

@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from headworks.cli import main
+from headworks.cli import main, summary
 from headworks.jobs import JOBS
 from tests.support import TINY, current_revision
 
@@ -12,6 +14,11 @@ def test_every_job_is_listed_with_what_it_does(capsys):
     assert all(text.endswith(".") for text in described.values())
 
 
+def test_the_catalogue_of_jobs_is_up_to_date():
+    catalogue = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}`" not in catalogue or summary(job) not in catalogue] == []
+
+
 def test_jobs_run_and_their_outputs_are_found(spark, output, capsys):
     main(["run", "infra_city_summary", "covid_supply_comparison", "--input", TINY, "--output", output, "--show", "1"])
     assert "avg_hours_covid" in capsys.readouterr().out
