@@ -17,7 +17,7 @@ from headworks.sources.schemas import SCHEMAS
 from headworks.sources.store import Store
 
 BATCH_BYTES_SETTING = "spark.headworks.stream.maxBytesPerBatch"
-DEFAULT_BATCH_BYTES = "1t"
+DEFAULT_BATCH_BYTES = str(2**40)
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 
