@@ -17,6 +17,9 @@ from headworks.session import materialize
 
 _HISTOGRAM_BUCKETS = 8192
 
+# In an interval with at most this many values, each distinct one gets its own bucket, which ends the search.
+_FEW_VALUES = 32_768
+
 
 @dataclass(frozen=True)
 class ColumnRange:
@@ -30,10 +33,11 @@ class ColumnRange:
 
 @dataclass(frozen=True)
 class _Search:
-    """The interval known to hold a column's middle values, and their ranks among the values in it."""
+    """The interval known to hold a column's middle values, and their ranks among the ``size`` values in it."""
 
     low: float
     high: float
+    size: int
     first_rank: int
     second_rank: int
 
@@ -49,10 +53,10 @@ def exact_medians(stored: DataFrame, ranges: Mapping[str, ColumnRange]) -> dict[
     """The median of each column of finite numbers that has any: the mean of the middle two for even counts.
 
     Each pass draws a histogram of every unsettled column's interval, and narrows the interval to the bucket
-    that holds the middle. Two or three scans settle real data, and only bucket counts are shuffled.
+    that holds the middle. One to three scans settle most data, and only bucket counts are shuffled.
     """
     searches = {
-        name: _Search(found.low, found.high, (found.values + 1) // 2, found.values // 2 + 1)
+        name: _Search(found.low, found.high, found.values, (found.values + 1) // 2, found.values // 2 + 1)
         for name, found in ranges.items()
         if found.values
     }
@@ -64,7 +68,7 @@ def exact_medians(stored: DataFrame, ranges: Mapping[str, ColumnRange]) -> dict[
             second_rank = searches[name].second_rank - second.before
             middle = _value_at(first, first_rank), _value_at(second, second_rank)
             if None in middle:
-                narrowed[name] = _Search(first.low, first.high, first_rank, second_rank)
+                narrowed[name] = _Search(first.low, first.high, first.size, first_rank, second_rank)
             else:
                 medians[name] = middle[0] / 2 + middle[1] / 2
         searches = narrowed
@@ -82,13 +86,14 @@ def _middle_buckets(stored: DataFrame, searches: Mapping[str, _Search]) -> dict[
     """For each column, the histogram buckets of its first and its second middle value."""
     names = list(searches)
     stacked = ", ".join(
-        f"{slot}, double(`{name}`), {search.low!r}D, {search.high!r}D"
+        f"{slot}, double(`{name}`), {search.low!r}D, {search.high!r}D, {search.size <= _FEW_VALUES}"
         for slot, (name, search) in enumerate(searches.items())
     )
+    bucket = F.expr(f"if(is_final, x, floor(try_divide(x - low, high - low) * {_HISTOGRAM_BUCKETS}))")
     histogram = (
-        stored.selectExpr(f"stack({len(names)}, {stacked}) AS (slot, x, low, high)")
+        stored.selectExpr(f"stack({len(names)}, {stacked}) AS (slot, x, low, high, is_final)")
         .where("x BETWEEN low AND high")
-        .groupBy("slot", F.expr(f"int(try_divide(x - low, high - low) * {_HISTOGRAM_BUCKETS}) AS bucket"))
+        .groupBy("slot", bucket.alias("bucket"))
         .agg(F.count("*").alias("size"), F.min("x").alias("low"), F.max("x").alias("high"))
     )
     reached = F.sum("size").over(Window.partitionBy("slot").orderBy("bucket"))

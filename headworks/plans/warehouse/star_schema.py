@@ -81,7 +81,7 @@ def _load_table(raw: RawTables, store: Store, database: str, name: str) -> Exter
         database,
         name,
         rows.dtypes,
-        location=store.revisions("tables", stored_name).current().path,
+        location=store.revisions("tables", stored_name).current().absolute(),
         comment=f"Key: {definition.key}",
         partition_column="city_id" if name in FACTS else None,
     )
@@ -98,7 +98,7 @@ def star_schema_load(
     SQL script, with which another session or catalog can attach the same files.
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    create_database = database_definition(database, (store.root / "databases" / database).path)
+    create_database = database_definition(database, (store.root / "databases" / database).absolute())
     spark.sql(create_database)
     tables = []
     for group in (DIMENSIONS, FACTS):

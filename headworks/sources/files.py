@@ -30,6 +30,10 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The path with its scheme and in full, so that it means the same in any other session."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 

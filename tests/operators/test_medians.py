@@ -7,7 +7,7 @@ from headworks.operators.scaling import fill_with_medians, min_max_scaled, stand
 from tests.support import column, frame
 
 
-@pytest.mark.parametrize("rows", [1, 2, 20_000, 20_001])
+@pytest.mark.parametrize("rows", [1, 2, 20_000, 20_001, 150_000, 150_001])
 def test_medians_are_exact_for_awkward_distributions(spark, rows):
     rng = np.random.default_rng(rows)
     table = pd.DataFrame(

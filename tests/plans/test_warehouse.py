@@ -1,3 +1,4 @@
+import os
 from datetime import date
 
 import numpy as np
@@ -108,11 +109,12 @@ def test_the_model_sample_is_uniform_filled_and_scaled(spark, skewed_input, outp
 
 def test_the_star_schema_can_be_loaded_again_and_attached_by_script(spark, output):
     first = star_schema.star_schema_load(spark, TINY, output, database="reloaded").toArrow()
-    assert_same_rows(star_schema.star_schema_load(spark, TINY, output, database="reloaded"), first)
+    assert_same_rows(star_schema.star_schema_load(spark, TINY, os.path.relpath(output), database="reloaded"), first)
 
     readings = spark.table("reloaded.fact_supply").count()
     spark.sql("DROP TABLE reloaded.fact_supply")
     script = (current_revision(output, "scripts", "star_schema") / "star_schema.sql").read_text()
+    assert script.count(f"LOCATION 'file:{output}/") == 1 + len(star_schema.STAR_TABLES)
     for statement in script.split(";\n")[:-1]:
         spark.sql(statement)
     assert spark.table("reloaded.fact_supply").count() == readings
