@@ -1,5 +1,7 @@
-"""Drought risk from recent rainfall, with one model for each climate zone: a dry month in a delta is a wet one in
-a desert."""
+"""Drought risk from recent rainfall.
+
+Each climate zone has its own model, because a dry month in a delta would be a wet one in a desert.
+"""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ OVERSAMPLED_FEATURES = ("supply_efficiency_pct", "hours_of_supply", "nrw_pct", "
 def supply_class_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count the classes of the three supply targets, and derive the weights that balance them."""
     records = RawTables(spark, input_dir)["supply_records"]
-    readings = with_supply_targets(supply_readings(records, "supply_deficit_mld", "supply_efficiency_pct"))
+    readings = supply_readings(with_supply_targets(records), *TARGETS)
     return class_balance(readings.unpivot([], list(TARGETS), "target", "class_value"), "class_value", ["target"])
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from headworks.functions import water
 from headworks.functions.encoding import map_values
 from headworks.functions.numeric import flag
-from headworks.operators.aggregates import means, union_all, weighted_count
+from headworks.operators.aggregates import means, union_all
+from headworks.operators.joins import broadcast_if_small
 from headworks.plans.reports.scorecard import SERVICE_MEASURES
 from headworks.plans.warehouse.cleaning import supply_readings
 from headworks.plans.warehouse.facts import with_loss_benchmark
@@ -55,25 +56,26 @@ def city_source_lists(spark: SparkSession, input_dir: str) -> DataFrame:
     Such readings point to a register that is out of date, or to water drawn from a closed source.
     """
     raw = RawTables(spark, input_dir)
-    sourced = supply_readings(raw["supply_records"], "city_id", "source_id").where("source_id IS NOT NULL")
+    sourced = raw["supply_records"].where("source_id IS NOT NULL")
+    registered = raw["water_sources"].select("city_id", "source_id", "is_active")
+    active = registered.where("is_active")
+    # Copies matter only to the count, so only the readings off the active sources are shuffled to drop them.
+    strays = sourced.join(broadcast_if_small(active), ["city_id", "source_id"], "left_anti")
+    lists = {
+        "source_ids": registered,
+        "active_source_ids": active,
+        "used_source_ids": sourced.select("city_id", "source_id").distinct(),
+    }
     mentions = union_all(
         [
             raw["cities"].select("city_id", F.lit(True).alias("is_city")),
-            raw["water_sources"].select("city_id", "source_id", "is_active", F.lit(True).alias("is_registered")),
-            sourced.select("city_id", "source_id", F.lit(True).alias("is_used")),
+            supply_readings(strays, "city_id"),
+            *(sources.select("city_id", F.col("source_id").alias(name)) for name, sources in lists.items()),
         ]
     )
-    marks = ("is_city", "is_registered", "is_active", "is_used")
-    sources = mentions.groupBy("city_id", "source_id").agg(
-        *((F.count_if(mark) > 0).alias(mark) for mark in marks), F.count_if("is_used").alias("readings")
-    )
-    lists = {"source_ids": "is_registered", "active_source_ids": "is_active", "used_source_ids": "is_used"}
-    listed = sources.groupBy("city_id").agg(
-        *(
-            F.sort_array(F.collect_list(F.when(F.col(mark), F.col("source_id")))).alias(name)
-            for name, mark in lists.items()
-        ),
-        weighted_count(~F.col("is_active"), "readings").alias("records_off_active"),
+    listed = mentions.groupBy("city_id").agg(
+        *(F.sort_array(F.collect_list(name)).alias(name) for name in lists),
+        F.count("supply_id").alias("records_off_active"),
         F.bool_or("is_city").alias("is_city"),
     )
     return listed.where("is_city").drop("is_city")

@@ -2,7 +2,7 @@
 
 Each stored row remembers the correction that it came from, and a withdrawn reading stays as a hidden row. So a
 correction is applied only if it is newer than what is stored, and neither the order of batches nor a repeated
-batch changes the outcome.
+batch changes the outcome. The raw readings are stored once; from then on, new ones enter as corrections.
 """
 
 from __future__ import annotations

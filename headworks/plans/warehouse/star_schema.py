@@ -109,4 +109,5 @@ def star_schema_load(
     loaded = union_all(
         spark.table(table.full_name).select(F.lit(table.name).alias("table_name"), "city_id") for table in tables
     )
-    return loaded.groupBy("table_name", "city_id").agg(F.count("*").alias("row_count"))
+    counts = loaded.groupBy("table_name", "city_id").agg(F.count("*").alias("row_count"))
+    return store.write_table("star_schema_counts", counts)

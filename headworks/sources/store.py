@@ -2,6 +2,7 @@
 
     <root>/tables/<name>/revision=N/       Parquet, for later jobs
     <root>/appends/<name>/revision=N/      Parquet, where all revisions together make the table
+    <root>/upserts/<name>/...              Parquet, the rows changed since a table's revision
     <root>/csv/<name>/revision=N/          headed CSV, for people and dashboards
     <root>/documents/<name>/revision=N/    JSON lines, with one folder for each city
 
@@ -36,6 +37,9 @@ REPLACED_KINDS = ("tables", "csv", "documents", "scripts")
 # Spark leaves partition columns out of the files, so documents are filed under a copy of their city id.
 _CITY_FOLDER = "city_folder"
 
+# Level 3 writes almost twice as fast as gzip's default, for files that are less than a third larger.
+_DOCUMENT_OPTIONS = {"ignoreNullFields": False, "compression": "gzip", "zlib.compress.level": "THREE"}
+
 # A report whose table is no larger than this is exported as a single file, which spreadsheets can open.
 _SINGLE_FILE_BYTES = 1024 * 1024
 
@@ -118,8 +122,7 @@ class Store:
     def write_documents(self, name: str, df: DataFrame, sort_by: Sequence[str] = ()) -> Location:
         """Replace a collection with one JSON document for each row, filed by city and then ``sort_by``."""
         writer = _clustered_writer(df.withColumn(_CITY_FOLDER, F.col("city_id")), _CITY_FOLDER, sort_by)
-        writer = writer.format("json").options(ignoreNullFields=False, compression="gzip")
-        return self._save("documents", name, writer)
+        return self._save("documents", name, writer.format("json").options(**_DOCUMENT_OPTIONS))
 
     def read_documents(self, name: str, schema: StructType | str, city_id: str | None = None) -> DataFrame:
         """Read a collection with its declared schema; with ``city_id``, only that city's files are opened."""

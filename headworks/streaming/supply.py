@@ -10,6 +10,7 @@ from headworks.functions.calendar import year_and_month
 from headworks.functions.numeric import array_mean, zero_if_null
 from headworks.operators.aggregates import means, recent_rows
 from headworks.operators.joins import lookup
+from headworks.operators.skew import distinct_colocated
 from headworks.plans.warehouse.cleaning import clean_values
 from headworks.plans.warehouse.dimensions import CITY_MONTH
 from headworks.plans.warehouse.facts import SHORT_ROLL_WEEKS, with_loss_benchmark
@@ -56,12 +57,12 @@ def stream_city_monthly_supply(spark: SparkSession, input_dir: str, output_dir:
 
 
 def merge_recent_readings(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """The last four readings of each ward in a batch, counting those that are ``stored`` for it.
+    """The last four readings of each ward in a batch of distinct ones, counting those that are ``stored`` for it.
 
     Four rows are all the state that a ward needs. A repeated reading is either among them, and merges with
     itself, or too old to matter.
     """
-    arrived = recent_rows(batch.distinct(), "ward_id", ["date", "supply_id"], SHORT_ROLL_WEEKS)
+    arrived = recent_rows(batch, "ward_id", ["date", "supply_id"], SHORT_ROLL_WEEKS)
     both = lookup(arrived, stored, "ward_id", F.col("recent").alias("earlier"))
     newest_first = F.sort_array(F.array_union("recent", F.coalesce("earlier", "recent")), asc=False)
     return both.select("ward_id", F.reverse(F.slice(newest_first, 1, SHORT_ROLL_WEEKS)).alias("recent"))
@@ -89,5 +90,10 @@ def stream_ward_status(spark: SparkSession, input_dir: str, output_dir: str | No
     arrivals = feed.arrivals(READINGS).select("ward_id", *_STATUS_FIELDS)
     schema = ward_status(recent_rows(arrivals, "ward_id", ["date", "supply_id"], SHORT_ROLL_WEEKS)).schema
     table = KeyedTable(feed.store, feed.name, schema, ["ward_id"])
-    feed.for_each_batch(arrivals, lambda batch: table.upsert(ward_status(merge_recent_readings(batch, table.read()))))
+    hot_wards = feed.hot_keys(READINGS, "ward_id")
+
+    def update(batch: DataFrame) -> None:
+        table.upsert(ward_status(merge_recent_readings(distinct_colocated(batch, hot_wards), table.read())))
+
+    feed.for_each_batch(arrivals, update)
     return table.read().drop("recent")

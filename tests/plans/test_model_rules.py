@@ -9,7 +9,18 @@ from pyspark.ml.regression import GBTRegressor
 
 from headworks.plans.models import briefing, bursts, clusters, complaints, demand, severity, tankers, water_use
 from headworks.sources.store import Store
-from tests.support import SMALL, TINY, build_input, column, frame, pairwise_auc, read_export, read_metrics
+from tests.support import (
+    SMALL,
+    TINY,
+    assert_same_rows,
+    build_input,
+    column,
+    frame,
+    outage,
+    pairwise_auc,
+    read_export,
+    read_metrics,
+)
 
 
 def weekly_estimates(ward_id: str, values, last_day=date(2024, 6, 1), **constants) -> list[dict]:
@@ -37,6 +48,30 @@ def test_a_forecast_that_fails_its_test_year_is_not_published(spark, tmp_path, o
     assert read_metrics(output, demand.CITY_FORECAST).value.mape_pct > 10
 
 
+def test_the_test_year_takes_no_part_in_fitting_demand(spark, tmp_path):
+    weeks = np.random.default_rng(1).uniform(4, 5, 120)
+    tripled_at_the_end = np.concatenate([weeks[:-8], 3 * weeks[-8:]])
+    first, second = (
+        demand.demand_model_holdout(spark, build_input(tmp_path / name, daily_demand=weekly_estimates("W1", values)))
+        for name, values in (("plain", weeks), ("changed", tripled_at_the_end))
+    )
+    assert first.where("month(date) = 1").count() == 4
+    assert_same_rows(first.where("month(date) = 1"), second.where("month(date) = 1"))
+
+
+def test_the_newest_outages_take_no_part_in_fitting_their_intervals(spark, tmp_path):
+    def intervals(newest_count: int):
+        sizes = {"population_affected": 900, "num_wards_affected": 1, "estimated_supply_loss_mld": 1.0, "cause": "Trip"}
+        counts = [10 * i + i % 3 for i in range(16)] + [newest_count] * 4
+        outages = [outage(f"X{i:02}", "W1", duration_hours=i, complaint_count=n, **sizes) for i, n in enumerate(counts)]
+        folder = build_input(tmp_path / str(newest_count), supply_disruptions=outages)
+        return complaints.complaint_volume_intervals(spark, folder).drop("actual")
+
+    quiet = intervals(1)
+    assert column(quiet, "disruption_id", order_by="disruption_id") == ["X16", "X17", "X18", "X19"]
+    assert_same_rows(quiet, intervals(100_000))
+
+
 def test_steady_demand_is_forecast_unchanged_without_any_weather(spark, tmp_path):
     steady = weekly_estimates("W1", [2.0] * 60) + weekly_estimates("W2", [3.0, None], last_day=date(2019, 5, 1))
     forecast = demand.city_demand_forecast(spark, build_input(tmp_path, daily_demand=steady))
@@ -119,3 +154,9 @@ def test_all_four_models_feed_the_briefing(spark):
     assert len(briefings) == 60
     assert not any("yet." in text for text in briefings)
     assert all(4 <= text.count(". ") + 1 <= 6 for text in briefings)
+
+
+def test_a_rejected_forecast_does_not_hold_up_the_briefing(spark, monkeypatch):
+    monkeypatch.setattr(demand, "MAX_MAPE_PCT", 0)
+    briefings = column(briefing.operations_briefing_run(spark, TINY), "briefing")
+    assert all("There is no demand forecast." in text and "yet." not in text for text in briefings)

@@ -2,6 +2,7 @@ import os
 from datetime import date
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from headworks.plans import warehouse
@@ -10,6 +11,7 @@ from headworks.sources.raw import RawTables
 from headworks.sources.schemas import RAW_TABLES, MissingColumnsError
 from headworks.sources.store import Store
 from tests.support import (
+    SMALL,
     TINY,
     assert_matches_sql,
     assert_same_rows,
@@ -122,6 +124,21 @@ def test_the_star_schema_can_be_loaded_again_and_attached_by_script(spark, outpu
     assert "PartitionFilters: [isnotnull(city_id" in plan_of(one_city)
 
 
+def test_facts_and_archives_are_sorted_for_their_lookups(spark, output):
+    star_schema.star_schema_load(spark, SMALL, output, database="ordered")
+    archives.demand_archive(spark, SMALL, output)
+
+    for part in current_revision(output, "tables", "ordered.fact_supply").glob("city_id=*/part-*"):
+        places = [(row.date.year, row.ward_id, row.date) for row in pd.read_parquet(part).itertuples()]
+        assert places == sorted(places)
+    parts = list(current_revision(output, "documents", "demand_archive").glob("city_folder=*/part-*"))
+    assert len(parts) >= 50 and places
+    for part in parts:
+        documents = pd.read_json(part, lines=True)
+        assert documents.shape[1] == 50 and documents.city_id.nunique() == 1
+        assert documents.date.is_monotonic_increasing
+
+
 def test_a_table_that_owns_its_data_is_not_replaced(spark, output):
     spark.sql("CREATE DATABASE owned")
     spark.range(3).write.saveAsTable("owned.dim_tariff")
