@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headworks.jobs import JOBS, JOBS_BY_AREA
+from headworks.learning.estimators import LAST_TRAINING_YEAR
 from headworks.session import build_session
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import SCHEMAS
@@ -20,12 +21,16 @@ def summary(job: Callable) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> DataFrame:
-    """Run a job by name. The result of one that stores nothing by itself is stored under that name."""
+def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object) -> DataFrame:
+    """Run a job by name, with those of the ``options`` that it takes.
+
+    The result of a job that has no output folder of its own is stored as a table under the job's name.
+    """
     job = JOBS[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, input_dir, output_dir)
-    return Store(spark, output_dir).write_table(name, job(spark, input_dir))
+    parameters = inspect.signature(job).parameters
+    taken = {key: value for key, value in {"output_dir": output_dir, **options}.items() if key in parameters}
+    result = job(spark, input_dir, **taken)
+    return result if "output_dir" in taken else Store(spark, output_dir).write_table(name, result)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -40,7 +45,7 @@ def _run(arguments: argparse.Namespace) -> None:
     raw = RawTables(spark, arguments.input)
     raw.require(*(name for name in SCHEMAS if raw.location(name).exists()))
     for name in arguments.jobs:
-        result = run_job(spark, name, arguments.input, arguments.output)
+        result = run_job(spark, name, arguments.input, arguments.output, last_training_year=arguments.train_until)
         if arguments.show:
             result.show(arguments.show, truncate=False)
 
@@ -67,6 +72,13 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--input", required=True, help="folder of the raw tables")
     run.add_argument("--output", required=True, help="folder for the results")
     run.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of each result")
+    run.add_argument(
+        "--train-until",
+        type=int,
+        default=LAST_TRAINING_YEAR,
+        metavar="YEAR",
+        help="forecasts learn from the years up to this one and are tested on the next (default: %(default)s)",
+    )
     run.set_defaults(command=_run)
 
     locate = commands.add_parser("locate", help="print the folder that holds an output's current revision")

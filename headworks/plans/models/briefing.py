@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headworks.functions.numeric import as_column
+from headworks.learning.estimators import LAST_TRAINING_YEAR
 from headworks.operators.joins import lookup
 from headworks.plans.models.anomalies import ANOMALY_SCORES, supply_anomaly_detection
 from headworks.plans.models.bursts import BURST_RISK, pipe_burst_risk
@@ -174,19 +175,22 @@ def publish_briefings(spark: SparkSession, input_dir: str, output_dir: str | Non
     return store.publish("city_briefing_text", briefings)
 
 
-def _forecast_if_accurate(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+def _forecast_if_accurate(spark: SparkSession, input_dir: str, output_dir: str, last_training_year: int) -> None:
     try:
-        city_demand_forecast(spark, input_dir, output_dir)
+        city_demand_forecast(spark, input_dir, output_dir, last_training_year)
     except ForecastRejectedError as rejection:
         log.warning("The briefing goes out without a new demand forecast: %s", rejection)
 
 
-def operations_briefing_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def operations_briefing_run(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+) -> DataFrame:
     """Run the anomaly, burst, tanker and demand models side by side, and brief every city on their results.
 
     A demand forecast that fails its accuracy test does not hold up the more urgent news.
     """
     shared_dir = Store(spark, output_dir).root.path
-    models = (supply_anomaly_detection, pipe_burst_risk, tanker_schedule, _forecast_if_accurate)
+    forecast = partial(_forecast_if_accurate, last_training_year=last_training_year)
+    models = (supply_anomaly_detection, pipe_burst_risk, tanker_schedule, forecast)
     concurrently(spark, *(partial(model, spark, input_dir, shared_dir) for model in models))
     return publish_briefings(spark, input_dir, shared_dir)

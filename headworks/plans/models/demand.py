@@ -179,8 +179,9 @@ def demand_model_holdout(
 ) -> DataFrame:
     """Back-test the demand model on the year after training, record by record, against same-as-last-week."""
     model, _, test_year = _train(RawTables(spark, input_dir), last_training_year)
-    tested = back_test(model, test_year)
-    _report_accuracy(Store(spark, output_dir), "demand_model_holdout", tested)
+    store = Store(spark, output_dir)
+    tested = store.write_table("demand_model_holdout", back_test(model, test_year))
+    _report_accuracy(store, "demand_model_holdout", tested)
     return tested
 
 

@@ -30,7 +30,7 @@ def open_correctable(store: Store, name: str, initial_rows: DataFrame) -> KeyedT
     rows = initial_rows.selectExpr(
         "*", "CAST(NULL AS TIMESTAMP_NTZ) AS corrected_at", "bigint(NULL) AS correction_id", "false AS is_void"
     )
-    table = KeyedTable(store, name, rows.schema, ["supply_id"])
+    table = KeyedTable(store, name, ["supply_id"], rows.schema)
     if not table.exists():
         table.upsert(rows)
     return table

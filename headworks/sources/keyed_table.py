@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from headworks.operators.aggregates import latest_per_key
 from headworks.sources.files import Location
-from headworks.sources.store import Store
+from headworks.sources.store import SNAPSHOTS, Store
 
 
 class KeyedTable:
@@ -17,30 +17,33 @@ class KeyedTable:
 
     An upsert writes only its own rows and becomes visible in one step, so a stop leaves the table as it was.
     Readers overlay the batches on the snapshot. Once ``compact_after`` batches have piled up, they are folded
-    into a new snapshot. There may be only one writer at a time.
+    into a new snapshot. There may be only one writer at a time. Readers of an existing table need no ``schema``.
     """
 
     def __init__(
-        self, store: Store, name: str, schema: StructType, keys: Sequence[str], compact_after: int = 32
+        self, store: Store, name: str, keys: Sequence[str], schema: StructType | None = None, compact_after: int = 32
     ):
         self.store = store
         self.name = name
-        self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._snapshots = store.revisions(SNAPSHOTS, name)
+        self.schema = schema or self._stored_schema()
 
-    def _snapshot(self) -> Location | None:
-        return self.store.revisions("tables", self.name).current()
+    def _stored_schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"No keyed table named {self.name} in {self.store.root.path}")
+        return self.store.spark.read.parquet(self._snapshots.current().path).schema
 
     def _scan(self, *folders: Location) -> DataFrame:
         return self.store.spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
     def exists(self) -> bool:
-        return self._snapshot() is not None
+        return self._snapshots.current() is not None
 
     def read(self) -> DataFrame:
         """The rows as they stand now; later upserts do not change the returned DataFrame."""
-        snapshot = self._snapshot()
+        snapshot = self._snapshots.current()
         if snapshot is None:
             return self.store.spark.createDataFrame([], self.schema).limit(0)
         batches = self.store.upserts(self.name, snapshot).complete()
@@ -55,12 +58,12 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, at most one for each key, in place of the stored rows with the same keys."""
-        rows = rows.select(*self.schema.fieldNames())
-        snapshot = self._snapshot()
+        writer = rows.select(*self.schema.fieldNames()).write.format("parquet")
+        snapshot = self._snapshots.current()
         if snapshot is None:
-            self.store.write_table(self.name, rows)
+            self._snapshots.save(writer)
             return
         batches = self.store.upserts(self.name, snapshot)
-        batches.save(rows.write.format("parquet"))
+        batches.save(writer)
         if len(batches.started()) >= self.compact_after:
-            self.store.write_table(self.name, self.read())
+            self._snapshots.save(self.read().write.format("parquet"))

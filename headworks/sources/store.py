@@ -2,7 +2,8 @@
 
     <root>/tables/<name>/revision=N/       Parquet, for later jobs
     <root>/appends/<name>/revision=N/      Parquet, where all revisions together make the table
-    <root>/upserts/<name>/...              Parquet, the rows changed since a table's revision
+    <root>/snapshots/<name>/revision=N/    Parquet, a keyed table as it once stood
+    <root>/upserts/<name>/...              Parquet, the rows that have changed since
     <root>/csv/<name>/revision=N/          headed CSV, for people and dashboards
     <root>/documents/<name>/revision=N/    JSON lines, with one folder for each city
 
@@ -34,6 +35,9 @@ OUTPUT_SETTING = "spark.headworks.output.dir"
 # The kinds of output in which only the current revision counts.
 REPLACED_KINDS = ("tables", "csv", "documents", "scripts")
 
+# A snapshot is out of date without its upserts, so it is kept apart from the tables that can be read as they are.
+SNAPSHOTS = "snapshots"
+
 # Spark leaves partition columns out of the files, so documents are filed under a copy of their city id.
 _CITY_FOLDER = "city_folder"
 
@@ -142,12 +146,12 @@ class Store:
 
     def superseded(self) -> Iterator[Location]:
         """The folders that new readers no longer use, for a retention process to expire."""
-        for kind in REPLACED_KINDS:
+        for kind in (*REPLACED_KINDS, SNAPSHOTS):
             for output in (self.root / kind).children():
                 for revision in Revisions(output).superseded():
                     yield revision
                     folded_in = self.upserts(output.name, revision).folder
-                    if kind == "tables" and folded_in.exists():
+                    if kind == SNAPSHOTS and folded_in.exists():
                         yield folded_in
 
     @contextmanager

@@ -51,7 +51,7 @@ def stream_city_monthly_supply(spark: SparkSession, input_dir: str, output_dir:
         F.count_if(water.is_anomaly()).alias("anomaly_count"),
         *means(*_MONTHLY_MEASURES),
     )
-    summary = KeyedTable(feed.store, feed.name, monthly.schema, CITY_MONTH)
+    summary = KeyedTable(feed.store, feed.name, CITY_MONTH, monthly.schema)
     feed.for_each_batch(monthly, summary.upsert)
     return summary.read()
 
@@ -89,7 +89,7 @@ def stream_ward_status(spark: SparkSession, input_dir: str, output_dir: str | No
     feed = Feed(spark, "ward_status", input_dir, output_dir)
     arrivals = feed.arrivals(READINGS).select("ward_id", *_STATUS_FIELDS)
     schema = ward_status(recent_rows(arrivals, "ward_id", ["date", "supply_id"], SHORT_ROLL_WEEKS)).schema
-    table = KeyedTable(feed.store, feed.name, schema, ["ward_id"])
+    table = KeyedTable(feed.store, feed.name, ["ward_id"], schema)
     hot_wards = feed.hot_keys(READINGS, "ward_id")
 
     def update(batch: DataFrame) -> None:

@@ -87,7 +87,7 @@ def test_upserts_overlay_each_other_and_survive_compaction(spark, output):
     def rows(*pairs):
         return frame(spark, "id bigint, text string", pairs)
 
-    table = KeyedTable(Store(spark, output), "notes", rows().schema, ["id"], compact_after=3)
+    table = KeyedTable(Store(spark, output), "notes", ["id"], rows().schema, compact_after=3)
     assert table.read().isEmpty()
     expected = {}
     for batch in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(2, None)], [], [(1, "e")]):
@@ -95,13 +95,23 @@ def test_upserts_overlay_each_other_and_survive_compaction(spark, output):
         expected |= batch
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
     assert [folder.path.removeprefix(output) for folder in table.store.superseded()] == [
-        "/tables/notes/revision=00000001",
+        "/snapshots/notes/revision=00000001",
         "/upserts/notes/after-revision-00000001",
     ]
 
 
+def test_a_reader_gets_the_upserts_and_never_the_bare_snapshot(spark, output):
+    store = Store(spark, output)
+    with pytest.raises(FileNotFoundError, match="numbers"):
+        KeyedTable(store, "numbers", ["id"])
+    for rows in (spark.range(2), spark.range(5)):
+        KeyedTable(store, "numbers", ["id"], rows.schema).upsert(rows)
+    assert KeyedTable(store, "numbers", ["id"]).read().count() == 5
+    assert store.read_table("numbers") is None
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, output):
-    table = KeyedTable(Store(spark, output), "numbers", spark.range(0).schema, ["id"])
+    table = KeyedTable(Store(spark, output), "numbers", ["id"], spark.range(0).schema)
     table.upsert(spark.range(2))
     with pytest.raises(Exception, match="stop"):
         table.upsert(failing_rows(spark))

@@ -28,3 +28,12 @@ def test_jobs_run_and_their_outputs_are_found(spark, output, capsys):
     assert capsys.readouterr().out.strip() == str(current_revision(output, "csv", "infra_city_summary"))
     with pytest.raises(SystemExit, match="has no csv/nothing"):
         main(["locate", "csv", "nothing", "--output", output])
+
+
+def test_the_training_year_can_be_moved_and_the_earlier_result_is_then_superseded(spark, output, capsys):
+    for year in (2022, 2021):
+        main(["run", "demand_model_holdout", "--input", TINY, "--output", output, "--train-until", str(year)])
+        tested = spark.read.parquet(str(current_revision(output, "tables", "demand_model_holdout")))
+        assert {row.date.year for row in tested.collect()} == {year + 1}
+    main(["superseded", "--output", output])
+    assert f"{output}/tables/demand_model_holdout/revision=00000001" in capsys.readouterr().out.split()
