@@ -16,14 +16,17 @@ from headworks.operators.skew import SALT, HotKeys, distinct_colocated, find_hot
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
+def _is_small(stored: DataFrame) -> bool:
+    return stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Mark a table for broadcast if the size of its stored files allows it.
 
     This is for keys with few values, such as cities. A shuffle on those would leave most tasks idle, so they get a
     higher limit than Spark applies by itself.
     """
-    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(dimension) if size <= MAX_BROADCAST_BYTES else dimension
+    return F.broadcast(dimension) if _is_small(dimension) else dimension
 
 
 def lookup(
@@ -66,6 +69,16 @@ def salted_join(many: DataFrame, one: DataFrame, hot: HotKeys, row_id: str, how:
     return hot.scatter(many, row_id).join(hot.replicate(one), [hot.key, SALT], how).drop(SALT)
 
 
+def join_stored(many: DataFrame, one: DataFrame, on: str, row_id: str, how: str = "inner") -> DataFrame:
+    """Join two stored tables on a key that is unique in ``one`` and may be hot in ``many``.
+
+    ``one`` is broadcast if its files are small. Otherwise the hot keys are looked for, and salted by ``row_id``.
+    """
+    if _is_small(one):
+        return many.join(F.broadcast(one), on, how)
+    return salted_join(many, one, find_hot_keys(many, on), row_id, how)
+
+
 def join_children(
     parents: DataFrame, children: DataFrame, on: str, child_id: str, keep_childless: bool = False
 ) -> DataFrame:

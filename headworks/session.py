@@ -52,7 +52,7 @@ def fresh_shared_folder(spark: SparkSession, purpose: str) -> Location:
     return Location(spark, root) / f"headworks-{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of it.
 
     Unlike a cache, the copy survives the loss of executors, later passes read only the columns they need,
@@ -60,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = fresh_shared_folder(spark, "scratch")
-    df.write.mode("errorifexists").parquet(folder.path)
+    df.write.mode("errorifexists").parquet(folder.path, compression=compression)
     folder.remove_at_exit()
     return spark.read.schema(df.schema).parquet(folder.path)
 

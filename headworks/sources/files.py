@@ -53,14 +53,17 @@ class Location:
     def modified_at(self) -> int:
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
-    def write_text(self, text: str) -> None:
-        """Create a small UTF-8 file. Fails if it exists."""
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file. Fails if it exists."""
         stream = self._file_system.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        self.write_bytes(text.encode())
+
     def read_text(self) -> str:
         stream = self._file_system.open(self._hadoop_path)
         try:
