@@ -78,13 +78,16 @@ def _outside_furniture(slots: Sequence[_Filled]) -> list[_Filled]:
     Two marks mislead: that of a frame around the title and most of the text, and that of the article's own header.
     """
     marks = [[node for node in filled.path if node.tag.is_furniture] for filled in slots]
-    suspects = {id(node): node for filled, own in zip(slots, marks) if own and filled.within("h1", "main") for node in own}
-    half = sum(filled.weight for filled in slots) / 2
-    frames = {
-        key
-        for key, node in suspects.items()
-        if not node.tag.is_header and sum(filled.weight for filled in slots if filled.under(node)) > half
+    suspects = {
+        id(node): node
+        for filled in slots
+        for depth, inner in enumerate(filled.path)
+        if inner.tag.name in ("h1", "main")
+        for node in filled.path[:depth]
+        if node.tag.is_furniture and not node.tag.is_header
     }
+    half = sum(filled.weight for filled in slots) / 2
+    frames = {key for key, node in suspects.items() if sum(one.weight for one in slots if one.under(node)) > half}
 
     def is_free(filled: _Filled, own: Sequence[Node]) -> bool:
         own = [node for node in own if id(node) not in frames]
@@ -116,12 +119,12 @@ def _article_slots(aligned: Node) -> list[_Filled]:
         return []
     titles = [filled for filled in slots if filled.within("h1")]
     title = max(titles, key=lambda filled: (filled.within("article"), not filled.is_constant), default=None)
-
-    # Comments and teasers can outweigh an article, but they follow it: take the first heavy slot after the title.
-    after = slots[slots.index(title) :] if title else slots
     if title and title.within("article"):
         return _without_inserts(_region(title, title, everything), slots, title)
-    weights = [0 if filled is title else filled.weight * (3 if filled.within("article", "main") else 1) for filled in after]
+
+    # Comments and teasers can outweigh an article, but they follow it: take the first heavy slot after the title.
+    after = (slots[slots.index(title) + 1 :] if title else None) or slots
+    weights = [filled.weight * (3 if filled.within("article", "main") else 1) for filled in after]
     anchor = next(filled for filled, weight in zip(after, weights) if weight >= max(weights) / 4)
     return _without_inserts(_region(title, anchor, everything), slots, title, anchor)
 

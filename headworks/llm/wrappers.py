@@ -14,7 +14,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import groupby
+from itertools import groupby, takewhile
 from operator import add
 from typing import NamedTuple
 
@@ -26,12 +26,9 @@ _LONGEST_REPEAT = 4
 # So many like neighbours in one page are a list. Fewer need a page with another number of them as proof.
 _SURE_REPEATS = 4
 
-# How the page counts of two slots combine: they add up across pages, but not between neighbours in the same pages.
-CountPages = Callable[[int, int], int]
-
 
 class Slot(NamedTuple):
-    """What stood at one place. ``constant`` is a checksum as long as all texts were the same."""
+    """What stood at one place. ``constant`` is a checksum of its texts, as long as all pages had the same."""
 
     constant: int | None
     pages: int
@@ -82,7 +79,7 @@ def expression_of(part: Element | Block, capture: bool = False) -> Node:
     body: list[Node] = []
     with_text = (child for child in children if child.slot or child.body)
     for is_prose, run in groupby(with_text, lambda child: child.tag is TEXT or child.tag.name in PROSE_TAGS):
-        body += [_prose(list(run), max)] if is_prose else run
+        body += [_prose(list(run), neighbours=True)] if is_prose else run
     return Node(part.tag, _fold_repeats(body))
 
 
@@ -96,47 +93,50 @@ def _outline(node: Node) -> Hashable:
     return node.tag if node.tag == PROSE else (node.tag, frozenset(map(_tag, inner)))
 
 
-def _prose(members: Sequence[Node], count_pages: CountPages) -> Node:
-    kinds = [merge_all(list(alike), count_pages) for _, alike in groupby(sorted(members, key=_tag), _tag)]
+def _prose(members: Sequence[Node], neighbours: bool) -> Node:
+    kinds = [merge_all(list(alike), neighbours) for _, alike in groupby(sorted(members, key=_tag), _tag)]
     body = tuple(Node(kind.tag, kind.body, kind.slot, len(kinds) > 1) for kind in kinds)
     return Node(PROSE, body, None, False, True)
 
 
-def _merge_slots(ours: Slot, theirs: Slot, count_pages: CountPages) -> Slot:
+def _merge_slots(ours: Slot, theirs: Slot, neighbours: bool) -> Slot:
     constant = ours.constant if ours.constant == theirs.constant else None
-    return Slot(constant, count_pages(ours.pages, theirs.pages), *map(add, ours[2:], theirs[2:]))
+    if neighbours and constant is None and None not in (ours.constant, theirs.constant):
+        constant = ours.constant + theirs.constant
+    pages = max(ours.pages, theirs.pages) if neighbours else ours.pages + theirs.pages
+    return Slot(constant, pages, *map(add, ours[2:], theirs[2:]))
 
 
 def add_counts(one: Node, other: Node) -> Node:
     """Merge two expressions of the same structure. That needs no alignment, and any order gives the same result."""
-    slot = one.slot and _merge_slots(one.slot, other.slot, add)
+    slot = one.slot and _merge_slots(one.slot, other.slot, neighbours=False)
     return Node(one.tag, tuple(map(add_counts, one.body, other.body)), slot, one.optional, one.repeated)
 
 
-def merge(one: Node, other: Node, count_pages: CountPages = add) -> Node:
-    """The generalisation of two expressions that have the same tag."""
+def merge(one: Node, other: Node, neighbours: bool = False) -> Node:
+    """The generalisation of two expressions with the same tag: of different pages, or ``neighbours`` in the same."""
     slot, body = None, ()
     if one.slot:
-        slot = _merge_slots(one.slot, other.slot, count_pages)
+        slot = _merge_slots(one.slot, other.slot, neighbours)
     elif len(one.body) == len(other.body) == 1 and one.body[0].tag == other.body[0].tag:
-        body = (merge(one.body[0], other.body[0], count_pages),)
+        body = (merge(one.body[0], other.body[0], neighbours),)
     elif one.tag == PROSE:
-        body = _prose(one.body + other.body, count_pages).body
+        body = _prose(one.body + other.body, neighbours).body
     else:
-        body = _fold_repeats(list(_align(one.body, other.body, count_pages, (_outline, _tag))))
+        body = _fold_repeats(list(_align(one.body, other.body, neighbours, (_outline, _tag))))
     return Node(one.tag, body, slot, one.optional or other.optional, one.repeated or other.repeated)
 
 
-def merge_all(nodes: Sequence[Node], count_pages: CountPages) -> Node:
+def merge_all(nodes: Sequence[Node], neighbours: bool) -> Node:
     """Merge by halves, so that the blocks of a long page are not copied once for each block."""
     if len(nodes) == 1:
         return nodes[0]
     half = len(nodes) // 2
-    return merge(merge_all(nodes[:half], count_pages), merge_all(nodes[half:], count_pages), count_pages)
+    return merge(merge_all(nodes[:half], neighbours), merge_all(nodes[half:], neighbours), neighbours)
 
 
 def _align(
-    ours: Sequence[Node], theirs: Sequence[Node], count_pages: CountPages, keys: Sequence[Callable[[Node], Hashable]]
+    ours: Sequence[Node], theirs: Sequence[Node], neighbours: bool, keys: Sequence[Callable[[Node], Hashable]]
 ) -> Iterator[Node]:
     """Pair nodes by the first key, and what lies between the pairs by the next. The rest becomes optional."""
     if not (keys and ours and theirs):
@@ -147,9 +147,14 @@ def _align(
     for kind, *bounds in whole if left == right else SequenceMatcher(None, left, right, False).get_opcodes():
         some, others = ours[bounds[0] : bounds[1]], theirs[bounds[2] : bounds[3]]
         if kind == "equal":
-            yield from [merge(one, other, count_pages) for one, other in zip(some, others)]
+            yield from [merge(one, other, neighbours) for one, other in zip(some, others)]
         else:
-            yield from _align(some, others, count_pages, keys[1:])
+            yield from _align(some, others, neighbours, keys[1:])
+
+
+def _optional_if_all(merged: Node, parts: Sequence[Node]) -> Node:
+    """What repeats is optional only if every one of its turns is."""
+    return merged._replace(optional=all(part.optional for part in parts))
 
 
 def _repeat_at(nodes: Sequence[Node], outlines: Sequence[Hashable], start: int) -> tuple[Node, int]:
@@ -162,17 +167,25 @@ def _repeat_at(nodes: Sequence[Node], outlines: Sequence[Hashable], start: int)
         turns = [Node(GROUP, tuple(run[at : at + period])) for at in range(0, len(run), period)]
         varies = any(all(node.optional or node.repeated for node in turn.body) for turn in turns)
         if len(turns) >= (2 if varies else _SURE_REPEATS):
-            if period == 1:
-                return merge_all(run, max)._replace(optional=all(node.optional for node in run), repeated=True), len(run)
-            return merge_all(turns, max)._replace(repeated=True), len(run)
+            merged = merge_all(run if period == 1 else turns, neighbours=True)
+            if period > 1:
+                members = (_optional_if_all(member, run[at::period]) for at, member in enumerate(merged.body))
+                merged = merged._replace(body=tuple(members))
+            return _optional_if_all(merged, run)._replace(repeated=True), len(run)
     return nodes[start], 1
 
 
-def _absorb(group: Node, neighbour: Node) -> Node | None:
-    """A repeated group that also covers an optional neighbour, if that is one of its members."""
-    if group.tag == GROUP and neighbour.optional and neighbour.tag in map(_tag, group.body):
-        return merge(group, Node(GROUP, (neighbour,)), max)
-    return None
+def _absorb(group: Node, beside: Sequence[Node], backwards: bool = False) -> tuple[Node, int]:
+    """Make further turns of a repeated group out of the optional nodes beside it, nearest first. Also counts them."""
+    taken = 0
+    while group.tag == GROUP:
+        members = set(map(_tag, group.body))
+        turn = list(takewhile(lambda node: node.optional and node.tag in members, beside[taken : taken + len(members)]))
+        if not turn:
+            break
+        body = tuple(node._replace(optional=False) for node in (reversed(turn) if backwards else turn))
+        group, taken = merge(group, Node(GROUP, body), neighbours=True), taken + len(turn)
+    return group, taken
 
 
 def _fold_repeats(nodes: Sequence[Node]) -> tuple[Node, ...]:
@@ -184,9 +197,10 @@ def _fold_repeats(nodes: Sequence[Node]) -> tuple[Node, ...]:
     start = 0
     while start < len(nodes):
         node, taken = _repeat_at(nodes, outlines, start)
-        while folded and (joined := _absorb(folded[-1], node) or _absorb(node, folded[-1])):
-            node = joined
-            folded.pop()
+        if node.tag == GROUP:
+            node, before = _absorb(node, folded[::-1], backwards=True)
+            node, after = _absorb(node, nodes[start + taken :])
+            folded, taken = folded[: len(folded) - before], taken + after
         folded.append(node)
         start += taken
     return tuple(folded)
