@@ -138,9 +138,9 @@ def merge_all(nodes: Sequence[Node], neighbours: bool) -> Node:
 def _align(
     ours: Sequence[Node], theirs: Sequence[Node], neighbours: bool, keys: Sequence[Callable[[Node], Hashable]]
 ) -> Iterator[Node]:
-    """Pair nodes by the first key, and what lies between the pairs by the next. The rest becomes optional."""
+    """Pair nodes by the first key, and what lies between the pairs by the next."""
     if not (keys and ours and theirs):
-        yield from (node._replace(optional=True) for node in (*ours, *theirs))
+        yield from _resolve_mismatch(ours, theirs, neighbours)
         return
     left, right = list(map(keys[0], ours)), list(map(keys[0], theirs))
     whole = [("equal", 0, len(left), 0, len(right))]
@@ -152,6 +152,22 @@ def _align(
             yield from _align(some, others, neighbours, keys[1:])
 
 
+def _turns_of(group: Node, nodes: Sequence[Node]) -> list[Node]:
+    """Cut those of the leading nodes that are members of a repeated group into turns of it."""
+    members = set(map(_tag, group.body)) if group.tag == GROUP else ()
+    run = [node._replace(optional=False) for node in takewhile(lambda node: node.tag in members, nodes)]
+    return [Node(GROUP, tuple(run[at : at + len(group.body)])) for at in range(0, len(run), len(group.body) or 1)]
+
+
+def _resolve_mismatch(ours: Sequence[Node], theirs: Sequence[Node], neighbours: bool) -> list[Node]:
+    """Nodes that face a repeated group of their own kind are turns of it. Any others become optional."""
+    for (group, *more), facing in ((ours, theirs), (theirs, ours)) if ours and theirs else ():
+        turns = _turns_of(group, facing)
+        if not more and sum(len(turn.body) for turn in turns) == len(facing):
+            return [merge(group, merge_all(turns, neighbours=True), neighbours)]
+    return [node._replace(optional=True) for node in (*ours, *theirs)]
+
+
 def _optional_if_all(merged: Node, parts: Sequence[Node]) -> Node:
     """What repeats is optional only if every one of its turns is."""
     return merged._replace(optional=all(part.optional for part in parts))
@@ -175,19 +191,6 @@ def _repeat_at(nodes: Sequence[Node], outlines: Sequence[Hashable], start: int)
     return nodes[start], 1
 
 
-def _absorb(group: Node, beside: Sequence[Node], backwards: bool = False) -> tuple[Node, int]:
-    """Make further turns of a repeated group out of the optional nodes beside it, nearest first. Also counts them."""
-    taken = 0
-    while group.tag == GROUP:
-        members = set(map(_tag, group.body))
-        turn = list(takewhile(lambda node: node.optional and node.tag in members, beside[taken : taken + len(members)]))
-        if not turn:
-            break
-        body = tuple(node._replace(optional=False) for node in (reversed(turn) if backwards else turn))
-        group, taken = merge(group, Node(GROUP, body), neighbours=True), taken + len(turn)
-    return group, taken
-
-
 def _fold_repeats(nodes: Sequence[Node]) -> tuple[Node, ...]:
     if len(nodes) < 2:
         return tuple(nodes)
@@ -198,9 +201,14 @@ def _fold_repeats(nodes: Sequence[Node]) -> tuple[Node, ...]:
     while start < len(nodes):
         node, taken = _repeat_at(nodes, outlines, start)
         if node.tag == GROUP:
-            node, before = _absorb(node, folded[::-1], backwards=True)
-            node, after = _absorb(node, nodes[start + taken :])
-            folded, taken = folded[: len(folded) - before], taken + after
+            # Optional members on either side are further turns, or parts of one.
+            members = set(map(_tag, node.body))
+            before, after = (
+                list(takewhile(lambda near: near.optional and near.tag in members, side))
+                for side in (reversed(folded), nodes[start + taken :])
+            )
+            node = merge_all([node, *_turns_of(node, before[::-1]), *_turns_of(node, after)], neighbours=True)
+            folded, taken = folded[: len(folded) - len(before)], taken + len(after)
         folded.append(node)
         start += taken
     return tuple(folded)
