@@ -11,7 +11,7 @@ from headworks.operators.joins import broadcast_if_small, flag_listed, lookup
 from headworks.operators.statistics import correlation_tests, pooled_t_test
 from headworks.plans.warehouse.cleaning import WARD_ROWS, outage_events, repeat_per_ward, supply_readings
 from headworks.plans.warehouse.dimensions import CITY_MONTH, rainfall_dimension
-from headworks.plans.warehouse.facts import disruption_fact
+from headworks.plans.warehouse.facts import outage_fact
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
 
@@ -92,7 +92,7 @@ def flood_disruption_join(spark: SparkSession, input_dir: str, output_dir: str |
     The two may disagree. The stored table has all columns of the disruption fact; returned are the main ones.
     """
     raw = RawTables(spark, input_dir)
-    marked = with_declared_flood_year(disruption_fact(raw["supply_disruptions"]), raw["rainfall_data"])
+    marked = with_declared_flood_year(outage_fact(raw), raw["rainfall_data"])
     marked = marked.withColumn("is_flood_year_flag", flag(in_listed_flood_year()))
     stored = Store(spark, output_dir).publish("flood_disruption_join", marked)
     return stored.select(

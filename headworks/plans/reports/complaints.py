@@ -10,7 +10,7 @@ from headworks.operators.aggregates import total, weighted_total
 from headworks.operators.statistics import correlation_tests
 from headworks.operators.windows import number_rows
 from headworks.plans.warehouse.cleaning import WARD_ROWS, outage_events, repeat_per_ward
-from headworks.plans.warehouse.facts import disruption_fact
+from headworks.plans.warehouse.facts import outage_fact
 from headworks.session import materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -36,7 +36,7 @@ def month_heatmap(outages: DataFrame) -> DataFrame:
 
 def complaint_ward_hotspots(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank all wards by the complaints about the outages that hit them, and mark the top five."""
-    hotspots = ward_hotspots(disruption_fact(RawTables(spark, input_dir)["supply_disruptions"]))
+    hotspots = ward_hotspots(outage_fact(RawTables(spark, input_dir), "resolution_action"))
     store = Store(spark, output_dir)
     return store.publish("complaint_ward_hotspots", hotspots, order_by=["hotspot_rank"], database=True)
 

@@ -70,7 +70,8 @@ def _reports(raw: RawTables, facts: Mapping[str, DataFrame]) -> dict[str, DataFr
 def reports_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the facts once, publish the nine main reports from them, and count each report's rows.
 
-    All inputs are checked before anything is written. A run that was stopped carries on where it left off.
+    All inputs are checked before anything is written. Facts that an earlier run stored from the same files are
+    reused. A run that was stopped carries on where it left off.
     """
     raw = RawTables(spark, input_dir)
     raw.require(*INPUT_TABLES)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from headworks.functions.calendar import date_text
 from headworks.operators.aggregates import latest_per_key
 from headworks.operators.joins import lookup
-from headworks.plans.warehouse.facts import demand_fact, disruption_fact, supply_fact, ward_timelines
+from headworks.plans.warehouse.facts import demand_fact, outage_fact, supply_fact, ward_timelines
 from headworks.session import concurrently
 from headworks.sources.raw import RawTables, empty_table
 from headworks.sources.store import Store
@@ -102,7 +102,7 @@ def disruption_audit_log(spark: SparkSession, input_dir: str, output_dir: str |
     The log is filed by city and start date, and is returned as read back.
     """
     store = Store(spark, output_dir)
-    records = disruption_fact(RawTables(spark, input_dir)["supply_disruptions"]).select(*AUDIT_COLUMNS)
+    records = outage_fact(RawTables(spark, input_dir)).select(*AUDIT_COLUMNS)
     stored = _archive(store, "disruption_audit_log", with_audit_stamp(records), "start_date")
     summary = stored.agg(F.count("*").alias("records"), F.count_if(F.col("resolved") == 0).alias("unresolved"))
     concurrently(

@@ -2,6 +2,7 @@
 
 Deliveries repeat rows, and rows that share an id are copies. These views count each once and cap implausible
 readings. Dropping copies takes a shuffle, so a caller names the columns that it needs and only those travel.
+Rows that come from a prepared folder have no copies, and need no shuffle.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from headworks.functions.encoding import flags_to_int
 from headworks.functions.water import READING_CAPS, affected_ward_items, capped
 from headworks.operators.joins import salted_join
 from headworks.operators.skew import distinct_colocated, find_hot_keys
+from headworks.sources.raw import WITHOUT_COPIES
 
 WARD_ROWS = "ward_rows"
 
@@ -23,6 +25,8 @@ def clean_values(df: DataFrame) -> DataFrame:
 
 
 def _distinct_rows(rows: DataFrame, by_ward: bool, ward_details: DataFrame | None) -> DataFrame:
+    if ward_details is None and rows.schema[0].metadata == WITHOUT_COPIES:
+        return clean_values(rows)
     if not by_ward and ward_details is None:
         return clean_values(rows.distinct())
     hot = find_hot_keys(rows, "ward_id")

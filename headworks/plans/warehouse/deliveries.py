@@ -14,6 +14,7 @@ from headworks.operators.aggregates import union_all
 from headworks.operators.quality import column_profile
 from headworks.session import concurrently
 from headworks.sources.csv_files import csv_writer, read_csv, require_columns_in_every_file
+from headworks.sources.files import Location
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import RAW_TABLES
 from headworks.sources.store import Store
@@ -39,22 +40,23 @@ def export_csv_delivery(spark: SparkSession, input_dir: str, delivery_dir: str)
 def load_csv_delivery(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the ten ``<name>.csv`` files or folders of a delivery into typed raw tables, and profile them.
 
-    Rows are loaded as they are, repeats included; only empty text becomes null. The output folder can then be
-    the input folder of any other job.
+    Rows are loaded as they are, repeats included; only empty text becomes null. The tables replace the earlier ones
+    together, so a rejected delivery changes none. The output folder can then be the input folder of any other job;
+    feeds read all its deliveries, and other jobs the latest.
     """
     store = Store(spark, output_dir)
-    sources = {name: (spark, _csv_path(input_dir, name), schema) for name, schema in RAW_TABLES.items()}
-    delivered = concurrently(spark, *(partial(read_csv, *source) for source in sources.values()))
 
-    def load(name: str, rows: DataFrame) -> DataFrame:
+    def load(name: str, folder: Location) -> None:
+        source = spark, _csv_path(input_dir, name), RAW_TABLES[name]
         try:
-            return store.write_table(name, rows)
+            read_csv(*source).write.parquet((folder / f"{name}.parquet").path)
         except (Py4JJavaError, PySparkException):
-            require_columns_in_every_file(*sources[name])
+            require_columns_in_every_file(*source)
             raise
 
-    loaded = concurrently(spark, *(partial(load, name, rows) for name, rows in zip(sources, delivered)))
-    return _profiles(dict(zip(sources, loaded)))
+    with store.deliveries().staged() as draft:
+        concurrently(spark, *(partial(load, name, draft) for name in RAW_TABLES))
+    return raw_table_profile(spark, store.root.path)
 
 
 def raw_table_profile(spark: SparkSession, input_dir: str) -> DataFrame:

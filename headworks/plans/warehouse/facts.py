@@ -2,7 +2,7 @@
 
 A ward reports about once a week, so "one week back" means one row back in the ward's order of date and id,
 whatever the dates are. Each large fact is shuffled once, by ward: that drops copies, orders the history and
-meets the ward-level dimensions.
+meets the ward-level dimensions. If the input folder is a prepared one, a fact is read and not built.
 """
 
 from __future__ import annotations
@@ -35,10 +35,13 @@ def _measure(source: str, name: str | None = None) -> Column:
     return F.expr(f"double({source}) AS {name or source}")
 
 
-def with_demand_history(daily_demand: DataFrame, timelines: OrderedGroups | None = None) -> DataFrame:
+def with_demand_history(
+    daily_demand: DataFrame, timelines: OrderedGroups | None = None, **previous: Column
+) -> DataFrame:
     """Each distinct estimate, cleaned, with its ward's lags and rolling statistics.
 
-    A lag that is null, as at the start of a history, takes the four-week mean.
+    A lag that is null, as at the start of a history, takes the four-week mean. Each of ``previous`` adds a column
+    with that value in the ward's row before, nulls included.
     """
 
     def history(weeks: WindowSpec) -> dict[str, Column]:
@@ -48,6 +51,7 @@ def with_demand_history(daily_demand: DataFrame, timelines: OrderedGroups | None
             "demand_roll_4w_avg": F.avg(demand).over(month),
             "demand_roll_12w_avg": F.avg(demand).over(last_rows(weeks, LONG_ROLL_WEEKS)),
             "demand_roll_4w_std": zero_if_null(F.stddev_samp(demand).over(month)),
+            **{name: F.lag(value).over(weeks) for name, value in previous.items()},
         }
 
     timelines = timelines or ward_timelines(daily_demand, "demand_id")
@@ -114,6 +118,8 @@ def with_rainfall(df: DataFrame, rainfall_data: DataFrame) -> DataFrame:
 
 def demand_fact(raw: RawTables) -> DataFrame:
     """Each distinct estimate with its calendar, history, city, ward, pipes and weather."""
+    if (prepared := raw.prepared("daily_demand")) is not None:
+        return prepared
     estimates = raw["daily_demand"]
     timelines = ward_timelines(estimates, "demand_id")
     history = with_demand_history(estimates, timelines)
@@ -170,6 +176,8 @@ def with_loss_benchmark(df: DataFrame, cities: DataFrame, *city_columns: str) ->
 
 def supply_fact(raw: RawTables, timelines: OrderedGroups | None = None) -> DataFrame:
     """Each distinct reading with its targets, its history, and its water loss against the city's benchmark."""
+    if (prepared := raw.prepared("supply_records")) is not None:
+        return prepared
     records = raw["supply_records"]
     history = clean_values(with_supply_history(records, timelines))
     fact = with_supply_targets(history)
@@ -182,12 +190,21 @@ def disruption_fact(supply_disruptions: DataFrame) -> DataFrame:
 
     Items are taken as written. An empty one gives a null ``ward_id``, so every event has at least one row.
     """
-    events = flags_to_int(supply_disruptions.dropDuplicates(["disruption_id"]))
+    # Copies are whole rows. A stream remembers only their ids; in a batch, comparing rows spares two sorts.
+    compared = ["disruption_id"] if supply_disruptions.isStreaming else supply_disruptions.columns
+    events = flags_to_int(supply_disruptions.dropDuplicates(compared))
     items = events.withColumn("affected_wards", F.explode(water.affected_ward_items()))
     derived = {"affected_wards": F.nullif("affected_wards", F.lit("")), **calendar.year_and_month("start_date")}
     return items.withColumns(derived).withColumnRenamed("affected_wards", "ward_id")
 
 
+def outage_fact(raw: RawTables, *unwanted: str) -> DataFrame:
+    """The disruption fact of an input folder. ``unwanted`` columns, such as the long notes, are never shuffled."""
+    if (prepared := raw.prepared("supply_disruptions")) is not None:
+        return prepared.drop(*unwanted)
+    return disruption_fact(raw["supply_disruptions"].drop(*unwanted))
+
+
 def fact_demand_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``fact_demand``: every estimate with its calendar, history, city, ward, pipes and weather."""
     return Store(spark, output_dir).write_table("fact_demand", demand_fact(RawTables(spark, input_dir)))
@@ -200,5 +217,4 @@ def fact_supply_build(spark: SparkSession, input_dir: str, output_dir: str | Non
 
 def fact_disruptions_build(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store ``fact_disruptions``: one row for each outage and ward that it affected."""
-    outages = RawTables(spark, input_dir)["supply_disruptions"]
-    return Store(spark, output_dir).write_table("fact_disruptions", disruption_fact(outages))
+    return Store(spark, output_dir).write_table("fact_disruptions", outage_fact(RawTables(spark, input_dir)))

@@ -1,8 +1,12 @@
-"""One run that turns the ten raw tables into all prepared tables."""
+"""One run that turns the ten raw tables into all prepared tables.
+
+A prepared table is labelled with a fingerprint of the files that it was made from. Whichever run needs it next
+rebuilds it only if they have changed, which also lets a stopped run carry on where it left off.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +21,39 @@ from headworks.sources.schemas import RAW_TABLES
 from headworks.sources.store import Store
 
 
-def build_once(run: Store, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Build and store a table, unless the run did so before it was stopped."""
-    return run.read_table(name) if run.is_finished(name) else run.write_table(name, build())
+def build_once(
+    raw: RawTables, store: Store, name: str, sources: Sequence[str], build: Callable[[], DataFrame]
+) -> DataFrame:
+    """Build and store a table, unless it has been stored from the same files of its ``sources``."""
+    labelled = Store(store.spark, store.root.path, raw.fingerprint(*sources))
+    return labelled.read_table(name) if labelled.is_finished(name) else labelled.write_table(name, build())
+
+
+def prepare_tables(raw: RawTables, store: Store, *names: str) -> dict[str, DataFrame]:
+    """Scans of the named tables of the star schema. Those that are absent or out of date are built side by side."""
 
+    def prepare(name: str) -> DataFrame:
+        table = STAR_TABLES[name]
+        if (prepared := raw.prepared(table.sources[0])) is not None:
+            return prepared
+        return build_once(raw, store, name, table.sources, partial(table.build, raw))
 
-def prepare_tables(raw: RawTables, run: Store, *names: str) -> dict[str, DataFrame]:
-    """Store the named tables of the star schema side by side, and return scans of them."""
-    builds = (partial(build_once, run, name, partial(STAR_TABLES[name].build, raw)) for name in names)
-    return dict(zip(names, concurrently(raw.spark, *builds)))
+    # All files are listed before any is read, so one that arrives meanwhile makes the next run rebuild.
+    raw.fingerprint(*{source for name in names for source in STAR_TABLES[name].sources})
+    return dict(zip(names, concurrently(raw.spark, *(partial(prepare, name) for name in names))))
 
 
 def preprocess_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the seven dimensions, the three facts and the model sample, and report what was stored.
 
-    All inputs are checked before anything is written. A run that was stopped carries on where it left off.
-    Returns the rows, columns and bytes of each dimension and fact.
+    All inputs are checked before anything is written. The output folder can then be the input folder of any report
+    or model. Returns the rows, columns and bytes of each dimension and fact.
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     raw.require(*RAW_TABLES)
-    with store.resumable_run("preprocess", raw.fingerprint(*RAW_TABLES)) as run:
-        tables = prepare_tables(raw, run, *STAR_TABLES)
-        build_once(run, "ml_sample", lambda: model_sample(tables["fact_demand"], tables["fact_supply"]))
+    tables = prepare_tables(raw, store, *STAR_TABLES)
+    sampled = (*STAR_TABLES["fact_demand"].sources, "supply_records")
+    build_once(raw, store, "ml_sample", sampled, lambda: model_sample(tables["fact_demand"], tables["fact_supply"]))
     return union_all(
         table.select(
             F.lit(name).alias("table_name"),

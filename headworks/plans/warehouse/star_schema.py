@@ -25,30 +25,40 @@ DATABASE = "headworks"
 
 @dataclass(frozen=True)
 class StarTable:
-    """How a table is built, its key and, for a fact, the order of the rows within each city's files."""
+    """How a table is built and from what, its key and, for a fact, the order of the rows in each city's files."""
 
     build: Callable[[RawTables], DataFrame]
+    sources: tuple[str, ...]
     key: str
     sort_by: tuple[str, ...] = ()
 
 
+def _dimension(source: str, derive: Callable[[DataFrame], DataFrame] = lambda table: table) -> StarTable:
+    return StarTable(lambda raw: derive(raw[source]), (source,), ", ".join(RAW_TABLES[source].primary_key))
+
+
 DIMENSIONS = {
-    "dim_cities": StarTable(lambda raw: dimensions.city_dimension(raw["cities"]), "city_id"),
-    "dim_wards": StarTable(lambda raw: dimensions.ward_dimension(raw["wards"]), "ward_id"),
-    "dim_infrastructure": StarTable(
-        lambda raw: dimensions.infrastructure_dimension(raw["infrastructure"]), "infra_id"
-    ),
-    "dim_sources": StarTable(lambda raw: flags_to_int(raw["water_sources"]), "source_id"),
-    "dim_rainfall": StarTable(lambda raw: dimensions.rainfall_dimension(raw["rainfall_data"]), "rain_id"),
-    "dim_population": StarTable(lambda raw: raw["population_growth"], "city_id, year"),
-    "dim_tariff": StarTable(lambda raw: raw["water_tariff"], "tariff_id"),
+    "dim_cities": _dimension("cities", dimensions.city_dimension),
+    "dim_wards": _dimension("wards", dimensions.ward_dimension),
+    "dim_infrastructure": _dimension("infrastructure", dimensions.infrastructure_dimension),
+    "dim_sources": _dimension("water_sources", flags_to_int),
+    "dim_rainfall": _dimension("rainfall_data", dimensions.rainfall_dimension),
+    "dim_population": _dimension("population_growth"),
+    "dim_tariff": _dimension("water_tariff"),
 }
 FACTS = {
-    "fact_demand": StarTable(facts.demand_fact, "demand_id", ("date",)),
+    "fact_demand": StarTable(
+        facts.demand_fact,
+        ("daily_demand", "cities", "wards", "infrastructure", "rainfall_data"),
+        "demand_id",
+        ("date",),
+    ),
     # Wards within years, so that a lookup by date and one by ward both skip most of a file.
-    "fact_supply": StarTable(facts.supply_fact, "supply_id", ("year(date)", "ward_id", "date")),
+    "fact_supply": StarTable(
+        facts.supply_fact, ("supply_records", "cities"), "supply_id", ("year(date)", "ward_id", "date")
+    ),
     "fact_disruptions": StarTable(
-        lambda raw: facts.disruption_fact(raw["supply_disruptions"]), "disruption_id, ward_id", ("start_date",)
+        facts.outage_fact, ("supply_disruptions",), "disruption_id, ward_id", ("start_date",)
     ),
 }
 STAR_TABLES = DIMENSIONS | FACTS

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -30,6 +32,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scratch_to_release: ContextVar[list[Location]] = ContextVar("scratch_to_release")
+
 
 def build_session(app_name: str = "headworks", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings. The jobs also run on any other session."""
@@ -56,20 +60,34 @@ def materialize(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``df`` once into shared storage and return a scan of it.
 
     Unlike a cache, the copy survives the loss of executors, later passes read only the columns they need,
-    and the planner knows its true size when it picks a join strategy. It lasts as long as the application.
+    and the planner knows its true size when it picks a join strategy. It lasts as long as the application, or
+    as the :func:`releasing_scratch` block around it.
     """
     spark = df.sparkSession
     folder = fresh_shared_folder(spark, "scratch")
     df.write.mode("errorifexists").parquet(folder.path, compression=compression)
     folder.remove_at_exit()
+    _scratch_to_release.get([]).append(folder)
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Remove the copies that :func:`materialize` makes inside the block when it ends. Store results before that."""
+    token = _scratch_to_release.set(made := [])
+    try:
+        yield
+    finally:
+        _scratch_to_release.reset(token)
+        for folder in made:
+            folder.remove_scratch()
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions side by side, so that small ones fill the gaps that large ones leave.
 
     Every action runs to its end; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,11 +44,15 @@ class ExternalTable:
         ]
 
     def register(self, spark: SparkSession) -> DataFrame:
-        """Point the name at these files, in place of any it pointed to before, and return the table."""
-        if spark.catalog.tableExists(self.full_name):
-            if spark.catalog.getTable(self.full_name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.full_name} is not an external table; replacing it would delete data")
-            spark.sql(f"DROP TABLE {self.full_name}")
-        for statement in self.statements():
+        """Point the name at these files, in place of any it pointed to before, and return the table.
+
+        The table is completed under another name first, so that readers never find it without its partitions.
+        """
+        draft = replace(self, name=f"{self.name}_draft")
+        for name in (self.full_name, draft.full_name):
+            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is not an external table; replacing it would delete data")
+        swap = (f"DROP TABLE IF EXISTS {self.full_name}", f"ALTER TABLE {draft.full_name} RENAME TO {self.full_name}")
+        for statement in (f"DROP TABLE IF EXISTS {draft.full_name}", *draft.statements(), *swap):
             spark.sql(statement)
         return spark.table(self.full_name)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from headworks.sources.schemas import TableSchema, require_columns
@@ -25,17 +25,36 @@ def csv_writer(df: DataFrame) -> DataFrameWriter:
     return df.write.format("csv").options(**_DIALECT, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_DIALECT)
+
+
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line has an odd number of quotes, so that a value runs on into the next line."""
+    lines = spark.read.text(path).where(F.col("value").contains('"'))
+    unbalanced = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return [row.file_path for row in unbalanced.select("_metadata.file_path").distinct().collect()]
+
+
 def read_csv(spark: SparkSession, path: str, schema: TableSchema) -> DataFrame:
     """Read the declared columns, by name, from a file or from a folder of files that share one header.
 
-    Empty text becomes null. A value that breaks its type, or a file with another header, fails the scan.
+    Empty text becomes null. A value that breaks its type, or a file with another header, fails the scan. A file is
+    split between tasks unless it has quoted line breaks.
     """
-    header = spark.read.options(**_DIALECT).csv(path).columns
+    header = csv_reader(spark).csv(path).columns
     require_columns(path, header, schema.columns)
     types = schema.types
     layout = ", ".join(f"`{name}` {types.get(name, 'string')}" for name in header)
-    reader = spark.read.schema(layout).options(**_DIALECT, multiLine=True, enforceSchema=False)
-    return reader.csv(path, mode="FAILFAST").select(*schema.columns)
+
+    def scan(whole_files: bool) -> DataFrame:
+        return csv_reader(spark).csv(path, layout, multiLine=whole_files, enforceSchema=False, mode="FAILFAST")
+
+    rows = scan(whole_files=False)
+    if unsplittable := _files_with_quoted_breaks(spark, path):
+        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+        rows = rows.where(~is_unsplittable).union(scan(whole_files=True).where(is_unsplittable))
+    return rows.select(*schema.columns)
 
 
 def require_columns_in_every_file(spark: SparkSession, path: str, schema: TableSchema) -> None:

@@ -71,6 +71,15 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give a folder that this application has just made its final, unused name."""
+        if target.exists() or not self._file_system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"{self.path} cannot become {target.path}")
+
+    def remove_scratch(self) -> None:
+        """Remove a scratch folder that this application has made."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def remove_at_exit(self) -> None:
         """Have a scratch folder, which this application has just made, removed when it ends."""
         self._file_system.deleteOnExit(self._hadoop_path)

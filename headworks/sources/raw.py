@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 import hashlib
-from functools import partial
+from functools import cached_property, partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headworks import __version__
 from headworks.session import concurrently
 from headworks.sources.files import Location
-from headworks.sources.schemas import SCHEMAS, require_columns
+from headworks.sources.schemas import PREPARED_TABLES, SCHEMAS, require_columns
 from headworks.sources.store import Store
 
+# Metadata of an id column whose table repeats no row, so that jobs can skip the shuffle that drops copies.
+WITHOUT_COPIES = {"headworks.withoutCopies": True}
+
 
 def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     """A table without rows, which the optimizer drops from joins and unions."""
@@ -21,41 +28,103 @@ def empty_table(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def _columns_in_every_file(table: DataFrame) -> set[str]:
+    """The columns that no file of a Parquet table lacks. Spark itself looks at a single footer."""
+    files, spark = table.inputFiles(), table.sparkSession
+    if len(files) < 2:
+        return set(table.columns)
+
+    def read_footers(batches):
+        for batch in batches:
+            for file_system, path in map(FileSystem.from_uri, batch["uri"].to_pylist()):
+                partitions = [folder.partition("=")[0] for folder in path.split("/") if "=" in folder]
+                yield pa.record_batch({"columns": [pq.read_schema(path, filesystem=file_system).names + partitions]})
+
+    listing = spark.createDataFrame(pa.table({"uri": files})).repartition(len(files) // 100 + 1)
+    layouts = listing.mapInArrow(read_footers, "columns array<string>").distinct().collect()
+    return set.intersection(*(set(layout.columns) for layout in layouts))
+
+
+def _as_delivered(name: str, prepared: DataFrame) -> DataFrame:
+    """A prepared table with the columns and types of the raw table that it was made from."""
+    schema = SCHEMAS[name]
+    if name == "supply_disruptions":
+        wards = F.array_join(F.sort_array(F.collect_list(F.coalesce("ward_id", F.lit("")))), "|")
+        event = [column for column in schema.columns if column != "affected_wards"]
+        prepared = prepared.groupBy("disruption_id").agg(
+            wards.alias("affected_wards"), *(F.first(column).alias(column) for column in event[1:])
+        )
+    typed = prepared.select(*(F.col(column).cast(kind) for column, kind in schema.types.items()))
+    return typed.withMetadata(schema.columns[0], WITHOUT_COPIES)
+
+
 class RawTables:
     """Raw tables by name, with their declared types: ``raw["wards"]``.
 
-    The folder holds one ``<name>.parquet`` file or folder for each table, or is the output folder of a CSV
-    load.
+    The folder holds one ``<name>.parquet`` file or folder for each table, or is the output folder of a CSV load or
+    of ``preprocess_run``. In the last case, jobs start from the stored facts instead of computing them again.
     """
 
     def __init__(self, spark: SparkSession, input_dir: str):
         self.spark = spark
         self.folder = Location(spark, str(input_dir))
+        self._store = Store(spark, self.folder.path)
+        self._listings: dict[str, tuple] = {}
+
+    @cached_property
+    def _delivery(self) -> Location:
+        """The current delivery is looked up once, so that a job never mixes the tables of two."""
+        return self._store.deliveries().current() or self.folder
+
+    def _prepared_location(self, name: str) -> Location | None:
+        if name not in PREPARED_TABLES or (self._delivery / f"{name}.parquet").exists():
+            return None
+        return self._store.revisions("tables", PREPARED_TABLES[name].name).current()
 
     def location(self, name: str) -> Location:
-        delivered = self.folder / f"{name}.parquet"
-        if delivered.exists():
-            return delivered
-        return Store(self.spark, self.folder.path).revisions("tables", name).current() or delivered
+        return self._prepared_location(name) or self._delivery / f"{name}.parquet"
+
+    def prepared(self, name: str) -> DataFrame | None:
+        """The stored dimension or fact made from a raw table, if the folder holds that in its place."""
+        location = self._prepared_location(name)
+        return self.spark.read.parquet(location.path) if location else None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if (prepared := self.prepared(name)) is not None:
+            return _as_delivered(name, prepared)
         return self.spark.read.schema(SCHEMAS[name].ddl).parquet(self.location(name).path)
 
     def optional(self, name: str) -> DataFrame:
         """The table, or one without rows if it was not delivered."""
         return self[name] if self.location(name).exists() else empty_table(self.spark, SCHEMAS[name].ddl)
 
+    def arrivals_path(self, name: str) -> str:
+        """A folder or pattern for a file stream, which stays the same from one delivery to the next."""
+        if self._prepared_location(name):
+            raise ValueError(f"{self.folder.path} holds prepared tables, but a feed needs the arriving files")
+        if self._delivery != self.folder:
+            return f"{self._store.deliveries().pattern()}/{name}.parquet"
+        source = self.location(name)
+        return f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path
+
     def require(self, *names: str) -> None:
-        """Fail, naming the columns, if the files of a table lack declared ones, which would read as nulls."""
+        """Fail, naming the columns, if any file of a table lacks declared ones, which would read as nulls."""
 
         def check(name: str) -> None:
-            present = self.spark.read.parquet(self.location(name).path).columns
-            require_columns(name, present, SCHEMAS[name].columns)
+            present = _columns_in_every_file(self.spark.read.parquet(self.location(name).path))
+            if self._prepared_location(name):
+                require_columns(PREPARED_TABLES[name].name, present, PREPARED_TABLES[name].columns)
+            else:
+                require_columns(name, present, SCHEMAS[name].columns)
 
         concurrently(self.spark, *(partial(check, name) for name in names))
 
     def fingerprint(self, *names: str) -> str:
-        """A short digest that changes when one of the tables is moved, rewritten or extended."""
-        locations = map(self.location, names)
-        state = [(location.path, location.size_bytes(), location.modified_at()) for location in locations]
-        return hashlib.sha256(repr(state).encode()).hexdigest()[:12]
+        """A short digest that changes when a file of one of the tables comes, goes or is rewritten."""
+
+        def summarise_files(name: str) -> None:
+            files = self.spark.read.load(self.location(name).path, "binaryFile", recursiveFileLookup=True)
+            self._listings[name] = tuple(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+        concurrently(self.spark, *(partial(summarise_files, name) for name in names if name not in self._listings))
+        return hashlib.sha256(repr([__version__, *map(self._listings.get, names)]).encode()).hexdigest()[:12]

@@ -8,6 +8,9 @@ put its ``_SUCCESS`` marker there. Nothing is ever changed or removed.
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter
@@ -57,6 +60,10 @@ class Revisions:
         current = self.current() if tag else None
         return current if current and tag_of(current) == tag else None
 
+    def pattern(self) -> str:
+        """A glob for all revisions, present and future."""
+        return (self.folder / "revision=*").path
+
     def next(self, tag: str | None = None) -> Location:
         started = self.started()
         number = int(_FOLDER_NAME.fullmatch(started[-1].name)["number"]) + 1 if started else 1
@@ -71,6 +78,19 @@ class Revisions:
             writer.mode("errorifexists").save(revision.path)
         return revision
 
+    @contextmanager
+    def staged(self) -> Iterator[Location]:
+        """Yield a hidden folder for several writes, which becomes the next revision only if all of them succeed."""
+        draft = self.folder / f"_draft-{uuid.uuid4().hex}"
+        try:
+            yield draft
+        except BaseException:
+            draft.remove_at_exit()
+            raise
+        revision = self.next()
+        draft.rename(revision)
+        mark_complete(revision)
+
     def save_text(self, file_name: str, text: str) -> Location:
         """Write a new revision that holds one small text file, and return that file."""
         revision = self.next()

@@ -132,3 +132,41 @@ SUPPLY_FEEDS = {
 }
 
 SCHEMAS = {**RAW_TABLES, **SUPPLY_FEEDS}
+
+
+@dataclass(frozen=True)
+class PreparedTable:
+    """The dimension or fact that stands in for a raw table, and the columns that jobs read from it."""
+
+    name: str
+    columns: tuple[str, ...]
+
+
+def _prepared(raw_table: str, name: str, derived: str = "") -> tuple[str, PreparedTable]:
+    kept = (column for column in RAW_TABLES[raw_table].columns if column != "affected_wards")
+    return raw_table, PreparedTable(name, (*kept, *derived.split()))
+
+
+PREPARED_TABLES = dict(
+    [
+        _prepared("cities", "dim_cities"),
+        _prepared("wards", "dim_wards"),
+        _prepared("infrastructure", "dim_infrastructure"),
+        _prepared("water_sources", "dim_sources"),
+        _prepared("rainfall_data", "dim_rainfall"),
+        _prepared("population_growth", "dim_population"),
+        _prepared("water_tariff", "dim_tariff"),
+        _prepared(
+            "daily_demand",
+            "fact_demand",
+            """demand_lag_1w demand_lag_2w demand_roll_4w_avg demand_roll_12w_avg
+            rainfall_mm rain_3m_sum is_drought_year""",
+        ),
+        _prepared(
+            "supply_records",
+            "fact_supply",
+            "is_anomaly deficit_severity supply_lag_1w supply_roll_4w_avg deficit_roll_4w_avg nrw_vs_benchmark",
+        ),
+        _prepared("supply_disruptions", "fact_disruptions", "ward_id"),
+    ]
+)

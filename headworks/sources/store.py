@@ -4,6 +4,7 @@
     <root>/appends/<name>/revision=N/      Parquet, where all revisions together make the table
     <root>/snapshots/<name>/revision=N/    Parquet, a keyed table as it once stood
     <root>/upserts/<name>/...              Parquet, the rows that have changed since
+    <root>/deliveries/raw/revision=N/      Parquet, all raw tables of one CSV delivery
     <root>/csv/<name>/revision=N/          headed CSV, for people and dashboards
     <root>/documents/<name>/revision=N/    JSON lines, with one folder for each city
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from headworks.functions.numeric import rounded
 from headworks.session import fresh_shared_folder
-from headworks.sources.csv_files import csv_writer
+from headworks.sources.csv_files import csv_reader, csv_writer
 from headworks.sources.database import replace_database_table
 from headworks.sources.files import Location
 from headworks.sources.revisions import Revisions, is_complete, mark_complete, tag_of
@@ -33,7 +34,7 @@ log = logging.getLogger(__name__)
 OUTPUT_SETTING = "spark.headworks.output.dir"
 
 # The kinds of output in which only the current revision counts.
-REPLACED_KINDS = ("tables", "csv", "documents", "scripts")
+REPLACED_KINDS = ("tables", "csv", "documents", "scripts", "deliveries")
 
 # A snapshot is out of date without its upserts, so it is kept apart from the tables that can be read as they are.
 SNAPSHOTS = "snapshots"
@@ -44,9 +45,6 @@ _CITY_FOLDER = "city_folder"
 # Level 3 writes almost twice as fast as gzip's default, for files that are less than a third larger.
 _DOCUMENT_OPTIONS = {"ignoreNullFields": False, "compression": "gzip", "zlib.compress.level": "THREE"}
 
-# A report whose table is no larger than this is exported as a single file, which spreadsheets can open.
-_SINGLE_FILE_BYTES = 1024 * 1024
-
 
 class Store:
     """Named outputs under one root folder.
@@ -64,6 +62,9 @@ class Store:
     def revisions(self, kind: str, name: str) -> Revisions:
         return Revisions(self.root / kind / name)
 
+    def deliveries(self) -> Revisions:
+        return self.revisions("deliveries", "raw")
+
     def _save(self, kind: str, name: str, writer: DataFrameWriter) -> Location:
         revision = self.revisions(kind, name).save(writer, self._run_tag)
         log.info("%s is in %s", name, revision.path)
@@ -83,25 +84,32 @@ class Store:
         revision = self.revisions("tables", name).current()
         return self.spark.read.load(revision.path, "parquet", schema) if revision else None
 
-    def append_new_rows(self, name: str, df: DataFrame, key: str) -> DataFrame:
-        """Add the rows whose key is not yet in a table that only grows, and return a scan of all of it."""
-        parts = self.revisions("appends", name)
+    def append(self, name: str, df: DataFrame) -> DataFrame:
+        """Add rows to a table that only grows, and return a scan of those rows."""
+        return self.spark.read.schema(df.schema).parquet(self._save("appends", name, df.write.format("parquet")).path)
 
-        def scan() -> DataFrame:
-            return self.spark.read.schema(df.schema).parquet(*(part.path for part in parts.complete()))
+    def read_appends(self, name: str, schema: StructType) -> DataFrame:
+        parts = self.revisions("appends", name).complete()
+        return self.spark.read.schema(schema).parquet(*(part.path for part in parts))
 
-        new_rows = df.join(scan(), key, "left_anti") if parts.current() else df
-        self._save("appends", name, new_rows.write.format("parquet"))
-        return scan()
+    def append_new_rows(self, name: str, df: DataFrame, key: str) -> DataFrame:
+        """Append the rows whose key is not yet in the table, and return a scan of all of it."""
+        is_new_table = self.revisions("appends", name).current() is None
+        self.append(name, df if is_new_table else df.join(self.read_appends(name, df.schema), key, "left_anti"))
+        return self.read_appends(name, df.schema)
 
     def is_finished(self, name: str) -> bool:
         """Whether the run that is being resumed has stored this table already."""
         return self.revisions("tables", name).written_by(self._run_tag) is not None
 
     def write_csv(self, name: str, df: DataFrame, order_by: Sequence[str] = ()) -> Location:
-        """Replace a headed CSV export. With ``order_by``, its part files follow each other in that order."""
+        """Replace an export: a folder of headed CSV files, which with ``order_by`` follow each other in order."""
         return self._save("csv", name, csv_writer(df.orderBy(*order_by) if order_by else df))
 
+    def read_csv(self, name: str, schema: str | None = None) -> DataFrame:
+        """A small export, such as a model's metrics. Without a schema, all its columns are text."""
+        return csv_reader(self.spark).csv(self.revisions("csv", name).current().path, schema, multiLine=True)
+
     def publish(
         self,
         name: str,
@@ -117,8 +125,7 @@ class Store:
         """
         stored = self.write_table(name, df)
         shown = stored if decimals is None else rounded(stored, decimals)
-        is_small = self.revisions("tables", name).current().size_bytes() <= _SINGLE_FILE_BYTES
-        self.write_csv(name, shown.coalesce(1) if is_small else shown, order_by)
+        self.write_csv(name, shown, order_by)
         if database:
             replace_database_table(name, shown)
         return stored

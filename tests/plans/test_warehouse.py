@@ -51,12 +51,17 @@ def test_a_csv_delivery_loads_without_loss_and_can_feed_the_jobs(spark, messy_in
         assert_same_rows(RawTables(spark, output)[name], RawTables(spark, messy_input)[name].replace("", None))
 
 
-def test_one_short_file_among_good_ones_is_named(spark, tmp_path, output):
-    deliveries.export_csv_delivery(spark, TINY, str(tmp_path))
+def test_one_short_file_among_good_ones_is_named_and_changes_no_table(spark, messy_input, tmp_path, output):
+    deliveries.export_csv_delivery(spark, TINY, str(tmp_path / "earlier"))
+    earlier = deliveries.load_csv_delivery(spark, str(tmp_path / "earlier"), output).toArrow()
+    deliveries.export_csv_delivery(spark, messy_input, str(tmp_path))
     header = ",".join(RAW_TABLES["wards"].columns[:-2])
     (tmp_path / "wards.csv" / "short.csv").write_text(f"{header}\nW1,C1,1,a,b,2,3,4,5\n")
     with pytest.raises(MissingColumnsError, match="short.csv lacks .*: metered_connections_pct, has_slum_pocket"):
         deliveries.load_csv_delivery(spark, str(tmp_path), output)
+    assert_same_rows(deliveries.raw_table_profile(spark, output), earlier)
+    arrived = spark.read.parquet(RawTables(spark, output).arrivals_path("supply_records"))
+    assert arrived.count() == RawTables(spark, TINY)["supply_records"].count()
 
 
 def test_uploaded_lines_are_loaded_or_quarantined_once(spark, tmp_path, output):

@@ -39,3 +39,16 @@ def test_a_value_that_breaks_its_type_is_not_silently_lost(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("first,id,x,last\na,seven,1.5,b\n")
     with pytest.raises(Exception, match="MALFORMED_RECORD"):
         read_csv(spark, str(tmp_path / "notes.csv"), NOTES).collect()
+
+
+def test_only_files_with_quoted_line_breaks_stay_in_one_task(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 10_000)
+    notes = {"plain file": 'a "quoted", word', "broken file": "two\nlines"}
+    for name, note in notes.items():
+        quoted = note.replace('"', '""')
+        lines = (f'"{quoted}",{number},0.5,{name}\n' for number in range(2000))
+        (tmp_path / f"{name}.csv").write_text("first,id,x,last\n" + "".join(lines))
+    rows = read_csv(spark, str(tmp_path), NOTES).selectExpr("*", "spark_partition_id() AS task").toPandas()
+    assert rows.groupby(["last", "first"]).id.nunique().to_dict() == dict.fromkeys(notes.items(), 2000)
+    tasks = rows.groupby("last").task.nunique()
+    assert len(rows) == 4000 and tasks["broken file"] == 1 and tasks["plain file"] > 5

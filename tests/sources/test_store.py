@@ -5,7 +5,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from headworks.session import concurrently, fresh_shared_folder, materialize
+from headworks.session import concurrently, fresh_shared_folder, materialize, releasing_scratch
+from headworks.sources.files import Location
 from headworks.sources.keyed_table import KeyedTable
 from headworks.sources.store import OUTPUT_SETTING, Store
 from tests.support import assert_same_rows, column, current_revision, frame, read_export
@@ -47,6 +48,11 @@ def test_exports_are_rounded_and_ordered_but_the_table_is_not_rounded(spark, out
     assert export.share.iloc[0] == 166.3
 
 
+def test_the_size_of_a_report_does_not_change_how_it_is_exported(spark, output):
+    Store(spark, output).publish("few", spark.range(6, numPartitions=3))
+    assert len(list(current_revision(output, "csv", "few").glob("part-*.csv"))) == 3
+
+
 def test_documents_are_self_contained_and_found_by_city(spark, output):
     rows = [("007", " जल ", None), ("007", "", 0.1 + 0.2), ("a/b=c", None, -1e-300)]
     df, store = frame(spark, "city_id string, note string, x double", rows), Store(spark, output)
@@ -125,6 +131,13 @@ def test_materializing_cuts_the_lineage(spark):
     assert sorted(stored.collect()) == sorted(stored.collect())
 
 
+def test_a_block_releases_its_own_scratch_and_no_other(spark):
+    outside = materialize(spark.range(3))
+    with releasing_scratch():
+        inside = [materialize(outside), *concurrently(spark, lambda: materialize(outside))]
+    assert [Location(spark, df.inputFiles()[0]).exists() for df in (outside, *inside)] == [True, False, False]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

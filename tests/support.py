@@ -13,6 +13,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -102,6 +103,13 @@ def read_export(output_dir: str | Path, name: str) -> pd.DataFrame:
     return pd.concat((pd.read_csv(part, **options) for part in parts), ignore_index=True)
 
 
+def read_documents(output_dir: str | Path, name: str) -> pd.DataFrame:
+    """A collection of JSON documents, read without Spark, with the ``folder`` that each is filed in."""
+    parts = current_revision(output_dir, "documents", name).glob("*/part-*")
+    options = {"lines": True, "precise_float": True}
+    return pd.concat(pd.read_json(part, **options).assign(folder=part.parent.name) for part in parts)
+
+
 def read_metrics(output_dir: str | Path, job: str) -> pd.DataFrame:
     return read_export(output_dir, f"{job}_metrics").set_index("metric")
 
@@ -136,6 +144,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     for name in actual.column_names:
         found, wanted = actual[name], expected[name]
         assert found.is_null().equals(wanted.is_null()), f"{name}: nulls differ"
+        if pa.types.is_list(found.type) and pa.types.is_floating(found.type.value_type):
+            assert pc.list_value_length(found).equals(pc.list_value_length(wanted)), f"{name}: lengths differ"
+            found, wanted = pc.list_flatten(found), pc.list_flatten(wanted)
         if pa.types.is_nested(found.type):
             assert found.to_pylist() == wanted.to_pylist(), name
             continue
