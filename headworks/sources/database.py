@@ -19,6 +19,10 @@ SETTINGS_PREFIX = "spark.headworks.jdbc."
 # numPartitions limits the connections that a large cluster opens at once.
 _DEFAULT_OPTIONS = {"batchsize": "5000", "numPartitions": "16"}
 
+# Drivers report a server that does not answer with one of these among the causes, or with such an SQL state.
+_NETWORK_ERRORS = ("ConnectException", "NoRouteToHostException", "SocketTimeoutException", "UnknownHostException")
+_LINK_FAILURE_STATES = ("08006", "08S01")
+
 
 def _configured_options(spark: SparkSession) -> dict[str, str]:
     if not spark.conf.get(SETTINGS_PREFIX + "url", None):
@@ -30,12 +34,24 @@ def _configured_options(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _is_connection_failure(error: Py4JJavaError | PySparkException) -> bool:
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        state = cause.getSQLState() if "getSQLState" in dir(cause) else None
+        if cause.getClass().getSimpleName() in _NETWORK_ERRORS or state in _LINK_FAILURE_STATES:
+            return True
+        cause = cause.getCause()
+    return False
+
+
 def _is_reachable(spark: SparkSession, options: dict[str, str]) -> bool:
+    """Whether the server answers. Any other fault, such as a wrong password, is left for the write to report."""
     try:
         spark.read.format("jdbc").options(**options, query="SELECT 1 AS alive").load()
     except (Py4JJavaError, PySparkException) as error:
-        log.warning("The database cannot be reached: %s", " ".join(str(error).splitlines()[:2]))
-        return False
+        if _is_connection_failure(error):
+            log.warning("The database cannot be reached: %s", " ".join(str(error).splitlines()[:2]))
+            return False
     return True
 
 
@@ -43,7 +59,7 @@ def replace_database_table(name: str, df: DataFrame) -> bool:
     """Replace a table in the configured database, and tell whether that was done.
 
     A database that cannot be reached is skipped with a warning, since the files are the primary output.
-    A write that fails after connecting is an error: it may have left the table incomplete.
+    Every other failure is an error: a wrong password, a missing driver, or a write that breaks off.
     """
     options = _configured_options(df.sparkSession)
     if not options or not _is_reachable(df.sparkSession, options):

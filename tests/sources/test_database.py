@@ -1,6 +1,8 @@
-"""No database is started: the addresses here are made up for the tests, and the write is intercepted."""
+"""No database is started: the addresses here are made up for the tests, and its answers are simulated."""
 
-from pyspark.sql import DataFrameWriter
+import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from headworks.sources import database
 from headworks.sources.store import Store
@@ -11,8 +13,29 @@ def test_without_a_url_nothing_is_copied(spark):
     assert not database.replace_database_table("numbers", spark.range(3))
 
 
-def test_an_unreachable_database_does_not_stop_a_report(spark, configure, output, caplog):
+def refuse_connections(spark, monkeypatch, sql_state: str, network_error: bool = False) -> None:
+    java = spark._jvm.java
+    cause = java.net.ConnectException("refused") if network_error else java.lang.Exception("other")
+
+    def fail(*_, **__):
+        raise Py4JJavaError("no connection", java.sql.SQLException("no connection", sql_state, cause))
+
+    monkeypatch.setattr(DataFrameReader, "load", fail)
+
+
+@pytest.mark.parametrize("sql_state", [None, "28000", "42601"], ids=["missing driver", "wrong password", "dialect"])
+def test_other_faults_reach_the_write_and_are_raised(spark, configure, monkeypatch, sql_state):
+    configure(database.SETTINGS_PREFIX + "url", "jdbc:nothing://db.invalid/water")
+    if sql_state:
+        refuse_connections(spark, monkeypatch, sql_state)
+    with pytest.raises(Py4JJavaError, match="No suitable"):
+        database.replace_database_table("numbers", spark.range(3))
+
+
+@pytest.mark.parametrize("failure", [("08001", True), ("08S01", False)])
+def test_an_unreachable_database_does_not_stop_a_report(spark, configure, monkeypatch, output, caplog, failure):
     configure(database.SETTINGS_PREFIX + "url", "jdbc:nothing://db.invalid/water")
+    refuse_connections(spark, monkeypatch, *failure)
     Store(spark, output).publish("numbers", spark.range(3), database=True)
     assert len(read_export(output, "numbers")) == 3
     assert "cannot be reached" in caplog.text
