@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import json
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from headworks.operators.skew import HotKeys, find_hot_keys
@@ -50,25 +49,22 @@ class Feed:
         reader = self.spark.readStream.schema(SCHEMAS[table].ddl).options(
             maxFileAge=_MAX_FILE_AGE, maxBytesPerTrigger=self.spark.conf.get(BATCH_BYTES_SETTING, DEFAULT_BATCH_BYTES)
         )
-        source = self.raw.location(table)
-        # A file stream takes a folder or a pattern, so a single file is given as a pattern for itself.
-        return reader.parquet(f"{source.path[:-1]}[{source.path[-1]}]" if source.is_file() else source.path)
+        return reader.parquet(self.raw.arrivals_path(table))
 
     def hot_keys(self, table: str, key: str) -> HotKeys:
-        """The keys that were hot when the feed first ran.
+        """The keys that are hot in the files that have come since the last batch, or else in the whole table.
 
-        They are remembered, because state that was salted must stay salted, and so that later runs need not
-        sample the whole history again.
+        No state is salted, so they may differ from one run to the next.
         """
-        remembered = self.store.revisions("streams", f"{self.name}/hot_keys/{table}.{key}")
-        if revision := remembered.current():
-            return HotKeys(**json.loads((revision / "hot_keys.json").read_text()))
-        hot = find_hot_keys(self.raw[table], key)
-        remembered.save_text("hot_keys.json", json.dumps(asdict(hot)))
-        return hot
+        rows = self.raw[table]
+        if commits := (self.folder / "checkpoint" / "commits").children():
+            last_batch = F.timestamp_millis(F.lit(max(commit.modified_at() for commit in commits)))
+            newer = rows.where(F.col("_metadata.file_modification_time") > last_batch)
+            rows = rows if newer.isEmpty() else newer
+        return find_hot_keys(rows, key)
 
     def thin_copies(self, rows: DataFrame, table: str) -> DataFrame:
-        """If one record floods the table, drop most of its copies before they all go to one task.
+        """If one record floods this run, drop most of its copies before they all go to one task.
 
         Streaming deduplication has no map-side step of its own.
         """
@@ -92,9 +88,13 @@ class Feed:
         self._run(rows.writeStream.format("parquet").partitionBy(*partition_by).option("path", table))
         return self.spark.read.schema(rows.schema).parquet(table).select(*rows.columns)
 
-    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame], None]) -> None:
-        """Hand each batch's new or changed rows to ``apply``, which may see a batch again after a stop."""
-        self._run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)))
+    def for_each_batch(self, rows: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
+        """Hand each batch's new or changed rows and its number to ``apply``, which may see it again after a stop."""
+        self._run(rows.writeStream.outputMode("update").foreachBatch(apply))
+
+    def own_store(self, batch_number: int | None = None) -> Store:
+        """Tables in the feed's own folder. For a given batch, each is written only once."""
+        return Store(self.spark, self.folder.path, None if batch_number is None else f"batch-{batch_number}")
 
     def _run(self, writer: DataStreamWriter) -> None:
         writer = writer.option("checkpointLocation", (self.folder / "checkpoint").path)

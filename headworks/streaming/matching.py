@@ -5,27 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from headworks.functions.water import deficit_ratio
-from headworks.operators.joins import salted_join
+from headworks.operators.aggregates import union_all
+from headworks.operators.joins import broadcast_if_small, salted_join
+from headworks.operators.skew import find_hot_keys
+from headworks.session import materialize, releasing_scratch
+from headworks.sources.store import Store
 from headworks.streaming.feed import Feed
 
+ESTIMATES, MATCHES, WAITING = "estimates", "matches", "waiting_readings"
+
 _ESTIMATE_FIELDS = ("ward_id", "city_id", "date", "estimated_demand_mld")
 _READING_FIELDS = ("actual_supply_mld", "supply_deficit_mld")
 
 
+def _as_matches(pairs: DataFrame) -> DataFrame:
+    ratio = deficit_ratio("estimated_demand_mld").alias("deficit_ratio")
+    return pairs.select("supply_id", "demand_id", *_ESTIMATE_FIELDS, *_READING_FIELDS, ratio)
+
+
+@releasing_scratch()
+def _match_batch(batch: DataFrame, store: Store) -> None:
+    """Store the new estimates, match the new and the waiting readings, and keep those that still have no partner.
+
+    ``store`` skips what it has already written for this batch, so a batch that comes again after a stop is harmless.
+    """
+    if store.is_finished(WAITING):
+        return
+    arrived = materialize(batch)
+    new_estimates = arrived.where("supply_id IS NULL").select("demand_id", *_ESTIMATE_FIELDS)
+    store.append(ESTIMATES, new_estimates)
+    readings = arrived.where("supply_id IS NOT NULL").select("supply_id", "demand_id", *_READING_FIELDS)
+    if (waiting := store.read_table(WAITING)) is not None:
+        readings = readings.union(waiting)
+
+    # Few readings are broadcast, so that the history of estimates is scanned but not shuffled.
+    estimates, hot = store.read_appends(ESTIMATES, new_estimates.schema), find_hot_keys(readings, "demand_id")
+    pairs = salted_join(readings if hot else broadcast_if_small(readings), estimates, hot, "supply_id", "inner")
+    matched = store.append(MATCHES, _as_matches(pairs))
+    store.write_table(WAITING, readings.join(matched, "supply_id", "left_anti"))
+
+
 def stream_demand_supply_match(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match each reading with its demand estimate, whichever arrives first, and give its deficit ratio.
 
-    A row without a partner waits in the join's state for as long as it takes, also across restarts.
+    A reading without an estimate waits in a small table for as long as it takes, and leaves it once it is matched.
     """
     feed = Feed(spark, "demand_supply_match", input_dir, output_dir)
     estimates = feed.arrivals("daily_demand").select("demand_id", *_ESTIMATE_FIELDS)
     readings = feed.arrivals("supply_records").select("supply_id", "demand_id", *_READING_FIELDS)
-    pairs = salted_join(
-        feed.first_deliveries(readings.where("demand_id IS NOT NULL"), "supply_records"),
-        feed.first_deliveries(estimates, "daily_demand"),
-        feed.hot_keys("supply_records", "demand_id"),
-        row_id="supply_id",
-        how="inner",
-    )
-    ratio = deficit_ratio("estimated_demand_mld").alias("deficit_ratio")
-    return feed.append(pairs.select("supply_id", "demand_id", *_ESTIMATE_FIELDS, *_READING_FIELDS, ratio))
+    readings = feed.first_deliveries(readings.where("demand_id IS NOT NULL"), "supply_records")
+    arrivals = union_all([readings, feed.first_deliveries(estimates, "daily_demand")])
+    feed.for_each_batch(arrivals, lambda batch, number: _match_batch(batch, feed.own_store(number)))
+    return feed.own_store().read_appends(MATCHES, _as_matches(arrivals).schema)

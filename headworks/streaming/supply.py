@@ -10,7 +10,7 @@ from headworks.functions.calendar import year_and_month
 from headworks.functions.numeric import array_mean, zero_if_null
 from headworks.operators.aggregates import means, recent_rows
 from headworks.operators.joins import lookup
-from headworks.operators.skew import distinct_colocated
+from headworks.operators.skew import SALT, distinct_colocated
 from headworks.plans.warehouse.cleaning import clean_values
 from headworks.plans.warehouse.dimensions import CITY_MONTH
 from headworks.plans.warehouse.facts import SHORT_ROLL_WEEKS, with_loss_benchmark
@@ -37,8 +37,9 @@ def stream_supply_alerts(spark: SparkSession, input_dir: str, output_dir: str |
     alerts = lookup(alerts, feed.raw["wards"], "ward_id", "ward_type", hot=hot_wards, row_id="supply_id")
     severity = water.deficit_severity_label().alias("deficit_severity_label")
     alerts = alerts.select(*shown, "city_name", "ward_type", severity, "nrw_vs_benchmark")
-    # A batch then writes at most one file for each city and day, and not one for each city and task.
-    return feed.append(alerts.repartition("city_id", "date"), "city_id")
+    # A batch writes one file for a small city, and deals a large one out to several tasks.
+    dealt = feed.hot_keys(READINGS, "city_id").scatter(alerts, "supply_id").repartition("city_id", SALT)
+    return feed.append(dealt.drop(SALT), "city_id")
 
 
 def stream_city_monthly_supply(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,7 +53,7 @@ def stream_city_monthly_supply(spark: SparkSession, input_dir: str, output_dir:
         *means(*_MONTHLY_MEASURES),
     )
     summary = KeyedTable(feed.store, feed.name, CITY_MONTH, monthly.schema)
-    feed.for_each_batch(monthly, summary.upsert)
+    feed.for_each_batch(monthly, lambda batch, _: summary.upsert(batch))
     return summary.read()
 
 
@@ -92,7 +93,7 @@ def stream_ward_status(spark: SparkSession, input_dir: str, output_dir: str | No
     table = KeyedTable(feed.store, feed.name, ["ward_id"], schema)
     hot_wards = feed.hot_keys(READINGS, "ward_id")
 
-    def update(batch: DataFrame) -> None:
+    def update(batch: DataFrame, _: int) -> None:
         table.upsert(ward_status(merge_recent_readings(distinct_colocated(batch, hot_wards), table.read())))
 
     feed.for_each_batch(arrivals, update)

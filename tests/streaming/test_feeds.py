@@ -7,16 +7,21 @@ import pytest
 
 from headworks import streaming
 from headworks.jobs import JOBS, JOBS_BY_AREA
+from headworks.plans.warehouse.deliveries import export_csv_delivery, load_csv_delivery
 from headworks.sources.keyed_table import KeyedTable
-from headworks.streaming.feed import BATCH_BYTES_SETTING
+from headworks.sources.store import Store
+from headworks.streaming import matching
+from headworks.streaming.feed import BATCH_BYTES_SETTING, Feed
 from tests.support import (
     TINY,
     assert_matches_sql,
     build_input,
+    column,
     deliver,
     duck,
     pairwise_auc,
     read_raw,
+    reading,
     side_by_side,
     sql_of,
 )
@@ -105,3 +110,47 @@ def test_a_feed_leaves_the_session_as_it_found_it(spark):
     before = spark.conf.getAll
     JOBS["stream_disruption_audit"](spark, TINY)
     assert spark.conf.getAll == before and not spark.streams.active
+
+
+def test_feeds_carry_on_after_a_second_csv_delivery(spark, tmp_path, output):
+    loaded = str(tmp_path / "loaded")
+    halves = {name: (rows := read_raw(TINY, name))[: len(rows) // 2] for name in ARRIVING}
+    for number, source in enumerate([build_input(tmp_path / "half", TINY, **halves), TINY]):
+        export_csv_delivery(spark, source, str(tmp_path / f"delivery{number}"))
+        load_csv_delivery(spark, str(tmp_path / f"delivery{number}"), loaded)
+        runs = side_by_side({job.__name__: partial(job, spark, loaded, output) for job in JOBS_BY_AREA["streaming"]})
+        results = {job: run.result() for job, run in runs.items()}
+    for job in EXACT_FEEDS:
+        assert_matches_sql(results[job], sql_of(streaming, job), TINY)
+    scored = column(results["stream_tanker_scoring"], "supply_id")
+    assert len(set(scored)) == len(scored) > 0
+
+
+def test_a_key_that_turns_hot_is_spread_and_matched_readings_stop_waiting(spark, tmp_path, output, monkeypatch):
+    def run_and_count() -> tuple[int, int]:
+        matches = matching.stream_demand_supply_match(spark, folder, output)
+        return matches.count(), feed.own_store().read_table(matching.WAITING).count()
+
+    salted, join = [], matching.salted_join
+    monkeypatch.setattr(matching, "salted_join", lambda *args: salted.append(list(args[2].values)) or join(*args))
+    folder = build_input(tmp_path, supply_records=[reading(f"early{i}", demand_id=f"D{i}") for i in range(20_000)])
+    feed = Feed(spark, "demand_supply_match", folder, output)
+    assert run_and_count() == (0, 20_000)
+
+    deliver(tmp_path, "supply_records", [reading(f"late{i}", demand_id="D7") for i in range(1500)])
+    deliver(tmp_path, "daily_demand", [{"demand_id": f"D{i}"} for i in range(1, 20_000)])
+    assert feed.hot_keys("supply_records", "demand_id").values == ["D7"]
+    assert run_and_count() == (21_499, 1)
+    deliver(tmp_path, "supply_records", [reading(f"later{i}", demand_id="D8") for i in range(1500)])
+    assert run_and_count() == (22_999, 1) and (salted[0], salted[-1]) == ([], ["D8"])
+
+
+def test_a_match_that_stops_half_way_is_completed_without_repeats(spark, output):
+    def stop(*_):
+        raise InterruptedError("stopped before the waiting readings")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped before the waiting"):
+        patch.setattr(Store, "write_table", stop)
+        matching.stream_demand_supply_match(spark, TINY, output)
+    matches = matching.stream_demand_supply_match(spark, TINY, output)
+    assert_matches_sql(matches, sql_of(streaming, "stream_demand_supply_match"), TINY)
