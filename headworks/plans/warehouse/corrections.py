@@ -7,13 +7,15 @@ batch changes the outcome. The raw readings are stored once; from then on, new o
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headworks.operators.aggregates import latest_per_key
-from headworks.operators.joins import lookup
-from headworks.plans.warehouse.facts import with_supply_history
-from headworks.session import materialize
+from headworks.operators.aggregates import latest_per_key, union_all
+from headworks.operators.joins import lookup, salted_join
+from headworks.plans.warehouse.facts import ward_timelines, with_supply_history
+from headworks.session import concurrently, materialize
 from headworks.sources.keyed_table import KeyedTable
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -50,8 +52,34 @@ def newer_corrections(corrections: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def merge_corrections(table: KeyedTable, corrections: DataFrame) -> None:
-    """Apply one batch of corrections, wholly or not at all. Only the corrected rows are written."""
-    table.upsert(newer_corrections(corrections, table.read()))
+    """Apply one batch of corrections, wholly or not at all. Only corrected rows are written, if there are any."""
+    changes = materialize(newer_corrections(corrections, table.read()))
+    if not changes.isEmpty():
+        table.upsert(changes)
+
+
+def recomputed_history(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The live rows that stored ``changes`` add, or whose lags and rolling means they alter.
+
+    A reading that leaves a ward sends a tombstone there. One shuffle by ward then picks the touched wards, removes
+    replaced rows and orders the rest.
+    """
+    homes = _live(stored).select("supply_id", F.col("ward_id").alias("old_ward"))
+    leaving = changes.join(homes, "supply_id").where("is_void OR ward_id != old_ward")
+    tombstones = leaving.withColumns({"ward_id": F.col("old_ward"), "is_void": F.lit(True)}).drop("old_ward")
+    arrivals, timelines = concurrently(
+        stored.sparkSession,
+        partial(materialize, _live(changes).unionByName(tombstones)),
+        partial(ward_timelines, stored, "supply_id"),
+    )
+
+    history = F.struct(*HISTORY_COLUMNS)
+    rows = union_all([_live(stored).withColumn("_before", history).drop(*HISTORY_COLUMNS), arrivals])
+    rows = rows if timelines.hot else rows.repartition("ward_id")
+    touched = salted_join(rows, arrivals.select("ward_id").distinct(), timelines.hot, "supply_id", "inner")
+    current = _live(latest_per_key(touched, ["ward_id", "supply_id"], PRECEDENCE))
+    recomputed = with_supply_history(materialize(current) if timelines.hot else current, timelines)
+    return recomputed.where(~history.eqNullSafe(F.col("_before")))
 
 
 def refresh_supply_history(table: KeyedTable, corrections: DataFrame) -> None:
@@ -61,16 +89,8 @@ def refresh_supply_history(table: KeyedTable, corrections: DataFrame) -> None:
     """
     stored = table.read()
     changes = materialize(newer_corrections(corrections, stored).select(*READING_COLUMNS, *PRECEDENCE, "is_void"))
-    left_wards = _live(stored).join(changes, "supply_id", "left_semi").select("ward_id")
-    touched_wards = materialize(left_wards.union(_live(changes).select("ward_id")).distinct())
-
-    kept = _live(stored).join(touched_wards, "ward_id", "left_semi").join(changes, "supply_id", "left_anti")
-    history = F.struct(*HISTORY_COLUMNS)
-    readings = kept.withColumn("_before", history).drop(*HISTORY_COLUMNS)
-    readings = materialize(readings.unionByName(_live(changes), allowMissingColumns=True))
-    recomputed = with_supply_history(readings)
-    changed = recomputed.where(~history.eqNullSafe(F.col("_before")))
-    table.upsert(changed.unionByName(changes.where("is_void"), allowMissingColumns=True))
+    if not changes.isEmpty():
+        table.upsert(union_all([recomputed_history(stored, changes), changes.where("is_void")]))
 
 
 def supply_corrections_merge(

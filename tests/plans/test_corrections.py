@@ -1,4 +1,6 @@
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from headworks.plans.warehouse import corrections
 from headworks.sources.keyed_table import KeyedTable
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
-from tests.support import TINY, assert_matches_sql, build_input, column, deliver, reading, sql_of
+from tests.support import TINY, assert_matches_sql, build_input, column, deliver, plan_of, reading, sql_of
 
 
 def correction(correction_id: int, hour: int, record: dict, is_void: bool = False) -> dict:
@@ -67,3 +69,22 @@ def test_refreshing_in_steps_equals_a_rebuild_and_leaves_other_wards_alone(spark
     written = spark.read.option("recursiveFileLookup", True).parquet(f"{output}/upserts/supply_history")
     assert set(column(written, "ward_id")) == {"W1", "W2"}
     assert written.where(F.col("_metadata.file_path").contains("revision=00000003")).isEmpty()
+
+
+@pytest.mark.parametrize("job", [corrections.supply_corrections_merge, corrections.fact_supply_refresh])
+def test_a_rerun_writes_nothing(spark, tmp_path, output, job):
+    folder = build_input(tmp_path, supply_records=RECORDS, supply_corrections=CORRECTIONS)
+    job(spark, folder, output)
+    files = set(Path(output).rglob("*"))
+    job(spark, folder, output)
+    assert set(Path(output).rglob("*")) == files
+
+
+def test_a_refresh_shuffles_the_stored_rows_once(spark, configure, output):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    raw = RawTables(spark, TINY)
+    history = corrections.with_supply_history(raw["supply_records"].select(*corrections.READING_COLUMNS))
+    stored = corrections.open_correctable(Store(spark, output), "history", history).read()
+    changes = raw["supply_corrections"].select(*corrections.READING_COLUMNS, *corrections.PRECEDENCE, "is_void")
+    above_stored_scan = plan_of(corrections.recomputed_history(stored, changes)).partition("FileScan")[0]
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", above_stored_scan) == ["ward_id"]
