@@ -1,22 +1,25 @@
-"""K-means with the number of clusters chosen by silhouette."""
+"""K-means with the number of clusters chosen by silhouette.
+
+MLlib draws its first centres by the position of rows, so its result changes with the partitioning. Here, several
+starts for each K compete on a bounded sample that is drawn by hash. The best is then iterated on all rows, with all K
+in the same passes, and clusters are numbered by their centres.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headworks.functions.numeric import share
-from headworks.learning.estimators import Model, feature_vector
 from headworks.operators.sampling import SEED
 from headworks.operators.scaling import standard_scores
-from headworks.session import concurrently
 
-_MAX_ITERATIONS = 100
+STARTS = 10
+SEEDING_POINTS = 5_000
 
 # Fitting ends once no centre moves by more than this many standard deviations.
 _TOLERANCE = 0.005
@@ -30,54 +33,95 @@ class Clustering:
     silhouettes: DataFrame
 
 
-@dataclass(frozen=True)
-class _Trial:
-    assigned: DataFrame
-    occupied_clusters: list[int]
-    silhouette: float
+def _one_start(points: np.ndarray, counts: np.ndarray, k: int, rng: np.random.Generator) -> tuple[float, np.ndarray]:
+    """The cost and centres that k-means++ seeding and Lloyd's iteration reach on the sample."""
 
+    def squared_distances(centres: np.ndarray) -> np.ndarray:
+        return np.stack([np.einsum("ij,ij->i", gaps, gaps) for gaps in (points - centre for centre in centres)])
 
-def best_k_means(stored: DataFrame, features: Sequence[str], candidates: Sequence[int]) -> Clustering:
-    """Cluster the standardised features for each candidate K, side by side, and keep the best silhouette.
+    centres, appeal = points[:0], counts
+    while len(centres) < k:
+        centres = np.vstack([centres, points[rng.choice(len(points), p=appeal / appeal.sum())]])
+        appeal = counts * squared_distances(centres).min(axis=0)
+    cost = np.inf
+    while (lower := counts @ (distances := squared_distances(centres)).min(axis=0)) < cost:
+        nearest = distances.argmin(axis=0)
+        members = (nearest == np.unique(nearest)[:, None]) * counts
+        cost, centres = lower, members @ points / members.sum(axis=1, keepdims=True)
+    return cost, centres
+
+
+def _best_start(points: np.ndarray, counts: np.ndarray, k: int) -> np.ndarray:
+    rng = np.random.default_rng([SEED, k])
+    return min((_one_start(points, counts, k, rng) for _ in range(STARTS)), key=lambda start: round(start[0], 6))[1]
+
+
+def _squared_distances(axes: Sequence[str], centres: np.ndarray) -> list[str]:
+    def to(centre: list[float]) -> str:
+        return " + ".join(f"({axis} - {mean!r}D) * ({axis} - {mean!r}D)" for axis, mean in zip(axes, centre))
+
+    return list(map(to, centres.tolist()))
 
-    There are no rows unless there are more distinct points than the largest K.
-    """
-    enough = max(candidates) + 1
-    if len(stored.select(*features).distinct().take(enough)) < enough:
-        return Clustering(stored.limit(0).withColumn("cluster_id", F.lit(0)), _silhouette_table(stored, {}))
 
-    axes = {f"_axis_{i}": score for i, score in enumerate(standard_scores(stored, features))}
-    fits = (partial(_try_k_means, stored.withColumns(axes), list(axes), k) for k in candidates)
-    trials = dict(zip(candidates, concurrently(stored.sparkSession, *fits)))
-    best = max(trials.values(), key=lambda trial: trial.silhouette)
-    cluster_id = (F.array_position(F.lit(best.occupied_clusters), F.col("cluster_id")) - 1).cast("int")
-    return Clustering(
-        best.assigned.select(*stored.columns, cluster_id.alias("cluster_id")),
-        _silhouette_table(stored, {k: trial.silhouette for k, trial in trials.items()}),
-    )
+def _nearest(axes: Sequence[str], centres: np.ndarray) -> Column:
+    choices = (f"struct({far} AS far, {number} AS id)" for number, far in enumerate(_squared_distances(axes, centres)))
+    return F.expr(f"array_min(array({', '.join(choices)})).id")
 
 
-def _try_k_means(points: DataFrame, axes: Sequence[str], k: int) -> _Trial:
-    """Fit K clusters, and estimate their mean silhouette over all points in linear time.
+def _iterate(
+    points: DataFrame, axes: Sequence[str], centres: Mapping[int, np.ndarray]
+) -> tuple[dict[int, np.ndarray], dict[int, list[float]]]:
+    """Lloyd's iteration on all rows. Returns each K's centres in ascending order, and its clusters' variances."""
+    while True:
+        centres = {k: own[np.lexsort(own.round(6).T[::-1])] for k, own in centres.items()}
+        choices = (F.struct(F.lit(k).alias("k"), _nearest(axes, own).alias("cluster")) for k, own in centres.items())
+        assigned = points.select(*axes, F.inline(F.array(*choices))).groupBy("k", "cluster")
+        shapes = sorted(assigned.agg(F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes))).collect())
+        means = {k: np.array([mean for of_k, _, mean, _ in shapes if of_k == k]) for k in centres}
+        if all(len(means[k]) == len(own) and abs(means[k] - own).max() <= _TOLERANCE for k, own in centres.items()):
+            return centres, {k: [variance for of_k, _, _, variance in shapes if of_k == k] for k in centres}
+        centres = means
+
+
+def _silhouette(axes: Sequence[str], centres: np.ndarray, variances: Sequence[float]) -> Column:
+    """A point's silhouette, estimated in constant time.
 
     A silhouette compares a point's mean distance to the members of its own cluster and of the next best, which
     takes all pairs. The root mean square distance stands in for the mean, since it follows from a cluster's centre
     and variance alone.
     """
-    learner = KMeans(k=k, seed=SEED, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-    assigned = Model(learner.fit(points.select(feature_vector(axes))), axes).predict(points, "cluster_id")
-    shapes = assigned.groupBy("cluster_id").agg(F.array(*map(F.avg, axes)), sum(map(F.var_pop, axes)))
-
-    distances = {}
-    for cluster, centre, variance in sorted(shapes.collect()):
-        squares = " + ".join(f"pow({axis} - {mean!r}D, 2)" for axis, mean in zip(axes, centre))
-        distances[cluster] = F.expr(f"sqrt({squares} + {variance!r}D)")
-    cluster_id = F.col("cluster_id")
-    own = F.array_min(F.array(*(F.when(cluster_id == cluster, far) for cluster, far in distances.items())))
-    other = F.array_min(F.array(*(F.when(cluster_id != cluster, far) for cluster, far in distances.items())))
-    compared = assigned.select(own.alias("own"), other.alias("other"))
-    silhouette = compared.agg(F.avg(share(F.col("other") - F.col("own"), F.greatest("own", "other")))).first()[0]
-    return _Trial(assigned, list(distances), silhouette)
+
+    def compare(by_nearness: Column) -> Column:
+        own, other = by_nearness[0], F.array_min(F.slice(by_nearness, 2, len(centres)))
+        return share(other - own, F.greatest(own, other))
+
+    pairs = zip(_squared_distances(axes, centres), variances)
+    clusters = ", ".join(f"struct({far} AS far, {variance!r}D AS variance)" for far, variance in pairs)
+    distances = F.expr(f"transform(sort_array(array({clusters})), cluster -> sqrt(cluster.far + cluster.variance))")
+    return F.transform(F.array(distances), compare)[0]
+
+
+def best_k_means(
+    stored: DataFrame, features: Sequence[str], candidates: Sequence[int], seeding_points: int = SEEDING_POINTS
+) -> Clustering:
+    """Cluster the standardised features for each candidate K, and keep the best silhouette.
+
+    There are no rows unless there are more distinct points than the largest K.
+    """
+    scores = {f"_axis_{i}": score for i, score in enumerate(standard_scores(stored, features))}
+    points, axes = stored.withColumns(scores), list(scores)
+    # Single precision hides the last digits of averages, which depend on the order of summation.
+    draw = F.xxhash64(*(F.col(name).cast("float") for name in features)).alias("draw")
+    distinct = points.groupBy(draw).agg(F.count("*"), *map(F.min, axes))
+    sample = np.array([row[1:] for row in distinct.orderBy("draw").take(seeding_points)])
+    if len(sample) <= max(candidates):
+        return Clustering(stored.limit(0).withColumn("cluster_id", F.lit(0)), _silhouette_table(stored, {}))
+
+    centres, variances = _iterate(points, axes, {k: _best_start(sample[:, 1:], sample[:, 0], k) for k in candidates})
+    means = points.agg(*(F.avg(_silhouette(axes, centres[k], variances[k])) for k in candidates)).first()
+    silhouettes = dict(zip(candidates, means))
+    cluster_id = _nearest(axes, centres[max(silhouettes, key=silhouettes.get)]).alias("cluster_id")
+    return Clustering(points.select(*stored.columns, cluster_id), _silhouette_table(stored, silhouettes))
 
 
 def _silhouette_table(stored: DataFrame, scores: dict[int, float]) -> DataFrame:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 from headworks.functions.encoding import map_values
 from headworks.functions.numeric import round_half_even
 
+log = logging.getLogger(__name__)
+
 PROBABILITY_DECIMALS = 4
 
 # Models that look ahead in time learn from the years up to this one, and are tested on the next.
 LAST_TRAINING_YEAR = 2023
 
+# A robust fit ends once a further pass lowers its loss by less than this fraction.
+_MIN_GAIN = 0.01
+
 
 class NoTrainingDataError(ValueError):
     """There is not a single row to learn from."""
@@ -63,7 +69,10 @@ class Model:
 
 def _fit(estimator: Estimator, rows: DataFrame, features: Sequence[str], label: Column, weight: Column) -> Model:
     examples = rows.select(feature_vector(features), label, weight.alias("weight"))
-    return Model(estimator.fit(examples, {estimator.getParam("weightCol"): "weight"}), features)
+    fitted = estimator.fit(examples, {estimator.getParam("weightCol"): "weight"})
+    if isinstance(estimator, LogisticRegression) and fitted.summary.totalIterations >= estimator.getMaxIter():
+        log.warning("A logistic fit was still short of its tolerance after %d iterations", estimator.getMaxIter())
+    return Model(fitted, features)
 
 
 def fit_regressor(
@@ -76,13 +85,29 @@ def fit_regressor(
     return _fit(estimator, rows, features, target, F.lit(1.0) if weight is None else weight)
 
 
+def huber_weight(miss: Column, tolerance: float) -> Column:
+    """1 for a row that is off by up to ``tolerance``, and less and less beyond."""
+    return tolerance / F.greatest(F.abs(miss), F.lit(tolerance))
+
+
 def fit_robust_regressor(
-    estimator: Estimator, rows: DataFrame, features: Sequence[str], label: str, tolerance: float
+    estimator: Estimator,
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    tolerance: float,
+    first_guess: Column | None = None,
 ) -> Model:
-    """Fit, then fit again with Huber weights, which fade rows that missed by more than ``tolerance``."""
-    first = fit_regressor(estimator, rows, features, label).predict(rows, "_first_fit")
-    miss = F.greatest(F.abs(F.col(label) - F.col("_first_fit")), F.lit(tolerance))
-    return fit_regressor(estimator, first, features, label, weight=tolerance / miss)
+    """Minimise the Huber loss, which grows only linearly beyond ``tolerance``, by reweighting until it settles."""
+    miss = F.abs(F.col(label) - F.col("_fitted"))
+    huber_loss = F.avg(F.when(miss <= tolerance, miss * miss).otherwise(tolerance * (2 * miss - tolerance)))
+    scored, loss = rows.withColumn("_fitted", F.col(label) if first_guess is None else first_guess), float("inf")
+    while True:
+        model = fit_regressor(estimator, scored, features, label, huber_weight(miss, tolerance))
+        scored = model.predict(rows, "_fitted")
+        loss, before = scored.agg(huber_loss).first()[0], loss
+        if not loss < (1 - _MIN_GAIN) * before:
+            return model
 
 
 def fit_classifier(

@@ -7,18 +7,23 @@ number of groups of any size, and each group's small system of equations is solv
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headworks.functions.numeric import clip, round_half_even
+from headworks.functions.numeric import clip, round_half_even, weighted_sum
 from headworks.learning.estimators import PROBABILITY_DECIMALS
 from headworks.operators.joins import broadcast_if_small
 from headworks.session import materialize
 
-NEWTON_STEPS = 6
+log = logging.getLogger(__name__)
+
+# A logistic fit ends once a step changes no group's mean log-loss by more than this.
+LOSS_TOLERANCE = 1e-6
+MAX_NEWTON_STEPS = 50
 
 # Enlarges the diagonal just enough for constant or collinear features to have a solution.
 _RIDGE = 1e-9
@@ -38,16 +43,20 @@ _SOLVE = """
 
 @dataclass(frozen=True)
 class GroupModels:
-    """A stored table of ``coefficients``, intercept first, for each group. A null feature counts as 0."""
+    """A stored table with each group's ``model``: its coefficients, intercept first. A null feature counts as 0."""
 
     table: DataFrame
     by: Sequence[str]
     features: Sequence[str]
 
+    def output(self, terms: Sequence[Column]) -> Column:
+        """The prediction for the features ``terms``, in a row that has been joined to the table."""
+        return weighted_sum((term, F.col("model")[i]) for i, term in enumerate([F.lit(1.0), *terms]))
+
     def predict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the linear prediction of each row's own model. Rows of groups without one are left out."""
-        terms = " + ".join(f"coefficients[{i}] * {term}" for i, term in enumerate(_design(self.features)))
-        return df.join(broadcast_if_small(self.table), list(self.by)).select(*df.columns, F.expr(terms).alias(name))
+        """Add the prediction of each row's own model. Rows of groups without one are left out."""
+        predicted = self.output([F.expr(term) for term in _design(self.features)[1:]])
+        return df.join(broadcast_if_small(self.table), list(self.by)).select(*df.columns, predicted.alias(name))
 
     def probability(self, df: DataFrame, name: str) -> DataFrame:
         """Add a logistic model's probability of class 1, rounded as it is published."""
@@ -64,12 +73,16 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def fit_linear_by_group(
-    df: DataFrame, by: Sequence[str], features: Sequence[str], label: str, weight: str | None = None
+    df: DataFrame, by: Sequence[str], features: Sequence[str], label: str, weight: str | None = None, *summed: str
 ) -> GroupModels:
-    """Weighted least squares for every group, in one pass. The label must not be null."""
+    """Weighted least squares for every group, in one pass. The label must not be null.
+
+    The table also gets each group's totals of the ``summed`` columns.
+    """
     terms = [*_design(features), f"double(`{label}`)"]
     rows = df.select(
         *by,
+        *summed,
         (F.col(weight) if weight else F.lit(1.0)).alias("w"),
         *(F.expr(f"{term} AS x{i}") for i, term in enumerate(terms)),
     )
@@ -80,7 +93,8 @@ def fit_linear_by_group(
 
     equations = (", ".join(entry(i, j) for j in range(len(terms))) for i in range(len(terms) - 1))
     system = F.expr("array({})".format(", ".join(f"array({equation})" for equation in equations)))
-    solved = rows.groupBy(*by).agg(system.alias("equations")).select(*by, F.expr(_SOLVE).alias("coefficients"))
+    sums = rows.groupBy(*by).agg(system.alias("equations"), *(F.sum(name).alias(name) for name in summed))
+    solved = sums.select(*by, *summed, F.expr(_SOLVE).alias("model"))
     return GroupModels(materialize(solved), by, features)
 
 
@@ -91,10 +105,19 @@ def fit_logistic_by_group(
     log_odds = clip("_log_odds", -_MAX_LOG_ODDS, _MAX_LOG_ODDS)
     chance = _sigmoid(log_odds)
     variance = chance * (1 - chance)
-    step = {"_response": log_odds + (F.col(label) - chance) / variance, "_weight": F.col(weight) * variance}
-
-    scored = stored.withColumn("_log_odds", F.lit(0.0))
-    for _ in range(NEWTON_STEPS):
-        models = fit_linear_by_group(scored.withColumns(step), by, features, "_response", "_weight")
-        scored = models.predict(stored, "_log_odds")
+    step = {
+        "_response": log_odds + (F.col(label) - chance) / variance,
+        "_weight": F.col(weight) * variance,
+        "_loss": F.col(weight) * (F.log1p(F.exp(log_odds)) - F.col(label) * log_odds),
+        "_size": F.col(weight),
+    }
+
+    scored, earlier = stored.withColumn("_log_odds", F.lit(0.0)), None
+    for _ in range(MAX_NEWTON_STEPS):
+        models = fit_linear_by_group(scored.withColumns(step), by, features, "_response", "_weight", "_loss", "_size")
+        losses = models.table.select(*by, (F.col("_loss") / F.col("_size")).alias("loss"))
+        if earlier and losses.join(earlier, list(by)).where(f"abs(loss - before) > {LOSS_TOLERANCE}").isEmpty():
+            return models
+        scored, earlier = models.predict(stored, "_log_odds"), losses.withColumnRenamed("loss", "before")
+    log.warning("The logistic fit of %s was still short of its tolerance after %d steps", label, MAX_NEWTON_STEPS)
     return models

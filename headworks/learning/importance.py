@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from math import comb
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,32 @@ from pyspark.sql import functions as F
 from headworks.functions.numeric import share
 
 
+def shapley_values(
+    stored: DataFrame, predict: Callable[[DataFrame, str], DataFrame], features: Sequence[str], row_id: str
+) -> DataFrame:
+    """Each row's exact Shapley value of each feature, in a column of its name, for any model of a few features.
+
+    Every row is predicted once for each coalition, with the features outside it set to their means. A row's values
+    add up to its prediction less the prediction for the means. The coalitions are summed before the shuffle.
+    """
+    count = len(features)
+    averages = stored.agg(*map(F.avg, features)).first()
+    is_member = {name: F.expr(f"getbit(_coalition, {bit}) = 1") for bit, name in enumerate(features)}
+    variants = stored.withColumn("_coalition", F.explode(F.sequence(F.lit(0), F.lit(2**count - 1)))).withColumns(
+        {name: F.when(is_member[name], F.col(name)).otherwise(average) for name, average in zip(features, averages)}
+    )
+    weights, size = F.lit([1 / (count * comb(count - 1, others)) for others in range(count)]), F.bit_count("_coalition")
+    signed = {name: F.when(is_member[name], weights[size - 1]).otherwise(-weights[size]) for name in features}
+    values = (F.sum(F.col("_value") * signed[name]).alias(name) for name in features)
+    return predict(variants, "_value").groupBy(row_id).agg(*values)
+
+
+def rank_by_shapley_value(values: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rank features by the mean size of their :func:`shapley_values`."""
+    means = values.agg(*(F.avg(F.abs(name)).alias(name) for name in features))
+    return _ranked(means.unpivot([], list(features), "feature", "mean_abs_contribution").dropna())
+
+
 def feature_contributions(
     stored: DataFrame, predict: Callable[[DataFrame, str], DataFrame], features: Mapping[str, Sequence[str]]
 ) -> DataFrame:
@@ -30,8 +57,11 @@ def feature_contributions(
     }
     variants = predict(stored, "_with").withColumn("feature", F.explode(F.lit(list(features))))
     moved = predict(variants.withColumns(neutralised), "_without")
-    size = F.col("mean_abs_contribution")
-    sizes = moved.groupBy(feature).agg(F.expr("avg(abs(_with - _without)) AS mean_abs_contribution"))
+    return _ranked(moved.groupBy(feature).agg(F.expr("avg(abs(_with - _without)) AS mean_abs_contribution")))
+
+
+def _ranked(sizes: DataFrame) -> DataFrame:
+    size, feature = F.col("mean_abs_contribution"), F.col("feature")
     return sizes.select(
         "*",
         share(size, F.sum(size).over(Window.partitionBy())).alias("share"),

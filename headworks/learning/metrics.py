@@ -16,6 +16,13 @@ from headworks.session import materialize
 
 TARGET_RECALL = 0.8
 
+CLASS_REPORT_SCHEMA = """class_value int, class_size bigint, support bigint, predicted_count bigint,
+    true_positives bigint, precision_score double, recall_score double, f1_score double"""
+
+
+def if_positive(name: str) -> Column:
+    return F.when(F.col(name) > 0, F.col(name))
+
 
 def mape_pct(actual: Column | str, predicted: Column | str) -> Column:
     """Mean absolute percentage error over the rows whose actual value is not zero."""
@@ -72,6 +79,19 @@ def class_measures(df: DataFrame, actual: str, predicted: str, classes: int) ->
     return measured.select(F.inline("classes"), (f1_sum / classes).alias("macro_f1"))
 
 
+def class_report(scored: DataFrame, is_test: Column, is_actual: Column, is_predicted: Column) -> DataFrame:
+    """Two rows of ``CLASS_REPORT_SCHEMA``: each class's size in the whole table, and its measures on the test rows."""
+    per_class = [
+        F.struct(
+            F.lit(value).alias("class_value"),
+            F.count_if(actual).alias("class_size"),
+            *binary_measures(is_test & actual, is_test & predicted),
+        )
+        for value, (actual, predicted) in enumerate([(~is_actual, ~is_predicted), (is_actual, is_predicted)])
+    ]
+    return scored.agg(F.array(*per_class).alias("classes")).select(F.inline("classes")).drop("false_positive_rate")
+
+
 def roc_auc(df: DataFrame, is_positive: Column, score: str, by: str | None = None) -> DataFrame:
     """``n_positive``, ``n_negative`` and the exact ``auc``, which is null without both classes.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headworks.functions.numeric import flag
 from headworks.learning.estimators import fit_classifier
-from headworks.learning.metrics import binary_measures, judge
+from headworks.learning.metrics import binary_measures, class_report, judge
 from headworks.operators.sampling import SEED, in_test_set
 from headworks.plans.warehouse.facts import supply_fact
 from headworks.session import concurrently, materialize
@@ -57,10 +57,12 @@ def supply_anomaly_detection(
     )
     scores = store.write_table(ANOMALY_SCORES, scores)
     measures = scores.where("is_test").agg(*binary_measures(F.col("is_anomaly") == 1, is_flagged))
+    classes = class_report(scores, F.col("is_test"), F.col("is_anomaly") == 1, is_flagged)
     alerts = scores.where(is_flagged).drop("is_anomaly", "is_test", "predicted_anomaly")
     concurrently(
         spark,
         partial(store.write_csv, "supply_anomaly_detection_metrics", judge(measures, CRITERIA)),
+        partial(store.write_csv, "supply_anomaly_detection_classes", classes),
         partial(store.write_csv, "supply_anomalies", alerts),
         partial(store.write_documents, "supply_anomalies", alerts, ["ward_id", "date"]),
     )

@@ -14,9 +14,9 @@ from headworks.learning.estimators import LAST_TRAINING_YEAR
 from headworks.operators.joins import lookup
 from headworks.plans.models.anomalies import ANOMALY_SCORES, supply_anomaly_detection
 from headworks.plans.models.bursts import BURST_RISK, pipe_burst_risk
-from headworks.plans.models.demand import CITY_FORECAST, ForecastRejectedError, city_demand_forecast
+from headworks.plans.models.demand import CITY_FORECAST, ForecastRejectedError, city_demand_forecast, last_rejection
 from headworks.plans.models.tankers import TANKER_SCHEDULE, tanker_schedule
-from headworks.session import concurrently
+from headworks.session import concurrently, releasing_scratch
 from headworks.sources.raw import RawTables, empty_table
 from headworks.sources.store import Store
 
@@ -67,11 +67,14 @@ _MODEL_OUTPUTS = (
 
 
 def briefing_figures(store: Store, cities: DataFrame) -> DataFrame:
-    """Each city's figures. A count is 0 if its model found nothing there, and null if the model has not run."""
+    """Each city's figures. A count is 0 if its model found nothing there, and null if the model has not run.
+
+    If the latest demand forecast was rejected, the stored one is for weeks gone by, and is left out.
+    """
     figures = cities.select("city_id", "city_name")
     for output in _MODEL_OUTPUTS:
         rows, defaults = store.read_table(output.table, output.schema), dict.fromkeys(output.counts, 0)
-        if rows is None:
+        if rows is None or (output.table == CITY_FORECAST and last_rejection(store)):
             rows, defaults = empty_table(store.spark, output.schema), {}
         aggregates = output.counts | output.measures
         by_city = rows.groupBy("city_id").agg(*(F.expr(sql).alias(name) for name, sql in aggregates.items()))
@@ -179,7 +182,7 @@ def _forecast_if_accurate(spark: SparkSession, input_dir: str, output_dir: str,
     try:
         city_demand_forecast(spark, input_dir, output_dir, last_training_year)
     except ForecastRejectedError as rejection:
-        log.warning("The briefing goes out without a new demand forecast: %s", rejection)
+        log.warning("The briefing goes out without a demand forecast: %s", rejection)
 
 
 def operations_briefing_run(
@@ -192,5 +195,5 @@ def operations_briefing_run(
     shared_dir = Store(spark, output_dir).root.path
     forecast = partial(_forecast_if_accurate, last_training_year=last_training_year)
     models = (supply_anomaly_detection, pipe_burst_risk, tanker_schedule, forecast)
-    concurrently(spark, *(partial(model, spark, input_dir, shared_dir) for model in models))
+    concurrently(spark, *(partial(releasing_scratch()(model), spark, input_dir, shared_dir) for model in models))
     return publish_briefings(spark, input_dir, shared_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from headworks.functions import water
 from headworks.functions.encoding import threshold_label
 from headworks.learning.estimators import fit_classifier
-from headworks.learning.metrics import binary_measures, judge, roc_auc
+from headworks.learning.metrics import binary_measures, class_report, judge, roc_auc
 from headworks.operators.joins import flag_listed
 from headworks.operators.medians import column_ranges
 from headworks.operators.sampling import in_test_set
@@ -60,19 +60,21 @@ def pipe_burst_risk(
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     examples = burst_examples(raw["infrastructure"], raw["supply_disruptions"])
     examples = materialize(examples.withColumn("is_test", in_test_set(TEST_SHARE, "infra_id")))
-    learner = estimator or LogisticRegression(regParam=0.02, maxIter=30, tol=1e-4)
+    learner = estimator or LogisticRegression(regParam=0.02, tol=1e-4)
     model = fit_classifier(learner, examples.where("NOT is_test"), FEATURES, "burst_label", balanced=True)
 
     pipes = ("pipe_age_years", "pipeline_condition", "estimated_leakage_pct", "pipeline_material")
-    scores = model.probability(examples, "risk_score").select(
-        "ward_id", "city_id", *pipes, "burst_label", "is_test", "risk_score", risk_label().alias("risk_label")
-    )
+    risks = ("burst_label", "is_test", "risk_score", risk_label().alias("risk_label"))
+    scores = model.probability(examples, "risk_score").select("infra_id", "ward_id", "city_id", *pipes, *risks)
     scores = store.write_table(BURST_RISK, scores)
     published = scores.drop("burst_label", "is_test")
     stamped = published.withColumn("timestamp", F.current_timestamp())
+    is_flagged = F.col("risk_score") >= RISK_FLOORS["Medium"]
+    classes = class_report(scores, F.col("is_test"), F.col("burst_label") == 1, is_flagged)
     concurrently(
         spark,
         partial(_report_quality, store, scores),
+        partial(store.write_csv, "pipe_burst_risk_classes", classes),
         partial(store.write_csv, BURST_RISK, published),
         partial(store.write_documents, BURST_RISK, stamped, ["risk_label"]),
     )

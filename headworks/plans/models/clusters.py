@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from headworks.functions.encoding import first_match
+from headworks.functions.numeric import rounded
 from headworks.learning.clustering import Clustering, best_k_means
 from headworks.operators.aggregates import means
 from headworks.operators.joins import broadcast_if_small, lookup
@@ -18,6 +19,8 @@ from headworks.session import concurrently, materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
 
+PROFILES = "ward_cluster_profiles"
+
 FEATURES = (
     "piped_connection_coverage_pct",
     "metered_connections_pct",
@@ -68,20 +71,23 @@ def _cluster_wards(raw: RawTables) -> Clustering:
     raw.require("wards", "supply_records")
     measures = ("supply_efficiency_pct", "hours_of_supply")
     supply = supply_readings(raw["supply_records"], "ward_id", *measures, by_ward=True)
-    # K-means draws its first centres by position, so a fixed order of rows makes it repeatable.
-    wards = materialize(access_features(raw["wards"], supply).sortWithinPartitions("ward_id"))
-    return best_k_means(wards, FEATURES, CLUSTER_COUNTS)
+    return best_k_means(materialize(access_features(raw["wards"], supply)), FEATURES, CLUSTER_COUNTS)
 
 
 def ward_access_clusters(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Group wards by their access to water, into the three to six clusters that separate them best."""
+    """Group wards by their access to water, into the three to six clusters that separate them best.
+
+    The profiles of the same fit are published with the assignments, so the two always belong together.
+    """
     store = Store(spark, output_dir)
     clustering = _cluster_wards(RawTables(spark, input_dir))
-    names = broadcast_if_small(materialize(cluster_profiles(clustering.assigned)))
-    named = lookup(clustering.assigned.select("ward_id", "cluster_id"), names, "cluster_id", "cluster_name")
-    assignments, _ = concurrently(
+    profiles = store.write_table(PROFILES, cluster_profiles(clustering.assigned))
+    members = clustering.assigned.select("ward_id", "cluster_id")
+    named = lookup(members, broadcast_if_small(profiles), "cluster_id", "cluster_name")
+    assignments, *_ = concurrently(
         spark,
         partial(store.publish, "ward_access_clusters", named, database=True),
+        partial(store.write_csv, PROFILES, rounded(profiles, 3)),
         partial(store.write_csv, "ward_access_clusters_metrics", clustering.silhouettes),
     )
     return assignments
@@ -89,5 +95,6 @@ def ward_access_clusters(spark: SparkSession, input_dir: str, output_dir: str |
 
 def ward_cluster_profiles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Describe each access cluster by its size, its mean features and its name."""
-    profiles = cluster_profiles(_cluster_wards(RawTables(spark, input_dir)).assigned)
-    return Store(spark, output_dir).publish("ward_cluster_profiles", profiles, decimals=3)
+    store = Store(spark, output_dir)
+    ward_access_clusters(spark, input_dir, store.root.path)
+    return store.read_table(PROFILES)

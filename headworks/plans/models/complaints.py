@@ -5,7 +5,7 @@ Complaints multiply with an outage's length and reach, so the models are linear
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import Estimator
@@ -20,9 +20,10 @@ from headworks.functions.water import OUTAGE_SEVERITIES
 from headworks.learning import metrics
 from headworks.learning.estimators import Model, fit_regressor, fit_robust_regressor
 from headworks.learning.importance import feature_contributions
+from headworks.operators.joins import join_stored
 from headworks.operators.sampling import in_test_set
 from headworks.operators.windows import number_rows
-from headworks.plans.warehouse.facts import disruption_fact
+from headworks.plans.warehouse.facts import outage_fact
 from headworks.session import concurrently, materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.store import Store
@@ -36,8 +37,8 @@ MIN_R2 = 0.7
 TOP_FEATURES = 5
 INTERVAL_QUANTILES = (0.05, 0.95)
 
-# Causes are free text. This many of the commonest get an effect of their own, and the rest share one.
-_OWN_CAUSES = 32
+# Causes are free text, and each gets an effect of its own. A rare one is drawn towards 0 as by this many rows.
+_CAUSE_SMOOTHING = 1
 
 # Unknown counts are fitted as 0. Rows that miss by more than this on the log scale, as those do, are faded.
 _LOG_TOLERANCE = 0.4
@@ -58,12 +59,9 @@ def _default_learner() -> Estimator:
     return LinearRegression(solver="normal", regParam=1e-4)
 
 
-def size_and_cause_features(training: DataFrame) -> Features:
-    """The logarithm of each measure, with a mark where it is 0 or unknown, and indicators of the cause."""
-    counts = training.where("cause IS NOT NULL").groupBy("cause").count()
-    causes = [row.cause for row in counts.orderBy(F.desc("count"), "cause").take(_OWN_CAUSES)]
-    sizes = {name: {f"log_{name}": _log(name), f"no_{name}": flag(_log(name) == 0)} for name in MEASURES}
-    return sizes | {"cause": {f"cause_{i}": flag(F.col("cause") == cause) for i, cause in enumerate(causes)}}
+def size_features() -> Features:
+    """The logarithm of each measure, with a mark where it is 0 or unknown."""
+    return {name: {f"log_{name}": _log(name), f"no_{name}": flag(_log(name) == 0)} for name in MEASURES}
 
 
 def context_features() -> Features:
@@ -79,14 +77,26 @@ def context_features() -> Features:
     return {name: {name: column} for name, column in columns.items()}
 
 
-def _with_features(outages: DataFrame, features: Features) -> tuple[DataFrame, list[str]]:
-    """The outages with ``log_complaints`` and the features' columns, and the names of those columns."""
+def _fit_with_causes(
+    outages: DataFrame, is_training: Column, features: Features, fit: Callable[[DataFrame, Sequence[str], str], Model]
+) -> tuple[Model, DataFrame]:
+    """The fitted model, and the outages with ``log_complaints``, the features' columns and ``cause_effect``.
+
+    A cause's effect is the smoothed mean of what the other features leave unexplained in its training rows. That is
+    an aggregate and a join, so there may be any number of causes.
+    """
     columns = {name: column for carriers in features.values() for name, column in carriers.items()}
-    return outages.withColumns({**columns, "log_complaints": _log("complaint_count")}), list(columns)
+    examples = outages.withColumns({**columns, "log_complaints": _log("complaint_count")})
+    training = examples.where(is_training)
+    rough = fit_regressor(_default_learner(), training, list(columns), "log_complaints").predict(training, "rough")
+    effect = F.sum(F.col("log_complaints") - F.col("rough")) / (F.count("*") + _CAUSE_SMOOTHING)
+    effects = materialize(rough.where("cause IS NOT NULL").groupBy("cause").agg(effect.alias("cause_effect")))
+    examples = join_stored(examples, effects, "cause", "disruption_id", "left").fillna({"cause_effect": 0.0})
+    return fit(examples.where(is_training), [*columns, "cause_effect"], "log_complaints"), examples
 
 
 def _report_top_features(store: Store, model: Model, tested: DataFrame, features: Features) -> None:
-    ranking = feature_contributions(tested, model.predict, features)
+    ranking = feature_contributions(tested, model.predict, {**features, "cause": ["cause_effect"]})
     store.write_csv("complaint_volume_model_features", ranking.orderBy("rank").limit(TOP_FEATURES))
 
 
@@ -99,14 +109,12 @@ def complaint_volume_model(
     job, which splits by time, is the stricter test.
     """
     store = Store(spark, output_dir)
-    outages = disruption_fact(RawTables(spark, input_dir)["supply_disruptions"]).drop("resolution_action")
+    outages = outage_fact(RawTables(spark, input_dir), "resolution_action")
     is_test = in_test_set(TEST_SHARE_PCT / 100, "disruption_id", "ward_id")
     outages = materialize(outages.withColumn("is_test", is_test))
-    features = size_and_cause_features(outages.where("NOT is_test")) | context_features()
-    examples, columns = _with_features(outages, features)
-    model = fit_robust_regressor(
-        estimator or _default_learner(), examples.where("NOT is_test"), columns, "log_complaints", _LOG_TOLERANCE
-    )
+    features = size_features() | context_features()
+    fit = partial(fit_robust_regressor, estimator or _default_learner(), tolerance=_LOG_TOLERANCE)
+    model, examples = _fit_with_causes(outages, ~F.col("is_test"), features, fit)
 
     keys = ("disruption_id", "ward_id", "city_id", "cause")
     predicted = whole_number(_complaints(F.col("log_predicted"))).alias("predicted_complaints")
@@ -146,13 +154,13 @@ def complaint_volume_intervals(
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     raw.require("supply_disruptions")
     shown = ("disruption_id", "ward_id", "cause", *MEASURES)
-    outages = disruption_fact(raw["supply_disruptions"].dropna(subset=["cause", "complaint_count", *MEASURES]))
+    outages = outage_fact(raw, "resolution_action").dropna(subset=["cause", "complaint_count", *MEASURES])
     outages = materialize(outages.select(*shown, "start_date", "complaint_count"))
     is_older = F.col("position") <= outages.count() * (100 - TEST_SHARE_PCT) // 100
     outages = materialize(number_rows(outages, "position", ["start_date", "disruption_id", "ward_id"]))
 
-    examples, columns = _with_features(outages, size_and_cause_features(outages.where(is_older)))
-    model = fit_regressor(estimator or _default_learner(), examples.where(is_older), columns, "log_complaints")
+    fit = partial(fit_regressor, estimator or _default_learner())
+    model, examples = _fit_with_causes(outages, is_older, size_features(), fit)
     scored, centre = model.predict(examples, "log_predicted"), F.col("log_predicted")
     errors = scored.where(is_older).select((F.col("log_complaints") - centre).alias("error"))
     below, above = errors.approxQuantile("error", INTERVAL_QUANTILES, relativeError=0.001)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from headworks.functions.forecasting import FORECAST_WEEKS, recursive_forecast
 from headworks.functions.numeric import array_mean, round_half_even, weighted_sum, zero_if_null
-from headworks.learning.estimators import LAST_TRAINING_YEAR, fit_regressor
-from headworks.learning.importance import feature_contributions
-from headworks.learning.metrics import judge, mape_pct, regression_measures
+from headworks.learning.boosting import LINEAR, Forest, fit_forest, forest_output, uses_trees
+from headworks.learning.estimators import LAST_TRAINING_YEAR, fit_robust_regressor, huber_weight
+from headworks.learning.importance import rank_by_shapley_value, shapley_values
+from headworks.learning.metrics import if_positive, judge, mape_pct, r2, rmse
 from headworks.operators.aggregates import latest_per_key
 from headworks.plans.warehouse.facts import LONG_ROLL_WEEKS, with_demand_history, with_rainfall
 from headworks.session import materialize
@@ -29,8 +30,8 @@ FEATURES = (*HISTORY_FEATURES, "seasonal_factor", *WEATHER_FEATURES)
 
 MAX_MAPE_PCT = 10
 
-# A week that is further than this fraction from its ward's level counts as a spike or a dropout.
-_MAX_SWING = 0.25
+# Beyond this fraction of a ward's level, a miss counts linearly and not squared, as spikes and dropouts should.
+_USUAL_MISS = 0.1
 
 
 class ForecastRejectedError(RuntimeError):
@@ -57,13 +58,16 @@ class _History:
         return F.when(median != 0, median).otherwise(self.mean)
 
     def relative(self, demand: Column) -> Column:
-        ratio = F.coalesce(F.try_divide(demand, self.level), F.lit(1.0))
-        return F.least(F.greatest(ratio, F.lit(1 - _MAX_SWING)), F.lit(1 + _MAX_SWING))
+        return F.coalesce(F.try_divide(demand, self.level), F.lit(1.0))
+
+    def _softened(self, demand: Column) -> Column:
+        """Relative demand on a scale that keeps its order and is linear near 1, but gives a spike little leverage."""
+        return 1 + _USUAL_MISS * F.atan((self.relative(demand) - 1) / _USUAL_MISS)
 
     def terms(self) -> list[Column]:
-        """The seven features in the form that the linear model takes them."""
+        """The seven features in the form that the model takes them."""
         return [
-            *map(self.relative, (self.last_week, self.week_before, self.mean)),
+            *map(self._softened, (self.last_week, self.week_before, self.mean)),
             F.coalesce("seasonal_factor", F.lit(1.0)),
             *map(zero_if_null, WEATHER_FEATURES),
         ]
@@ -71,27 +75,20 @@ class _History:
 
 @dataclass(frozen=True)
 class DemandModel:
-    """A linear model of demand relative to the ward's own level.
+    """A model of demand relative to the ward's own level: linear, or else a ``forest`` of boosted trees.
 
-    In relative terms one model fits small and large wards alike, the fit minimises percentage errors, and a
-    spike in a reading moves a prediction only so far.
+    In relative terms one model fits small and large wards alike, and the fit minimises percentage errors.
     """
 
-    intercept: float
-    coefficients: tuple[float, ...]
-
-    @classmethod
-    def fit(cls, examples: DataFrame) -> DemandModel:
-        """Solve the normal equations, in one pass over the examples."""
-        history = _History.recorded()
-        terms = {f"term_{i}": term for i, term in enumerate(history.terms())}
-        rows = examples.withColumns({**terms, "relative_demand": history.relative(F.col(TARGET))})
-        learner = LinearRegression(solver="normal", regParam=1e-6)
-        fitted = fit_regressor(learner, rows, list(terms), "relative_demand").fitted
-        return cls(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+    intercept: float = 0.0
+    coefficients: tuple[float, ...] = ()
+    forest: Forest | None = None
 
     def _demand_after(self, history: _History) -> Column:
-        relative = self.intercept + weighted_sum(zip(history.terms(), self.coefficients))
+        if self.forest:
+            relative = forest_output([self.forest], F.lit(0), history.terms())
+        else:
+            relative = self.intercept + weighted_sum(zip(history.terms(), self.coefficients))
         return F.greatest(history.level * relative, F.lit(0.0))
 
     def predict(self, examples: DataFrame, name: str) -> DataFrame:
@@ -115,11 +112,27 @@ class DemandModel:
         return recursive_forecast(F.array("demand_lag_2w", "demand_lag_1w"), next_week)
 
 
-def demand_examples(daily_demand: DataFrame, rainfall_data: DataFrame) -> DataFrame:
-    """The distinct estimates that have a value, with the model's features."""
-    known = with_demand_history(daily_demand).where(F.col(TARGET).isNotNull())
+def fit_demand(examples: DataFrame, learner: str = LINEAR) -> DemandModel:
+    """Learn the true demand of every example. Huber weights keep faulty readings from bending the model."""
+    history = _History.recorded()
+    terms = {f"term_{i}": term for i, term in enumerate(history.terms())}
+    rows = examples.withColumns({**terms, "relative": history.relative(F.col(TARGET))})
+    if uses_trees(learner):
+        weight = huber_weight(F.col("relative") - 1, _USUAL_MISS)
+        return DemandModel(forest=fit_forest(rows, list(terms), "relative", weight))
+    least_squares = LinearRegression(solver="normal", regParam=1e-6)
+    fitted = fit_robust_regressor(least_squares, rows, list(terms), "relative", _USUAL_MISS, F.lit(1.0)).fitted
+    return DemandModel(fitted.intercept, tuple(fitted.coefficients.toArray().tolist()))
+
+
+def demand_examples(raw: RawTables) -> DataFrame:
+    """The distinct estimates that have a value, with the model's features, as a scan of stored data."""
+    is_known = F.col(TARGET).isNotNull()
     columns = ("demand_id", "ward_id", "city_id", "date", "year", TARGET, *FEATURES)
-    return with_rainfall(known, rainfall_data).select(*columns)
+    if (fact := raw.prepared("daily_demand")) is not None:
+        return fact.where(is_known).select(*columns)
+    known = with_demand_history(raw["daily_demand"]).where(is_known)
+    return materialize(with_rainfall(known, raw["rainfall_data"]).select(*columns))
 
 
 def back_test(model: DemandModel, examples: DataFrame) -> DataFrame:
@@ -142,23 +155,37 @@ def forecast_by_city(model: DemandModel, examples: DataFrame, roll_mean: bool =
     return wards.groupBy("city_id").agg(F.count("*").alias("n_wards"), *weeks)
 
 
-def _train(raw: RawTables, last_training_year: int) -> tuple[DemandModel, DataFrame, DataFrame]:
+def _train(raw: RawTables, last_training_year: int, learner: str) -> tuple[DemandModel, DataFrame, DataFrame]:
     """The fitted model, all examples, and those of the test year."""
-    examples = materialize(demand_examples(raw["daily_demand"], raw["rainfall_data"]))
-    model = DemandModel.fit(examples.where(F.col("year") <= last_training_year))
+    examples = demand_examples(raw)
+    model = fit_demand(examples.where(F.col("year") <= last_training_year), learner)
     return model, examples, examples.where(F.col("year") == last_training_year + 1)
 
 
-def _report_accuracy(store: Store, job: str, tested: DataFrame) -> DataFrame:
+def _report_accuracy(store: Store, job: str, tested: DataFrame) -> None:
     measures = tested.agg(
-        *regression_measures("actual_mld", "predicted_mld"),
-        mape_pct("actual_mld", "naive_mld").alias("baseline_mape_pct"),
+        F.count("*").alias("n"),
+        mape_pct(if_positive("actual_mld"), "predicted_mld").alias("mape_pct"),
+        rmse("actual_mld", "predicted_mld").alias("rmse"),
+        r2("actual_mld", "predicted_mld").alias("r2"),
+        mape_pct(if_positive("actual_mld"), "naive_mld").alias("baseline_mape_pct"),
     )
-    return store.publish(f"{job}_metrics", judge(measures, {"mape_pct": f"< {MAX_MAPE_PCT}"}))
+    store.publish(f"{job}_metrics", judge(measures, {"mape_pct": f"< {MAX_MAPE_PCT}"}))
+
+
+def last_rejection(store: Store) -> str | None:
+    """Why the latest attempt at a forecast was not published; None if it was, or if there has been none."""
+    accuracy = store.read_table(f"{CITY_FORECAST}_metrics")
+    missed = None if accuracy is None else accuracy.where("NOT met AND value IS NOT NULL").first()
+    return f"{missed.metric} is {missed.value:.2f}, but must be {missed.criterion}" if missed else None
 
 
 def city_demand_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Forecast every city's daily water demand for each of the next 12 weeks.
 
@@ -166,19 +193,22 @@ def city_demand_forecast(
     and the previous forecast stays in place.
     """
     store = Store(spark, output_dir)
-    model, examples, test_year = _train(RawTables(spark, input_dir), last_training_year)
-    accuracy = _report_accuracy(store, CITY_FORECAST, back_test(model, test_year))
-    missed = accuracy.where("NOT met AND value IS NOT NULL").first()
-    if missed:
-        raise ForecastRejectedError(f"{missed.metric} is {missed.value:.2f}, but must be {missed.criterion}")
+    model, examples, test_year = _train(RawTables(spark, input_dir), last_training_year, learner)
+    _report_accuracy(store, CITY_FORECAST, back_test(model, test_year))
+    if reason := last_rejection(store):
+        raise ForecastRejectedError(reason)
     return store.publish(CITY_FORECAST, forecast_by_city(model, examples))
 
 
 def demand_model_holdout(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Back-test the demand model on the year after training, record by record, against same-as-last-week."""
-    model, _, test_year = _train(RawTables(spark, input_dir), last_training_year)
+    model, _, test_year = _train(RawTables(spark, input_dir), last_training_year, learner)
     store = Store(spark, output_dir)
     tested = store.write_table("demand_model_holdout", back_test(model, test_year))
     _report_accuracy(store, "demand_model_holdout", tested)
@@ -186,9 +216,13 @@ def demand_model_holdout(
 
 
 def demand_feature_importance(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Rank the demand model's seven features by how many mld they move its predictions in the test year."""
-    model, _, test_year = _train(RawTables(spark, input_dir), last_training_year)
-    ranking = feature_contributions(test_year, model.predict, {name: [name] for name in FEATURES})
+    model, _, test_year = _train(RawTables(spark, input_dir), last_training_year, learner)
+    ranking = rank_by_shapley_value(shapley_values(test_year, model.predict, FEATURES, "demand_id"), FEATURES)
     return Store(spark, output_dir).publish("demand_feature_importance", ranking, order_by=["rank"])

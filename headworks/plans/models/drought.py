@@ -6,12 +6,14 @@ Each climate zone has its own model, because a dry month in a delta would be a w
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headworks.functions.numeric import flag
+from headworks.learning.boosting import LINEAR, fit_forests_by_group, uses_trees
 from headworks.learning.estimators import LAST_TRAINING_YEAR
 from headworks.learning.grouped import GroupModels, fit_logistic_by_group
 from headworks.learning.metrics import TARGET_RECALL, binary_measures, judge, roc_auc, threshold_sweep
@@ -56,7 +58,21 @@ def _zones_where(examples: DataFrame, is_usable: Column) -> DataFrame:
     return materialize(examples.join(zones, ZONE, "left_semi").select(*examples.columns))
 
 
-def fit_with_thresholds(training: DataFrame) -> tuple[GroupModels, DataFrame]:
+def forecast_examples(raw: RawTables, last_training_year: int) -> DataFrame:
+    """The months of the zones that have both kinds of year to learn from, and a drought to test on."""
+    is_training, is_test = F.col("year") <= last_training_year, F.col("year") == last_training_year + 1
+    examples = drought_examples(raw["rainfall_data"], raw["cities"], FORECAST_FEATURES)
+    return _zones_where(examples, varies(F.when(is_training, F.col(LABEL))) & F.bool_or(is_test & _is_drought()))
+
+
+def fit_drought(weighted: DataFrame, by: Sequence[str], features: Sequence[str], learner: str) -> GroupModels:
+    """Each group's model of the log-odds of drought, from rows that have a ``class_weight``."""
+    if uses_trees(learner):
+        return fit_forests_by_group(weighted, by, features, LABEL, "class_weight", log_odds=True)
+    return fit_logistic_by_group(weighted, by, features, LABEL, "class_weight")
+
+
+def fit_with_thresholds(training: DataFrame, learner: str = LINEAR) -> tuple[GroupModels, DataFrame]:
     """Each zone's model, and its highest ``threshold`` that has the target recall on months it has not seen.
 
     The cross-validation models of all zones and their full models are fitted together, in the same passes.
@@ -64,11 +80,11 @@ def fit_with_thresholds(training: DataFrame) -> tuple[GroupModels, DataFrame]:
     strata = training.withColumn("stratum", F.concat_ws(":", LABEL, ZONE))
     folded = materialize(with_class_weights(stratified_folds(strata, "stratum", "rain_id", FOLDS), LABEL, [ZONE]))
     copies = folded.withColumn("held_out", F.explode(F.lit([_FULL_MODEL, *range(FOLDS)]))).where("fold != held_out")
-    models = fit_logistic_by_group(copies, [ZONE, "held_out"], FORECAST_FEATURES, LABEL, "class_weight")
+    models = fit_drought(copies, [ZONE, "held_out"], FORECAST_FEATURES, learner)
 
     unseen = models.probability(folded.withColumnRenamed("fold", "held_out"), "chance")
     swept = threshold_sweep(unseen, ZONE, _is_drought(), "chance", THRESHOLDS, DEFAULT_THRESHOLD)
-    full_models = GroupModels(models.table.where(F.col("held_out") == _FULL_MODEL), [ZONE], FORECAST_FEATURES)
+    full_models = replace(models, table=models.table.where(F.col("held_out") == _FULL_MODEL), by=[ZONE])
     return full_models, swept.where("is_chosen").select(ZONE, "threshold")
 
 
@@ -87,7 +103,9 @@ def _quality_by_zone(tested: DataFrame) -> DataFrame:
     )
 
 
-def drought_risk_scores(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def drought_risk_scores(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, learner: str = LINEAR
+) -> DataFrame:
     """Score the probability that each city-month belongs to a drought year.
 
     Zones with under 30 months, or without both kinds of year, are skipped.
@@ -97,7 +115,7 @@ def drought_risk_scores(spark: SparkSession, input_dir: str, output_dir: str | N
     examples = examples.withColumn("is_test", in_test_set(TEST_SHARE, "rain_id"))
     examples = _zones_where(examples, (F.count("*") >= MIN_ZONE_MONTHS) & varies(LABEL))
     training = materialize(with_class_weights(examples.where("NOT is_test"), LABEL, [ZONE]))
-    models = fit_logistic_by_group(training, [ZONE], SCORE_FEATURES, LABEL, "class_weight")
+    models = fit_drought(training, [ZONE], SCORE_FEATURES, learner)
 
     scores = models.probability(examples, "drought_probability").drop(*SCORE_FEATURES)
     scores = store.publish("drought_risk_scores", scores, database=True)
@@ -108,7 +126,11 @@ def drought_risk_scores(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def drought_risk_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Flag the cities whose latest month points to drought, at a threshold tuned for 80% recall in their zone.
 
@@ -117,15 +139,13 @@ def drought_risk_forecast(
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     raw.require("rainfall_data", "cities")
-    is_training, is_test = F.col("year") <= last_training_year, F.col("year") == last_training_year + 1
-    examples = drought_examples(raw["rainfall_data"], raw["cities"], FORECAST_FEATURES)
-    examples = _zones_where(examples, varies(F.when(is_training, F.col(LABEL))) & F.bool_or(is_test & _is_drought()))
-    models, thresholds = fit_with_thresholds(examples.where(is_training))
+    examples = forecast_examples(raw, last_training_year)
+    models, thresholds = fit_with_thresholds(examples.where(F.col("year") <= last_training_year), learner)
 
     is_at_risk = flag(F.col("drought_probability") >= F.col("threshold")).alias("drought_risk_flag")
     months = models.probability(examples, "drought_probability").join(thresholds, ZONE).select("*", is_at_risk)
     months = materialize(months.drop(*FORECAST_FEATURES))
-    quality = materialize(_quality_by_zone(months.where(is_test)))
+    quality = materialize(_quality_by_zone(months.where(F.col("year") == last_training_year + 1)))
     latest = latest_per_key(months, ["city_id"], ["year", "month", "rain_id"]).drop("threshold")
     forecast = latest.join(quality, ZONE).select(
         "city_id", ZONE, "year", "month", "drought_probability", "drought_risk_flag", *quality.columns[1:]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from headworks.functions import calendar
 from headworks.functions.forecasting import one_row_per_week, recursive_forecast
-from headworks.functions.numeric import clip, flag, round_half_even, rounded, weighted_sum, zero_if_null
-from headworks.functions.water import EQUITY_GAP_LPCD, RESIDENTIAL, SLUM
+from headworks.functions.numeric import flag, round_half_even, rounded, zero_if_null
+from headworks.functions.water import EQUITY_GAP_LPCD, RESIDENTIAL, SLUM, capped
+from headworks.learning.boosting import LINEAR, fit_forests_by_group, uses_trees
 from headworks.learning.estimators import LAST_TRAINING_YEAR
-from headworks.learning.grouped import fit_linear_by_group
-from headworks.learning.metrics import mape_pct
+from headworks.learning.grouped import GroupModels, fit_linear_by_group
+from headworks.learning.metrics import if_positive, mape_pct
 from headworks.operators.aggregates import latest_per_key
 from headworks.operators.joins import broadcast_if_small, lookup, salted_join
 from headworks.operators.medians import median_per_key
@@ -26,20 +28,16 @@ from headworks.sources.store import Store
 TARGET = "lpcd_used"
 MIN_TRAINING_ROWS = 50
 
-# A lag is informative only within these multiples of the ward's four-week mean.
-_PLAUSIBLE_LAG = (0.5, 1.5)
-
 
 def _terms(last_week: Column, week_before: Column) -> list[Column]:
     """The eight features as the linear models take them, each scaled so that a null can count as a neutral 0.
 
-    Lags enter relative to the ward's mean, and an implausible one counts as neutral. That disarms faulty
-    readings, and also the forecast's later steps, where litres a person stand in for a lag in mld.
+    A lag enters as its share of itself and the ward's mean. That rises with the lag and is bounded, so neither a
+    faulty reading nor the forecast's later steps, where litres a person stand in for a lag in mld, can run away.
     """
     mean = F.col("demand_roll_4w_avg")
-    ratios = (F.try_divide(lag, mean) for lag in (last_week, week_before))
     terms = [
-        *(F.when(ratio.between(*_PLAUSIBLE_LAG), ratio - 1) for ratio in ratios),
+        *(F.try_divide(lag, F.abs(lag) + F.abs(mean)) - 0.5 for lag in (last_week, week_before)),
         F.log1p(F.abs(mean)),
         F.col("is_festival_month"),
         F.col("covid_adjustment"),
@@ -50,21 +48,27 @@ def _terms(last_week: Column, week_before: Column) -> list[Column]:
     return [zero_if_null(term) for term in terms]
 
 
-def _predicted_use(last_week: Column, week_before: Column) -> Column:
+def _predicted_use(models: GroupModels, last_week: Column, week_before: Column) -> Column:
     """The prediction of a row that was joined to its type's model, kept within what the model has seen."""
-    terms = [F.lit(1.0), *_terms(last_week, week_before)]
-    linear = weighted_sum((term, F.col("coefficients")[i]) for i, term in enumerate(terms))
-    return clip(linear, F.col("lowest"), F.col("highest"))
+    return F.least(F.greatest(models.output(_terms(last_week, week_before)), "lowest"), "highest")
 
 
 def use_examples(raw: RawTables, wards: DataFrame) -> DataFrame:
-    """The distinct estimates of ``wards``, with their ward type and the models' features."""
+    """The distinct estimates of ``wards``, with their ward type, the models' features and the previous use."""
     estimates = raw["daily_demand"]
     timelines = ward_timelines(estimates, "demand_id")
-    typed = salted_join(with_demand_history(estimates, timelines), wards, timelines.hot, "demand_id", "inner")
-    return with_rainfall(typed, raw["rainfall_data"]).select(
+    if (fact := raw.prepared("daily_demand")) is not None:
+        untyped = fact.drop("ward_type")
+        history = timelines.look_back(untyped, 1, lambda weeks: {"naive_lpcd": F.lag(TARGET).over(weeks)})
+    else:
+        history = with_demand_history(estimates, timelines, naive_lpcd=capped(TARGET))
+        history = with_rainfall(history, raw["rainfall_data"])
+    return salted_join(history, wards, timelines.hot, "demand_id", "inner").select(
         "ward_type",
         "demand_id",
+        "ward_id",
+        "city_id",
+        "naive_lpcd",
         "date",
         "year",
         TARGET,
@@ -79,8 +83,8 @@ def use_examples(raw: RawTables, wards: DataFrame) -> DataFrame:
     )
 
 
-def fit_by_ward_type(training: DataFrame) -> DataFrame:
-    """One row for each type with enough to learn from: ``n_train``, its range of use and its ``coefficients``.
+def fit_by_ward_type(training: DataFrame, learner: str = LINEAR) -> GroupModels:
+    """A model for each type with enough to learn from. Their table also has ``n_train`` and the range of use.
 
     An unknown use is learnt as the type's median.
     """
@@ -92,27 +96,46 @@ def fit_by_ward_type(training: DataFrame) -> DataFrame:
     terms = {f"term_{i}": term for i, term in enumerate(_terms(F.col("demand_lag_1w"), F.col("demand_lag_2w")))}
     rows = training.join(broadcast_if_small(types), "ward_type")
     rows = rows.withColumns({**terms, TARGET: F.coalesce(TARGET, "median")})
-    return materialize(types.join(fit_linear_by_group(rows, ["ward_type"], list(terms), TARGET).table, "ward_type"))
+    fit = fit_forests_by_group if uses_trees(learner) else fit_linear_by_group
+    models = fit(rows, ["ward_type"], list(terms), TARGET)
+    return replace(models, table=materialize(types.drop("median").join(models.table, "ward_type")))
 
 
-def forecast_use(models: DataFrame, examples: DataFrame) -> DataFrame:
+def forecast_use(models: GroupModels, examples: DataFrame) -> DataFrame:
     """Forecast each modelled type from its latest row. Predictions become the lags; the rest stays as it is."""
-    latest = latest_per_key(examples, ["ward_type"], ["date", "demand_id"]).join(models, "ward_type")
+    latest = latest_per_key(examples, ["ward_type"], ["date", "demand_id"]).join(models.table, "ward_type")
     weeks = recursive_forecast(
         F.array("demand_lag_2w", "demand_lag_1w"),
-        lambda series: _predicted_use(F.element_at(series, -1), F.element_at(series, -2)),
+        lambda series: _predicted_use(models, F.element_at(series, -1), F.element_at(series, -2)),
     )
     forecast = latest.select("ward_type", "n_train", one_row_per_week(weeks, "lpcd_forecast"))
     return rounded(forecast.select("ward_type", "forecast_week", "n_train", "lpcd_forecast"), 2)
 
 
-def accuracy_by_type(models: DataFrame, examples: DataFrame, test_year: int) -> DataFrame:
-    """Every ward type, with whether it was skipped and otherwise its error in the test year."""
-    rows = lookup(examples, broadcast_if_small(models), "ward_type", "coefficients", "lowest", "highest")
-    predicted = F.when(F.col("year") == test_year, _predicted_use(F.col("demand_lag_1w"), F.col("demand_lag_2w")))
-    return rows.groupBy("ward_type").agg(
-        F.bool_and(F.col("coefficients").isNull()).alias("is_skipped"), mape_pct(TARGET, predicted).alias("mape_pct")
+def rows_to_test(examples: DataFrame, year: int) -> DataFrame:
+    """A year's examples with their ``actual_lpcd``, for which an unknown use takes the type's median of that year."""
+    rows = examples.where(F.col("year") == year)
+    medians = broadcast_if_small(materialize(median_per_key(rows, "ward_type", TARGET)))
+    return lookup(rows, medians, "ward_type", "median").withColumn("actual_lpcd", F.coalesce(TARGET, "median"))
+
+
+def predict_use(models: GroupModels, examples: DataFrame, name: str) -> DataFrame:
+    """Add the prediction from each row's own features. Rows of skipped types are left out."""
+    predicted = _predicted_use(models, F.col("demand_lag_1w"), F.col("demand_lag_2w"))
+    return examples.join(broadcast_if_small(models.table), "ward_type").select(*examples.columns, predicted.alias(name))
+
+
+def accuracy_by_type(models: GroupModels, examples: DataFrame, tested: DataFrame) -> DataFrame:
+    """Every ward type, with whether it was skipped, and its error next to that of the ward's previous use."""
+    actual = if_positive("actual_lpcd")
+    errors = tested.groupBy("ward_type").agg(
+        F.count(actual).alias("n_tested"),
+        mape_pct(actual, "predicted_lpcd").alias("mape_pct"),
+        mape_pct(actual, "naive_lpcd").alias("baseline_mape_pct"),
     )
+    types = lookup(examples.select("ward_type").distinct(), models.table, "ward_type", "n_train")
+    types = types.select("ward_type", F.col("n_train").isNull().alias("is_skipped"))
+    return lookup(types, errors, "ward_type", *errors.columns[1:], defaults={"n_tested": 0})
 
 
 def equity_alerts(forecast: DataFrame) -> DataFrame:
@@ -129,13 +152,18 @@ def equity_alerts(forecast: DataFrame) -> DataFrame:
 
 
 def lpcd_forecast_by_ward_type(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Forecast litres a person for 12 weeks, with one model for each ward type that has enough history."""
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     examples = materialize(use_examples(raw, typed_wards(raw["wards"])))
-    models = fit_by_ward_type(examples.where(F.col("year") <= last_training_year))
-    accuracy = accuracy_by_type(models, examples, last_training_year + 1)
+    models = fit_by_ward_type(examples.where(F.col("year") <= last_training_year), learner)
+    tested = predict_use(models, rows_to_test(examples, last_training_year + 1), "predicted_lpcd")
+    accuracy = accuracy_by_type(models, examples, tested)
     forecast, _ = concurrently(
         spark,
         partial(store.publish, "lpcd_forecast_by_ward_type", forecast_use(models, examples), database=True),
@@ -144,8 +172,34 @@ def lpcd_forecast_by_ward_type(
     return forecast
 
 
+def lpcd_model_holdout(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
+) -> DataFrame:
+    """Back-test each ward type's model of litres a person, record by record, against the ward's previous value.
+
+    The exported errors cover the rows that have a previous value, so that the two can be compared.
+    """
+    raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
+    examples = materialize(use_examples(raw, typed_wards(raw["wards"])))
+    models = fit_by_ward_type(examples.where(F.col("year") <= last_training_year), learner)
+    tested = predict_use(models, rows_to_test(examples, last_training_year + 1), "predicted_lpcd")
+    shown = ("demand_id", "ward_id", "city_id", "date", "ward_type", "actual_lpcd", "naive_lpcd", "predicted_lpcd")
+    tested = store.write_table("lpcd_model_holdout", tested.select(*shown))
+    comparable = tested.dropna(subset="naive_lpcd")
+    store.write_csv("lpcd_model_holdout_metrics", accuracy_by_type(models, examples, comparable))
+    return tested
+
+
 def lpcd_equity_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, last_training_year: int = LAST_TRAINING_YEAR
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    last_training_year: int = LAST_TRAINING_YEAR,
+    learner: str = LINEAR,
 ) -> DataFrame:
     """Alert on forecast weeks in which residential wards get over 80 litres a person more than slum wards.
 
@@ -153,7 +207,7 @@ def lpcd_equity_alerts(
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     examples = materialize(use_examples(raw, typed_wards(raw["wards"], SLUM, RESIDENTIAL)))
-    models = fit_by_ward_type(examples.where(F.col("year") <= last_training_year))
+    models = fit_by_ward_type(examples.where(F.col("year") <= last_training_year), learner)
     weeks = store.write_table("lpcd_equity_alerts", equity_alerts(forecast_use(models, examples)))
     alerts = weeks.where("is_alert").drop("is_alert")
     if store.revisions("csv", "lpcd_equity_alerts").current() or not alerts.isEmpty():

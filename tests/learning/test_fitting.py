@@ -2,12 +2,12 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
-from headworks.learning import estimators, grouped
+from headworks.learning import boosting, estimators, grouped
 from headworks.learning.clustering import best_k_means
-from headworks.learning.importance import feature_contributions
+from headworks.learning.importance import feature_contributions, shapley_values
 from headworks.learning.oversampling import synthetic_minority_rows
 from tests.support import column, frame
 
@@ -107,3 +107,48 @@ def test_oversampling_fills_up_every_class_that_has_enough_rows(spark):
     assert made.synthetic_id.is_unique
     assert set(made.parent_id.value_counts()) == {1165, 1166}
     assert made.x.between(7000, 7005).all()
+
+
+def test_a_steep_logistic_fit_runs_until_it_has_converged(spark, table, caplog, monkeypatch):
+    table["y"] = (table.x + np.random.default_rng(1).logistic(0, 0.02, 600) > 0).astype(int)
+    df = spark.createDataFrame(table.assign(w=1.0, zone="a"))
+    intercept, slope = grouped.fit_logistic_by_group(df, ["zone"], ["x"], "y", "w").table.first().model
+    residuals = table.y - 1 / (1 + np.exp(-intercept - slope * table.x))
+    assert slope > 25 and abs(residuals @ table.x) < 1e-3 and not caplog.records
+
+    monkeypatch.setattr(grouped, "MAX_NEWTON_STEPS", 2)
+    grouped.fit_logistic_by_group(df, ["zone"], ["x"], "y", "w")
+    estimators.fit_classifier(LogisticRegression(maxIter=2), df, ["x"], "y")
+    assert caplog.text.count("short of its tolerance") == 2
+
+
+def test_forests_learn_what_a_line_cannot_and_evaluate_as_in_mllib(spark, table, monkeypatch):
+    fitted, fit = [], GBTRegressor.fit
+    monkeypatch.setattr(GBTRegressor, "fit", lambda *args: fitted.append(model := fit(*args)) or model)
+    df = spark.createDataFrame(table.assign(y=np.where(table.zone == "a", abs(table.x), 10 - abs(table.x))))
+    scored = boosting.fit_forests_by_group(df, ["zone"], ["z", "x"], "y").predict(df, "ours")
+    for number, model in enumerate(fitted):
+        scored = estimators.Model(model, ["z", "x"]).predict(scored, f"theirs{number}")
+    rows = scored.toPandas()
+    assert (rows.ours - rows.y).abs().mean() < 0.1
+    assert (np.isclose(rows.ours, rows.theirs0) ^ np.isclose(rows.ours, rows.theirs1)).all()
+
+
+def test_shapley_values_share_an_interaction_and_add_up_to_the_prediction(spark):
+    def predict(df, name):
+        return df.withColumn(name, F.expr("a * b + 10 * c"))
+
+    df = frame(spark, "id int, a double, b double, c double", [(1, 4, 6, 1), (2, 0, 0, -1)])
+    values = shapley_values(df, predict, ["a", "b", "c"], "id").orderBy("id").drop("id").collect()
+    np.testing.assert_allclose(values, [[9, 9, 10], [-3, -3, -10]])
+    np.testing.assert_allclose(np.sum(values, axis=1), [34 - 6, -10 - 6])
+
+
+def test_clusters_depend_neither_on_partitioning_nor_on_the_sample_holding_all_rows(spark, table):
+    df = spark.createDataFrame(table.reset_index())
+    one, other = (best_k_means(df.repartition(count), ["x", "z"], [3, 4], seeding_points=200) for count in (3, 7))
+    ids = np.array(column(one.assigned, "cluster_id", order_by="index"))
+    assert ids.tolist() == column(other.assigned, "cluster_id", order_by="index")
+    standard = (table[["x", "z"]] - table[["x", "z"]].mean()) / table[["x", "z"]].std(ddof=0)
+    gaps = standard.to_numpy()[:, None] - standard.groupby(ids).mean().to_numpy()
+    assert (np.linalg.norm(gaps, axis=2).argmin(axis=1) == ids).mean() >= 0.98
