@@ -10,8 +10,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headworks.jobs import JOBS, JOBS_BY_AREA
+from headworks.learning.boosting import LEARNERS, LINEAR
 from headworks.learning.estimators import LAST_TRAINING_YEAR
-from headworks.session import build_session
+from headworks.session import build_session, releasing_scratch
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import SCHEMAS
 from headworks.sources.store import REPLACED_KINDS, Store
@@ -44,10 +45,16 @@ def _run(arguments: argparse.Namespace) -> None:
     spark = build_session()
     raw = RawTables(spark, arguments.input)
     raw.require(*(name for name in SCHEMAS if raw.location(name).exists()))
+    options = {
+        "last_training_year": arguments.train_until,
+        "learner": arguments.learner,
+        "prepared_dir": arguments.prepared,
+    }
     for name in arguments.jobs:
-        result = run_job(spark, name, arguments.input, arguments.output, last_training_year=arguments.train_until)
-        if arguments.show:
-            result.show(arguments.show, truncate=False)
+        with releasing_scratch():
+            result = run_job(spark, name, arguments.input, arguments.output, **options)
+            if arguments.show:
+                result.show(arguments.show, truncate=False)
 
 
 def _locate(arguments: argparse.Namespace) -> None:
@@ -69,8 +76,10 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run jobs, one after the other")
     run.add_argument("jobs", nargs="+", choices=JOBS, metavar="job")
-    run.add_argument("--input", required=True, help="folder of the raw tables")
+    run.add_argument("--input", required=True, help="folder of the raw tables, or of the prepared ones")
     run.add_argument("--output", required=True, help="folder for the results")
+    run.add_argument("--prepared", help="folder in which models_run keeps the prepared tables (default: the output)")
+    run.add_argument("--learner", choices=LEARNERS, default=LINEAR, help="for the demand, water-use and drought models")
     run.add_argument("--show", type=int, default=0, metavar="N", help="print the first N rows of each result")
     run.add_argument(
         "--train-until",

@@ -6,6 +6,7 @@ from headworks.plans.models import (
     briefing,
     bursts,
     clusters,
+    comparison,
     demand,
     drought,
     severity,
@@ -14,6 +15,7 @@ from headworks.plans.models import (
     water_use,
 )
 from headworks.plans.models import complaints as complaint_models
+from headworks.plans.models import refresh as model_refresh
 from headworks.plans.reports import (
     capacity,
     climate,
@@ -101,6 +103,7 @@ JOBS_BY_AREA = {
         tariffs.tariff_first_slab_flags,
         water_loss.city_nrw_heatmap,
         water_loss.nrw_city_trend,
+        water_loss.nrw_city_trend_wide,
         water_loss.nrw_ward_monthly_runs,
         water_loss.nrw_chronic_wards,
         water_loss.nrw_correlation_matrix,
@@ -132,7 +135,11 @@ JOBS_BY_AREA = {
         training_sets.supply_stratified_folds,
         training_sets.anomaly_oversampling,
         water_use.lpcd_forecast_by_ward_type,
+        water_use.lpcd_model_holdout,
         water_use.lpcd_equity_alerts,
+        comparison.learner_comparison,
+        comparison.classifier_class_reports,
+        model_refresh.models_run,
     ),
     "streaming": (
         audit.stream_disruption_audit,

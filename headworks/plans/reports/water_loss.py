@@ -42,6 +42,15 @@ def loss_by_city_and_year(stored_trend: DataFrame) -> DataFrame:
     return rounded(stored_trend.groupBy("city_id", "city_name").pivot("year").avg("nrw_pct"), 1)
 
 
+def loss_series(stored_trend: DataFrame) -> DataFrame:
+    """For each city, all ``years`` of the trend and its loss in each, which is null where it has none."""
+    years = stored_trend.agg(F.sort_array(F.collect_set("year"))).scalar()
+    by_year = F.map_from_entries(F.collect_list(F.struct("year", "nrw_pct")))
+    cities = stored_trend.groupBy("city_id", "city_name").agg(by_year.alias("by_year")).withColumn("years", years)
+    losses = F.transform("years", lambda year: F.col("by_year")[year])
+    return cities.withColumn("nrw_pct_by_year", losses).drop("by_year")
+
+
 def monthly_loss_runs(supply: DataFrame, cities: DataFrame, gaps_break_runs: bool = False) -> DataFrame:
     """Each ward's monthly loss, and in ``consec`` for how many months running it has been excessive.
 
@@ -82,6 +91,14 @@ def nrw_city_trend(spark: SparkSession, input_dir: str, output_dir: str | None =
     return trend
 
 
+def nrw_city_trend_wide(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each city's mean water loss in one row, with a cell for every year in the data.
+
+    The years depend on the data, so they are returned as a list. The export has a column for each.
+    """
+    return loss_series(nrw_city_trend(spark, input_dir, output_dir))
+
+
 def nrw_ward_monthly_runs(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each ward's monthly water loss, and count the successive months far above the city's benchmark."""
     raw = RawTables(spark, input_dir)

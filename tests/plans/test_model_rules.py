@@ -3,13 +3,26 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.regression import GBTRegressor
 
-from headworks.plans.models import briefing, bursts, clusters, complaints, demand, severity, tankers, water_use
+from headworks.plans.models import (
+    briefing,
+    bursts,
+    clusters,
+    comparison,
+    complaints,
+    demand,
+    drought,
+    severity,
+    tankers,
+    water_use,
+)
 from headworks.sources.store import Store
 from tests.support import (
+    MEDIUM,
     SMALL,
     TINY,
     assert_same_rows,
@@ -20,6 +33,7 @@ from tests.support import (
     pairwise_auc,
     read_export,
     read_metrics,
+    read_raw,
 )
 
 
@@ -99,6 +113,9 @@ def test_a_wide_gap_raises_alerts_and_a_short_history_none(spark, tmp_path, outp
     assert set(column(water_use.lpcd_equity_alerts(spark, full, output), "gap")) == {209.74}
     assert read_export(output, "lpcd_equity_alerts").values.tolist() == [[w, 40.3, 250, 209.7] for w in range(1, 13)]
 
+    water_use.lpcd_equity_alerts(spark, short, output)
+    assert read_export(output, "lpcd_equity_alerts").empty
+
 
 @pytest.mark.parametrize(
     ("slum_shares", "names"),
@@ -156,7 +173,82 @@ def test_all_four_models_feed_the_briefing(spark):
     assert all(4 <= text.count(". ") + 1 <= 6 for text in briefings)
 
 
-def test_a_rejected_forecast_does_not_hold_up_the_briefing(spark, monkeypatch):
+def test_a_rejected_forecast_neither_holds_up_the_briefing_nor_lets_an_old_one_in(spark, monkeypatch, output):
+    assert not demand.city_demand_forecast(spark, TINY, output).isEmpty()
     monkeypatch.setattr(demand, "MAX_MAPE_PCT", 0)
-    briefings = column(briefing.operations_briefing_run(spark, TINY), "briefing")
+    briefings = column(briefing.operations_briefing_run(spark, TINY, output), "briefing")
     assert all("There is no demand forecast." in text and "yet." not in text for text in briefings)
+
+
+def test_every_one_of_a_hundred_causes_is_learnt(spark, tmp_path, output):
+    rng = np.random.default_rng(0)
+    per_hour, sizes = np.exp(rng.uniform(0, 4, 100)), {"population_affected": 900, "num_wards_affected": 1}
+    outages = [
+        outage(f"X{i:04}", "W1", cause=f"cause {i % 100}", duration_hours=hours, estimated_supply_loss_mld=1.0, **sizes)
+        | {"complaint_count": round(hours * per_hour[i % 100])}
+        for i, hours in enumerate(rng.integers(20, 30, 2000).tolist())
+    ]
+    folder = build_input(tmp_path, supply_disruptions=outages)
+    complaints.complaint_volume_model(spark, folder, output)
+    complaints.complaint_volume_intervals(spark, folder, output)
+    assert read_metrics(output, "complaint_volume_model").value.r2 > 0.95
+    assert read_metrics(output, "complaint_volume_intervals").value.r2_log > 0.95
+
+
+@pytest.mark.parametrize("learner", ["linear", "trees"])
+def test_a_real_jump_in_demand_is_learnt_in_full(spark, tmp_path, output, learner):
+    factors = [2.0 if week % 5 == 4 else 1.0 for week in range(200)]
+    weeks = [row | {"seasonal_factor": row["estimated_demand_mld"]} for row in weekly_estimates("W1", factors)]
+    folder = build_input(tmp_path, daily_demand=weeks)
+    jumps = demand.demand_model_holdout(spark, folder, learner=learner).where("actual_mld = 2")
+    assert column(jumps, "predicted_mld") == pytest.approx([2] * 5, rel=0.02)
+    assert demand.city_demand_forecast(spark, folder, learner=learner).first().week_1 == pytest.approx(2, rel=0.02)
+
+
+def test_a_fed_back_prediction_moves_the_water_use_forecast(spark, tmp_path):
+    demands = [*np.random.default_rng(0).uniform(1, 3, 146), 2, 2, 2, 2]
+    weeks = [row | {"lpcd_used": 100 + 20 * last} for row, last in zip(weekly_estimates("W1", demands), [2, *demands])]
+    folder = build_input(tmp_path, wards=[{"ward_id": "W1", "ward_type": "Mixed"}], daily_demand=weeks)
+    forecast = column(water_use.lpcd_forecast_by_ward_type(spark, folder), "lpcd_forecast", order_by="forecast_week")
+    assert forecast[0] == pytest.approx(140, abs=3) and forecast[1] > forecast[0] + 10
+
+
+def test_the_test_year_takes_no_part_in_choosing_drought_thresholds(spark, tmp_path):
+    rain = read_raw(TINY, "rainfall_data")
+    months = rain.to_pandas()
+    months.loc[months.year == 2024, ["rainfall_mm", "departure_from_normal_pct"]] *= -0.5
+    changed = build_input(tmp_path, TINY, rainfall_data=pa.Table.from_pandas(months, rain.schema))
+    one, other = (drought.drought_risk_forecast(spark, folder) for folder in (TINY, changed))
+    assert_same_rows(one.select("city_id", "threshold"), other.select("city_id", "threshold"))
+    assert max(column(other, "test_auc")) < min(column(one, "test_auc"))
+
+
+def test_ward_clusters_do_not_depend_on_partitioning(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    results = []
+    for partitions in (3, 4, 7):
+        configure("spark.sql.shuffle.partitions", partitions)
+        results.append(clusters.ward_access_clusters(spark, MEDIUM))
+    assert_same_rows(results[0], results[1])
+    assert_same_rows(results[0], results[2])
+
+
+def test_both_learners_meet_the_criteria_of_every_task(spark, output):
+    tasks = dict(iter(comparison.learner_comparison(spark, SMALL, output).toPandas().groupby("task")))
+    figures = read_export(output, "learner_comparison_metrics").set_index(["task", "learner"]).sort_index()
+    for learner, name in comparison.PREDICTIONS.items():
+        rows = tasks["demand"].query("actual > 0")
+        error = (rows[name] / rows.actual - 1).abs().mean(skipna=False)
+        assert error < 0.1 and figures.mape_pct["demand", learner].item() == pytest.approx(100 * error)
+        rows = tasks["water_use"]
+        around_median = rows.actual - rows.groupby("group_name").actual.transform("median")
+        assert np.linalg.norm(rows[name] - rows.actual) < 0.95 * np.linalg.norm(around_median)
+        assert pairwise_auc(tasks["drought"].actual, tasks["drought"][name]) >= 0.85
+    assert all((rows.linear_prediction != rows.tree_prediction).any() for rows in tasks.values())
+
+
+def test_class_reports_cover_the_three_classifiers(spark):
+    reports = comparison.classifier_class_reports(spark, TINY).collect()
+    jobs = ("pipe_burst_risk", "supply_anomaly_detection", "tanker_schedule")
+    assert sorted(row[:2] for row in reports) == [(job, value) for job in jobs for value in (0, 1)]
+    assert sum(row.class_size for row in reports if row.model_name == jobs[0]) == len(read_raw(TINY, "infrastructure"))

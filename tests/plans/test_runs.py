@@ -1,17 +1,33 @@
-"""The two entry points that store many tables: input checks, stopping and resuming."""
+"""The entry points that store many tables: input checks, reuse of prepared tables, stopping and resuming."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
 
+from headworks.jobs import JOBS
 from headworks.plans import reports, warehouse
+from headworks.plans.models import demand
+from headworks.plans.models.refresh import MODELS, models_run
 from headworks.plans.reports.refresh import reports_run
 from headworks.plans.warehouse.preprocess import preprocess_run
 from headworks.plans.warehouse.training_tables import ml_sample_build
 from headworks.sources.revisions import Revisions
 from headworks.sources.schemas import MissingColumnsError
 from headworks.sources.store import Store
-from tests.support import TINY, assert_matches_sql, assert_same_rows, build_input, read_export, read_raw, sql_of
+from tests.support import (
+    TINY,
+    assert_matches_sql,
+    assert_same_rows,
+    build_input,
+    deliver,
+    read_export,
+    read_metrics,
+    read_raw,
+    reading,
+    side_by_side,
+    sql_of,
+)
 
 
 def stop_while_writing(job, spark, input_dir, output, stopped_output):
@@ -77,3 +93,84 @@ def test_resumed_reports_equal_the_single_jobs(spark, messy_input, output):
 
 def test_empty_input_gives_empty_reports(spark, empty_input):
     assert [row.row_count for row in reports_run(spark, empty_input).collect()] == [0] * 9
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "lost"),
+    [
+        ("preprocess_run", "wards", "has_slum_pocket"),
+        ("reports_run", "wards", "has_slum_pocket"),
+        ("models_run", "wards", "has_slum_pocket"),
+        ("ward_access_clusters", "wards", "has_slum_pocket"),
+        ("complaint_volume_intervals", "supply_disruptions", "cause"),
+        ("drought_risk_forecast", "rainfall_data", "rainy_days"),
+    ],
+)
+def test_one_short_file_among_good_ones_fails_the_job(spark, tmp_path, job, table, lost):
+    folder, rows = tmp_path / "with space", read_raw(TINY, table)
+    build_input(folder, TINY, **{table: rows[:5]})
+    for part in (rows[5:10].drop_columns(lost), rows[10:]):
+        deliver(folder, table, part)
+    with pytest.raises(MissingColumnsError, match=f"{table} lacks required columns: {lost}$"):
+        JOBS[job](spark, str(folder))
+
+
+def revision_counts(output) -> dict[str, int]:
+    return {table.name: len(list(table.iterdir())) for table in Path(output, "tables").iterdir()}
+
+
+def test_facts_are_built_once_until_their_own_input_changes(spark, tmp_path, output):
+    folder = build_input(tmp_path, TINY)
+    preprocess_run(spark, folder, output)
+    before = dict(reports_run(spark, folder, output).collect())
+    assert set(revision_counts(output).values()) == {1}
+
+    deliver(tmp_path, "supply_records", [reading("new", city_id="new city")])
+    after = dict(reports_run(spark, folder, output).collect())
+    assert (revision_counts(output)["fact_supply"], revision_counts(output)["fact_disruptions"]) == (2, 1)
+    assert after["city_health_scorecard"] == before["city_health_scorecard"] + 1
+
+
+@pytest.fixture(scope="module")
+def prepared(spark, messy_input, tmp_path_factory) -> str:
+    folder = str(tmp_path_factory.mktemp("prepared"))
+    preprocess_run(spark, messy_input, folder)
+    return folder
+
+
+def test_reports_give_the_same_from_the_prepared_folder_alone(spark, messy_input, prepared):
+    def check(job: str) -> None:
+        assert_matches_sql(JOBS[job](spark, prepared), sql_of(reports, job), messy_input)
+
+    jobs = (path.stem for path in (Path(reports.__file__).parent / "sql").iterdir())
+    for outcome in side_by_side({job: partial(check, job) for job in jobs}).values():
+        outcome.result()
+
+
+def test_a_rejected_forecast_fails_the_models_run_and_only_it_is_fitted_again(spark, messy_input, prepared, output):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(demand.ForecastRejectedError):
+        patch.setattr(demand, "MAX_MAPE_PCT", 0)
+        models_run(spark, messy_input, output, prepared)
+    assert Store(spark, output).read_table(demand.CITY_FORECAST) is None
+    assert set(read_export(output, "model_scores").output_name) == set(MODELS) - {demand.CITY_FORECAST}
+
+    scores = models_run(spark, prepared, output).toPandas().set_index("output_name")
+    rewritten = {name for name, count in revision_counts(output).items() if count > 1}
+    assert rewritten == {"city_demand_forecast_metrics", "model_scores"}
+    assert set(revision_counts(prepared).values()) == {1} and "fact_demand" not in revision_counts(output)
+
+    assert set(scores.index) == set(MODELS) and (scores > 0).all(axis=None)
+    assert scores.score["pipe_burst_risk"] == read_metrics(output, "pipe_burst_risk").value.auc
+    for job in ("city_demand_forecast", "lpcd_forecast_by_ward_type", "ward_access_clusters"):
+        from_raw = JOBS[job](spark, messy_input)
+        assert_same_rows(Store(spark, output).read_table(job), from_raw)
+        assert scores.row_count[job] == from_raw.count()
+
+
+def test_a_prepared_table_that_lacks_a_feature_fails_before_any_fit(spark, tmp_path, output):
+    warehouse = Store(spark, str(tmp_path / "prepared"))
+    assert models_run(spark, TINY, output, warehouse.root.path, ["pipe_burst_risk"]).count() == 1
+    warehouse.write_table("fact_demand", warehouse.read_table("fact_demand").drop("demand_lag_2w"))
+    with pytest.raises(MissingColumnsError, match="fact_demand lacks required columns: demand_lag_2w"):
+        models_run(spark, warehouse.root.path, output)
+    assert revision_counts(output)["pipe_burst_risk"] == 1
