@@ -6,6 +6,6 @@ Nothing else in Headworks imports this subpackage. The operators share these con
   other columns may have any name.
 * Operators that measure return fixed columns, and one row for each input row, repeated rows included. Operators
   named ``keep_*``, ``drop_*`` or ``strip_*`` return the columns that they were given.
-* A null text counts as an empty one, texts are processed whole, and an empty table gives an empty result.
+* A null text counts as an empty one, texts are processed whole however long, and an empty table gives an empty result.
 * Token ids travel as one binary value of little-endian unsigned 32-bit integers.
 """

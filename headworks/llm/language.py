@@ -10,7 +10,7 @@ A word is a run of letters and combining marks, in lower case.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -133,10 +133,11 @@ class LanguageModel:
 
 def _sample_runs(labelled: DataFrame, max_runs: int) -> pa.Table:
     """At most ``max_runs`` short runs of words in random order, about as many for each language as it can supply."""
-    sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
+    n_texts = F.approx_count_distinct("text").alias("n_texts")
+    sizes = labelled.groupBy("lang").agg(n_texts).limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages")
-    runs_per_document = F.lit(max_runs / max(len(sizes), 1)) / F.col("count")
+    runs_per_document = F.lit(max_runs / max(len(sizes), 1)) / F.col("n_texts")
     sized = labelled.join(F.broadcast(labelled.sparkSession.createDataFrame(sizes)), "lang")
     sampled = sized.where(uniform("language", "text") < runs_per_document).distinct()
     runs = F.regexp_extract_all("text", F.lit(_RUN), 0)
@@ -181,7 +182,9 @@ def fit_language_model(docs: DataFrame, max_training_words: int = 200_000, epoch
     return LanguageModel(languages, lexicon, fit_crf(batches, len(languages), 1 << _FEATURE_BITS, epochs))
 
 
-def _apply(docs: DataFrame, model: LanguageModel, method, returns: str) -> DataFrame:
+def _apply(
+    docs: DataFrame, model: LanguageModel, method: Callable[[LanguageModel, pa.Array], pa.Array], returns: str
+) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
     # Every word holds a probability for each language, so more languages mean smaller batches.
     max_bytes = BATCH_BYTES * 8 // max(len(model.languages), 8)

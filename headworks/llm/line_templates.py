@@ -124,7 +124,8 @@ class Boilerplate:
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Where each line stands, and its hashes. A leaf with too few lines for any template to recur is left out."""
-    rows = packed_rows(docs).select("doc_id", "text_key", F.posexplode(_lines(F.col("row.text"))).alias("number", "line"))
+    numbered = F.posexplode(_lines(F.col("row.text"))).alias("number", "line")
+    rows = packed_rows(docs).select("doc_id", "text_key", numbered)
     hashes = tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("variant")
     parsed = _with_tokens(rows.where(F.col("line").rlike(r"\S")))
     lines = materialize(parsed.select("doc_id", "text_key", "number", *hashes))
@@ -152,7 +153,7 @@ def _assign_templates(spellings: DataFrame, tree: TemplateTree) -> DataFrame:
     attested = cells.groupBy("cell").agg(F.sum("n_texts").alias("support"))
     common = join_stored(cells, materialize(attested.where(F.col("support") >= tree.min_documents)), "cell", "variant")
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("support"), "place", "cell")))["cell"]
-    ranked = common.groupBy("variant", "needed").agg(best_first.alias("cells")).where(F.size("cells") >= F.col("needed"))
+    ranked = common.groupBy("variant", "needed").agg(best_first.alias("cells")).where("size(cells) >= needed")
     return materialize(ranked.select("variant", F.xxhash64(F.slice("cells", 1, F.col("needed"))).alias("template_id")))
 
 

@@ -16,6 +16,7 @@ _LAYOUT_TAGS = frozenset(
 )
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
 _BREAK_TAGS = frozenset("br hr html head body thead tbody tfoot".split())
+_CONTROL_TAGS = frozenset("button select label svg video audio object canvas".split())
 _VOID_TAGS = frozenset("img input meta link base area col embed source track param wbr".split())
 # The open elements that a start tag closes without an end tag.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -36,12 +37,14 @@ _MAX_DEPTH = 48
 
 _TOKEN = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<opaque>script|style|title|textarea|noscript|template|iframe|svg|select|button)(?=[\s>])
-             [^<>]*(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)
+           | (?P<opaque>script|style|title|textarea|noscript|template|iframe)(?=[\s>])
+             (?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)
            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
+# Python refuses to convert a number of thousands of digits. It names no character in any case.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -106,7 +109,7 @@ class Page:
 
     def _text(self, raw: str) -> None:
         if not self._muted_by:
-            self._pieces.append(html.unescape(raw))
+            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("&#0;", raw)) if "&" in raw else raw)
             self._link_chars += len(raw.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
@@ -128,12 +131,16 @@ class Page:
             self._inline(name, attributes, is_end)
 
     def _inline(self, name: str, attributes: str, is_end: bool) -> None:
-        """Note links, and leave out the text of inline furniture without breaking the block around it."""
+        """Note links, and leave out the text of controls and inline furniture without breaking the block around it."""
         if name == "a":
             self._in_link = not is_end and "href" in attributes.lower()
         if self._muted_by:
             if name == self._muted_by[-1]:
                 self._muted_by = self._muted_by[:-1] if is_end else [*self._muted_by, name]
+        elif is_end or attributes.endswith("/"):
+            return
+        elif name in _CONTROL_TAGS:
+            self._muted_by = [name]
         elif re.search("class|hidden|style", attributes) and self._open[-1].tag.name != "pre":
             self._muted_by = [name] if _read_tag(name, attributes).is_furniture else []
 

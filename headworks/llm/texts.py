@@ -30,7 +30,12 @@ class Kind(enum.IntFlag):
     EXCLAMATION = enum.auto()
 
 
-_LISTED_KINDS = {Kind.SPACE: " \t\n\v\f\r", Kind.SYMBOL: "#*$%&|<>", Kind.FULL_STOP: ".?。？", Kind.EXCLAMATION: "!！"}
+_LISTED_KINDS = {
+    Kind.SPACE: " \t\n\v\f\r",
+    Kind.SYMBOL: "#*$%&|<>",
+    Kind.FULL_STOP: ".?。？",
+    Kind.EXCLAMATION: "!！",
+}
 _CATEGORY_KINDS = {"L": Kind.LETTER, "Lu": Kind.CAPITAL, "M": Kind.ACCENT, "P": Kind.PUNCTUATION, "S": Kind.PUNCTUATION}
 
 

@@ -103,6 +103,8 @@ def write_token_files(
     if not 0 <= percentile <= 100:
         raise ValueError("percentile must be between 0 and 100")
     spark, target = docs.sparkSession, Location(docs.sparkSession, folder)
+    if (target / MANIFEST).exists():
+        raise FileExistsError(f"{folder} already holds token files")
     tokenizer, folder_uri = broadcast_tokenizer(spark, tokenizer_path), target.absolute()
 
     def chunks_by_file(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -28,7 +28,8 @@ CLASHING_NAMES = """row text_key ids part position start length offset sequence_
 _AWKWARD_PIECES = [
     *"abAB1.,'<|!",
     *(" ", "  ", "\n", "\t", "\r\n", "\0", "\x1c", "\x85", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}"),
-    *("the", "ing", "'s", "'ll", "'RE", "<|endoftext|>", "<|startoftext|>", "endoftext|>", "é", "ß", "İ", "ΑΣ", "水", "🚰"),
+    *("the", "ing", "'s", "'ll", "'RE", "<|endoftext|>", "<|startoftext|>", "endoftext|>"),
+    *("é", "ß", "İ", "ΑΣ", "水", "🚰"),
     *("\N{COMBINING ACUTE ACCENT}", "\N{COMBINING DOT BELOW}", "\N{COMBINING LONG SOLIDUS OVERLAY}"),
     *("\N{HANGUL CHOSEONG KIYEOK}", "\N{HANGUL JUNGSEONG A}", "\N{HANGUL JONGSEONG KIYEOK}"),
 ]
@@ -62,7 +63,8 @@ ODD_ROWS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id and text, with extra columns whose names clash with the operators' own."""
-    return frame(spark, "doc_id bigint, text string", rows).select("*", *(F.lit("extra").alias(n) for n in CLASHING_NAMES))
+    extras = (F.lit("extra").alias(name) for name in CLASHING_NAMES)
+    return frame(spark, "doc_id bigint, text string", rows).select("*", *extras)
 
 
 def rows_of(df: DataFrame) -> list[tuple]:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from headworks.session import materialize
+from headworks.sources.store import Store
 from tests.llm.corpus import BYTE_BPE, ODD_ROWS, documents, library_ids, prose, unpack
 
 NOTICE = "Copyright {} by the water board, all rights reserved."
@@ -25,13 +25,12 @@ def input_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def tables(spark, input_dir) -> list:
+def tables(spark, input_dir, tmp_path_factory) -> list:
     """The input, and what the run stored after each stage."""
-    stored = [spark.read.parquet(f"{input_dir}/documents.parquet")]
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(corpus_pipeline, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
-        corpus_pipeline.run(spark, input_dir)
-    return stored
+    store = Store(spark, str(tmp_path_factory.mktemp("stages")))
+    corpus_pipeline.run(spark, input_dir, store.root.path)
+    stored = (store.read_table(f"corpus_{name}") for name, _ in corpus_pipeline.STAGES)
+    return [spark.read.parquet(f"{input_dir}/documents.parquet"), *stored]
 
 
 def test_each_stage_drops_what_is_meant_for_it_and_keeps_the_columns(tables):

@@ -46,7 +46,8 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
 
 
 def test_switches_within_a_text_are_found(spark, model):
-    parts = [(language, spoken(language, 500 + at, 7)) for at, language in enumerate(["north", "east", "south", "north"])]
+    order = ["north", "east", "south", "north"]
+    parts = [(language, spoken(language, 500 + at, 7)) for at, language in enumerate(order)]
     text = "🚰 " + ", ".join(part for _, part in parts).upper()
     spans = language_spans(documents(spark, [(1, text), (2, None), (3, "42")]), model).collect()
     assert [(span.lang, text[span.start : span.end].lower()) for span in spans] == parts

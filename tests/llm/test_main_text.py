@@ -31,7 +31,8 @@ LAYOUTS = {
         <div class="x">{comments}</div><div class="w">{noise}</div>""",
     "no classes": """<div>{menu}</div><div><p>{notice}</p></div><div><h2>{title}</h2>{body}</div><div>{noise}</div>""",
     "table": """<table><tr><td colspan=2>{notice}<tr><td>{menu}<td><h1>{title}</h1>{body}<tr><td>{noise}</table>""",
-    "title apart": """<h1>{title}</h1><div class="a">{menu}</div><div class="b">{body}</div><div class="c">{noise}</div>""",
+    "title apart": """<h1>{title}</h1><div class="a">{menu}</div><div class="b">{body}</div>
+        <div class="c">{noise}</div>""",
 }
 
 
@@ -103,8 +104,10 @@ def test_a_lone_page_and_a_host_of_copies_keep_their_article(layout):
         ("<nav>menu</nav><article></article><footer>end</footer>", ""),
         ("<article><h1>T</h1><section><p>a</p></section><table><tr><td>b<td>c</table></article>", "T\na\nb\nc"),
         ("<div>" * 5000 + "deep", "deep"),
+        ('<div><button>Menu</div><p>a <svg/>b <select><option>no</select>c<script id="<">no</script>', "a b c"),
+        ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
     ],
-    ids=range(7),
+    ids=range(9),
 )
 def test_markup_is_repaired_decoded_and_dropped(markup, text):
     assert main_text(markup) == text
@@ -128,7 +131,7 @@ def test_hosts_and_odd_rows(spark, monkeypatch, max_broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
     long = [line(at, 10) for at in range(5000)]
     rows = [
-        (number, f"https://{'Site' if number % 2 else 'site'}{site}.example:80/{number}", *page_and_article(layout, number))
+        (number, f"https://{'sS'[number % 2]}ite{site}.example:80/{number}", *page_and_article(layout, number))
         for site, layout in enumerate(LAYOUTS)
         for number in range(1, 9)
     ]
@@ -153,7 +156,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_sample_pages_give_their_article_elements(spark):
-    pages = queries.wrapper_extraction(spark, SMALL).join(queries.read_table(spark, SMALL, "pages"), "page_id").collect()
+    sources = queries.read_table(spark, SMALL, "pages")
+    pages = queries.wrapper_extraction(spark, SMALL).join(sources, "page_id").collect()
     assert len(pages) == 250
     for page in pages:
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.html, re.DOTALL)[1])

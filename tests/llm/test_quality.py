@@ -31,10 +31,11 @@ def count_by_hand(text: str | None) -> tuple:
     seen = Counter(windows)
     repeated = {at + ahead for at, window in enumerate(windows) if seen[window] > 1 for ahead in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return len(words), len("".join(words)), symbols, len(lines), len(lines) - len(set(lines)), len(repeated), len(set(words))
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, len(lines), n_dup_lines, len(repeated), len(set(words))
 
 
-repetitive_texts = st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "#", "a-long-word ", "a-long-ward "])).map("".join)
+repetitive_texts = st.lists(st.sampled_from(["a ", "b ", "a\n", "\n", "#", "a-long-one ", "a-long-onu "])).map("".join)
 
 
 @settings(max_examples=300, deadline=None)
@@ -74,7 +75,8 @@ def test_the_sample_puts_the_cheaper_of_two_equal_rules_first(spark):
     slow = rules.Rule("slow", lambda text: text.n_words < min(50, sum(range(2_000_000))))
     docs = documents(spark, [(size, prose(size, size)) for size in range(0, 200, 5)])
     first, second = rules.plan_cascade(docs, [slow, rules.RULES[0]]).steps
-    assert (first.rule.name, first.selectivity, second.selectivity) == ("too_short", 0.25, 0) and first.cost < second.cost
+    assert (first.rule.name, first.selectivity, second.selectivity) == ("too_short", 0.25, 0)
+    assert first.cost < second.cost
 
 
 def test_each_rule_catches_its_junk_in_any_order():

@@ -1,5 +1,6 @@
 import json
 import random
+import re
 from functools import cache
 
 import pytest
@@ -48,7 +49,7 @@ def test_text_in_pieces_of_any_size_gives_the_ids_of_the_library(path, text, siz
 
 
 @both_vocabularies
-@pytest.mark.parametrize("unit", ["a", "ab", "-", "='", " ", "\n", "7", "水", "".join(prose(1).split()).replace(".", "")])
+@pytest.mark.parametrize("unit", ["a", "ab", "-", "='", " ", "\n", "7", "水", re.sub(r"\W", "", prose(1))])
 def test_an_endless_word_needs_constant_memory(path, unit):
     text, encoder, ids = (unit * 6000)[:6000], bpe.StreamEncoder(vocabulary(path)), []
     for at in range(0, len(text), 97):

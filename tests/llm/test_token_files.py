@@ -3,7 +3,6 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
 from headworks.llm import pfor
 from headworks.llm.arrays import offsets_of
@@ -64,5 +63,6 @@ def test_a_task_starts_new_files_and_any_range_of_one_can_be_read(spark, configu
 def test_an_empty_table_gives_an_empty_folder_that_is_not_written_twice(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), BYTE_BPE).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError):
         write_token_files(documents(spark, [(1, "text")]), str(tmp_path), BYTE_BPE)
+    assert not list(tmp_path.glob("*.pfor"))

@@ -10,7 +10,8 @@ from tests.support import evaluate, frame, plan_of
 
 
 def fingerprints(spark, texts, winnowing=Winnowing()) -> list[list[tuple]]:
-    return [list(map(tuple, found)) for found in evaluate(spark, winnowing.fingerprint(F.col("text")), "text string", texts)]
+    found = evaluate(spark, winnowing.fingerprint(F.col("text")), "text string", texts)
+    return [list(map(tuple, entries)) for entries in found]
 
 
 def from_scratch(units: list[int], k: int) -> list[int]:
@@ -41,7 +42,7 @@ def test_a_passage_of_the_guaranteed_length_is_always_located_and_a_short_one_ne
         return f"{prose(seed + 1000 * before, before)} {prose(-seed, length)} {prose(seed + 2000 * before + 1, 30)}"
 
     for length, is_found in ((4 + 8 - 1, True), (4 - 1, False)):
-        ours, theirs = (fingerprints(spark, [around(seed, before, length) for seed in range(1, 100)]) for before in (13, 20))
+        ours, theirs = (fingerprints(spark, [around(seed, at, length) for seed in range(1, 100)]) for at in (13, 20))
         for one, other in zip(ours, theirs):
             shifts = {there - here for here, value in one for there, same in other if value == same}
             assert shifts == ({20 - 13} if is_found else set())
@@ -61,7 +62,8 @@ def test_scripts_without_spaces_are_hashed_by_character(spark):
 
 
 def test_likeness_and_the_text_form(spark):
-    pairs = [(prose(1), prose(1)), (prose(1), prose(2)), (None, " "), ("", "a"), ("??", "!!"), (prose(1, 800), prose(1, 400))]
+    pairs = [(prose(1), prose(1)), (prose(1), prose(2)), (None, " "), ("", "a"), ("??", "!!")]
+    pairs.append((prose(1, 800), prose(1, 400)))
     one, other = (Winnowing().fingerprint(F.col(name)) for name in "ab")
     found = frame(spark, "a string, b string", pairs).select(likeness(one, other), as_text(one)).collect()
     assert [row[0] for row in found] == [1, 0, 1, 0, 0, pytest.approx(0.5, abs=0.1)]
