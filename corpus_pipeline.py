@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return documents with the columns that they were given.
+
+    spark-submit corpus_pipeline.py --input <folder with documents.parquet> --output <folder>
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +20,8 @@ from headworks.llm.quality_rules import keep_passing, plan_cascade
 from headworks.llm.queries import BYTE_VOCABULARY, read_table
 from headworks.llm.tokens import tokenizer_file
 from headworks.llm.weak_labels import fit_quality_model, keep_good
-from headworks.session import materialize
+from headworks.session import build_session, releasing_scratch
+from headworks.sources.store import Store
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +65,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored in the shared scratch folder and read again.
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's documents. Each result is stored as ``corpus_<stage>`` and read again.
 
     An empty table passes through every stage and gives no pieces.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    store, docs = Store(spark, output_dir), read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with releasing_scratch():
+            docs = store.write_table(f"corpus_{name}", stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("--input", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="folder for the result of every stage")
+    arguments = parser.parse_args()
+    run(build_session("corpus-pipeline"), arguments.input, arguments.output)
