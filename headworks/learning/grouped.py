@@ -22,13 +22,13 @@ from headworks.session import materialize
 log = logging.getLogger(__name__)
 
 # A logistic fit ends once a step changes no group's mean log-loss by more than this.
-LOSS_TOLERANCE = 1e-6
+LOSS_TOLERANCE = 1e-4
 MAX_NEWTON_STEPS = 50
 
 # Enlarges the diagonal just enough for constant or collinear features to have a solution.
 _RIDGE = 1e-9
 
-# Log-odds are kept within this while fitting, so that perfectly separated classes keep a weight.
+# Rows are weighted as if their log-odds were within this, so that perfectly separated classes keep a weight.
 _MAX_LOG_ODDS = 15.0
 
 # Gauss-Jordan elimination. The matrix is positive definite, so it needs no pivoting.
@@ -106,7 +106,7 @@ def fit_logistic_by_group(
     chance = _sigmoid(log_odds)
     variance = chance * (1 - chance)
     step = {
-        "_response": log_odds + (F.col(label) - chance) / variance,
+        "_response": F.col("_log_odds") + (F.col(label) - chance) / variance,
         "_weight": F.col(weight) * variance,
         "_loss": F.col(weight) * (F.log1p(F.exp(log_odds)) - F.col(label) * log_odds),
         "_size": F.col(weight),
