@@ -98,6 +98,12 @@ def _outside_furniture(slots: Sequence[_Filled]) -> list[_Filled]:
     return [filled for filled, own in zip(slots, marks) if is_free(filled, own)]
 
 
+def _is_one_of_several(parent: Node, part: Node) -> bool:
+    """Whether a node is a section or paragraph among others of its kind."""
+    is_named = part.tag.style or part.tag.name == "section"
+    return part.repeated or parent.repeated or bool(is_named and sum(node.tag == part.tag for node in parent.body) > 1)
+
+
 def _region(title: _Filled | None, anchor: _Filled, everything: Sequence[_Filled]) -> Node:
     """The node that holds the article, given the slot of its main text."""
     containers = anchor.containers
@@ -107,7 +113,7 @@ def _region(title: _Filled | None, anchor: _Filled, everything: Sequence[_Filled
             return articles[-1]
     if shared and not all(filled.under(shared[-1]) for filled in everything):
         return shared[-1]
-    while len(containers) > 1 and (containers[-1].repeated or containers[-2].repeated):
+    while len(containers) > 1 and _is_one_of_several(*containers[-2:]):
         containers.pop()
     return containers[-1]
 

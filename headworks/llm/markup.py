@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
     cookie cookies consent gdpr notice alert disclaimer popup modal dialog newsletter subscribe signup login
     share sharing social comment comments reply replies discussion""".split()
 )
+_CONTENT_NAME = re.compile(r"(?:(?:article|content|entry|main|post|story|body|text)[-_]?)+", re.IGNORECASE)
 _HEADER_WORDS = frozenset({"header", "masthead", "banner"})
 
 # Browsers also stop nesting at some depth. Deeper elements become siblings, and keep their text.
@@ -75,8 +76,10 @@ class Element:
 def _read_tag(name: str, attribute_text: str) -> Tag:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
     names = [word for key in ("class", "id", "role") for word in attributes.get(key, "").split()]
-    # Classes such as "has-sidebar" or "tag-social" describe the content, not the element.
-    own_names = " ".join(word for word in names if not re.match("(has|with|no|tag|category)[-_]", word))
+    # "has-sidebar" and "tag-social" describe the content, and so does "ads-enabled" after "post-body".
+    is_content = bool(names and _CONTENT_NAME.fullmatch(names[0]))
+    describes = r"\w+[-_]" if is_content else "(has|with|no|tag|category)[-_]"
+    own_names = " ".join(word for word in names if not re.match(describes, word))
     words = {word.lower() for word in re.findall("[A-Z]?[a-z]+(?![a-z]*[0-9]+[a-z])|[A-Z]+", own_names)}
     marks = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
     if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):

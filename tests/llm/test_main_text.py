@@ -106,8 +106,10 @@ def test_a_lone_page_and_a_host_of_copies_keep_their_article(layout):
         ("<div>" * 5000 + "deep", "deep"),
         ('<div><button>Menu</div><p>a <svg/>b <select><option>no</select>c<script id="<">no</script>', "a b c"),
         ("<p>&#" + "9" * 5000 + ";", "\N{REPLACEMENT CHARACTER}"),
+        ('<div class="post-body ads-enabled">a</div><div class="post comment">no</div>', "a"),
+        ('<div><div class="part"><p>first</div><div class="part"><p>second</div></div><div>x</div>', "first\nsecond"),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_markup_is_repaired_decoded_and_dropped(markup, text):
     assert main_text(markup) == text
