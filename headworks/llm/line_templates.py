@@ -11,9 +11,9 @@ places. That takes only aggregates and joins, so no leaf has to fit in a task, h
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headworks.llm.tasks import packed_rows
@@ -88,10 +88,26 @@ class Boilerplate:
         template = F.array_join(F.sort_array(F.collect_list(F.struct("place", "field")))["field"], " ")
         return fields.groupBy("template_id", "n_documents").agg(template.alias("template")).drop("template_id")
 
+    def sparing_copies(self, max_length_spread: float = 0.15) -> Boilerplate:
+        """Leave out the templates whose texts consist mostly of recurring lines, and are all about equally long.
+
+        Those are the lines of an article with many edited copies. Stripping them would leave scraps of the copies
+        that near-duplicate detection no longer recognises. The spread is a standard deviation over its mean. A
+        template stays boilerplate if a third of its texts have hardly any other recurring lines.
+        """
+        lines = join_stored(self.occurrences, self.variants, "variant", "doc_id")
+        of_texts = lines.select("text_key", "number", "share", "template_id").distinct()
+        covered = of_texts.withColumn("covered", F.sum("share").over(Window.partitionBy("text_key")))
+        is_content = (F.avg("covered") > 0.5) & (3 * F.count_if(F.col("covered") < 0.2) < F.count("*"))
+        is_copied = is_content & (F.stddev_pop("share") <= max_length_spread * F.avg("share"))
+        copied = materialize(covered.groupBy("template_id").agg(is_copied.alias("is_copied")).where("is_copied"))
+        others = join_stored(self.variants, copied, "template_id", "variant", "left_anti")
+        return replace(self, variants=materialize(others))
+
     def _stripped(self, keep_first: bool) -> DataFrame:
         dropped = join_stored(self.occurrences, self.variants, "variant", "doc_id")
         if keep_first:
-            dropped = dropped.where(~F.col("doc_id").eqNullSafe(F.col("first_id")))
+            dropped = dropped.where(F.col("text_key") != F.col("first_text"))
         rows = _with_line_numbers(packed_rows(self.docs), dropped, "left")
         # The lines that stay are the slices between the dropped ones.
         gaps = F.concat(F.array(F.lit(-1)), F.sort_array("numbers"))
@@ -110,8 +126,8 @@ class Boilerplate:
     def report(self, keep_first: bool = False) -> DataFrame:
         """For each row: ``doc_id``, its ``text`` without the recurring lines, and ``n_dropped_lines``.
 
-        With ``keep_first``, the document with the smallest id keeps its lines of a template, so that a large group of
-        near copies does not lose its content altogether. Blank lines stay. A null text stays null, and a text that
+        With ``keep_first``, the document with the smallest id and its exact copies keep their lines of a template, so
+        that a much quoted passage is not lost altogether. Blank lines stay. A null text stays null, and a text that
         loses all its lines becomes empty.
         """
         return self._stripped(keep_first).drop("row")
@@ -123,12 +139,14 @@ class Boilerplate:
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Where each line stands, and its hashes. A leaf with too few lines for any template to recur is left out."""
+    """Each line's place, share of its text and variant. Leaves with too few lines for a template are left out."""
     numbered = F.posexplode(_lines(F.col("row.text"))).alias("number", "line")
-    rows = packed_rows(docs).select("doc_id", "text_key", numbered)
+    sized = packed_rows(docs).withColumn("size", F.octet_length(F.col("row.text").cast("string")) + 1)
+    rows = sized.select("doc_id", "text_key", "size", numbered)
+    share = ((F.octet_length("line") + 1) / F.col("size")).cast("float").alias("share")
     hashes = tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("variant")
     parsed = _with_tokens(rows.where(F.col("line").rlike(r"\S")))
-    lines = materialize(parsed.select("doc_id", "text_key", "number", *hashes))
+    lines = materialize(parsed.select("doc_id", "text_key", "number", share, *hashes))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
     return materialize(join_stored(lines, materialize(busy), "leaf", "doc_id").drop("leaf"))
 
@@ -162,8 +180,9 @@ def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Bo
     occurrences = _lines_in_busy_leaves(docs, tree)
     spellings = _spell_variants(docs, occurrences)
     assigned = _assign_templates(spellings, tree)
-    reach = F.count_distinct("text_key").alias("n_documents"), F.min("doc_id").alias("first_id")
-    templates = join_stored(occurrences, assigned, "variant", "doc_id").groupBy("template_id").agg(*reach)
+    holders = join_stored(occurrences, assigned, "variant", "doc_id").groupBy("template_id", "text_key")
+    reach = F.count("*").alias("n_documents"), F.min(F.struct("first_id", "text_key"))["text_key"].alias("first_text")
+    templates = holders.agg(F.min("doc_id").alias("first_id")).groupBy("template_id").agg(*reach)
     recurring = materialize(templates.where(F.col("n_documents") >= tree.min_documents))
     variants = materialize(join_stored(assigned, recurring, "template_id", "variant"))
     return Boilerplate(docs, occurrences, variants, spellings)

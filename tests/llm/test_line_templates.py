@@ -67,6 +67,22 @@ def test_the_first_document_can_keep_its_lines_and_emptied_ones_are_dropped(docs
     assert rows_of(stripped.select("doc_id", "text")) == in_order([ROWS[0], *others, *COPIES, *ODD_ROWS])
 
 
+def test_edited_copies_can_be_spared_and_exact_copies_are_treated_alike(spark):
+    notice, words = "\nAll rights reserved.", prose(77).split(" ")
+    edited = [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(10)]
+    texts = [prose(1), *edited, *map(prose, range(1, 9))]
+    boilerplate = find_boilerplate(documents(spark, [(i, text + notice) for i, text in enumerate(texts)]))
+    assert boilerplate.report().where("text = ''").count() > 5
+    expected = ((i, text + notice, 0) if text == prose(1) else (i, text, 1) for i, text in enumerate(texts))
+    assert rows_of(boilerplate.sparing_copies().report(keep_first=True)) == in_order(expected)
+
+
+def test_a_long_passage_in_unlike_documents_is_not_spared(spark):
+    rows = [(seed, prose(seed, 10 * seed)) for seed in range(1, 10)]
+    docs = documents(spark, [(doc_id, f"{text}\n{prose(0, 100)}") for doc_id, text in rows])
+    assert rows_of(find_boilerplate(docs).sparing_copies().report().drop("n_dropped_lines")) == rows
+
+
 def test_a_hot_leaf_with_two_templates_is_salted_and_stripped_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rng, forms = random.Random(0), ["Written by {} for the morning paper", "Written by our own reporter in {}"]
