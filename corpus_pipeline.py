@@ -37,10 +37,10 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip recurring lines from all but the first document that has them, and bring ``n_chars`` up to date.
 
-    The first keeps them so that a much copied article survives once. A document that had nothing else is dropped;
+    Copies of an article are left whole for the next stage. A document that had nothing but boilerplate is dropped;
     one that came without text is passed on.
     """
-    stripped = find_boilerplate(docs).strip_documents(keep_first=True)
+    stripped = find_boilerplate(docs).sparing_copies().strip_documents(keep_first=True)
     if "n_chars" not in docs.columns:
         return stripped
     return stripped.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
