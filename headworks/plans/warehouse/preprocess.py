@@ -54,12 +54,16 @@ def preprocess_run(spark: SparkSession, input_dir: str, output_dir: str | None =
     tables = prepare_tables(raw, store, *STAR_TABLES)
     sampled = (*STAR_TABLES["fact_demand"].sources, "supply_records")
     build_once(raw, store, "ml_sample", sampled, lambda: model_sample(tables["fact_demand"], tables["fact_supply"]))
+
+    def size_bytes(name: str) -> int:
+        return (store.revisions("tables", name).current() or raw.location(STAR_TABLES[name].sources[0])).size_bytes()
+
     return union_all(
         table.select(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.lit(len(table.columns)).alias("column_count"),
-            F.lit(store.revisions("tables", name).current().size_bytes()).cast("bigint").alias("size_bytes"),
+            F.lit(size_bytes(name)).cast("bigint").alias("size_bytes"),
         )
         for name, table in tables.items()
     )
