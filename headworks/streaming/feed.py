@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from headworks.operators.joins import broadcast_if_small
 from headworks.operators.skew import HotKeys, find_hot_keys
+from headworks.session import materialize
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import SCHEMAS
 from headworks.sources.store import Store
@@ -64,19 +66,20 @@ class Feed:
         return find_hot_keys(rows, key)
 
     def thin_copies(self, rows: DataFrame, table: str) -> DataFrame:
-        """If one record floods this run, drop most of its copies before they all go to one task.
+        """If a record floods this run, let only its first copy in each file go on to the task that owns its id.
 
-        Streaming deduplication has no map-side step of its own.
+        Streaming deduplication has no map-side step, so a batch aggregate, which has one, finds those copies.
+        ``rows`` is a selection of :meth:`arrivals`. A file that comes after the aggregate passes unthinned.
         """
         (row_id,) = SCHEMAS[table].primary_key
-        if not self.hot_keys(table, row_id):
+        if not (hot := self.hot_keys(table, row_id)):
             return rows
-
-        def first_in_each_batch(batches):
-            for batch in batches:
-                yield batch.filter(~batch[row_id].to_pandas().duplicated().to_numpy())
-
-        return rows.mapInArrow(first_in_each_batch, rows.schema)
+        file, position = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+        copies = self.spark.read.schema(SCHEMAS[table].ddl).parquet(self.raw.arrivals_path(table)).where(hot.is_hot())
+        firsts = copies.groupBy(F.col(row_id).alias("_id"), file.alias("_file")).agg(F.min(position).alias("_first"))
+        located = rows.select("*", file.alias("_in_file"), position.alias("_position"))
+        is_later_copy = F.expr(f"{row_id} = _id AND _in_file = _file AND _position > _first")
+        return located.join(broadcast_if_small(materialize(firsts)), is_later_copy, "left_anti").select(*rows.columns)
 
     def first_deliveries(self, rows: DataFrame, table: str) -> DataFrame:
         """Pass each record of ``table`` on once, however often and however late it comes again."""

@@ -1,5 +1,6 @@
 """Feeds are stopped and restarted over shuffled, repeated and skewed rows, and must end as a batch query would."""
 
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 
 from headworks import streaming
 from headworks.jobs import JOBS, JOBS_BY_AREA
+from headworks.operators import joins
 from headworks.plans.warehouse.deliveries import export_csv_delivery, load_csv_delivery
 from headworks.sources.keyed_table import KeyedTable
 from headworks.sources.store import Store
@@ -145,6 +147,24 @@ def test_a_key_that_turns_hot_is_spread_and_matched_readings_stop_waiting(spark,
     assert run_and_count() == (22_999, 1) and (salted[0], salted[-1]) == ([], ["D8"])
 
 
+@pytest.mark.parametrize("max_broadcast_bytes", [-1, 10**9], ids=["shuffled", "broadcast"])
+def test_a_flooding_record_is_thinned_to_one_copy_a_file(
+    spark, tmp_path, output, configure, monkeypatch, max_broadcast_bytes
+):
+    def run() -> Counter:
+        feed = Feed(spark, "thinned", folder, output)
+        ids = feed.arrivals("supply_records").select("supply_id")
+        return Counter(column(feed.append(feed.thin_copies(ids, "supply_records")), "supply_id"))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    folder = build_input(tmp_path, supply_records=[reading("quiet")] * 2)
+    assert run() == {"quiet": 2}
+    for other in ("before", "after"):
+        deliver(tmp_path, "supply_records", [reading(other), *[reading("flood")] * 25_000])
+    assert run() == {"quiet": 2, "before": 1, "after": 1, "flood": 2}
+
+
 def test_a_match_that_stops_half_way_is_completed_without_repeats(spark, output):
     def stop(*_):
         raise InterruptedError("stopped before the waiting readings")
