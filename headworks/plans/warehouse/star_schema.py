@@ -14,7 +14,7 @@ from headworks.operators.aggregates import union_all
 from headworks.operators.quality import key_violations
 from headworks.plans.warehouse import dimensions, facts
 from headworks.session import concurrently
-from headworks.sources.catalog import ExternalTable, database_definition
+from headworks.sources.catalog import ExternalTable, database_definitions
 from headworks.sources.database import replace_database_table
 from headworks.sources.raw import RawTables
 from headworks.sources.schemas import PARENT_TABLES, RAW_TABLES
@@ -105,16 +105,17 @@ def star_schema_load(
     """Fill the star schema as named tables for reporting tools, and count each table's rows by city.
 
     Dimensions are loaded before facts, and facts are filed by city. The table definitions are also stored as a
-    SQL script, with which another session or catalog can attach the same files.
+    SQL script, with which another session or catalog can attach the same files, or move on from an earlier load.
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
-    create_database = database_definition(database, (store.root / "databases" / database).absolute())
-    spark.sql(create_database)
+    create_databases = database_definitions(database, store.root / "databases")
+    for statement in create_databases:
+        spark.sql(statement)
     tables = []
     for group in (DIMENSIONS, FACTS):
         tables += concurrently(spark, *(partial(_load_table, raw, store, database, name) for name in group))
 
-    script = [create_database, *(statement for table in tables for statement in table.statements())]
+    script = [*create_databases, *(statement for table in tables for statement in table.statements())]
     store.revisions("scripts", "star_schema").save_text("star_schema.sql", ";\n\n".join(script) + ";\n")
     loaded = union_all(
         spark.table(table.full_name).select(F.lit(table.name).alias("table_name"), "city_id") for table in tables

@@ -1,19 +1,33 @@
-"""Named tables in the session's catalog, for reporting tools that speak SQL."""
+"""Named tables in the session's catalog, for reporting tools that speak SQL.
+
+Each load is declared as an external table of its own, in the database ``<name>_loads``. The name that tools use is a
+view, which moves to the new table in one statement once that is complete. Readers therefore see the old load or the
+new one, and nothing is ever dropped.
+"""
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headworks.sources.files import Location
+
+_LOADS = "_loads"
+
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def database_definition(name: str, location: str) -> str:
-    return f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted(location)}"
+def database_definitions(database: str, folder: Location) -> list[str]:
+    """The SQL that defines a database, and the one that holds its loads."""
+    return [
+        f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION {_quoted((folder / name).absolute())}"
+        for name in (database, database + _LOADS)
+    ]
 
 
 @dataclass(frozen=True)
@@ -32,27 +46,21 @@ class ExternalTable:
         return f"`{self.database}`.`{self.name}`"
 
     def statements(self) -> list[str]:
-        """The SQL that defines the table."""
+        """The SQL that declares these files and points the name at them, whatever it pointed to before."""
+        load = f"`{self.database}{_LOADS}`.`{self.name}_{hashlib.sha256(repr(self).encode()).hexdigest()[:12]}`"
         columns = ",\n".join(f"  `{name}` {kind.upper()}" for name, kind in self.columns)
-        create = f"CREATE TABLE IF NOT EXISTS {self.full_name} (\n{columns}\n)\nUSING parquet"
-        place = f"COMMENT {_quoted(self.comment)}\nLOCATION {_quoted(self.location)}"
-        if self.partition_column is None:
-            return [f"{create}\n{place}"]
+        create = f"CREATE TABLE IF NOT EXISTS {load} (\n{columns}\n)\nUSING parquet\nLOCATION {_quoted(self.location)}"
+        partitioned = f"{create}\nPARTITIONED BY (`{self.partition_column}`)", f"ALTER TABLE {load} RECOVER PARTITIONS"
         return [
-            f"{create}\nPARTITIONED BY (`{self.partition_column}`)\n{place}",
-            f"ALTER TABLE {self.full_name} RECOVER PARTITIONS",
+            *(partitioned if self.partition_column else [create]),
+            f"CREATE VIEW IF NOT EXISTS {self.full_name} COMMENT {_quoted(self.comment)} AS SELECT * FROM {load}",
+            f"ALTER VIEW {self.full_name} AS SELECT * FROM {load}",
         ]
 
     def register(self, spark: SparkSession) -> DataFrame:
-        """Point the name at these files, in place of any it pointed to before, and return the table.
-
-        The table is completed under another name first, so that readers never find it without its partitions.
-        """
-        draft = replace(self, name=f"{self.name}_draft")
-        for name in (self.full_name, draft.full_name):
-            if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table; replacing it would delete data")
-        swap = (f"DROP TABLE IF EXISTS {self.full_name}", f"ALTER TABLE {draft.full_name} RENAME TO {self.full_name}")
-        for statement in (f"DROP TABLE IF EXISTS {draft.full_name}", *draft.statements(), *swap):
+        """Run the statements and return the table. A name that belongs to a table of its own is left alone."""
+        if spark.catalog.tableExists(self.full_name) and spark.catalog.getTable(self.full_name).tableType != "VIEW":
+            raise ValueError(f"{self.full_name} is not a view; replacing it could delete data, so drop it yourself")
+        for statement in self.statements():
             spark.sql(statement)
         return spark.table(self.full_name)

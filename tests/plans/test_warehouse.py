@@ -119,9 +119,10 @@ def test_the_star_schema_can_be_loaded_again_and_attached_by_script(spark, outpu
     assert_same_rows(star_schema.star_schema_load(spark, TINY, os.path.relpath(output), database="reloaded"), first)
 
     readings = spark.table("reloaded.fact_supply").count()
-    spark.sql("DROP TABLE reloaded.fact_supply")
+    for database in ("reloaded", "reloaded_loads"):
+        spark.sql(f"DROP DATABASE {database} CASCADE")
     script = (current_revision(output, "scripts", "star_schema") / "star_schema.sql").read_text()
-    assert script.count(f"LOCATION 'file:{output}/") == 1 + len(star_schema.STAR_TABLES)
+    assert script.count(f"LOCATION 'file:{output}/") == 2 + len(star_schema.STAR_TABLES)
     for statement in script.split(";\n")[:-1]:
         spark.sql(statement)
     assert spark.table("reloaded.fact_supply").count() == readings
@@ -147,7 +148,7 @@ def test_facts_and_archives_are_sorted_for_their_lookups(spark, output):
 def test_a_table_that_owns_its_data_is_not_replaced(spark, output):
     spark.sql("CREATE DATABASE owned")
     spark.range(3).write.saveAsTable("owned.dim_tariff")
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="could delete data"):
         star_schema.star_schema_load(spark, TINY, output, database="owned")
     assert spark.table("owned.dim_tariff").count() == 3
 
