@@ -12,6 +12,7 @@ shows which slots hold the article, also on a page where the article is shorter
 from __future__ import annotations
 
 import pickle
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, reduce
 from hashlib import blake2b
@@ -79,21 +80,26 @@ def _outside_furniture(slots: Sequence[_Filled]) -> list[_Filled]:
     """
     marks = [[node for node in filled.path if node.tag.is_furniture] for filled in slots]
     suspects = {
-        id(node): node
+        id(node)
         for filled in slots
         for depth, inner in enumerate(filled.path)
         if inner.tag.name in ("h1", "main")
         for node in filled.path[:depth]
         if node.tag.is_furniture and not node.tag.is_header
     }
+    weight_under = Counter()
+    for filled, own in zip(slots, marks) if suspects else ():
+        weight_under.update(dict.fromkeys(map(id, own), filled.weight))
     half = sum(filled.weight for filled in slots) / 2
-    frames = {key for key, node in suspects.items() if sum(one.weight for one in slots if one.under(node)) > half}
+    frames = {key for key in suspects if weight_under[key] > half}
 
     def is_free(filled: _Filled, own: Sequence[Node]) -> bool:
         own = [node for node in own if id(node) not in frames]
-        if own and all(node.tag.is_header for node in own) and filled.within("h1"):
+        if not own or not all(node.tag.is_header for node in own):
+            return not own
+        if filled.within("h1"):
             return filled.within("article", "main") or (filled.slot.pages > 1 and not filled.is_constant)
-        return not own
+        return filled.within("article") and filled.within(*HEADINGS)
 
     return [filled for filled, own in zip(slots, marks) if is_free(filled, own)]
 
@@ -142,12 +148,13 @@ def _without_inserts(
     inside = [filled for filled in slots if filled.under(region)]
     anchor = anchor or max(inside, key=lambda filled: filled.weight)
     own_tags = {node.tag for node in anchor.path}
+    slots_under = Counter(id(node) for filled in inside for node in filled.path)
 
     def is_insert(filled: _Filled) -> bool:
         is_links = 2 * filled.slot.link_chars > filled.slot.chars and not filled.within(*HEADINGS)
         is_usual = filled.slot.pages >= max(_PAGES_TO_TRUST, anchor.slot.pages / 2)
         lists = (node for node in filled.containers if node.repeated and node.tag not in own_tags)
-        is_record = any(sum(other.under(node) for other in inside) > 1 for node in lists if node.tag.name == "div")
+        is_record = any(slots_under[id(node)] > 1 for node in lists if node.tag.name == "div")
         return is_links or is_record or (filled.is_constant and is_usual and not anchor.is_constant)
 
     kept = [filled for filled in inside if filled is anchor or filled is title or not is_insert(filled)]

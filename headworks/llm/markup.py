@@ -17,6 +17,8 @@ _LAYOUT_TAGS = frozenset(
 _BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _LAYOUT_TAGS
 _BREAK_TAGS = frozenset("br hr html head body thead tbody tfoot".split())
 _CONTROL_TAGS = frozenset("button select label svg video audio object canvas".split())
+_RAW_TEXT_TAGS = frozenset("script style title textarea noscript noframes template iframe".split())
+_CODE_TAGS = frozenset("code samp kbd".split())
 _VOID_TAGS = frozenset("img input meta link base area col embed source track param wbr".split())
 # The open elements that a start tag closes without an end tag.
 _IMPLIED_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -37,15 +39,21 @@ _HEADER_WORDS = frozenset({"header", "masthead", "banner"})
 _MAX_DEPTH = 48
 
 _TOKEN = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (?P<opaque>script|style|title|textarea|noscript|template|iframe)(?=[\s>])
-             (?:[^>"']|"[^"]*"|'[^']*')*(?<!/)>.*?(?:</(?P=opaque)\s*>|\Z)
+    r"""<(?: !(?=--).*?(?:--!?>|\Z)
            | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
            | [!?][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-# Python refuses to convert a number of thousands of digits. It names no character in any case.
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_END_TAG = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE | re.ASCII) for name in _RAW_TEXT_TAGS}
+_START_OR_END_TAG = {
+    name: re.compile(rf"<(/?){name}(?=[\s/>])", re.IGNORECASE | re.ASCII) for name in _RAW_TEXT_TAGS | _CONTROL_TAGS
+}
+# Python refuses to convert thousands of digits. Eight that count already name no character.
+_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MAY_MARK = re.compile("class|hidden|style", re.IGNORECASE)
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Letters with digits among them are a generated name, and stay one word.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z]+(?:[0-9]+[a-z]+)*|[A-Z]+")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
 
@@ -75,19 +83,30 @@ class Element:
 @lru_cache(maxsize=4096)
 def _read_tag(name: str, attribute_text: str) -> Tag:
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attribute_text)}
-    names = [word for key in ("class", "id", "role") for word in attributes.get(key, "").split()]
+    # A heading's id repeats its words, as a target for links.
+    naming = ("class", "role") if name in HEADINGS else ("class", "id", "role")
+    names = [word for key in naming for word in attributes.get(key, "").split()]
     # "has-sidebar" and "tag-social" describe the content, and so does "ads-enabled" after "post-body".
     is_content = bool(names and _CONTENT_NAME.fullmatch(names[0]))
     describes = r"\w+[-_]" if is_content else "(has|with|no|tag|category)[-_]"
     own_names = " ".join(word for word in names if not re.match(describes, word))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+(?![a-z]*[0-9]+[a-z])|[A-Z]+", own_names)}
+    words = {word.lower() for word in _NAME_WORD.findall(own_names)}
     marks = (words & _FURNITURE_WORDS) | ({name} & _FURNITURE_TAGS)
-    if "hidden" in attributes or re.search(r"display\s*:\s*none", attributes.get("style", "")):
+    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         marks.add("hidden")
     style = re.sub(r"[-_]\d+|\d{3,}", "", names[0]) if names else ""
     return Tag(name, style, is_furniture=bool(marks), is_header=bool(marks) and marks <= _HEADER_WORDS)
 
 
+def _skip_content(markup: str, position: int, name: str, is_self_closed: bool) -> int:
+    """Where reading goes on after the start tag of a script or control: at its end tag, if it has one."""
+    if name in _RAW_TEXT_TAGS and not is_self_closed:
+        end = _END_TAG[name].search(markup, position)
+        return end.start() if end else len(markup)
+    following = _START_OR_END_TAG[name].search(markup, position)
+    return following.start() if following and following[1] else position
+
+
 class Page:
     """A page's ``root`` element and its ``blocks`` of text, decoded and with their white space collapsed."""
 
@@ -96,33 +115,37 @@ class Page:
         self.blocks: list[Block] = []
         self._open = [self.root]
         self._pieces: list[str] = []
-        self._link_chars, self._in_link = 0, False
+        self._link_chars, self._in_link, self._in_code = 0, False, False
         self._muted_by: list[str] = []
 
         position = 0
-        for token in _TOKEN.finditer(markup):
+        while token := _TOKEN.search(markup, position):
             if token.start() > position:
                 self._text(markup[position : token.start()])
             position = token.end()
-            _, is_end, name, attributes = token.groups()
+            is_end, name, attributes = token.groups()
             if name:
-                self._tag(name.lower(), attributes, bool(is_end))
+                name = name.lower()
+                self._tag(name, attributes, bool(is_end))
+                if not is_end and name in _START_OR_END_TAG:
+                    position = _skip_content(markup, position, name, attributes.endswith("/"))
         self._text(markup[position:])
         self._end_block()
 
     def _text(self, raw: str) -> None:
         if not self._muted_by:
-            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub("&#0;", raw)) if "&" in raw else raw)
+            self._pieces.append(html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
             self._link_chars += len(raw.strip()) if self._in_link else 0
 
     def _end_block(self) -> None:
         if self._pieces and (text := " ".join("".join(self._pieces).split())):
             self.blocks.append(Block(len(self.blocks), text, min(self._link_chars, len(text))))
             self._open[-1].children.append(self.blocks[-1])
-        self._pieces, self._link_chars, self._muted_by = [], 0, []
+        self._pieces, self._link_chars, self._muted_by, self._in_code = [], 0, [], False
 
     def _tag(self, name: str, attributes: str, is_end: bool) -> None:
-        if name in _BLOCK_TAGS or "-" in name:
+        # A custom element is part of the sentence that it stands in, and a block elsewhere.
+        if name in _BLOCK_TAGS or ("-" in name and not self._is_in_sentence(name, is_end)):
             self._end_block()
             if is_end:
                 self._close(name)
@@ -133,18 +156,24 @@ class Page:
         elif name not in _VOID_TAGS:
             self._inline(name, attributes, is_end)
 
+    def _is_in_sentence(self, name: str, is_end: bool) -> bool:
+        ends_block = is_end and any(element.tag.name == name for element in self._open)
+        return self._open[-1].tag.name in PROSE_TAGS and not ends_block
+
     def _inline(self, name: str, attributes: str, is_end: bool) -> None:
         """Note links, and leave out the text of controls and inline furniture without breaking the block around it."""
         if name == "a":
             self._in_link = not is_end and "href" in attributes.lower()
+        elif name in _CODE_TAGS:
+            self._in_code = not is_end
         if self._muted_by:
             if name == self._muted_by[-1]:
-                self._muted_by = self._muted_by[:-1] if is_end else [*self._muted_by, name]
+                self._muted_by[-1:] = [] if is_end else [name, name]
         elif is_end or attributes.endswith("/"):
             return
         elif name in _CONTROL_TAGS:
             self._muted_by = [name]
-        elif re.search("class|hidden|style", attributes) and self._open[-1].tag.name != "pre":
+        elif _MAY_MARK.search(attributes) and not self._in_code and self._open[-1].tag.name != "pre":
             self._muted_by = [name] if _read_tag(name, attributes).is_furniture else []
 
     def _start(self, tag: Tag) -> None:

@@ -25,6 +25,8 @@ TEXT, GROUP, PROSE = Tag("#text"), Tag("#group"), Tag("#prose")
 _LONGEST_REPEAT = 4
 # So many like neighbours in one page are a list. Fewer need a page with another number of them as proof.
 _SURE_REPEATS = 4
+# Alignment takes up to cubic time, so two longer rows of neighbours are aligned half by half.
+_LONGEST_ALIGNED = 64
 
 
 class Slot(NamedTuple):
@@ -143,6 +145,10 @@ def _align(
         yield from _resolve_mismatch(ours, theirs, neighbours)
         return
     left, right = list(map(keys[0], ours)), list(map(keys[0], theirs))
+    if left != right and min(len(left), len(right)) > _LONGEST_ALIGNED:
+        yield from _align(ours[: len(ours) // 2], theirs[: len(theirs) // 2], neighbours, keys)
+        yield from _align(ours[len(ours) // 2 :], theirs[len(theirs) // 2 :], neighbours, keys)
+        return
     whole = [("equal", 0, len(left), 0, len(right))]
     for kind, *bounds in whole if left == right else SequenceMatcher(None, left, right, False).get_opcodes():
         some, others = ours[bounds[0] : bounds[1]], theirs[bounds[2] : bounds[3]]

@@ -2,7 +2,9 @@
 
 import html
 import pickle
+import random
 import re
+import time
 from functools import reduce
 
 import pytest
@@ -115,6 +117,50 @@ def test_markup_is_repaired_decoded_and_dropped(markup, text):
     assert main_text(markup) == text
 
 
+@pytest.mark.parametrize(
+    ("insert", "blocks"),
+    [
+        ("<script src=/a/b/>no</script>", []),
+        ("<script src='a'/>", []),
+        ("<script data-note=it's>no</script>", []),
+        ("<script>'<script>'</SCRIPT defer>", []),
+        ("<!-->", []),
+        ("<!-- no --!>", []),
+        ('<div style="visibility: hidden">no</div><div STYLE="DISPLAY:NONE">no</div>', []),
+        ("<button><div>no</div></button><video><p>no</p></video><svg><svg></svg><text>no</text></svg>", []),
+        ("<p>&#" + "0" * 5000 + "65;", ["A"]),
+        ('<p><code>x <span class="comment"># why</span></code><span class="comment">no</span>', ["x # why"]),
+        ('<h2 id="social-impact">Social impact</h2>', ["Social impact"]),
+        ("<p>Seen <relative-time>today</relative-time> here</p>", ["Seen today here"]),
+        ('<promo-box class="ad"><p>no</promo-box>', []),
+        ("<header><h2>Part two</h2><p>By nobody</p></header>", ["Part two"]),
+    ],
+    ids=range(14),
+)
+def test_an_insert_neither_leaks_into_the_article_nor_swallows_it(insert, blocks):
+    text = main_text(f"<article><h1>Title</h1><p>before</p>{insert}<p>after</p></article>")
+    assert text.splitlines() == ["Title", "before", *blocks, "after"]
+
+
+def irregular_rows(seed: int) -> str:
+    return "".join(f'<div class="{style}">text</div>' for style in random.Random(seed).choices("wxyz", k=3000))
+
+
+HOSTILE_PAGES = {
+    "irregular lists": "".join(f'<aside class="list">{irregular_rows(seed)}</aside>' for seed in range(4)),
+    "many titles": "".join(f'<aside class="{"x".join(str(number))}"><h1>text</h1></aside>' for number in range(10_000)),
+    "unclosed controls": "<label>" * 200_000,
+    "long class": '<nav class="' + "a" * 100_000 + '1a">text</nav>',
+}
+
+
+@pytest.mark.parametrize("kind", HOSTILE_PAGES)
+def test_a_hostile_page_does_not_stall_its_task(kind):
+    began = time.process_time()
+    assert main_text(f"<article><h1>Title</h1><p>body</p></article>{HOSTILE_PAGES[kind]}") == "Title\nbody"
+    assert time.process_time() - began < 20
+
+
 TAGS = ["div", "div class=a", "p", "li", "td", "h1", "article", "header", "form", "a href=x"]
 tag_soup = st.lists(st.sampled_from([*(f"<{end}{tag}>" for tag in TAGS for end in ("", "/")), *"xyz<&"]), max_size=60)
 
