@@ -5,8 +5,10 @@
 2. Documents with equal shingle sets are linked at once, and only the first of them goes on.
 3. Bucket mates are dealt into blocks of bounded size. A task compares the full sets of one block, joined by the first
    member of each of its buckets. That settles a group of near copies of any size in linear work.
-4. Where a bucket still holds several components, those outside its largest are compared with all its other members,
-   one pair of blocks in each task. No bucket is capped, and no candidate is lost.
+4. Where a bucket still holds several components, an exact bound clears the members that share too few shingles with
+   any other component. That settles documents with a long common passage and a rest of their own, also in linear work.
+5. Of the remainder, those outside a bucket's largest component are compared with all its other members, one pair of
+   blocks in each task. No bucket is capped, and no candidate is lost.
 
 Tasks emit only the links that join components, never all pairs.
 """
@@ -21,7 +23,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headworks.llm.arrays import (
@@ -73,6 +75,10 @@ class Similarity:
         is_shingle[batch.words.offsets[:-1][batch.n_words > 0]] = True
         return distinct_in_rows(hashes[is_shingle], offsets_of(row_sums(is_shingle, batch.words.offsets, np.int64)))
 
+    def shingle_lists(self, texts: pa.Array) -> pa.Array:
+        shingles, offsets = self.shingle_sets(texts)
+        return to_lists(shingles.view(np.int64), offsets)
+
     def signatures(self, shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """For each non-empty set, its minima under all permutations, followed by its maxima.
 
@@ -172,24 +178,48 @@ def _with_component(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
     return rows.join(parents, "doc_id", "left").withColumn(name, F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _unsettled(placed: DataFrame, stars: DataFrame) -> DataFrame:
-    """The members of buckets that span several blocks and components. Those outside the largest are ``stray``.
-
-    A pivot has already met all of its bucket, and is left out.
-    """
-    members = materialize(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several blocks and components. Those outside the largest are ``stray``."""
+    members = materialize(members)
     blocks = F.min("block").alias("low"), F.max("block").alias("high")
     parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), *blocks)
     largest = F.max(F.struct("size", "component"))["component"]
     is_open = (F.count("*") > 1) & (F.min("low") < F.max("high"))
     buckets = parts.groupBy("bucket").agg(largest.alias("largest"), is_open.alias("is_open")).where("is_open")
     unsettled = join_stored(members, materialize(buckets.drop("is_open")), "bucket", "doc_id")
-    return materialize(unsettled.withColumn("stray", F.col("component") != F.col("largest")).drop("block", "largest"))
+    return materialize(unsettled.withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
+
+
+def _hopeful(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still reach the threshold with a bucket mate from another component.
+
+    A shingle that only one component holds is in no such pair's intersection, but it is in their union. So a text's
+    similarity is at most its shared shingles over all of them plus the fewest own ones that a bucket mate has.
+    """
+
+    def could_link(union: Column) -> Column:
+        return 100 * F.col("n_shared") >= similarity.min_percent * union
+
+    components = broadcast_if_small(materialize(unsettled.select("doc_id", "component").distinct()))
+    shingle_lists = batch_udf(texts.sparkSession, similarity.shingle_lists, "array<long>")
+    sets = texts.join(components, "doc_id").withColumn("set", shingle_lists("text"))
+    shingles = sets.selectExpr("doc_id", "text_key", "component", "size(set) AS size", "explode_outer(set) AS shingle")
+    holders = shingles.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    shared = join_stored(shingles, materialize(holders.where("is_shared").select("shingle")), "shingle", "doc_id")
+    counts = shared.groupBy("doc_id", "text_key", "size").agg(F.count("*").alias("n_shared"))
+
+    best_case = F.max("n_shared").alias("n_shared"), F.min(F.col("size") - F.col("n_shared")).alias("n_own")
+    prospects = materialize(counts.where(could_link(F.col("size"))).groupBy("doc_id").agg(*best_case))
+    members = unsettled.join(broadcast_if_small(prospects), "doc_id")
+    fewest = materialize(members.groupBy("bucket").agg(F.min("n_own").alias("fewest_own")))
+    bounded = join_stored(members, fewest, "bucket", "doc_id")
+    return bounded.where(could_link(F.expr("n_shared + n_own + fewest_own"))).select(*unsettled.columns)
 
 
 def _stray_routes(unsettled: DataFrame, block_shingles: int) -> DataFrame:
     """Pair each block of strays with the blocks that share a bucket with them. Strays get blocks of their own."""
-    placed = materialize(unsettled.join(_deal_into_blocks(unsettled, block_shingles, apart="stray"), "doc_id"))
+    blocks = _deal_into_blocks(unsettled, block_shingles, apart="stray")
+    placed = materialize(unsettled.drop("block").join(blocks, "doc_id"))
     strays = placed.where("stray").select("bucket", F.col("block").alias("other")).distinct()
     meetings = placed.select("bucket", "block").distinct().join(strays, "bucket")
     pairs = meetings.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("blocks")).distinct()
@@ -210,14 +240,18 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple
 
     members = _shared_buckets(marked.where(~is_copy))
     blocks = materialize(_deal_into_blocks(members, block_shingles))
-    candidates = materialize(texts.join(broadcast_if_small(blocks), "doc_id", "left_semi").distinct())
+    candidates = texts.join(broadcast_if_small(blocks), "doc_id", "left_semi").distinct()
+    candidates = materialize(candidates.withColumn("text_key", F.xxhash64("text")))
     placed = members.join(broadcast_if_small(blocks), "doc_id")
     routes = placed.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"), F.col("block").alias("tile"))
     routes = routes.distinct().withColumn("component", F.col("doc_id"))
     stars = connected_components(_confirm(routes, candidates, similarity))
 
     links = stars.union(marked.where(is_copy).select("doc_id", "first"))
-    unsettled = _unsettled(placed, stars)
+    # A pivot has already met all of its bucket.
+    unsettled = _unsettled(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
+    if not unsettled.isEmpty():
+        unsettled = _unsettled(_hopeful(unsettled, candidates, similarity))
     if not unsettled.isEmpty():
         links = links.union(_confirm(_stray_routes(unsettled, block_shingles), candidates, similarity))
     return sketches, connected_components(links)

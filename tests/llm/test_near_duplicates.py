@@ -4,7 +4,7 @@ import random
 import numpy as np
 import pytest
 
-from headworks.llm import queries
+from headworks.llm import near_duplicates, queries
 from headworks.llm.components import connected_components
 from headworks.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
 from headworks.operators import joins
@@ -77,6 +77,21 @@ def test_components_equal_those_of_all_pairs(spark, monkeypatch, block_shingles,
     assert rows_of(found) == from_all_pairs(hard_cases(), THREE_WORDS)
 
 
+def test_a_long_common_passage_sends_only_possible_links_to_pairs_of_blocks(spark, monkeypatch):
+    def note_and_route(unsettled, block_shingles):
+        compared.update(row.doc_id for row in unsettled.collect())
+        return route(unsettled, block_shingles)
+
+    compared, route = set(), near_duplicates._stray_routes
+    monkeypatch.setattr(near_duplicates, "_stray_routes", note_and_route)
+    # Beside 170 common shingles, two texts with 15 of their own are exactly on the threshold; any others are below.
+    own_words = [16, 25, 60] * 100 + [15] * 10
+    rows = [(doc_id, f"{prose(-1, 172)} {prose(doc_id + 2, count)}") for doc_id, count in enumerate(own_words)]
+    found = find_near_duplicates(documents(spark, rows), THREE_WORDS, block_shingles=3000)
+    assert rows_of(found) == from_all_pairs(rows, THREE_WORDS)
+    assert {own_words[doc_id] for doc_id in compared} == {15}
+
+
 def test_the_sample_documents_equal_all_pairs(spark):
     rows = queries.read_table(spark, SMALL, "documents").select("doc_id", "text").collect()
     assert rows_of(queries.minmax_near_dedup(spark, SMALL)) == from_all_pairs(rows, THREE_WORDS)
