@@ -5,7 +5,7 @@
 2. Documents with equal shingle sets are linked at once, and only the first of them goes on.
 3. Bucket mates are dealt into blocks of bounded size. A task compares the full sets of one block, joined by the first
    member of each of its buckets. That settles a group of near copies of any size in linear work.
-4. Where a bucket still holds several components, an exact bound clears the members that share too few shingles with
+4. Where a bucket is crowded with components, an exact bound clears the members that share too few shingles with
    any other component. That settles documents with a long common passage and a rest of their own, also in linear work.
 5. Of the remainder, those outside a bucket's largest component are compared with all its other members, one pair of
    blocks in each task. No bucket is capped, and no candidate is lost.
@@ -190,6 +190,12 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return materialize(unsettled.withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
 
 
+def _is_crowded(unsettled: DataFrame, block_shingles: int) -> bool:
+    """Whether the bound saves work. It reads a bucket's texts twice, and pairing once for each block of strays."""
+    strays = unsettled.where("stray").groupBy("bucket").agg(F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight"))
+    return strays.where(F.col("weight") > 2 * block_shingles).count() > 0
+
+
 def _hopeful(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that could still reach the threshold with a bucket mate from another component.
 
@@ -250,7 +256,7 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple
     links = stars.union(marked.where(is_copy).select("doc_id", "first"))
     # A pivot has already met all of its bucket.
     unsettled = _unsettled(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
-    if not unsettled.isEmpty():
+    if _is_crowded(unsettled, block_shingles):
         unsettled = _unsettled(_hopeful(unsettled, candidates, similarity))
     if not unsettled.isEmpty():
         links = links.union(_confirm(_stray_routes(unsettled, block_shingles), candidates, similarity))
