@@ -106,6 +106,7 @@ def star_schema_load(
 
     Dimensions are loaded before facts, and facts are filed by city. The table definitions are also stored as a
     SQL script, with which another session or catalog can attach the same files, or move on from an earlier load.
+    Each name is a view of its latest load; see :mod:`headworks.sources.catalog`.
     """
     raw, store = RawTables(spark, input_dir), Store(spark, output_dir)
     create_databases = database_definitions(database, store.root / "databases")
