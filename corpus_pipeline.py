@@ -37,8 +37,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Strip recurring lines from all but the first document that has them, and bring ``n_chars`` up to date.
 
-    Copies of an article are left whole for the next stage. A document that had nothing but boilerplate is dropped;
-    one that came without text is passed on.
+    A copy that the next stage is confirmed to drop keeps the lines that its original keeps. A document that had
+    nothing but boilerplate is dropped; one that came without text is passed on.
     """
     stripped = find_boilerplate(docs).sparing_copies().strip_documents(keep_first=True)
     if "n_chars" not in docs.columns:

@@ -16,7 +16,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headworks.llm.tasks import packed_rows
+from headworks.llm.near_duplicates import Similarity, find_near_duplicates
+from headworks.llm.tasks import ids_and_texts, packed_rows
 from headworks.operators.joins import broadcast_if_small, join_stored
 from headworks.session import materialize
 
@@ -66,18 +67,33 @@ def _with_line_numbers(rows: DataFrame, lines: DataFrame, how: str) -> DataFrame
     return rows.join(listed, F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_key") == F.col("of_text")), how)
 
 
+def _texts_of(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The ids and texts of the documents whose id is in a stored table."""
+    return ids_and_texts(docs).join(broadcast_if_small(listed), "doc_id", "left_semi")
+
+
+def _still_copies(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Split each ``original``'s group of ``members`` by the components ``found``, and list each part's copies."""
+    components = broadcast_if_small(materialize(found.select("doc_id", "component_id").distinct()))
+    parts = members.join(components, "doc_id").select("doc_id", F.xxhash64("original", "component_id").alias("part"))
+    originals = materialize(parts.groupBy("part").agg(F.min("doc_id").alias("original")))
+    return join_stored(parts, originals, "part", "doc_id").where("doc_id != original").select("doc_id", "original")
+
+
 @dataclass(frozen=True)
 class Boilerplate:
     """What :func:`find_boilerplate` found in ``docs``.
 
-    A variant is a distinct masked line. ``occurrences`` tells where variants stand, and ``variants`` holds those of
-    the recurring templates.
+    A variant is a distinct masked line. ``occurrences`` tells where variants stand, and in a spared copy also the id of
+    its ``original``. ``assigned`` names the variants' templates, and ``variants`` holds those of the recurring ones.
     """
 
     docs: DataFrame
     occurrences: DataFrame
     variants: DataFrame
     spellings: DataFrame
+    assigned: DataFrame
+    tree: TemplateTree
 
     def templates(self) -> DataFrame:
         """Each recurring ``template``, with ``<*>`` for its variable fields, and its ``n_documents``."""
@@ -88,27 +104,50 @@ class Boilerplate:
         template = F.array_join(F.sort_array(F.collect_list(F.struct("place", "field")))["field"], " ")
         return fields.groupBy("template_id", "n_documents").agg(template.alias("template")).drop("template_id")
 
-    def sparing_copies(self, max_length_spread: float = 0.15) -> Boilerplate:
-        """Leave out the templates whose texts consist mostly of recurring lines, and are all about equally long.
+    def sparing_copies(self, similarity: Similarity = Similarity()) -> Boilerplate:
+        """Count only the documents that near-duplicate removal keeps, and let a copy keep what its original keeps.
 
-        Those are the lines of an article with many edited copies. Stripping them would leave scraps of the copies
-        that near-duplicate detection no longer recognises. The spread is a standard deviation over its mean. A
-        template stays boilerplate if a third of its texts have hardly any other recurring lines.
+        Stripping an article's lines from its edited copies would leave scraps that are no longer recognised as
+        copies. A document is spared only if it is a confirmed near duplicate both as it came and as it stands in
+        ``report(keep_first=True)``. Losing boilerplate can part a group, so groups are confirmed until none splits.
         """
+        holders = materialize(self._dropped(keep_first=False).select("doc_id").distinct())
+        if holders.isEmpty():
+            return self
+        found = find_near_duplicates(_texts_of(self.docs, holders), similarity)
+        copies = materialize(found.where("NOT kept").selectExpr("doc_id", "component_id AS original").distinct())
+        while not copies.isEmpty():
+            spared = self._not_counting(copies)
+            members = spared._groups_losing_lines(copies)
+            if members.isEmpty():
+                return spared
+            stripped = materialize(replace(spared, docs=_texts_of(self.docs, members)).report(keep_first=True))
+            confirmed = _still_copies(members, find_near_duplicates(stripped, similarity))
+            remaining = materialize(copies.join(broadcast_if_small(members), "doc_id", "left_anti").union(confirmed))
+            if copies.subtract(remaining).isEmpty():
+                return spared
+            copies = remaining
+        return self
+
+    def _not_counting(self, copies: DataFrame) -> Boilerplate:
+        occurrences = join_stored(self.occurrences.drop("original"), copies, "doc_id", "number", "left")
+        variants = _recurring_variants(occurrences.where(F.col("original").isNull()), self.assigned, self.tree)
+        return replace(self, occurrences=occurrences, variants=variants)
+
+    def _groups_losing_lines(self, copies: DataFrame) -> DataFrame:
+        """The ``doc_id`` and ``original`` of all members, originals too, of the groups in which a text changes."""
+        losing = self._dropped(keep_first=True).select(F.coalesce("original", "doc_id").alias("original")).distinct()
+        affected = join_stored(copies, materialize(losing), "original", "doc_id")
+        members = affected.select(F.explode(F.array("doc_id", "original")).alias("doc_id"), "original")
+        return materialize(members.distinct())
+
+    def _dropped(self, keep_first: bool) -> DataFrame:
         lines = join_stored(self.occurrences, self.variants, "variant", "doc_id")
-        of_texts = lines.select("text_key", "number", "share", "template_id").distinct()
-        covered = of_texts.withColumn("covered", F.sum("share").over(Window.partitionBy("text_key")))
-        is_content = (F.avg("covered") > 0.5) & (3 * F.count_if(F.col("covered") < 0.2) < F.count("*"))
-        is_copied = is_content & (F.stddev_pop("share") <= max_length_spread * F.avg("share"))
-        copied = materialize(covered.groupBy("template_id").agg(is_copied.alias("is_copied")).where("is_copied"))
-        others = join_stored(self.variants, copied, "template_id", "variant", "left_anti")
-        return replace(self, variants=materialize(others))
+        copies_first = F.coalesce(F.col("original") == F.col("first_id"), F.lit(False))
+        return lines.where((F.col("text_key") != F.col("first_text")) & ~copies_first) if keep_first else lines
 
     def _stripped(self, keep_first: bool) -> DataFrame:
-        dropped = join_stored(self.occurrences, self.variants, "variant", "doc_id")
-        if keep_first:
-            dropped = dropped.where(F.col("text_key") != F.col("first_text"))
-        rows = _with_line_numbers(packed_rows(self.docs), dropped, "left")
+        rows = _with_line_numbers(packed_rows(self.docs), self._dropped(keep_first), "left")
         # The lines that stay are the slices between the dropped ones.
         gaps = F.concat(F.array(F.lit(-1)), F.sort_array("numbers"))
 
@@ -139,14 +178,12 @@ class Boilerplate:
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place, share of its text and variant. Leaves with too few lines for a template are left out."""
+    """Each line's place and variant. Leaves with too few lines for a template are left out."""
     numbered = F.posexplode(_lines(F.col("row.text"))).alias("number", "line")
-    sized = packed_rows(docs).withColumn("size", F.octet_length(F.col("row.text").cast("string")) + 1)
-    rows = sized.select("doc_id", "text_key", "size", numbered)
-    share = ((F.octet_length("line") + 1) / F.col("size")).cast("float").alias("share")
+    rows = packed_rows(docs).select("doc_id", "text_key", numbered)
     hashes = tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("variant")
     parsed = _with_tokens(rows.where(F.col("line").rlike(r"\S")))
-    lines = materialize(parsed.select("doc_id", "text_key", "number", share, *hashes))
+    lines = materialize(parsed.select("doc_id", "text_key", "number", *hashes))
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
     return materialize(join_stored(lines, materialize(busy), "leaf", "doc_id").drop("leaf"))
 
@@ -175,14 +212,23 @@ def _assign_templates(spellings: DataFrame, tree: TemplateTree) -> DataFrame:
     return materialize(ranked.select("variant", F.xxhash64(F.slice("cells", 1, F.col("needed"))).alias("template_id")))
 
 
+def _reach(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
+    """Each ``key`` that enough different texts hold, with their number and the first of them."""
+    holders = lines.groupBy(key, F.col("text_key").alias("first_text")).agg(F.min("doc_id").alias("first_id"))
+    reach = F.count("*").alias("n_documents"), F.min(F.struct("first_id", "first_text")).alias("first")
+    counted = holders.groupBy(key).agg(*reach).where(F.col("n_documents") >= min_documents)
+    return counted.select(key, "n_documents", "first.*")
+
+
+def _recurring_variants(occurrences: DataFrame, assigned: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The variants whose templates recur among ``occurrences``."""
+    recurring = _reach(join_stored(occurrences, assigned, "variant", "doc_id"), "template_id", tree.min_documents)
+    return materialize(join_stored(assigned, materialize(recurring), "template_id", "variant"))
+
+
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Boilerplate:
     """Find the line templates that recur across all documents. A line that repeats within one text counts once."""
-    occurrences = _lines_in_busy_leaves(docs, tree)
+    occurrences = _lines_in_busy_leaves(docs, tree).withColumn("original", F.lit(None).cast("long"))
     spellings = _spell_variants(docs, occurrences)
     assigned = _assign_templates(spellings, tree)
-    holders = join_stored(occurrences, assigned, "variant", "doc_id").groupBy("template_id", "text_key")
-    reach = F.count("*").alias("n_documents"), F.min(F.struct("first_id", "text_key"))["text_key"].alias("first_text")
-    templates = holders.agg(F.min("doc_id").alias("first_id")).groupBy("template_id").agg(*reach)
-    recurring = materialize(templates.where(F.col("n_documents") >= tree.min_documents))
-    variants = materialize(join_stored(assigned, recurring, "template_id", "variant"))
-    return Boilerplate(docs, occurrences, variants, spellings)
+    return Boilerplate(docs, occurrences, _recurring_variants(occurrences, assigned, tree), spellings, assigned, tree)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from headworks.session import materialize
 from headworks.sources.store import Store
 from tests.llm.corpus import BYTE_BPE, ODD_ROWS, documents, library_ids, prose, unpack
 
@@ -50,6 +51,24 @@ def test_what_is_packed_is_the_stripped_text_of_each_survivor_once(tables):
     assert packed == {doc_id: library_ids(BYTE_BPE, text) + [0] for doc_id, text in survivors.items()}
 
 
+def test_a_passage_is_spared_only_in_the_copies_that_are_then_dropped(spark):
+    def line(seed: int, n_words: int) -> str:
+        return " ".join(prose(seed, n_words).split())
+
+    # Equally long texts that share 60%, and near copies of the first two.
+    rows = {seed: f"{line(100, 100)}\n{line(seed, 60)}" for seed in range(8)}
+    rows |= {10: f"{rows[0]} again", 11: f"{rows[1]} again"}
+    expected = {seed: line(seed, 60) for seed in range(8)} | {0: rows[0]}
+    # Texts that are near copies only until they lose the notice that they share with an earlier one.
+    notice, passage = line(101, 600), line(102, 60)
+    rows |= {20: f"{notice}\n{line(20, 400)}"}
+    rows |= {seed: f"{notice}\n{passage}\n{line(seed, 30)}" for seed in range(21, 27)}
+    expected |= {seed: line(seed, 30) for seed in range(22, 27)} | {20: rows[20], 21: f"{passage}\n{line(21, 30)}"}
+
+    stripped = materialize(corpus_pipeline.line_dedup(spark, documents(spark, rows.items()), ""))
+    assert dict(corpus_pipeline.near_dedup(spark, stripped, "").select("doc_id", "text").collect()) == expected
+
+
 @pytest.mark.parametrize(
     ("stage", "rows_left"),
     [("quality_rules", 0), ("quality_classifier", 0), ("line_dedup", 4), ("near_dedup", 3), ("packing", 4)],
