@@ -31,12 +31,14 @@ class TemplateTree:
     """A template's lines agree in their ``leading_tokens``, in one more, and in ``min_percent`` of all their tokens.
 
     It recurs if it is found in ``min_documents`` different texts. Exact copies of a document count once, so being
-    copied does not turn its content into boilerplate.
+    copied does not turn its content into boilerplate. A line of more than ``long_line_words`` words does not repeat
+    by chance, so it recurs as soon as two different texts agree in all its tokens.
     """
 
     leading_tokens: int = 2
     min_percent: int = 60
     min_documents: int = 5
+    long_line_words: int = 50
 
     def leaf(self, tokens: Column) -> Column:
         return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens))
@@ -178,13 +180,16 @@ class Boilerplate:
 
 
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's place and variant. Leaves with too few lines for a template are left out."""
+    """Each line's place and variant. Leaves in which nothing can recur are left out."""
     numbered = F.posexplode(_lines(F.col("row.text"))).alias("number", "line")
     rows = packed_rows(docs).select("doc_id", "text_key", numbered)
     hashes = tree.leaf(F.col("tokens")).alias("leaf"), F.xxhash64("tokens").alias("variant")
     parsed = _with_tokens(rows.where(F.col("line").rlike(r"\S")))
-    lines = materialize(parsed.select("doc_id", "text_key", "number", *hashes))
-    busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
+    is_long = (F.size("tokens") > tree.long_line_words).alias("is_long")
+    lines = materialize(parsed.select("doc_id", "text_key", "number", is_long, *hashes))
+    may_share_passage = F.max("is_long") & (F.min("text_key") < F.max("text_key"))
+    is_busy = (F.count("*") >= tree.min_documents) | may_share_passage
+    busy = lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy").select("leaf")
     return materialize(join_stored(lines, materialize(busy), "leaf", "doc_id").drop("leaf"))
 
 
@@ -221,9 +226,11 @@ def _reach(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
 
 
 def _recurring_variants(occurrences: DataFrame, assigned: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The variants whose templates recur among ``occurrences``."""
+    """The variants whose templates recur among ``occurrences``. Any other repeated long line is its own template."""
     recurring = _reach(join_stored(occurrences, assigned, "variant", "doc_id"), "template_id", tree.min_documents)
-    return materialize(join_stored(assigned, materialize(recurring), "template_id", "variant"))
+    in_templates = join_stored(assigned, materialize(recurring), "template_id", "variant")
+    passages = _reach(occurrences.where("is_long"), "variant", 2).join(in_templates, "variant", "left_anti")
+    return materialize(in_templates.unionByName(passages.withColumn("template_id", F.col("variant"))))
 
 
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Boilerplate:

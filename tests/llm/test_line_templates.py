@@ -83,6 +83,29 @@ def test_a_long_passage_in_unlike_documents_is_not_spared(spark):
     assert rows_of(find_boilerplate(docs).sparing_copies().report().drop("n_dropped_lines")) == rows
 
 
+def test_a_long_line_recurs_from_two_different_texts_on(spark):
+    def line(seed: int, n_words: int) -> str:
+        return " ".join(prose(seed, n_words).split())
+
+    passages = {line(102, 51): 2, line(103, 150): 3, line(104, 60): 4}
+    going = [passage for passage, count in passages.items() for _ in range(count)]
+    # Too short, only alike, and repeated within one text.
+    staying = [*[line(105, 50)] * 4, f"{line(106, 60)} one", f"{line(106, 60)} other", "\n".join([line(107, 60)] * 2)]
+    rows = [(seed, f"{prose(seed)}\n{shared}") for seed, shared in enumerate(going + staying)]
+    rows += [(50, line(108, 60)), (51, line(108, 60))]
+    found = find_boilerplate(documents(spark, rows))
+    expected = ((seed, prose(seed), 1) if seed < len(going) else (seed, text, 0) for seed, text in rows)
+    assert rows_of(found.report()) == in_order(expected)
+    assert {row.template: row.n_documents for row in found.templates().collect()} == passages
+
+
+def test_a_long_line_stays_in_the_only_holder_that_is_not_a_copy(spark):
+    article, passage = (" ".join(prose(seed, n_words).split()) for seed, n_words in ((1, 900), (2, 60)))
+    rows = [(1, article), (2, f"{article}\n{passage}"), (3, f"{prose(3)}\n{passage}")]
+    spared = find_boilerplate(documents(spark, rows)).sparing_copies()
+    assert rows_of(spared.report(keep_first=True)) == [(*row, 0) for row in rows]
+
+
 def test_a_hot_leaf_with_two_templates_is_salted_and_stripped_whole(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rng, forms = random.Random(0), ["Written by {} for the morning paper", "Written by our own reporter in {}"]
