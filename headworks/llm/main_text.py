@@ -1,9 +1,10 @@
-"""Extract the articles from web pages, with one inferred wrapper for each host.
+"""Extract the articles from web pages, with wrappers inferred for each host.
 
-All pages of a host shape its wrapper (see :mod:`headworks.llm.wrappers`), in three steps that keep even a host with a
-third of all pages out of any single task: each task merges its pages of equal structure, a host's structures are
-aligned in several slices, and the slices' wrappers are aligned with each other. The order of alignment is fixed by
-the structures themselves, so a wrapper does not depend on partitioning.
+All pages of a host shape its wrapper (see :mod:`headworks.llm.wrappers`), in steps that keep even a host with a third
+of all pages out of any single task. Each task merges its pages of equal structure. Then the structures of each layout
+are aligned, and then the layouts of the host, both first in several slices. Where a wrapper is full another is begun,
+and each page is read with the one that holds its structure. The order of alignment is fixed by the structures
+themselves, so wrappers do not depend on partitioning.
 
 A wrapper knows how much text, and how much link text, its host puts in each slot, and which texts never change. That
 shows which slots hold the article, also on a page where the article is shorter than what surrounds it.
@@ -23,9 +24,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headworks.llm.markup import HEADINGS, Page
-from headworks.llm.tasks import map_batches
-from headworks.llm.wrappers import PROSE, Node, Slot, add_counts, describe, expression_of, merge, size_of
+from headworks.llm.markup import HEADINGS, Page, Tag
+from headworks.llm.tasks import batch_udf, map_batches
+from headworks.llm.wrappers import GROUP, PROSE, Node, Slot, add_counts, describe, expression_of, merge, size_of
 from headworks.operators.joins import join_stored
 from headworks.session import materialize
 
@@ -34,6 +35,10 @@ SLICES_PER_HOST = 16
 _HELD_STRUCTURES = 1000
 # Fewer pages than this may share a text by chance.
 _PAGES_TO_TRUST = 3
+# A row holds either the wrapper of one of a host's parts, or the name of a member that went into that part.
+_PARTS = pa.schema({"host": "string", "layout": "string", "part": "string", "member": "string", "wrapper": "binary"})
+_PARTS_DDL = ", ".join(f"{field.name} {field.type}" for field in _PARTS)
+_FIRST_PART = "0.0"
 
 
 class _Filled(NamedTuple):
@@ -174,56 +179,119 @@ def host_of(url: Column) -> Column:
     return F.lower(F.coalesce(host, F.lit("")))
 
 
-def _as_batches(entries: Iterable[tuple[str, str, Node]]) -> Iterator[pa.RecordBatch]:
-    rows = ({"host": host, "structure": key, "wrapper": pickle.dumps(node)} for host, key, node in entries)
+def _digest(text: str) -> str:
+    return blake2b(text.encode(), digest_size=8).hexdigest()
+
+
+def _structure_of(page: Node) -> str:
+    return _digest(describe(page, constants=False))
+
+
+def _frame_tags(node: Node) -> set[Tag]:
+    """The tags outside running text. Pages that have the same are of one layout."""
+    return set() if node.tag == PROSE else {node.tag}.union(*map(_frame_tags, node.body)) - {GROUP}
+
+
+def _as_batches(rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, 256)):
-        yield pa.RecordBatch.from_pylist(some)
+        yield pa.RecordBatch.from_pylist(some, _PARTS)
 
 
-def _merge_equal_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Node]]:
+def _merge_equal_structures(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     held: dict[tuple[str, str], Node] = {}
+
+    def release() -> Iterator[dict]:
+        for (host, structure), node in held.items():
+            layout = _digest(repr(sorted(_frame_tags(node))))
+            yield {"host": host, "layout": layout, "part": structure, "wrapper": pickle.dumps(node)}
+        held.clear()
+
     for batch in batches:
         for host, markup in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
             page = expression_of(Page(markup).root)
-            key = host, blake2b(describe(page, constants=False).encode(), digest_size=8).hexdigest()
+            key = host, _structure_of(page)
             held[key] = add_counts(held[key], page) if key in held else page
             if len(held) > _HELD_STRUCTURES:
-                yield from ((*key, node) for key, node in held.items())
-                held = {}
-    yield from ((*key, node) for key, node in held.items())
+                yield from release()
+    yield from release()
+
+
+def _fill_wrappers(host: str, group: int, rows: Iterable[dict], max_nodes: int) -> Iterator[dict]:
+    """Align a group's expressions one by one, and begin a new part whenever a wrapper is full."""
+    wrapper, part, number, limit = None, {}, 0, 0
+    for (layout, member), alike in groupby(rows, lambda row: (row["layout"], row["part"])):
+        expression = reduce(add_counts, (pickle.loads(row["wrapper"]) for row in alike))
+        # Large pages, too, need room to be compared with each other.
+        room = max(max_nodes, 2 * size_of(expression))
+        if wrapper and size_of(wider := merge(wrapper, expression)) <= max(limit, room):
+            wrapper, limit = wider, max(limit, room)
+        else:
+            if wrapper:
+                yield {**part, "wrapper": pickle.dumps(wrapper)}
+            part = {"host": host, "layout": layout, "part": f"{group}.{number}"}
+            wrapper, number, limit = expression, number + 1, room
+        yield {**part, "member": member}
+    yield {**part, "wrapper": pickle.dumps(wrapper)}
 
 
-def _align_groups(structures: DataFrame, group: Column, max_nodes: int) -> DataFrame:
-    """Stream each group's expressions, in order of their structure, into one wrapper."""
+def _align_groups(parts: DataFrame, group: Column, max_nodes: int) -> DataFrame:
+    """Stream each group's parts, in a fixed order, into larger parts of which they are the members."""
 
-    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str, Node]]:
+    def generalise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         rows = (row for batch in batches for row in batch.to_pylist())
         for (host, number), members in groupby(rows, lambda row: (row["host"], row["group"])):
-            wrapper = None
-            for _, alike in groupby(members, lambda row: row["structure"]):
-                expression = reduce(add_counts, (pickle.loads(row["wrapper"]) for row in alike))
-                wider = merge(wrapper, expression) if wrapper else expression
-                wrapper = wider if size_of(wider) <= max_nodes else wrapper
-            if wrapper:
-                yield host, str(number), wrapper
+            yield from _fill_wrappers(host, number, members, max_nodes)
+
+    dealt = parts.where(F.col("member").isNull()).withColumn("group", group).repartition("host", "group")
+    ordered = dealt.sortWithinPartitions("host", "group", "layout", "part")
+    return materialize(map_batches(ordered, lambda batches: _as_batches(generalise(batches)), _PARTS_DDL))
+
 
-    dealt = structures.withColumn("group", group).repartition("host", "group")
-    ordered = dealt.sortWithinPartitions("host", "group", "structure")
-    return map_batches(ordered, lambda batches: _as_batches(generalise(batches)), structures.schema)
+def _routes(steps: Sequence[DataFrame]) -> DataFrame:
+    """Trace every part but a host's first back through the steps, until its members are the structures of pages."""
+    *earlier, last = (step.where(F.col("member").isNotNull()) for step in steps)
+    routes = last.where(F.col("part") != _FIRST_PART)
+    for step in () if routes.isEmpty() else reversed(earlier):
+        targets = materialize(routes.select(F.xxhash64("host", "member").alias("key"), "part"))
+        routes = join_stored(step.withColumn("key", F.xxhash64("host", "part")).drop("part"), targets, "key", "member")
+    return routes.select(*_PARTS.names)
 
 
 def infer_wrappers(pages: DataFrame, max_nodes: int = MAX_WRAPPER_NODES, slices: int = SLICES_PER_HOST) -> DataFrame:
-    """The ``wrapper`` of each ``host``, from the ``url`` and ``html`` of all its pages, as a stored table.
+    """The ``wrapper`` of each ``host`` and ``part``, from the ``url`` and ``html`` of all pages, as a stored table.
 
-    A structure that would grow a wrapper beyond ``max_nodes`` is not kept in it; extraction aligns it when its page
-    comes. Pages without a host share no template and get no wrapper. Wrappers are pickled, so load only your own.
+    A wrapper is full if it would grow beyond both ``max_nodes`` and twice its largest member. The host then gets a
+    further part, with a row that has no wrapper for each structure that is a ``member`` of it. Every page counts in
+    exactly one part. Pages without a host share no template and get none. Wrappers are pickled, so load only your own.
     """
+
+    def slice_of(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(slices))
+
     located = pages.select(host_of(F.col("url")).alias("host"), F.col("html").cast("string"))
     usable = located.where((F.col("host") != "") & (F.col("html") != ""))
-    schema = "host string, structure string, wrapper binary"
-    structures = map_batches(usable, lambda batches: _as_batches(_merge_equal_structures(batches)), schema)
-    by_slice = _align_groups(structures, F.pmod(F.xxhash64("structure"), F.lit(slices)), max_nodes)
-    return materialize(_align_groups(by_slice, F.lit(0), max_nodes).drop("structure"), "none")
+    parts, steps = map_batches(usable, lambda batches: _as_batches(_merge_equal_structures(batches)), _PARTS_DDL), []
+    for group in (F.xxhash64("layout", slice_of("part")), F.xxhash64("layout"), slice_of("layout"), F.lit(0)):
+        steps.append(parts := _align_groups(parts, group, max_nodes))
+    return materialize(parts.where(F.col("member").isNull()).union(_routes(steps)).drop("layout"), "none")
+
+
+def _with_part(pages: DataFrame, routes: DataFrame) -> DataFrame:
+    """Give each page the ``part`` that holds its structure. Only pages of hosts with several parts are parsed."""
+    if routes.isEmpty():
+        return pages.withColumn("part", F.lit(_FIRST_PART))
+
+    def structures(markups: pa.Array) -> pa.Array:
+        parsed = (expression_of(Page(markup or "").root) for markup in markups.to_pylist())
+        return pa.array(map(_structure_of, parsed), pa.string())
+
+    keyed = pages.withColumn("page_key", F.xxhash64("host", "html"))
+    divided = join_stored(keyed, materialize(routes.select("host").distinct()), "host", "page_id")
+    structure = batch_udf(pages.sparkSession, structures, "string")("html")
+    known = materialize(divided.select("page_id", "page_key", F.xxhash64("host", structure).alias("key")))
+    targets = materialize(routes.select(F.xxhash64("host", "member").alias("key"), "part"))
+    routed = materialize(join_stored(known, targets, "key", "page_id").select("page_key", "part").distinct())
+    return join_stored(keyed, routed, "page_key", "page_id", "left").fillna({"part": _FIRST_PART})
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
@@ -231,7 +299,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     Character references are decoded, and white space in a block becomes one space. Null or empty HTML, or a page
     without an article, gives an empty text. Unclosed and stray tags are repaired. Repeated rows each get their
-    result, and a page whose host has no wrapper is judged by itself.
+    result. An unseen structure is read with its host's first wrapper, and a page whose host has none by itself.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,5 +311,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
 
     columns = F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string")
     located = pages.select(*columns, host_of(F.col("url")).alias("host"))
-    wrapped = join_stored(located, wrappers, "host", "page_id", "left")
-    return map_batches(wrapped, extract, "page_id long, url string, text string")
+    key, is_route = F.xxhash64("host", "part").alias("key"), F.col("member").isNotNull()
+    routed = _with_part(located, wrappers.where(is_route)).select("page_id", "url", "html", key)
+    wrapped = join_stored(routed, wrappers.where(~is_route).select(key, "*"), "key", "page_id", "left")
+    return map_batches(wrapped.drop("key", "host", "part", "member"), extract, "page_id long, url string, text string")

@@ -198,6 +198,32 @@ def test_a_wrapper_does_not_depend_on_partitioning_and_a_full_one_loses_no_text(
     assert [row.text for row in extracted.collect()] == [article for _, article in made]
 
 
+def test_pages_that_are_each_larger_than_a_wrapper_still_share_one(spark):
+    made = [page_and_article("no classes", number) for number in range(1, 21)]
+    pages = pages_table(spark, [(number, "http://a.example", page) for number, (page, _) in enumerate(made)])
+    extracted = extract_main_text(pages, infer_wrappers(pages, max_nodes=10)).orderBy("page_id")
+    assert [row.text for row in extracted.collect()] == [article for _, article in made]
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 10**9], ids=["shuffled", "broadcast"])
+def test_a_host_with_more_layouts_than_fit_in_a_wrapper_loses_no_counts(spark, monkeypatch, max_broadcast_bytes):
+    def chars_in(node) -> int:
+        return node.slot.chars if node.slot else sum(map(chars_in, node.body))
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    made = [
+        (f'<div class="{prose(kind, 1, "jkqvwxz")}">{page}</div>', article)
+        for kind in range(400)
+        for page, article in (page_and_article("no classes", 5 * kind + number) for number in (5, 6, 7))
+    ]
+    pages = pages_table(spark, [(number, "http://a.example", page) for number, (page, _) in enumerate(made)])
+    wrappers = infer_wrappers(pages)
+    extracted = extract_main_text(pages, wrappers).orderBy("page_id").collect()
+    assert sum(row.text == article for row, (_, article) in zip(extracted, made, strict=True)) == len(made)
+    stored = [pickle.loads(row.wrapper) for row in wrappers.collect() if row.wrapper]
+    assert len(stored) > 1 and sum(map(chars_in, stored)) == sum(chars_in(wrapper_of(page)) for page, _ in made)
+
+
 def test_an_empty_table(spark):
     pages = pages_table(spark, [])
     assert extract_main_text(pages, infer_wrappers(pages)).collect() == []
