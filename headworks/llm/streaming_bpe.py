@@ -17,7 +17,6 @@ import re
 import sys
 import unicodedata
 from collections.abc import Sequence
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headworks.llm.arrays import from_binary, to_binary
-from headworks.llm.tasks import batch_udf, ids_and_texts
+from headworks.llm.tasks import batch_udf, ids_and_texts, kept_for_stage
 from headworks.llm.tokens import BYTE_SYMBOLS, ID_TYPE, CorpusEncoder, broadcast_tokenizer, pack_ids, splits_at_words
 
 WINDOW = 1024
@@ -210,7 +209,7 @@ class StreamDecoder:
         return "".join([self.feed(ids[start : start + WINDOW], start == starts[-1]) for start in starts])
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _worker_encoder(tokenizer_json: str) -> CorpusEncoder:
     vocabulary = Vocabulary(tokenizer_json)
 
@@ -221,7 +220,7 @@ def _worker_encoder(tokenizer_json: str) -> CorpusEncoder:
     return CorpusEncoder(vocabulary.spec, encode)
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def _worker_decoder(tokenizer_json: str, readable: bool) -> StreamDecoder:
     return StreamDecoder(tokenizer_json, readable)
 

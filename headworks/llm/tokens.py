@@ -11,19 +11,20 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from itertools import compress
 from pathlib import Path
 from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from headworks.llm.arrays import from_binary, to_binary
+from headworks.llm.tasks import kept_for_stage, release_free_memory
 
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_FRAGMENTS = 600_000
@@ -92,15 +93,15 @@ class CorpusEncoder:
         self._opens_fragment = _byte_mask(openers if splits_at_words(spec) else "").tobytes()
         self._is_alphanumeric = _byte_mask(string.ascii_letters + string.digits)
         self._encode = encode
-        self._remembered: dict[bytes, bytes] = {}
+        # In flat arrays, fragments and ids take a fraction of the room that they would as Python objects.
+        self._remembered, self._remembered_ids = pa.array([], pa.binary()), pa.array([], pa.large_binary())
 
     def __call__(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids and each text's offsets in them. ``end_id`` is appended to every text."""
         data, text_offsets = from_binary(texts.fill_null(""), np.uint8)
         cuts = self._cuts(data, text_offsets)
         fragments = to_binary(data, cuts).dictionary_encode()
-        encoded = pa.array(self._look_up(fragments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, fragment_offsets = from_binary(encoded.take(fragments.indices), ID_TYPE)
+        ids, fragment_offsets = from_binary(self._look_up(fragments.dictionary).take(fragments.indices), ID_TYPE)
         offsets = fragment_offsets[np.searchsorted(cuts, text_offsets)]
         if end_id is None:
             return ids, offsets
@@ -116,18 +117,21 @@ class CorpusEncoder:
         is_cut[text_offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, fragments: Sequence[bytes]) -> list[bytes]:
-        if len(self._remembered) > MAX_REMEMBERED_FRAGMENTS:
+    def _look_up(self, fragments: pa.Array) -> pa.Array:
+        """The packed ids of distinct fragments."""
+        if (count := len(self._remembered)) > MAX_REMEMBERED_FRAGMENTS:
             # Common words are met first, so the newer half is the cheaper one to forget.
-            for _ in range(len(self._remembered) // 2):
-                self._remembered.popitem()
-        found = list(map(self._remembered.get, fragments))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, ids in zip(new, self._encode([fragments[index].decode() for index in new])):
-            found[index] = ids
-            if len(fragments[index]) <= _MAX_REMEMBERED_BYTES:
-                self._remembered[fragments[index]] = ids
-        return found
+            self._remembered, self._remembered_ids = self._remembered[: count // 2], self._remembered_ids[: count // 2]
+        places = pc.index_in(self._remembered, value_set=fragments)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered_ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(fragments)), known)
+        unknown = fragments.take(new)
+        new_ids = pa.array(self._encode([fragment.decode() for fragment in unknown.to_numpy(False)]), pa.large_binary())
+        is_short = pc.less_equal(pc.binary_length(unknown), _MAX_REMEMBERED_BYTES)
+        self._remembered = pa.concat_arrays([self._remembered, unknown.filter(is_short)])
+        self._remembered_ids = pa.concat_arrays([self._remembered_ids, new_ids.filter(is_short)])
+        release_free_memory()  # The next, longer arrays will not fit in the room that the last ones left.
+        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
 
 
 class _Library:
@@ -150,6 +154,8 @@ class _Library:
             self._parting_id = max(model["vocab"].values()) + 1
             vocabulary = {**model["vocab"], "\0": self._parting_id}
             self._bare_model = Tokenizer.from_str(json.dumps({"model": {**model, "vocab": vocabulary}}))
+            # No text is ever spelt with the parting symbol, so one copy of the model serves both.
+            self._whole.model = self._bare_model.model
 
     def _calls(self, texts: list[str]) -> list[list[str]]:
         return [texts[first : first + self._TEXTS_PER_CALL] for first in range(0, len(texts), self._TEXTS_PER_CALL)]
@@ -174,12 +180,14 @@ class _Library:
         return [next(words if plain else others) for plain in is_word]
 
 
-@lru_cache(maxsize=1)
+@kept_for_stage
 def library_encoder(tokenizer_json: str) -> CorpusEncoder:
     """This worker's encoder on top of the ``tokenizers`` library."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core.
     spec = json.loads(tokenizer_json)
-    return CorpusEncoder(spec, _Library(spec))
+    encoder = CorpusEncoder(spec, _Library(spec))
+    release_free_memory()
+    return encoder
 
 
 def range_sorted(docs: DataFrame, *order: str) -> DataFrame:

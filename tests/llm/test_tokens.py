@@ -1,5 +1,6 @@
 import json
 import sys
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from headworks.llm import tokens
-from headworks.llm.tasks import bounded_slices
+from headworks.llm.tasks import batch_udf, bounded_slices
 from tests.llm.corpus import BYTE_BPE, awkward_texts, library, library_ids, prose
 
 TOKENIZER_JSON = library(BYTE_BPE).to_str()
@@ -48,3 +49,33 @@ def test_a_tokenizer_of_another_kind_gets_whole_texts_and_never_truncates():
 def test_slices_cover_all_rows_and_give_a_long_one_its_own():
     texts = pa.array(["ab", None, "x" * 100, "cd", ""])
     assert [texts[rows].to_pylist() for rows in bounded_slices(texts, 10)] == [["ab", None], ["x" * 100], ["cd", ""]]
+
+
+def test_workers_keep_no_tokenizer_beyond_the_stage_that_needs_it(spark):
+    tokenizer = spark.sparkContext.broadcast(TOKENIZER_JSON)
+
+    def count_kept(texts):
+        return pa.array([tokens.library_encoder.cache_info().currsize] * len(texts))
+
+    def load_and_count(texts):
+        tokens.library_encoder(tokenizer.value)
+        return count_kept(texts)
+
+    for compute, tasks, kept in ((load_and_count, 2, 1), (count_kept, 40, 0)):
+        texts = spark.range(tasks, numPartitions=tasks).selectExpr("string(id) AS text")
+        assert {row[0] for row in texts.select(batch_udf(spark, compute, "long")("text")).collect()} == {kept}
+
+
+def test_a_remembered_fragment_takes_little_more_room_than_its_bytes():
+    def as_bytes(texts):
+        return [tokens.pack_ids(text.encode()[:2]) for text in texts]
+
+    encoder = tokens.CorpusEncoder(json.loads(TOKENIZER_JSON), as_bytes)
+    texts = pa.array([" ".join(map(str, range(50_000)))])
+    encoder(pa.array(["warm up"]))
+    tracemalloc.start()
+    before = pa.total_allocated_bytes()
+    encoder(texts)
+    held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+    tracemalloc.stop()
+    assert held < 50 * 50_000
