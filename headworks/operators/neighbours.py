@@ -1,7 +1,8 @@
 """Exact nearest neighbours in a few dimensions, without comparing all pairs.
 
 1. Points are sorted along a Z-order curve. The ones just before a point are usually close to it, and the k-th
-   closest of them gives a radius within which all its k nearest neighbours must lie.
+   closest of them gives a radius within which all its k nearest neighbours must lie. Just after a jump of the
+   curve that radius can take in most of the points, so the smallest of several shifted curves is used.
 2. Each point picks the grid whose cells are about as wide as that radius, and is joined to the points in the
    few cells that its ball touches. Dense regions thus use fine grids and sparse regions coarse ones.
 
@@ -29,6 +30,7 @@ from headworks.session import materialize
 
 _GRID_BITS = 40
 _CURVE_POINTS_PER_NEIGHBOUR = 8
+_CURVES = 3
 
 # Salting one level may repeat its spots until they make up this share of all spots.
 _SALTING_BUDGET = 0.02
@@ -62,13 +64,11 @@ class _Grid:
         """The finest level whose cells are at least ``radius`` wide."""
         return F.ceil(F.log2(clip(radius / self.unit, 1.0, 2.0**_GRID_BITS))).cast("int")
 
-    def curve_position(self, coordinates: Column) -> Column:
-        """The Z-order key: for each level from the coarsest, which of the sub-cells holds the point."""
-
-        def sub_cell(level: Column) -> Column:
-            return weighted_sum((F.getbit(coordinates[i], level), 1 << i) for i in range(len(self.axes)))
-
-        return F.transform(F.sequence(F.lit(_GRID_BITS - 1), F.lit(0)), sub_cell)
+    def curve_position(self, coordinates: Sequence[str]) -> Column:
+        """The Z-order key: the bits of the named columns in turn, from the coarsest, packed into a few numbers."""
+        bits = [f"bigint(getbit({name}, {level}))" for level in range(_GRID_BITS, -1, -1) for name in coordinates]
+        words = (enumerate(reversed(bits[first : first + 63])) for first in range(0, len(bits), 63))
+        return F.array(*(F.expr(" | ".join(f"shiftleft({bit}, {place})" for place, bit in word)) for word in words))
 
     def squared_distance(self, other: Column) -> Column:
         gaps = [other[axis] - F.col(axis) for axis in self.axes]
@@ -83,9 +83,7 @@ def nearest_neighbours(stored: DataFrame, row_id: str, features: Sequence[str],
     """
     grid = _Grid.around(stored, features)
     # Of any number of rows in one spot, k + 1 can stand for all: they are equally near to every point.
-    points = latest_per_key(stored.select(row_id, *features), features, [row_id], rows=k + 1)
-    points = points.withColumn("_curve", F.array(*grid.coordinates()))
-    points = materialize(points.withColumn("_curve", grid.curve_position(F.col("_curve"))))
+    points = materialize(latest_per_key(stored.select(row_id, *features), features, [row_id], rows=k + 1))
 
     pairs = _pairs_within_reach(materialize(_search_radii(points, grid, row_id, k)), points, grid, row_id)
     closest = latest_per_key(pairs.withColumn("_near", -F.col("_gap")), features, ["_near", "_other"], k + 1)
@@ -99,8 +97,12 @@ def nearest_neighbours(stored: DataFrame, row_id: str, features: Sequence[str],
 def _search_radii(points: DataFrame, grid: _Grid, row_id: str, k: int) -> DataFrame:
     """For each occupied spot, a squared distance ``_reach`` within which lie at least k + 1 points."""
     depth = _CURVE_POINTS_PER_NEIGHBOUR * k
-    points = points.withColumn("_everything", F.lit(0))
-    curve = OrderedGroups.measure(points, "_everything", ["_curve", *grid.axes, row_id])
+    # An odd fraction of the cube is no whole number of cells at any level, so the curves jump in different places.
+    shifts = F.explode(F.lit([2**_GRID_BITS * number // _CURVES for number in range(_CURVES)]))
+    shifted = {f"_units_{i}": units + F.col("_shift") for i, units in enumerate(grid.coordinates())}
+    points = points.withColumn("_shift", shifts).withColumns(shifted)
+    points = materialize(points.withColumn("_curve", grid.curve_position(list(shifted))).drop(*shifted))
+    curve = OrderedGroups.measure(points, "_shift", ["_curve", *grid.axes, row_id])
     nearby = F.collect_list(F.struct(*grid.axes))
     trailed = curve.look_back(points, depth, lambda rows: {"_nearby": nearby.over(last_rows(rows, depth + 1))})
     reach = F.get(F.sort_array(F.transform("_nearby", grid.squared_distance)), k)

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from headworks.operators import neighbours
 from headworks.operators.neighbours import nearest_neighbours
 from tests.support import frame
 
@@ -32,3 +33,11 @@ def test_neighbours_equal_a_search_of_all_pairs(spark, cloud):
         others = [neighbour.id for neighbour in row.neighbours]
         assert row.id not in others and len(set(others)) == len(others)
         np.testing.assert_allclose(distances[row.id, others], np.sort(distances[row.id])[1:6])
+
+
+def test_few_more_candidates_than_neighbours_are_ranked(spark, monkeypatch):
+    pairs, find = [], neighbours._pairs_within_reach
+    monkeypatch.setattr(neighbours, "_pairs_within_reach", lambda *args: pairs.append(find(*args)) or pairs[0])
+    rows = [(i, *point) for i, point in enumerate(np.random.default_rng(6).normal(size=(8000, 4)))]
+    nearest_neighbours(frame(spark, "id int, w double, x double, y double, z double", rows), "id", list("wxyz"), k=5)
+    assert pairs[0].count() < 25 * len(rows)
