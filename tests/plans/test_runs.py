@@ -3,11 +3,12 @@
 from functools import partial
 from pathlib import Path
 
+import pandas as pd
 import pytest
 
 from headworks.jobs import JOBS
 from headworks.plans import reports, warehouse
-from headworks.plans.models import demand
+from headworks.plans.models import anomalies, demand, severity, water_use
 from headworks.plans.models.refresh import MODELS, models_run
 from headworks.plans.reports.refresh import reports_run
 from headworks.plans.warehouse.preprocess import preprocess_run
@@ -20,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     build_input,
+    current_revision,
     deliver,
     read_export,
     read_metrics,
@@ -174,3 +176,24 @@ def test_a_prepared_table_that_lacks_a_feature_fails_before_any_fit(spark, tmp_p
     with pytest.raises(MissingColumnsError, match="fact_demand lacks required columns: demand_lag_2w"):
         models_run(spark, warehouse.root.path, output)
     assert revision_counts(output)["pipe_burst_risk"] == 1
+
+
+def test_classifiers_copy_no_prepared_fact_and_compress_their_large_outputs(spark, prepared, output, monkeypatch):
+    for module in (anomalies, severity):
+        monkeypatch.delattr(module, "materialize")
+    assert not anomalies.supply_anomaly_detection(spark, prepared, output).isEmpty()
+    predicted = severity.deficit_severity_classifier(spark, prepared, output).toPandas()
+    parts = current_revision(output, "csv", severity.SEVERITY_PREDICTIONS).glob("part-*.csv.gz")
+    assert sorted(pd.concat(map(pd.read_csv, parts)).supply_id) == sorted(predicted.supply_id)
+    assert list(current_revision(prepared, "tables", "fact_supply").glob("part-*.zstd.parquet"))
+
+
+def test_water_use_is_judged_alike_from_the_prepared_fact_without_a_copy(spark, messy_input, prepared, tmp_path):
+    def accuracy(input_dir: str, output: Path) -> pd.DataFrame:
+        water_use.lpcd_forecast_by_ward_type(spark, input_dir, str(output), last_training_year=2022)
+        return read_export(output, "lpcd_forecast_by_ward_type_metrics").set_index("ward_type").sort_index()
+
+    expected = accuracy(messy_input, tmp_path / "from_raw")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(water_use, "use_examples")
+        pd.testing.assert_frame_equal(accuracy(prepared, tmp_path / "from_prepared"), expected, rtol=1e-7)
