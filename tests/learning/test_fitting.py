@@ -134,6 +134,25 @@ def test_forests_learn_what_a_line_cannot_and_evaluate_as_in_mllib(spark, table,
     assert (np.isclose(rows.ours, rows.theirs0) ^ np.isclose(rows.ours, rows.theirs1)).all()
 
 
+@pytest.mark.parametrize("log_odds", [False, True])
+def test_large_tables_get_the_trees_of_mllib_without_its_row_cache(spark, table, monkeypatch, log_odds):
+    rng = np.random.default_rng(2)
+    rows = table.assign(x=(3 * table.x).round(), z=table.z.round(-2), same=1.0, w=rng.uniform(0.5, 2, 600))
+    y = abs(rows.x) * rows.z / 1000 + rng.normal(size=600)
+    df = spark.createDataFrame(rows.assign(y=(y > 2).astype(float) if log_odds else y, x=rows.x.replace(0, None)))
+    features = ["same", "x", "z"]
+
+    def predictions():
+        forest = boosting.fit_forest(df, features, "y", F.col("w"), log_odds)
+        output = boosting.forest_output([forest], F.lit(0), list(map(F.col, features)))
+        return column(df.fillna(0).withColumn("output", output), "output", order_by="w")
+
+    expected = predictions()
+    monkeypatch.setattr(boosting, "MAX_UNPACKED_ROWS", 100)
+    monkeypatch.delattr(boosting, "fit_regressor")
+    np.testing.assert_allclose(predictions(), expected, atol=1e-9)
+
+
 def test_shapley_values_share_an_interaction_and_add_up_to_the_prediction(spark):
     def predict(df, name):
         return df.withColumn(name, F.expr("a * b + 10 * c"))
