@@ -8,13 +8,14 @@ import pytest
 
 from headworks import streaming
 from headworks.jobs import JOBS, JOBS_BY_AREA
-from headworks.operators import joins
+from headworks.operators import joins, skew
 from headworks.plans.warehouse.deliveries import export_csv_delivery, load_csv_delivery
 from headworks.sources.keyed_table import KeyedTable
 from headworks.sources.store import Store
-from headworks.streaming import matching
+from headworks.streaming import matching, supply
 from headworks.streaming.feed import BATCH_BYTES_SETTING, Feed
 from tests.support import (
+    SMALL,
     TINY,
     assert_matches_sql,
     build_input,
@@ -174,3 +175,16 @@ def test_a_match_that_stops_half_way_is_completed_without_repeats(spark, output)
         matching.stream_demand_supply_match(spark, TINY, output)
     matches = matching.stream_demand_supply_match(spark, TINY, output)
     assert_matches_sql(matches, sql_of(streaming, "stream_demand_supply_match"), TINY)
+
+
+def test_a_large_batch_of_readings_gets_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    sizes, merge = [], supply.merge_recent_readings
+
+    def measure_and_merge(batch, stored):
+        sizes.extend(Counter(column(batch.selectExpr("spark_partition_id() AS task", "*"), "task")).values())
+        return merge(batch, stored)
+
+    monkeypatch.setattr(skew, "MAX_DISTINCT_ROWS_PER_TASK", 500)
+    monkeypatch.setattr(supply, "merge_recent_readings", measure_and_merge)
+    assert_matches_sql(supply.stream_ward_status(spark, SMALL), sql_of(streaming, "stream_ward_status"), SMALL)
+    assert max(sizes) < sum(sizes) / 10
