@@ -2,11 +2,14 @@
 
 import re
 
+from headworks.operators import skew
 from headworks.operators.aggregates import latest_per_key
+from headworks.plans import models
+from headworks.plans.models.baselines import demand_baseline_forecast
 from headworks.plans.reports import lockdown, supply, water_loss
 from headworks.plans.warehouse import cleaning, facts, uploads
 from headworks.sources.raw import RawTables
-from tests.support import SMALL, plan_of
+from tests.support import SMALL, assert_matches_sql, plan_of, sql_of
 
 
 def shuffle_keys(df) -> list[str]:
@@ -62,3 +65,10 @@ def test_older_rows_are_dropped_before_the_shuffle(spark):
 def test_an_uploaded_line_is_split_once(spark):
     valid = uploads.parse_supply_lines(RawTables(spark, SMALL)["supply_csv_lines"]).where("status = 'ok'")
     assert plan_of(valid).count("split(") == 1
+
+
+def test_the_baseline_forecast_spreads_a_large_table_over_more_tasks_in_its_one_shuffle_by_ward(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_DISTINCT_ROWS_PER_TASK", 1000)
+    forecast = demand_baseline_forecast(spark, SMALL)
+    assert re.findall(r"Exchange hashpartitioning\(ward_id#\d+, (\d+)\)", plan_of(forecast)) == ["32"]
+    assert_matches_sql(forecast, sql_of(models, "demand_baseline_forecast"), SMALL)
