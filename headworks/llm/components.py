@@ -1,8 +1,11 @@
-"""Connected components of a large graph, by the alternating star algorithm of Kiveris and others (2014).
+"""Connected components of a large graph, by hooking and pointer jumping (compare Shiloach and Vishkin, 1982).
 
-It takes a logarithmic number of steps, each made of aggregates with a map-side part and of joins that are broadcast
-or salted, so that a hub with a third of all edges is no harder than any other node. Every step is stored in the
-shared scratch folder, so a lost executor costs one step at most.
+Every node hooks onto its smallest neighbour, the resulting trees are flattened into stars, and only the edges between
+different stars go on. Two such passes at least halve the stars of a component, and each jump halves a tree's depth.
+
+The steps are aggregates with a map-side part and joins that are broadcast or salted, so that a hub with a third of
+all edges is no harder than any other node. Every step is stored in the shared scratch folder, so a lost executor
+costs one step at most.
 """
 
 from __future__ import annotations
@@ -14,29 +17,24 @@ from headworks.operators.joins import join_stored
 from headworks.session import materialize
 
 
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("parent").alias("smallest")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Move every edge from its parent on to that parent's smallest parent."""
-    above = _smallest_parents(edges).withColumnRenamed("node", "parent")
-    moved = join_stored(edges, above, "parent", "node", "left")
-    return materialize(moved.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct())
+def _downhill(links: DataFrame) -> DataFrame:
+    """Each link between two different ids, as an edge from the larger ``node`` to the smaller ``parent``."""
+    one, other = (links[name] for name in links.columns)
+    return links.where(one != other).select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach a node and all its other parents to the smallest of them."""
-    joined = join_stored(edges, _smallest_parents(edges), "node", "parent")
-    child = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    return materialize(joined.select(child.alias("node"), F.col("smallest").alias("parent")).distinct())
+def _moved_up(edges: DataFrame, end: str, forest: DataFrame) -> DataFrame:
+    """Move one ``end`` of each edge on to its parent in a stored forest, and tell whether it has ``moved``."""
+    above = forest.select(F.col("node").alias(end), F.col("parent").alias("above"))
+    joined = join_stored(edges, above, end, "parent" if end == "node" else "node", "left")
+    return joined.withColumns({end: F.coalesce("above", end), "moved": F.col("above").isNotNull()}).drop("above")
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a parent has just one, and no child."""
-    ends = edges.select(F.posexplode(F.array("parent", "node")).alias("as_child", "node"))
-    degrees = ends.groupBy("node").agg(F.max("as_child").alias("has_parent"), F.count("*").alias("degree"))
-    return degrees.where("has_parent = 1 AND degree > 1").count() == 0
+def _flattened(forest: DataFrame) -> DataFrame:
+    """Attach every node of a stored forest to its root."""
+    while not (jumped := _moved_up(forest, "parent", forest)).where("moved").isEmpty():
+        forest = materialize(jumped.select("node", "parent"))
+    return forest
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -44,9 +42,11 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     The smallest ids themselves have no row. Repeated links, loops and links with a null end change nothing.
     """
-    one, other = (links[name] for name in links.columns)
-    downhill = F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")
-    edges = materialize(links.where(one != other).select(*downhill).distinct())
-    while not _are_stars(edges):
-        edges = _large_star(_small_star(edges))
-    return edges
+    edges = materialize(_downhill(links))
+    stars = edges.limit(0)
+    while not edges.isEmpty():
+        hooks = edges.groupBy("node").agg(F.min("parent").alias("parent"))
+        stars = _flattened(materialize(stars.union(hooks)))
+        between_roots = _moved_up(_moved_up(edges, "node", stars), "parent", stars).select("node", "parent")
+        edges = materialize(_downhill(between_roots).distinct())
+    return stars

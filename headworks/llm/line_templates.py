@@ -16,10 +16,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headworks.llm.near_duplicates import Similarity, find_near_duplicates
+from headworks.llm.near_duplicates import Similarity, find_copies
 from headworks.llm.tasks import ids_and_texts, packed_rows
 from headworks.operators.joins import broadcast_if_small, join_stored
-from headworks.session import materialize
+from headworks.session import materialize, materialized
 
 WILDCARD = "<*>"
 # Numbers, dates, identifiers, mail addresses and links.
@@ -75,9 +75,10 @@ def _texts_of(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def _still_copies(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Split each ``original``'s group of ``members`` by the components ``found``, and list each part's copies."""
-    components = broadcast_if_small(materialize(found.select("doc_id", "component_id").distinct()))
-    parts = members.join(components, "doc_id").select("doc_id", F.xxhash64("original", "component_id").alias("part"))
+    """Split each ``original``'s group of ``members`` by the copies ``found`` among them, and list each part's."""
+    components = broadcast_if_small(found.withColumnRenamed("original", "component"))
+    part = F.xxhash64("original", F.coalesce("component", "doc_id"))
+    parts = members.join(components, "doc_id", "left").select("doc_id", part.alias("part"))
     originals = materialize(parts.groupBy("part").agg(F.min("doc_id").alias("original")))
     return join_stored(parts, originals, "part", "doc_id").where("doc_id != original").select("doc_id", "original")
 
@@ -116,19 +117,13 @@ class Boilerplate:
         holders = materialize(self._dropped(keep_first=False).select("doc_id").distinct())
         if holders.isEmpty():
             return self
-        found = find_near_duplicates(_texts_of(self.docs, holders), similarity)
-        copies = materialize(found.where("NOT kept").selectExpr("doc_id", "component_id AS original").distinct())
-        while not copies.isEmpty():
+        copies = find_copies(_texts_of(self.docs, holders), similarity)
+        while n_copies := copies.count():
             spared = self._not_counting(copies)
-            members = spared._groups_losing_lines(copies)
-            if members.isEmpty():
+            copies = spared._confirmed(copies, similarity)
+            # Every part that splits off turns one of the copies into an original.
+            if copies.count() == n_copies:
                 return spared
-            stripped = materialize(replace(spared, docs=_texts_of(self.docs, members)).report(keep_first=True))
-            confirmed = _still_copies(members, find_near_duplicates(stripped, similarity))
-            remaining = materialize(copies.join(broadcast_if_small(members), "doc_id", "left_anti").union(confirmed))
-            if copies.subtract(remaining).isEmpty():
-                return spared
-            copies = remaining
         return self
 
     def _not_counting(self, copies: DataFrame) -> Boilerplate:
@@ -136,12 +131,24 @@ class Boilerplate:
         variants = _recurring_variants(occurrences.where(F.col("original").isNull()), self.assigned, self.tree)
         return replace(self, occurrences=occurrences, variants=variants)
 
+    @materialized
+    def _confirmed(self, copies: DataFrame, similarity: Similarity) -> DataFrame:
+        """What is left of ``copies`` once their groups have lost their recurring lines."""
+        members = self._groups_losing_lines(copies)
+        if members.isEmpty():
+            return copies
+        stripped = materialize(replace(self, docs=_texts_of(self.docs, members)).report(keep_first=True))
+        confirmed = _still_copies(members, find_copies(stripped, similarity))
+        return copies.join(broadcast_if_small(members), "doc_id", "left_anti").union(confirmed)
+
     def _groups_losing_lines(self, copies: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``original`` of all members, originals too, of the groups in which a text changes."""
-        losing = self._dropped(keep_first=True).select(F.coalesce("original", "doc_id").alias("original")).distinct()
-        affected = join_stored(copies, materialize(losing), "original", "doc_id")
-        members = affected.select(F.explode(F.array("doc_id", "original")).alias("doc_id"), "original")
-        return materialize(members.distinct())
+        losing = self._dropped(keep_first=True).selectExpr("coalesce(original, doc_id) AS original", "false AS is_copy")
+        marks = losing.union(copies.selectExpr("original", "true AS is_copy"))
+        groups = marks.groupBy("original").agg((F.min("is_copy") < F.max("is_copy")).alias("is_in_both"))
+        originals = materialize(groups.where("is_in_both").select("original"))
+        affected = join_stored(copies, originals, "original", "doc_id")
+        return materialize(affected.unionByName(originals.withColumn("doc_id", F.col("original"))))
 
     def _dropped(self, keep_first: bool) -> DataFrame:
         lines = join_stored(self.occurrences, self.variants, "variant", "doc_id")
@@ -179,6 +186,7 @@ class Boilerplate:
         return stripped.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
+@materialized
 def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's place and variant. Leaves in which nothing can recur are left out."""
     numbered = F.posexplode(_lines(F.col("row.text"))).alias("number", "line")
@@ -190,9 +198,10 @@ def _lines_in_busy_leaves(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     may_share_passage = F.max("is_long") & (F.min("text_key") < F.max("text_key"))
     is_busy = (F.count("*") >= tree.min_documents) | may_share_passage
     busy = lines.groupBy("leaf").agg(is_busy.alias("is_busy")).where("is_busy").select("leaf")
-    return materialize(join_stored(lines, materialize(busy), "leaf", "doc_id").drop("leaf"))
+    return join_stored(lines, materialize(busy), "leaf", "doc_id").drop("leaf")
 
 
+@materialized
 def _spell_variants(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     """Each variant's ``tokens``, fetched from one of its lines, and the ``n_texts`` that hold it."""
     example = F.min(F.struct("doc_id", "text_key", "number")).alias("example")
@@ -201,9 +210,10 @@ def _spell_variants(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     wanted = F.transform(F.array(_lines(F.col("row.text"))), lambda lines: F.transform("numbers", lambda at: lines[at]))
     spelt = _with_tokens(holders.select(F.explode(wanted[0]).alias("line")).distinct())
     counts = broadcast_if_small(variants.select("variant", "n_texts"))
-    return materialize(spelt.select(F.xxhash64("tokens").alias("variant"), "tokens").join(counts, "variant"))
+    return spelt.select(F.xxhash64("tokens").alias("variant"), "tokens").join(counts, "variant")
 
 
+@materialized
 def _assign_templates(spellings: DataFrame, tree: TemplateTree) -> DataFrame:
     """Name each variant's template after its best attested places, the leftmost of equals."""
     tokens = F.col("tokens")
@@ -214,23 +224,30 @@ def _assign_templates(spellings: DataFrame, tree: TemplateTree) -> DataFrame:
     common = join_stored(cells, materialize(attested.where(F.col("support") >= tree.min_documents)), "cell", "variant")
     best_first = F.sort_array(F.collect_list(F.struct(-F.col("support"), "place", "cell")))["cell"]
     ranked = common.groupBy("variant", "needed").agg(best_first.alias("cells")).where("size(cells) >= needed")
-    return materialize(ranked.select("variant", F.xxhash64(F.slice("cells", 1, F.col("needed"))).alias("template_id")))
+    return ranked.select("variant", F.xxhash64(F.slice("cells", 1, F.col("needed"))).alias("template_id"))
 
 
-def _reach(lines: DataFrame, key: str, min_documents: int) -> DataFrame:
-    """Each ``key`` that enough different texts hold, with their number and the first of them."""
-    holders = lines.groupBy(key, F.col("text_key").alias("first_text")).agg(F.min("doc_id").alias("first_id"))
+def _reach(lines: DataFrame, *keys: str) -> DataFrame:
+    """For each value of ``keys``, the number of different texts that hold it, and the first of them."""
+    holders = lines.groupBy(*keys, F.col("text_key").alias("first_text")).agg(F.min("doc_id").alias("first_id"))
     reach = F.count("*").alias("n_documents"), F.min(F.struct("first_id", "first_text")).alias("first")
-    counted = holders.groupBy(key).agg(*reach).where(F.col("n_documents") >= min_documents)
-    return counted.select(key, "n_documents", "first.*")
+    return holders.groupBy(*keys).agg(*reach).select(*keys, "n_documents", "first.*")
 
 
+@materialized
 def _recurring_variants(occurrences: DataFrame, assigned: DataFrame, tree: TemplateTree) -> DataFrame:
     """The variants whose templates recur among ``occurrences``. Any other repeated long line is its own template."""
-    recurring = _reach(join_stored(occurrences, assigned, "variant", "doc_id"), "template_id", tree.min_documents)
-    in_templates = join_stored(assigned, materialize(recurring), "template_id", "variant")
-    passages = _reach(occurrences.where("is_long"), "variant", 2).join(in_templates, "variant", "left_anti")
-    return materialize(in_templates.unionByName(passages.withColumn("template_id", F.col("variant"))))
+    # A line counts for its template and, if it is long, also for itself as a passage.
+    roles = "stack(2, false, template_id, true, if(is_long, variant, NULL)) AS (is_passage, template_id)"
+    lines = join_stored(occurrences, assigned, "variant", "doc_id", "left").selectExpr("doc_id", "text_key", roles)
+    counted = _reach(lines.where("template_id IS NOT NULL"), "is_passage", "template_id")
+    needed = F.when(F.col("is_passage"), 2).otherwise(tree.min_documents)
+    recurring = materialize(counted.where(F.col("n_documents") >= needed))
+    templates, passages = (recurring.where(role).drop("is_passage") for role in ("NOT is_passage", "is_passage"))
+    in_templates = materialize(join_stored(assigned, templates, "template_id", "variant"))
+    covered = broadcast_if_small(in_templates.select("variant"))
+    others = passages.withColumn("variant", F.col("template_id")).join(covered, "variant", "left_anti")
+    return in_templates.unionByName(others)
 
 
 def find_boilerplate(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Boilerplate:

@@ -4,7 +4,8 @@
    signature are buckets, and only documents that share a bucket can be linked.
 2. Documents with equal shingle sets are linked at once, and only the first of them goes on.
 3. Bucket mates are dealt into blocks of bounded size. A task compares the full sets of one block, joined by the first
-   member of each of its buckets. That settles a group of near copies of any size in linear work.
+   member of each of its buckets. That settles a group of near copies of any size in linear work. Bucket mates that
+   together fill no more than one pair of blocks are compared at once, and need no further step.
 4. Where a bucket is crowded with components, an exact bound clears the members that share too few shingles with
    any other component. That settles documents with a long common passage and a rest of their own, also in linear work.
 5. Of the remainder, those outside a bucket's largest component are compared with all its other members, one pair of
@@ -38,8 +39,9 @@ from headworks.llm.arrays import (
 from headworks.llm.components import connected_components
 from headworks.llm.tasks import batch_udf, bounded_slices, ids_and_texts, map_batches, packed_rows
 from headworks.llm.texts import TextBatch
+from headworks.operators.aggregates import total
 from headworks.operators.joins import broadcast_if_small, join_stored
-from headworks.session import materialize
+from headworks.session import materialize, materialized
 
 BLOCK_SHINGLES = 400_000
 # What a document adds to a block besides its shingles. It bounds the number of tiny documents in a block.
@@ -138,19 +140,23 @@ def _shared_buckets(originals: DataFrame) -> DataFrame:
     return materialize(join_stored(members, shared, "bucket", "doc_id"))
 
 
-def _deal_into_blocks(members: DataFrame, block_shingles: int, apart: str | None = None) -> DataFrame:
-    """Give each document a ``block``, which those with the same smallest pivot share until it is full."""
+def _anchored(members: DataFrame, *carried: str, apart: str | None = None) -> DataFrame:
+    """One row for each document, with its ``weight`` and an ``anchor`` that stands for its smallest pivot."""
     anchor = F.xxhash64(F.min("pivot"), *([F.max(apart)] if apart else []))
     weight = F.max("n_shingles") + _ROW_WEIGHT
-    anchored = materialize(members.groupBy("doc_id").agg(anchor.alias("anchor"), weight.alias("weight")))
+    return materialize(members.groupBy("doc_id", *carried).agg(anchor.alias("anchor"), weight.alias("weight")))
+
+
+def _deal_into_blocks(anchored: DataFrame, block_shingles: int) -> DataFrame:
+    """Give each document a ``block``, which those with the same anchor share until it is full."""
     needed = anchored.groupBy("anchor").agg(F.ceil(F.sum("weight") / block_shingles).alias("n_blocks"))
     sized = join_stored(anchored, materialize(needed.where("n_blocks > 1")), "anchor", "doc_id", "left")
     number = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_blocks", F.lit(1)))
-    return sized.select("doc_id", F.xxhash64("anchor", number).alias("block"))
+    return materialize(sized.withColumn("block", F.xxhash64("anchor", number)).drop("anchor", "weight", "n_blocks"))
 
 
-def _confirm(routes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each document to its ``tile``, and return the links that join the known ``component``s there."""
+def _confirm(routed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Send each ``text`` to its ``tile``, and return the links that join the known ``component``s there."""
 
     def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in (whole[rows] for whole in batches for rows in bounded_slices(whole["text"])):
@@ -169,7 +175,7 @@ def _confirm(routes: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
         if links:
             yield pa.RecordBatch.from_pylist(links)
 
-    tiles = routes.join(texts, "doc_id").select("tile", "component", "text").repartition("tile")
+    tiles = routed.select("tile", "component", "text").repartition("tile")
     return map_batches(tiles.sortWithinPartitions("tile", "component"), link_tiles, "node long, parent long")
 
 
@@ -180,20 +186,21 @@ def _with_component(rows: DataFrame, stars: DataFrame, name: str) -> DataFrame:
 
 def _unsettled(members: DataFrame) -> DataFrame:
     """The members of buckets that span several blocks and components. Those outside the largest are ``stray``."""
-    members = materialize(members)
+    members = materialize(members.drop("stray", "stray_weight"))
     blocks = F.min("block").alias("low"), F.max("block").alias("high")
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), *blocks)
-    largest = F.max(F.struct("size", "component"))["component"]
+    weight = F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight")
+    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("size"), weight, *blocks)
+    largest = F.max(F.struct("size", "component", "weight"))
     is_open = (F.count("*") > 1) & (F.min("low") < F.max("high"))
-    buckets = parts.groupBy("bucket").agg(largest.alias("largest"), is_open.alias("is_open")).where("is_open")
+    summary = largest["component"].alias("largest"), (F.sum("weight") - largest["weight"]).alias("stray_weight")
+    buckets = parts.groupBy("bucket").agg(*summary, is_open.alias("is_open")).where("is_open")
     unsettled = join_stored(members, materialize(buckets.drop("is_open")), "bucket", "doc_id")
     return materialize(unsettled.withColumn("stray", F.col("component") != F.col("largest")).drop("largest"))
 
 
 def _is_crowded(unsettled: DataFrame, block_shingles: int) -> bool:
     """Whether the bound saves work. It reads a bucket's texts twice, and pairing once for each block of strays."""
-    strays = unsettled.where("stray").groupBy("bucket").agg(F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight"))
-    return strays.where(F.col("weight") > 2 * block_shingles).count() > 0
+    return not unsettled.where(F.col("stray_weight") > 2 * block_shingles).isEmpty()
 
 
 def _hopeful(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -222,15 +229,41 @@ def _hopeful(unsettled: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return bounded.where(could_link(F.expr("n_shared + n_own + fewest_own"))).select(*unsettled.columns)
 
 
-def _stray_routes(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """Pair each block of strays with the blocks that share a bucket with them. Strays get blocks of their own."""
-    blocks = _deal_into_blocks(unsettled, block_shingles, apart="stray")
-    placed = materialize(unsettled.drop("block").join(blocks, "doc_id"))
-    strays = placed.where("stray").select("bucket", F.col("block").alias("other")).distinct()
-    meetings = placed.select("bucket", "block").distinct().join(strays, "bucket")
-    pairs = meetings.select(F.array_distinct(F.sort_array(F.array("block", "other"))).alias("blocks")).distinct()
-    visits = pairs.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block"))
-    return placed.select("doc_id", "component", "block").distinct().join(visits, "block")
+def _stray_routes(unsettled: DataFrame, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+    """Pair each block of strays with the blocks that share a bucket with them. Strays get blocks of their own.
+
+    Returns each document's ``block``, and the ``tile`` of each pair that a block is in.
+    """
+    blocks = _deal_into_blocks(_anchored(unsettled, "component", apart="stray"), block_shingles)
+    placed = unsettled.select("doc_id", "bucket", "stray").join(broadcast_if_small(blocks), "doc_id")
+    strays = F.collect_set(F.when(F.col("stray"), F.col("block"))).alias("strays")
+    buckets = placed.groupBy("bucket").agg(F.collect_set("block").alias("blocks"), strays)
+    meetings = buckets.withColumn("one", F.explode("strays")).select("one", F.explode("blocks").alias("other"))
+    pairs = meetings.select(F.array_distinct(F.sort_array(F.array("one", "other"))).alias("blocks")).distinct()
+    return blocks, materialize(pairs.select(F.xxhash64("blocks").alias("tile"), F.explode("blocks").alias("block")))
+
+
+def _link_bucket_mates(members: DataFrame, texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """Confirmed links that connect all similar documents with a common bucket."""
+    anchored = _anchored(members)
+    candidates = texts.join(broadcast_if_small(anchored.select("doc_id")), "doc_id", "left_semi").distinct()
+    if anchored.agg(total("weight")).first()[0] <= 2 * block_shingles:
+        return _confirm(candidates.withColumns({"tile": F.lit(0), "component": F.col("doc_id")}), similarity)
+
+    candidates = materialize(candidates.withColumn("text_key", F.xxhash64("text")))
+    placed = members.join(broadcast_if_small(_deal_into_blocks(anchored, block_shingles)), "doc_id")
+    routes = placed.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"), F.col("block").alias("tile"))
+    routed = candidates.join(broadcast_if_small(materialize(routes.distinct())), "doc_id")
+    stars = connected_components(_confirm(routed.withColumn("component", F.col("doc_id")), similarity))
+
+    # A pivot has already met all of its bucket.
+    unsettled = _unsettled(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
+    if _is_crowded(unsettled, block_shingles):
+        unsettled = _unsettled(_hopeful(unsettled, candidates, similarity))
+    if unsettled.isEmpty():
+        return stars
+    blocks, visits = map(broadcast_if_small, _stray_routes(unsettled, block_shingles))
+    return stars.union(_confirm(candidates.join(blocks, "doc_id").join(visits, "block"), similarity))
 
 
 def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple[DataFrame, DataFrame]:
@@ -243,26 +276,11 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple
     copied = materialize(linkable.groupBy("digest").agg(*ids).where(F.col("first") < F.col("last")).drop("last"))
     marked = join_stored(linkable, copied, "digest", "doc_id", "left")
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
-
-    members = _shared_buckets(marked.where(~is_copy))
-    blocks = materialize(_deal_into_blocks(members, block_shingles))
-    candidates = texts.join(broadcast_if_small(blocks), "doc_id", "left_semi").distinct()
-    candidates = materialize(candidates.withColumn("text_key", F.xxhash64("text")))
-    placed = members.join(broadcast_if_small(blocks), "doc_id")
-    routes = placed.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"), F.col("block").alias("tile"))
-    routes = routes.distinct().withColumn("component", F.col("doc_id"))
-    stars = connected_components(_confirm(routes, candidates, similarity))
-
-    links = stars.union(marked.where(is_copy).select("doc_id", "first"))
-    # A pivot has already met all of its bucket.
-    unsettled = _unsettled(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
-    if _is_crowded(unsettled, block_shingles):
-        unsettled = _unsettled(_hopeful(unsettled, candidates, similarity))
-    if not unsettled.isEmpty():
-        links = links.union(_confirm(_stray_routes(unsettled, block_shingles), candidates, similarity))
-    return sketches, connected_components(links)
+    links = _link_bucket_mates(_shared_buckets(marked.where(~is_copy)), texts, similarity, block_shingles)
+    return sketches, connected_components(links.union(marked.where(is_copy).select("doc_id", "first")))
 
 
+@materialized
 def find_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
@@ -277,15 +295,23 @@ def find_near_duplicates(
     return labelled.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+@materialized
+def find_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """Once, each ``doc_id`` that :func:`find_near_duplicates` does not keep, with the kept id as its ``original``."""
+    _, stars = _link(docs, similarity, block_shingles)
+    return stars.select(F.col("node").alias("doc_id"), F.col("parent").alias("original"))
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:
     """The rows, unchanged, that :func:`find_near_duplicates` keeps. Of rows with the same id and text, one stays."""
-    sketches, stars = _link(docs, similarity, block_shingles)
-    dropped = broadcast_if_small(stars.select(F.col("node").alias("doc_id")))
+    dropped = broadcast_if_small(find_copies(docs, similarity, block_shingles).select("doc_id"))
     kept = packed_rows(docs).join(dropped, "doc_id", "left_anti")
     # Most tables repeat no id, and are spared a shuffle of their texts.
-    if sketches.groupBy("doc_id").count().where("count > 1").count():
+    if ids_and_texts(docs).groupBy("doc_id").count().where("count > 1").count():
         copy_number = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("text_key"))
         kept = kept.withColumn("copy_number", copy_number).where("copy_number = 1")
     return kept.select("row.*")

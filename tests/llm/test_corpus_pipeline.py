@@ -1,10 +1,14 @@
 """Documents made up for the tests, each of which is meant for one stage."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from headworks import session
 from headworks.session import materialize
+from headworks.sources.files import Location
 from headworks.sources.store import Store
 from tests.llm.corpus import BYTE_BPE, ODD_ROWS, documents, library_ids, prose, unpack
 
@@ -69,6 +73,15 @@ def test_a_passage_is_spared_only_in_the_copies_that_are_then_dropped(spark):
     assert dict(corpus_pipeline.near_dedup(spark, stripped, "").select("doc_id", "text").collect()) == expected
 
 
+@pytest.mark.parametrize(("stage", "rows_left", "tables_left"), [("line_dedup", 7, 9), ("near_dedup", 6, 1)])
+def test_searches_for_copies_leave_no_working_tables(spark, monkeypatch, tmp_path, stage, rows_left, tables_left):
+    docs = documents(spark, [*WITH_NOTICE, (500, f"again {WITH_NOTICE[1][1]}")])
+    monkeypatch.setattr(session, "fresh_shared_folder", lambda *_: Location(spark, str(tmp_path / uuid4().hex)))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "")
+    assert len(list(tmp_path.iterdir())) <= tables_left
+    assert len(result.collect()) == rows_left
+
+
 @pytest.mark.parametrize(
     ("stage", "rows_left"),
     [("quality_rules", 0), ("quality_classifier", 0), ("line_dedup", 4), ("near_dedup", 3), ("packing", 4)],

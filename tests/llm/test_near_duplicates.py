@@ -6,7 +6,7 @@ import pytest
 
 from headworks.llm import near_duplicates, queries
 from headworks.llm.components import connected_components
-from headworks.llm.near_duplicates import Similarity, drop_near_duplicates, find_near_duplicates
+from headworks.llm.near_duplicates import Similarity, drop_near_duplicates, find_copies, find_near_duplicates
 from headworks.operators import joins
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose, rows_of, words_of
 from tests.support import SMALL, frame
@@ -105,6 +105,11 @@ def test_odd_rows_and_an_id_with_two_texts(spark):
     assert rows_of(drop_near_duplicates(docs)) == in_order({row for row in rows_of(docs) if row[0] not in component})
 
 
+def test_copies_among_odd_rows_are_listed_once_when_blocks_are_small(spark):
+    rows = [*ODD_ROWS, (20, prose(20)), (21, prose(20)), (21, prose(21)), (22, prose(21) + " more")]
+    assert rows_of(find_copies(documents(spark, rows), block_shingles=100)) == in_order([(7, 6), (21, 20), (22, 20)])
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
