@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from headworks.operators import skew
 from headworks.operators.aggregates import latest_per_key
 from headworks.plans import models
@@ -72,3 +74,27 @@ def test_the_baseline_forecast_spreads_a_large_table_over_more_tasks_in_its_one_
     forecast = demand_baseline_forecast(spark, SMALL)
     assert re.findall(r"Exchange hashpartitioning\(ward_id#\d+, (\d+)\)", plan_of(forecast)) == ["32"]
     assert_matches_sql(forecast, sql_of(models, "demand_baseline_forecast"), SMALL)
+
+
+def test_the_baseline_forecast_also_spreads_a_large_table_with_a_hot_ward(spark, monkeypatch, skewed_input):
+    monkeypatch.setattr(skew, "MAX_DISTINCT_ROWS_PER_TASK", 1000)
+    forecast = demand_baseline_forecast(spark, skewed_input)
+    assert shuffle_keys(forecast)[:3] == ["city_id, forecast_week", "ward_id", "ward_id, _salt"]
+    assert_matches_sql(forecast, sql_of(models, "demand_baseline_forecast"), skewed_input)
+
+
+def test_a_key_below_the_even_share_of_a_large_table_does_not_fill_one_task(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_DISTINCT_ROWS_PER_TASK", 1000)
+    rows = spark.range(100_000).selectExpr("id", "if(id % 16 = 0, -1, id div 50) AS ward_id")
+    unique = skew.distinct_colocated(rows, skew.find_hot_keys(rows, "ward_id"))
+    sizes = [size for _, size in unique.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 2500
+
+
+def test_a_flood_of_copies_in_a_large_table_is_merged_before_it_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_DISTINCT_ROWS_PER_TASK", 1000)
+    ids = spark.range(20_000).selectExpr("if(id < 12000, id div 2, NULL) AS id")
+    rows = ids.selectExpr("id", "id div 50 AS ward_id", "id / 3 AS demand")
+    unique = skew.distinct_colocated(rows, skew.find_hot_keys(rows, "ward_id"))
+    assert shuffle_keys(unique) == ["ward_id, _salt", "id, ward_id, demand, _row_hash"]
+    assert sorted(unique.collect(), key=str) == sorted(set(rows.collect()), key=str)
