@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headworks.llm.near_duplicates import Similarity, find_copies
+from headworks.llm.near_duplicates import Similarity, find_copies, track_components
 from headworks.llm.tasks import ids_and_texts, packed_rows
 from headworks.operators.joins import broadcast_if_small, join_stored
 from headworks.session import materialize, materialized
@@ -74,13 +74,12 @@ def _texts_of(docs: DataFrame, listed: DataFrame) -> DataFrame:
     return ids_and_texts(docs).join(broadcast_if_small(listed), "doc_id", "left_semi")
 
 
-def _still_copies(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Split each ``original``'s group of ``members`` by the copies ``found`` among them, and list each part's."""
-    components = broadcast_if_small(found.withColumnRenamed("original", "component"))
-    part = F.xxhash64("original", F.coalesce("component", "doc_id"))
-    parts = members.join(components, "doc_id", "left").select("doc_id", part.alias("part"))
+def _regrouped(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Split the groups of ``members`` by the components ``found`` among them. Each part gets its own ``original``."""
+    part = F.xxhash64("original", "component_id")
+    parts = members.join(broadcast_if_small(found), "doc_id").select(*found.columns, part.alias("part"))
     originals = materialize(parts.groupBy("part").agg(F.min("doc_id").alias("original")))
-    return join_stored(parts, originals, "part", "doc_id").where("doc_id != original").select("doc_id", "original")
+    return join_stored(parts, originals, "part", "doc_id").drop("part")
 
 
 @dataclass(frozen=True)
@@ -113,17 +112,20 @@ class Boilerplate:
         Stripping an article's lines from its edited copies would leave scraps that are no longer recognised as
         copies. A document is spared only if it is a confirmed near duplicate both as it came and as it stands in
         ``report(keep_first=True)``. Losing boilerplate can part a group, so groups are confirmed until none splits.
+        Each further pass compares only the groups that have changed, and the texts that could link with them.
         """
         holders = materialize(self._dropped(keep_first=False).select("doc_id").distinct())
         if holders.isEmpty():
             return self
-        copies = find_copies(_texts_of(self.docs, holders), similarity)
+        copies, searched = find_copies(_texts_of(self.docs, holders), similarity), None
         while n_copies := copies.count():
             spared = self._not_counting(copies)
-            copies = spared._confirmed(copies, similarity)
+            groups = spared._confirmed(copies, searched, similarity)
+            copies = groups.where("doc_id != original").select("doc_id", "original")
             # Every part that splits off turns one of the copies into an original.
             if copies.count() == n_copies:
                 return spared
+            searched = groups.where("version IS NOT NULL").drop("original")
         return self
 
     def _not_counting(self, copies: DataFrame) -> Boilerplate:
@@ -132,14 +134,18 @@ class Boilerplate:
         return replace(self, occurrences=occurrences, variants=variants)
 
     @materialized
-    def _confirmed(self, copies: DataFrame, similarity: Similarity) -> DataFrame:
-        """What is left of ``copies`` once their groups have lost their recurring lines."""
+    def _confirmed(self, copies: DataFrame, searched: DataFrame | None, similarity: Similarity) -> DataFrame:
+        """The ``original`` of each of ``copies`` once their groups have lost their recurring lines.
+
+        Groups that lose lines are listed whole, with the columns of :func:`track_components` for the next pass.
+        """
         members = self._groups_losing_lines(copies)
         if members.isEmpty():
             return copies
         stripped = materialize(replace(self, docs=_texts_of(self.docs, members)).report(keep_first=True))
-        confirmed = _still_copies(members, find_copies(stripped, similarity))
-        return copies.join(broadcast_if_small(members), "doc_id", "left_anti").union(confirmed)
+        confirmed = _regrouped(members, track_components(stripped, searched, similarity))
+        untouched = copies.join(broadcast_if_small(members), "doc_id", "left_anti")
+        return untouched.unionByName(confirmed, allowMissingColumns=True)
 
     def _groups_losing_lines(self, copies: DataFrame) -> DataFrame:
         """The ``doc_id`` and ``original`` of all members, originals too, of the groups in which a text changes."""

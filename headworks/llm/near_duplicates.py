@@ -132,12 +132,19 @@ class Similarity:
         return labels
 
 
-def _shared_buckets(originals: DataFrame) -> DataFrame:
-    """The members of the buckets that hold several documents, each with the bucket's smallest id as ``pivot``."""
-    members = originals.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared = materialize(buckets.where(F.col("pivot") < F.col("last")).drop("last"))
-    return materialize(join_stored(members, shared, "bucket", "doc_id"))
+def _shared_buckets(originals: DataFrame, settled: DataFrame | None) -> DataFrame:
+    """The members of the buckets that hold several documents, each with the bucket's smallest id as ``pivot``.
+
+    The links among ``settled`` documents are known, so buckets that hold no others are left out.
+    """
+    is_open = F.min("doc_id") < F.max("doc_id")
+    if settled is not None:
+        originals = originals.join(broadcast_if_small(settled), "doc_id", "left")
+        is_open &= F.max(F.col("component_id").isNull())
+    members = originals.withColumn("bucket", F.explode("buckets"))
+    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), is_open.alias("is_open"))
+    shared = materialize(buckets.where("is_open").drop("is_open"))
+    return materialize(join_stored(members.select("doc_id", "n_shingles", "bucket"), shared, "bucket", "doc_id"))
 
 
 def _anchored(members: DataFrame, *carried: str, apart: str | None = None) -> DataFrame:
@@ -251,13 +258,14 @@ def _link_bucket_mates(members: DataFrame, texts: DataFrame, similarity: Similar
         return _confirm(candidates.withColumns({"tile": F.lit(0), "component": F.col("doc_id")}), similarity)
 
     candidates = materialize(candidates.withColumn("text_key", F.xxhash64("text")))
-    placed = members.join(broadcast_if_small(_deal_into_blocks(anchored, block_shingles)), "doc_id")
-    routes = placed.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id"), F.col("block").alias("tile"))
+    homes = _deal_into_blocks(anchored, block_shingles)
+    followers = members.where(F.col("doc_id") != F.col("pivot")).join(broadcast_if_small(homes), "doc_id")
+    routes = homes.select("doc_id", F.col("block").alias("tile")).union(followers.select("pivot", "block"))
     routed = candidates.join(broadcast_if_small(materialize(routes.distinct())), "doc_id")
     stars = connected_components(_confirm(routed.withColumn("component", F.col("doc_id")), similarity))
 
     # A pivot has already met all of its bucket.
-    unsettled = _unsettled(_with_component(placed.where(F.col("doc_id") != F.col("pivot")), stars, "component"))
+    unsettled = _unsettled(_with_component(followers, stars, "component"))
     if _is_crowded(unsettled, block_shingles):
         unsettled = _unsettled(_hopeful(unsettled, candidates, similarity))
     if unsettled.isEmpty():
@@ -266,8 +274,10 @@ def _link_bucket_mates(members: DataFrame, texts: DataFrame, similarity: Similar
     return stars.union(_confirm(candidates.join(blocks, "doc_id").join(visits, "block"), similarity))
 
 
-def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's sketch, and the components as stars."""
+def _link(
+    docs: DataFrame, similarity: Similarity, block_shingles: int, settled: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's sketch, and the components as stars. ``settled`` documents bring their ``component_id`` along."""
     texts = ids_and_texts(docs)
     sketch = batch_udf(docs.sparkSession, similarity.sketch, "n_shingles long, digest string, buckets array<long>")
     sketches = materialize(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
@@ -276,8 +286,17 @@ def _link(docs: DataFrame, similarity: Similarity, block_shingles: int) -> tuple
     copied = materialize(linkable.groupBy("digest").agg(*ids).where(F.col("first") < F.col("last")).drop("last"))
     marked = join_stored(linkable, copied, "digest", "doc_id", "left")
     is_copy = F.coalesce(F.col("first") < F.col("doc_id"), F.lit(False))
-    links = _link_bucket_mates(_shared_buckets(marked.where(~is_copy)), texts, similarity, block_shingles)
-    return sketches, connected_components(links.union(marked.where(is_copy).select("doc_id", "first")))
+    links = _link_bucket_mates(_shared_buckets(marked.where(~is_copy), settled), texts, similarity, block_shingles)
+    links = links.union(marked.where(is_copy).select("doc_id", "first"))
+    return sketches, connected_components(links if settled is None else links.union(settled))
+
+
+def _intact_components(earlier: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``doc_id`` and ``component_id`` of the ``earlier`` components in which no document has changed or gone."""
+    changed = earlier.join(broadcast_if_small(versions), ["doc_id", "version"], "left_anti")
+    broken = materialize(changed.select("component_id").distinct())
+    intact = join_stored(earlier, broken, "component_id", "doc_id", "left_anti")
+    return materialize(intact.select("doc_id", "component_id"))
 
 
 @materialized
@@ -304,6 +323,26 @@ def find_copies(
     return stars.select(F.col("node").alias("doc_id"), F.col("parent").alias("original"))
 
 
+@materialized
+def track_components(
+    docs: DataFrame,
+    earlier: DataFrame | None = None,
+    similarity: Similarity = Similarity(),
+    block_shingles: int = BLOCK_SHINGLES,
+) -> DataFrame:
+    """Once, each ``doc_id`` with the ``component_id`` of :func:`find_near_duplicates` and its texts' ``version``.
+
+    ``earlier`` is this function's result, under the same similarity, from before documents were edited, added or
+    removed. It only saves work: a bucket is compared again if it holds a new document, or a member of a component in
+    which one has changed or gone.
+    """
+    version = F.xxhash64(F.sum(F.xxhash64("text").cast("decimal(20, 0)")))
+    versions = materialize(ids_and_texts(docs).groupBy("doc_id").agg(version.alias("version")))
+    settled = None if earlier is None else _intact_components(earlier, versions)
+    _, stars = _link(docs, similarity, block_shingles, settled)
+    return _with_component(versions, stars, "component_id")
+
+
 def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), block_shingles: int = BLOCK_SHINGLES
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from headworks import session
+from headworks.llm import near_duplicates
 from headworks.session import materialize
 from headworks.sources.files import Location
 from headworks.sources.store import Store
@@ -73,6 +74,27 @@ def test_a_passage_is_spared_only_in_the_copies_that_are_then_dropped(spark):
     assert dict(corpus_pipeline.near_dedup(spark, stripped, "").select("doc_id", "text").collect()) == expected
 
 
+def test_a_confirmed_group_is_not_compared_again_when_another_one_splits(spark, monkeypatch):
+    def line(seed: int, n_words: int) -> str:
+        return " ".join(prose(seed, n_words).split())
+
+    def note_and_link(members, *rest):
+        searches.append({row.doc_id for row in members.collect()})
+        return link(members, *rest)
+
+    searches, link = [], near_duplicates._link_bucket_mates
+    monkeypatch.setattr(near_duplicates, "_link_bucket_mates", note_and_link)
+    # Both pairs lose a line to the first text. Only the first pair is still alike without it.
+    passage, notice = line(100, 60), line(101, 600)
+    own = {1: line(1, 200), 2: f"{line(1, 200)} again", 3: line(3, 30), 4: line(4, 30)}
+    first = {0: f"{passage}\n{notice}\n{line(0, 400)}"}
+    rows = first | {doc_id: f"{passage if doc_id < 3 else notice}\n{text}" for doc_id, text in own.items()}
+
+    stripped = corpus_pipeline.line_dedup(spark, documents(spark, rows.items()), "")
+    assert dict(stripped.select("doc_id", "text").collect()) == first | own
+    assert [{1, 2} <= compared for compared in searches] == [True, True, False]
+
+
 @pytest.mark.parametrize(("stage", "rows_left", "tables_left"), [("line_dedup", 7, 9), ("near_dedup", 6, 1)])
 def test_searches_for_copies_leave_no_working_tables(spark, monkeypatch, tmp_path, stage, rows_left, tables_left):
     docs = documents(spark, [*WITH_NOTICE, (500, f"again {WITH_NOTICE[1][1]}")])

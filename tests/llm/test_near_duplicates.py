@@ -110,6 +110,40 @@ def test_copies_among_odd_rows_are_listed_once_when_blocks_are_small(spark):
     assert rows_of(find_copies(documents(spark, rows), block_shingles=100)) == in_order([(7, 6), (21, 20), (22, 20)])
 
 
+@pytest.mark.parametrize(("block_shingles", "max_broadcast_bytes"), [(400_000, 10**9), (300, 0)])
+def test_tracking_equals_all_pairs_and_skips_intact_components(spark, monkeypatch, block_shingles, max_broadcast_bytes):
+    def chain(first_id: int) -> dict:
+        words = prose(first_id, 110).split()
+        return {first_id + step: " ".join(words[5 * step : 100 + 5 * step]) for step in range(3)}
+
+    def note_and_link(members, *rest):
+        compared.update(row.doc_id for row in members.collect())
+        return link(members, *rest)
+
+    # The middle of a chain stays (11), goes (21), is new (31), or turns into a near copy of another chain's end (41).
+    texts = chain(10) | chain(20) | chain(30) | chain(40) | chain(50) | {23: f"{chain(20)[20]} more"}
+    before = [row for row in texts.items() if row[0] != 31]
+    after = [row for row in (texts | {41: f"{texts[52]} more"}).items() if row[0] != 21]
+    earlier = near_duplicates.track_components(documents(spark, before), similarity=THREE_WORDS)
+
+    compared, link = set(), near_duplicates._link_bucket_mates
+    monkeypatch.setattr(near_duplicates, "_link_bucket_mates", note_and_link)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", max_broadcast_bytes)
+    found = near_duplicates.track_components(documents(spark, after), earlier, THREE_WORDS, block_shingles)
+    expected = in_order((doc_id, component) for doc_id, _, component, _ in from_all_pairs(after, THREE_WORDS))
+    assert rows_of(found.select("doc_id", "component_id")) == expected
+    assert compared and not compared & {10, 11, 12}
+
+
+def test_tracking_sees_a_change_in_one_of_the_texts_of_an_id(spark):
+    rows = [(None, prose(1)), (1, None), (2, prose(2)), (3, prose(2)), (4, f"{prose(3)} more")]
+    earlier = near_duplicates.track_components(documents(spark, [*rows, *[(3, prose(3))] * 2]))
+    found = near_duplicates.track_components(documents(spark, [*rows, *[(3, prose(5))] * 2]), earlier)
+    steady = [(None, None), (1, 1), (2, 2), (3, 2)]
+    assert rows_of(earlier.select("doc_id", "component_id")) == in_order([*steady, (4, 2)])
+    assert rows_of(found.select("doc_id", "component_id")) == in_order([*steady, (4, 4)])
+
+
 def test_an_empty_table(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
